@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.affinity import audience_of
 from reelmart.functions.dates import utc_day_number
-from reelmart.operators import matching
+from reelmart.operators import matching, minhash
 from reelmart.operators.cleaning import with_known
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.numbering import top_rows
@@ -35,8 +35,8 @@ def similar_users(
     leaders = twins.where(F.col("user_id") == F.col("leader")).select("user_id", "size")
     sets = materialize(join_lookup(audience, leaders, "user_id"))
 
-    bands = matching.bands_for_recall(recall, MOVIES_PER_BUCKET, min_movies, min_similarity)
-    buckets = materialize(matching.bottom_k_buckets(sets, MOVIES_PER_BUCKET, bands))
+    bands = minhash.bands_for_recall(recall, MOVIES_PER_BUCKET, min_movies, min_similarity)
+    buckets = materialize(minhash.band_buckets(sets, MOVIES_PER_BUCKET, bands))
     crowded = materialize(matching.crowded_buckets(buckets, ["bucket"]))
     sizes = ["member.size", "probe.size"]
     candidates = materialize(

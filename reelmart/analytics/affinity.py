@@ -106,18 +106,20 @@ def frequent_movie_sets(ratings: DataFrame, min_users: int = 20, one_in: int = 1
     )
 
 
-def taste_communities(ratings: DataFrame, communities: int = 16) -> DataFrame:
+def taste_communities(ratings: DataFrame, seeds: int = 24) -> DataFrame:
     """Assign every rated movie to a community of movies that share their audience.
 
-    A community is named after its most watched movie.
+    A community is named after its most watched movie. A movie whose audience is cut off from all
+    communities stands alone.
     """
-    movies = audience_communities(audience_of(ratings), communities)
+    movies = audience_communities(audience_of(ratings), seeds)
     most_watched = F.min(F.struct(-F.col("degree"), "movie_id"))["movie_id"]
-    named = movies.groupBy("community").agg(
-        most_watched.alias("community_id"), F.count("*").alias("community_size")
-    )
-    return join_lookup(movies, named, "community").select(
-        "movie_id", "community_id", "community_size", F.col("degree").alias("num_users")
+    named = movies.groupBy("community").agg(most_watched.alias("name"), F.count("*").alias("size"))
+    return join_lookup(movies, named, "community", "left").select(
+        "movie_id",
+        F.coalesce("name", "movie_id").alias("community_id"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
+        F.col("degree").alias("num_users"),
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_label, utc_date, utc_month, utc_year, weekday_number
-from reelmart.functions.numbers import mean_rating, merged_totals, rating_totals
+from reelmart.functions.numbers import bit_at, mean_rating, merged_totals
 from reelmart.functions.text import distinct_genres
+from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import top_rows
 from reelmart.operators.periods import movie_totals
 from reelmart.operators.rankings import (
@@ -17,6 +18,7 @@ from reelmart.operators.rankings import (
     with_min_support,
 )
 from reelmart.operators.star import with_movies
+from reelmart.scratch import materialize
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -44,20 +46,34 @@ def genre_weekday_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, users and mean by genre and weekday, with null for all genres or all weekdays.
 
     A plain cube over exploded genres would count a rating once per genre in its subtotals.
-    Instead, every movie also belongs, once, to the null genre.
+    Instead, every movie also belongs, once, to the null genre. A user is shuffled once per genre,
+    with a bit for each weekday, rather than once per cell.
     """
     every_movie = movies.select("movie_id", F.lit(None).cast("string").alias("genre"))
-    weekday = weekday_number(utc_date("rating_time")).alias("weekday_no")
-    by_user = (
-        with_movies(ratings, movie_genres(movies).unionByName(every_movie))
-        .groupBy("genre", weekday, "user_id")
-        .agg(*rating_totals())
+    memberships = materialize(movie_genres(movies).unionByName(every_movie))
+    weekdays = bit_at(weekday_number(utc_date("rating_time")))
+    volume = (
+        movie_totals(ratings, weekdays.alias("weekdays"))
+        .join(memberships, "movie_id")
+        .groupBy("genre", "weekdays")
+        .agg(*merged_totals())
     )
+    users = (
+        with_movies(with_known(ratings, "user_id"), memberships)
+        .groupBy("user_id", "genre")
+        .agg(F.bit_or(weekdays).alias("weekdays"))
+        .groupBy("genre", "weekdays")
+        .agg(F.count("*").alias("users"))
+    )
+    weekday = F.col("weekday_no")
     return (
-        by_user.withColumn("weekday_no", F.explode(F.array("weekday_no", F.lit(None))))
+        volume.unionByName(users, allowMissingColumns=True)
+        .withColumn("weekday_no", F.explode(F.lit([*range(1, 8), None])))
+        .where(weekday.isNull() | (F.getbit("weekdays", weekday) == 1))
         .groupBy("genre", "weekday_no")
-        .agg(*merged_totals(), F.count_distinct("user_id").alias("num_users"))
-        .select("genre", "weekday_no", "num_ratings", "num_users", mean_rating().alias("avg_rating"))
+        .agg(*merged_totals(), F.coalesce(F.sum("users"), F.lit(0)).alias("num_users"))
+        .withColumn("avg_rating", mean_rating())
+        .drop("rating_sum")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import epoch_to_timestamp, month_label, utc_date, utc_month
+from reelmart.functions.numbers import bit_at, tenths
 from reelmart.functions.text import title_match_key
 from reelmart.operators.cleaning import rating_in_range, with_known
 from reelmart.operators.periods import movie_totals
@@ -21,12 +22,15 @@ def repeated_ratings(staged: DataFrame) -> DataFrame:
     constraint, a row with a null in the key repeats nothing.
     """
     key = ["user_id", "movie_id", "rating_timestamp"]
-    by_value = with_known(staged, *key).groupBy(*key, "rating").agg(F.count("*").alias("copies"))
+    # One bit for each of the 199 values from -9.9 to 9.9 saves the shuffle of a distinct count.
+    value = tenths(F.col("rating")) + 99
+    words = [F.when(F.shiftright(value, 6) == word, bit_at(value)).otherwise(0) for word in range(4)]
     return (
-        by_value.groupBy(*key)
+        with_known(staged, *key)
+        .groupBy(*key)
         .agg(
-            F.sum("copies").alias("num_rows"),
-            F.count("rating").alias("distinct_ratings"),
+            F.count("*").alias("num_rows"),
+            sum(F.bit_count(F.bit_or(w)) for w in words).cast("bigint").alias("distinct_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
         )

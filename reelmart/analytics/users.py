@@ -37,30 +37,35 @@ def user_engagement(ratings: DataFrame) -> DataFrame:
 def calendar_rollup(ratings: DataFrame) -> DataFrame:
     """Volume, exact audience and mean by month, quarter, year and overall.
 
-    The ratings are reduced to one row per month and user, or movie, before the four grains
-    multiply them.
+    A user or movie counts for a period in the first of its active months that lies in the period.
+    Counted by month and previous active month, distinct ids thus roll up like any other sum.
     """
     month = dates.utc_month("rating_time").alias("month")
     on_weekend = dates.is_weekend(dates.utc_date("rating_time"))
-    by_user = ratings.groupBy(month, "user_id").agg(
-        *rating_totals(), F.count_if(on_weekend).alias("weekend")
-    )
-    volume = _over_grains(
-        by_user,
-        *merged_totals(),
-        F.sum("weekend").alias("weekend_ratings"),
-        F.count_distinct("user_id").alias("num_users"),
-    )
-    by_movie = ratings.select(month, "movie_id").distinct()
-    variety = _over_grains(by_movie, F.count_distinct("movie_id").alias("num_movies"))
-    return volume.join(variety, ["grain", "period"]).select(
-        "grain",
-        "period",
-        "num_ratings",
-        "weekend_ratings",
-        "num_users",
-        "num_movies",
-        mean_rating().alias("avg_rating"),
+    figures = ratings.groupBy(month).agg(*rating_totals(), F.count_if(on_weekend).alias("weekend"))
+    for key, name in (("user_id", "users"), ("movie_id", "movies")):
+        returns = (
+            with_known(ratings, key)
+            .select(key, month)
+            .distinct()
+            .withColumn("previous", F.lag("month").over(Window.partitionBy(key).orderBy("month")))
+            .groupBy("month", "previous")
+            .agg(F.count("*").alias(name))
+        )
+        figures = figures.unionByName(returns, allowMissingColumns=True)
+    is_first = F.col("previous").isNull() | (_periods("previous")[F.col("grain")] != F.col("period"))
+    return (
+        figures.select("*", F.explode(_periods("month")).alias("grain", "period"))
+        .where(is_first)
+        .groupBy("grain", "period")
+        .agg(
+            *merged_totals(),
+            F.sum("weekend").alias("weekend_ratings"),
+            F.coalesce(F.sum("users"), F.lit(0)).alias("num_users"),
+            F.coalesce(F.sum("movies"), F.lit(0)).alias("num_movies"),
+        )
+        .withColumn("avg_rating", mean_rating())
+        .drop("rating_sum")
     )
 
 
@@ -183,22 +188,16 @@ def rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return sessions.withColumn("avg_rating", mean_rating()).drop("rating_sum")
 
 
-def _over_grains(monthly: DataFrame, *figures: Column) -> DataFrame:
-    """Roll rows with a ``month`` up the calendar, and label each ``grain`` and ``period``."""
-    rolled = (
-        monthly.withColumns({"year": F.year("month"), "quarter": F.quarter("month")})
-        .rollup("year", "quarter", "month")
-        .agg(*figures)
-    )
+def _periods(month: str) -> Column:
+    """A map from each grain to the label of the period that holds the month."""
+    year = F.year(month).cast("string")
     labels = {
-        "month": dates.month_label("month"),
-        "quarter": F.concat("year", F.lit("-Q"), "quarter"),
-        "year": F.col("year").cast("string"),
+        "month": dates.month_label(month),
+        "quarter": F.concat_ws("-", year, dates.quarter_label(month)),
+        "year": year,
         "all": F.lit("all"),
     }
-    grain = F.coalesce(*(F.when(label.isNotNull(), name) for name, label in labels.items()))
-    labelled = rolled.withColumns({"grain": grain, "period": F.coalesce(*labels.values())})
-    return labelled.drop("year", "quarter", "month")
+    return F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
 
 
 def _active_months(ratings: DataFrame) -> DataFrame:

@@ -1,0 +1,265 @@
+"""The command line: one subcommand per job, for a shell or for any scheduler."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart import queries, schemas
+from reelmart.operators.keys import KeyViolationError
+from reelmart.operators.rankings import STANDARD_RULES, RankingRules
+from reelmart.plans import incremental, ingestion, relational, reporting, sql_reports
+from reelmart.plans.ledger import Ledger
+from reelmart.plans.staging import StagingArea
+from reelmart.plans.warehouse import Warehouse, build_warehouse
+from reelmart.session import start_session
+from reelmart.sources.database import session_database
+from reelmart.sources.datasets import StagedData, stream_parquet
+from reelmart.sources.text_lines import read_lines, stream_text
+from reelmart.streaming.charts import CurrentMovieScores, MonthlyReports, TrendingMovies
+from reelmart.streaming.engagement import DailyEngagement, UserSessions
+from reelmart.streaming.ingestion import FeedToMaster, RatingFileLoader
+from reelmart.windows import ReportWindow, add_months, before
+
+Arguments = argparse.Namespace
+
+FEED_JOBS = {
+    "trending": TrendingMovies,
+    "scores": CurrentMovieScores,
+    "sessions": UserSessions,
+    "engagement": DailyEngagement,
+}
+FEED_JOBS_WITH_MOVIES = {"master": FeedToMaster, "reports": MonthlyReports}
+
+_EXPECTED_FAILURES = (
+    KeyViolationError,
+    ingestion.DeliveryError,
+    reporting.InvalidWindowError,
+    FileNotFoundError,
+)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Bad input gives a one-line message and the exit status 1."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
+    try:
+        args.run(start_session(f"reelmart {args.command}"), args)
+    except _EXPECTED_FAILURES as failure:
+        print(f"{args.command} failed: {failure}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Refresh the warehouse from one delivered ZIP export."""
+    _show(ingestion.ingest_delivery(spark, args.archive, args.warehouse, not args.lenient))
+
+
+def _ingest_archives(spark: SparkSession, args: Arguments) -> None:
+    """Build a separate star schema for each of many ZIP archives."""
+    _show(ingestion.ingest_archives(spark, args.archives, args.warehouse).groupBy("status").count())
+
+
+def _load_csv(spark: SparkSession, args: Arguments) -> None:
+    """Load movie and rating CSV files into the staging tables."""
+    staging = StagingArea(spark, args.staging)
+    staging.load_movies(read_lines(spark, args.movies))
+    if args.lenient:
+        staging.load_ratings_leniently(read_lines(spark, args.ratings))
+        _show(staging.quarantine.read().groupBy("reason").count())
+    else:
+        staging.load_ratings(read_lines(spark, args.ratings))
+        _show(staging.failed_files.read())
+
+
+def _build_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Refresh the clean layer, the dimensions and the fact from the staging tables."""
+    _show(build_warehouse(spark, args.staging, args.warehouse, not args.lenient))
+
+
+def _build_master(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the flat reporting table from the fact and the movie dimension."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.refresh_reporting_master(warehouse.fact_ratings.read(), warehouse.movies())
+
+
+def _stage_to_database(spark: SparkSession, args: Arguments) -> None:
+    """Copy the staging tables to the database that spark.reelmart.jdbc.url names."""
+    staged = StagedData(spark, args.staging)
+    with session_database(spark) as database:
+        _show(relational.stage_to_database(database, *map(staged.table, ("movies", "ratings"))))
+
+
+def _append_feed(spark: SparkSession, args: Arguments) -> None:
+    """Append the feed's finished months of arrival to the fact and its dimensions."""
+    feed = _feed(spark, args).where(before("received_at", args.today.replace(day=1)))
+    warehouse = Warehouse(spark, args.warehouse)
+    for load, events in incremental.monthly_loads(feed):
+        incremental.append_ratings(warehouse, events, load)
+
+
+def _csv_to_reports(spark: SparkSession, args: Arguments) -> None:
+    """Go from CSV files through the warehouse to the rankings of one window."""
+    locations = args.movies, args.ratings, args.warehouse
+    _list(ingestion.csv_to_reports(spark, *locations, _window(args)).files)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Report the month after the cursor, or with --start a range without moving the cursor."""
+    source, ledger, folder = _reporter(spark, args)
+    if args.start:
+        _list(reporting.report_range(source, folder, args.start, args.end, _rules(args)).files)
+    else:
+        _list(reporting.report_next_month(source, ledger, folder, args.today, _rules(args)).files)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Report every finished month that has not been reported yet."""
+    _list(reporting.backfill(*_reporter(spark, args), args.today, _rules(args)).files)
+
+
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Reissue the reported months that late events of the feed have changed."""
+    source, ledger, folder = _reporter(spark, args)
+    feed, loaded = _feed(spark, args), incremental.appended_months(source)
+    _list(reporting.restate_late_months(source, feed, ledger, folder, _rules(args), loaded).files)
+
+
+def _sql_reports(spark: SparkSession, args: Arguments) -> None:
+    """Run your own SQL reports over the warehouse for one window."""
+    reports = sql_reports.read_report_definitions(spark, args.definitions)
+    files = sql_reports.run_sql_reports(
+        spark,
+        lambda session: Warehouse(session, args.warehouse).tables(),
+        reports,
+        _window(args),
+        f"{args.warehouse}/reports",
+    )
+    _list(list(files.values()))
+
+
+def _stream_files(spark: SparkSession, args: Arguments) -> None:
+    """Load rating CSV files as they land in a folder."""
+    job = RatingFileLoader(spark, f"{args.warehouse}/streams/files")
+    job.start(stream_text(spark, args.landing), args.every).awaitTermination()
+
+
+def _stream_feed(spark: SparkSession, args: Arguments) -> None:
+    """Keep one of the live tables up to date from a folder of feed files."""
+    root = f"{args.warehouse}/streams/{args.job}"
+    if args.job in FEED_JOBS:
+        job = FEED_JOBS[args.job](spark, root)
+    else:
+        movies = Warehouse(spark, args.warehouse).movies()
+        job = FEED_JOBS_WITH_MOVIES[args.job](spark, root, movies)
+    job.start(stream_parquet(spark, args.feed, schemas.RATING_FEED), args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of raw tables."""
+    result = queries.available()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(run: Callable, locations: str, *option_groups: Callable) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+        for location in locations.split():
+            command.add_argument(location)
+        return command
+
+    add(_ingest, "archive warehouse", _lenient_option)
+    add(_ingest_archives, "archives warehouse")
+    add(_load_csv, "movies ratings staging", _lenient_option)
+    add(_build_warehouse, "staging warehouse", _lenient_option)
+    add(_build_master, "warehouse")
+    add(_stage_to_database, "staging")
+    add(_append_feed, "feed warehouse", _today_option)
+    add(_csv_to_reports, "movies ratings warehouse", _window_options)
+    report = add(_report, "warehouse", _today_option, _rule_options)
+    report.add_argument("--start", help="yyyy-M-d or yyyy-M")
+    report.add_argument("--end", help="exclusive; by default one month after the start")
+    add(_backfill, "warehouse", _today_option, _rule_options)
+    add(_restate, "feed warehouse", _rule_options)
+    add(_sql_reports, "definitions warehouse", _window_options)
+    add(_stream_files, "landing warehouse", _trigger_option)
+    add(_stream_feed, "feed warehouse", _feed_job_choice, _trigger_option)
+    query = add(_query, "data", _query_choice)
+    query.add_argument("--output", help="a new folder for the result as Parquet")
+    return parser
+
+
+def _lenient_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--lenient", action="store_true", help="set bad rows aside and go on")
+
+
+def _today_option(command: argparse.ArgumentParser) -> None:
+    today = datetime.now(timezone.utc).date()
+    command.add_argument("--today", type=date.fromisoformat, default=today, help="yyyy-MM-dd")
+
+
+def _window_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--start", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
+    command.add_argument("--end", type=date.fromisoformat, help="exclusive; default: a month on")
+
+
+def _rule_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--top-movies", type=int, default=STANDARD_RULES.movies)
+    command.add_argument("--top-genres", type=int, default=STANDARD_RULES.genres)
+    command.add_argument("--min-ratings", type=int, default=STANDARD_RULES.min_ratings)
+
+
+def _trigger_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help='such as "5 minutes"; by default, stop once caught up')
+
+
+def _feed_job_choice(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=[*FEED_JOBS_WITH_MOVIES, *FEED_JOBS])
+
+
+def _query_choice(command: argparse.ArgumentParser) -> None:
+    names = sorted(queries.available())
+    command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+
+
+def _window(args: Arguments) -> ReportWindow:
+    return ReportWindow(args.start, args.end or add_months(args.start, 1))
+
+
+def _rules(args: Arguments) -> RankingRules:
+    return RankingRules(args.top_movies, args.top_genres, args.min_ratings)
+
+
+def _reporter(spark: SparkSession, args: Arguments) -> tuple[Warehouse, Ledger, str]:
+    root = args.warehouse
+    return Warehouse(spark, root), Ledger(spark, f"{root}/audit/report_ledger"), f"{root}/reports"
+
+
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.RATING_FEED).parquet(args.feed)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(50, truncate=80)
+
+
+def _list(files: Sequence[str]) -> None:
+    for path in files:
+        print(path)

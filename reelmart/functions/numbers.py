@@ -54,6 +54,13 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
+def bit_at(position: Column) -> Column:
+    """A 64-bit word in which only the bit at this position, modulo 64, is set."""
+    return F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.pmod(position, F.lit(64)).cast("int")
+    )
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """A ratio below ten of non-negative integers, rounded half-up; null if divided by zero."""
     units = whole_quotient(

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import merged_totals, rating_totals
+from reelmart.functions.numbers import rating_totals, tenths
 from reelmart.operators.cleaning import MAX_RATING, MIN_RATING, with_known
 from reelmart.operators.skew import RepeatedJoin, join_lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import materialize, materialize_measured
 from reelmart.windows import before
 
 _PAIR = ("user_id", "movie_id")
@@ -44,25 +44,22 @@ def fit_bias_model(ratings: DataFrame, iterations: int = 10, damping: float = 5)
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    pairs = materialize(with_known(ratings, *_PAIR).groupBy(*_PAIR).agg(*rating_totals()))
-    count, total = pairs.agg(*merged_totals()).first()
-    mean = float(total / count) if count else float(MIN_RATING + MAX_RATING) / 2
-    excess = F.col("rating_sum").cast("double") - F.col("num_ratings") * mean
-    links = pairs.select(*_PAIR, "num_ratings", excess.alias("excess"))
-
-    def offsets_of(side: str, with_other_side: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("excess") - F.col("num_ratings") * F.col("offset"))
-        support = F.sum("num_ratings")
-        return with_other_side.groupBy(side).agg(
-            (unexplained / (support + damping)).alias("offset"), support.alias("support")
-        )
-
-    movies = materialize(offsets_of("movie_id", links.withColumn("offset", F.lit(0.0))))
+    scaled = with_known(ratings, *_PAIR).select(*_PAIR, tenths(F.col("rating")).alias("tenths"))
+    stored, totals = materialize_measured(scaled, mean=F.avg("tenths") / 10)
+    mean = totals["mean"] or float(MIN_RATING + MAX_RATING) / 2
+    links = stored.select(*_PAIR, (F.col("tenths") / 10 - mean).alias("excess"))
+    support = F.count("*").alias("support")
+    offset = (F.sum(F.col("excess") - F.col("offset")) / (F.count("*") + damping)).alias("offset")
+
+    def fit_movies(with_user_offsets: DataFrame) -> DataFrame:
+        return materialize(with_user_offsets.groupBy("movie_id").agg(offset, support))
+
+    movies = fit_movies(links.withColumn("offset", F.lit(0.0)))
     with RepeatedJoin(links, "movie_id") as by_movie, RepeatedJoin(links, "user_id") as by_user:
         for _ in range(iterations - 1):
-            users = offsets_of("user_id", by_movie.join(movies))
-            movies = materialize(offsets_of("movie_id", by_user.join(users)))
-    users = offsets_of("user_id", join_lookup(links, movies, "movie_id"))
+            users = by_movie.join(movies).groupBy("user_id").agg(offset)
+            movies = fit_movies(by_user.join(users))
+    users = join_lookup(links, movies, "movie_id").groupBy("user_id").agg(offset, support)
     return BiasModel(mean, movies, users)
 
 

@@ -28,7 +28,7 @@ _PLACES_PER_STEP = 1000
 def recommend_movies(ratings: DataFrame, k: int = 10, prior_weight: float = 1.0) -> DataFrame:
     """``(user_id, place, movie_id, score)``: each user's ``k`` best movies among the unrated."""
     audience = audience_of(ratings)
-    charts_of_movie = F.explode(F.array("community", F.lit(_OVERALL)))
+    charts_of_movie = F.explode(F.array_compact(F.array("community", F.lit(_OVERALL))))
     listings = audience_communities(audience).withColumn("community", charts_of_movie)
     charts = materialize(rank_rows(listings, [F.desc("degree"), "movie_id"], per=["community"]))
 

@@ -6,11 +6,11 @@ stored, which keeps plans short and limits what a lost executor has to redo.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import RepeatedJoin, join_lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,43 +41,51 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = join_lookup(edges, outgoing, "source").select(
         "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
-    inflows = materialize(nodes.toDF("source").withColumn("inflow", F.lit(0.0)))
+    scores = _scores(nodes.toDF("source").withColumn("inflow", F.lit(0.0)), damping)
     # A loop that carries nothing keeps every node in the result of each step.
-    links = materialize(shares.union(inflows.select("source", "source", "inflow")))
+    links = materialize(shares.union(scores.select("source", "source", F.lit(0.0))))
+    inflow = F.sum(F.col("share") * F.col("score")).alias("inflow")
     with RepeatedJoin(links, "source") as by_source:
         for _ in range(iterations):
-            inflows = materialize(
-                by_source.join(_scores(inflows, damping))
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-            )
-    return _scores(inflows, damping).toDF("node", "score")
+            inflows = by_source.join(scores).groupBy("target").agg(inflow)
+            scores = _scores(inflows.withColumnRenamed("target", "source"), damping)
+    return scores.toDF("node", "score")
 
 
 def audience_communities(
-    audience: DataFrame, communities: int = 16, max_iterations: int = 15, tolerance: float = 0.005
+    audience: DataFrame, seeds: int = 24, max_iterations: int = 20, tolerance: float = 0.01
 ) -> DataFrame:
     """``(movie_id, community, degree)`` from stored, distinct ``(user_id, movie_id)``.
 
-    Users and movies take turns to join the community in which they have the most links beyond
-    chance, which raises the bipartite modularity at each turn (Barber, "Modularity and community
-    detection in bipartite networks", 2007). The cost is linear in the links, as movies are never
-    paired. ``communities`` is an upper limit: those that the data does not need die out.
+    Each of the most watched movies seeds a community. Users and movies then take turns to join the
+    one in which they have the most links beyond chance, until the bipartite modularity stops rising
+    (Barber, "Modularity and community detection in bipartite networks", 2007). Communities that the
+    data does not need die out, and a movie that none has reached has a null ``community``. The cost
+    is linear in the links, as movies are never paired.
     """
-    labels = materialize(
-        audience.groupBy("movie_id")
-        .agg(F.count("*").alias("degree"))
-        .withColumn("community", F.pmod(F.hash("movie_id"), F.lit(communities)))
-        .withColumn("surplus", F.lit(0.0))
-    )
-    shares, modularity = _community_shares(labels, communities)
-    with RepeatedJoin(audience, "movie_id") as by_movie, RepeatedJoin(audience, "user_id") as by_user:
+    degrees = materialize(audience.groupBy("movie_id").agg(F.count("*").alias("degree")))
+    leaders = [row.movie_id for row in degrees.orderBy(F.desc("degree"), "movie_id").take(seeds)]
+    seat = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("movie_id")).cast("int")
+    seeded = degrees.withColumns({"community": F.nullif(seat, F.lit(0)), "surplus": F.lit(0.0)})
+
+    members = [F.col("community") == community for community in range(1, seeds + 1)]
+    counts = F.array(*map(F.count_if, members))
+    measures = {
+        "volumes": F.array(*(F.sum(F.when(member, F.col("degree"))) for member in members)),
+        "surplus": F.coalesce(F.sum("surplus"), F.lit(0.0)),
+    }
+    labels, state = materialize_measured(seeded, **measures)
+    with (
+        RepeatedJoin(audience, "movie_id") as by_movie,
+        RepeatedJoin(audience, "user_id") as by_user,
+    ):
         for _ in range(max_iterations):
-            before = modularity
+            before = state["surplus"]
             for links, side in ((by_movie, "user_id"), (by_user, "movie_id")):
-                labels = materialize(_best_communities(links.join(labels), side, shares))
-                shares, modularity = _community_shares(labels, communities)
-            if modularity <= before * (1 + tolerance):
+                labelled = links.join(labels.drop("degree", "surplus"))
+                best = _best_communities(labelled, side, counts, state["volumes"])
+                labels, state = materialize_measured(best, **measures)
+            if state["surplus"] <= before * (1 + tolerance):
                 break
     return labels.select("movie_id", "community", "degree")
 
@@ -107,27 +115,27 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _scores(inflows: DataFrame, damping: float) -> DataFrame:
-    """Whatever did not arrive along an edge is shared evenly among all nodes."""
-    even_share = inflows.agg(F.try_divide(1 - damping * F.sum("inflow"), F.count("*"))).first()[0]
-    return inflows.select("source", (damping * F.col("inflow") + even_share).alias("score"))
-
+    """Store a step's inflows. Whatever did not arrive along an edge is shared among all nodes."""
+    remainder = F.try_divide(1 - damping * F.sum("inflow"), F.count("*"))
+    stored, totals = materialize_measured(inflows, remainder=remainder)
+    return stored.select("source", (damping * F.col("inflow") + totals["remainder"]).alias("score"))
 
-def _community_shares(labels: DataFrame, communities: int) -> tuple[list[float], float]:
-    """Each community's share of all links on one side of the graph, and the modularity."""
-    sums = labels.groupBy("community").agg(F.sum("degree"), F.sum("surplus")).collect()
-    degrees = {community: degree for community, degree, _ in sums}
-    links = sum(degrees.values()) or 1
-    shares = [degrees.get(community, 0) / links for community in range(communities)]
-    return shares, sum(surplus for _, _, surplus in sums) / links
 
-
-def _best_communities(labelled_links: DataFrame, side: str, shares: list[float]) -> DataFrame:
-    counts = F.array(*(F.count_if(F.col("community") == c) for c in range(len(shares))))
-    surpluses = F.zip_with("counts", F.lit(shares), lambda n, share: n - F.col("degree") * share)
-    best = F.array_position("surpluses", F.array_max("surpluses")).cast("int") - 1
+def _best_communities(
+    labelled_links: DataFrame, side: str, counts: Column, volumes: list[int | None]
+) -> DataFrame:
+    """Each node's community of greatest ``surplus``: its links there minus those due to chance."""
+    total = sum(filter(None, volumes)) or 1
+    shares = F.lit([(volume or 0) / total for volume in volumes])
+    surpluses = F.zip_with(counts, shares, lambda n, share: n - F.count("community") * share)
+    surplus = F.array_max("surpluses")
+    best = F.when(F.col("is_reached"), F.array_position("surpluses", surplus).cast("int"))
     return (
         labelled_links.groupBy(side)
-        .agg(F.count("*").alias("degree"), counts.alias("counts"))
-        .withColumn("surpluses", surpluses)
-        .select(side, "degree", best.alias("community"), F.array_max("surpluses").alias("surplus"))
+        .agg(
+            F.count("*").alias("degree"),
+            (F.count("community") > 0).alias("is_reached"),
+            surpluses.alias("surpluses"),
+        )
+        .select(side, "degree", best.alias("community"), surplus.alias("surplus"))
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numbers import bit_at
+
 
 class KeyViolationError(ValueError):
     """A strict job met a null or repeated key, and has published nothing."""
@@ -42,7 +44,7 @@ def surrogate_key_violations(rows: DataFrame, key: str) -> DataFrame:
     Every 64 consecutive numbers share one word with a bit for each. The key holds exactly if each
     word has as many bits set as it has rows; only if not are the single values counted.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, F.lit(64)).cast("int"))
+    bit = bit_at(F.col(key))
     suspect_words = (
         rows.groupBy(F.shiftright(key, 6))
         .agg(F.count("*").alias("num_rows"), F.bit_count(F.bit_or(bit)).alias("bits"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.skew import join_lookup
 
 TILE_USERS = 256
-SLICE_MOVIES = 4096
 
 
 def crowded_buckets(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
@@ -59,41 +57,3 @@ def exact_overlaps(pairs: DataFrame, elements: DataFrame, set_sizes: DataFrame)
         .groupBy("user_a", "user_b", "size_a", "size_b")
         .agg(F.count("*").alias("common"))
     )
-
-
-def bottom_k_buckets(audience: DataFrame, k: int, bands: int) -> DataFrame:
-    """``(user_id, size, bucket)`` for each band, from ``(user_id, movie_id, size)``.
-
-    A band orders the movies by a hash of its own, and a user's bucket stands for their first ``k``
-    movies. Unlike ``k`` separate MinHashes, which can all pick the same hit that everybody rated,
-    this takes ``k`` different common movies to collide. Large sets are hashed in slices.
-    """
-    slices = F.ceil(F.col("size") / SLICE_MOVIES)
-    hashes = F.transform("movies", lambda movie: F.xxhash64("band", movie))
-    partial = (
-        audience.groupBy("user_id", "size", F.pmod(F.xxhash64("movie_id"), slices))
-        .agg(F.collect_list("movie_id").alias("movies"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select("user_id", "size", "band", F.slice(F.sort_array(hashes), 1, k).alias("first"))
-    )
-    merged = (
-        partial.where(slices > 1)
-        .groupBy("user_id", "size", "band")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("first"))), 1, k).alias("first"))
-    )
-    whole = partial.where(slices == 1).unionByName(merged)
-    return whole.select("user_id", "size", F.xxhash64("first").alias("bucket"))
-
-
-def bands_for_recall(recall: float, k: int, min_size: int, min_similarity: float) -> int:
-    """How many bands give even the hardest true pair this chance of sharing a bucket.
-
-    A pair collides in a band if the first ``k`` movies of its union are all common ones. That is
-    least likely for the smallest sets, at exactly the least similarity.
-    """
-    common = math.ceil(2 * min_size * min_similarity / (1 + min_similarity))
-    union = common / min_similarity
-    chance = math.prod((common - drawn) / (union - drawn) for drawn in range(k))
-    if chance <= 0:
-        raise ValueError(f"the smallest true pairs share fewer than {k} movies")
-    return 1 if chance >= recall else math.ceil(math.log1p(-recall) / math.log1p(-chance))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -14,7 +13,6 @@ from reelmart.session import shuffle_partitions
 
 # Keys above this share of the rows are salted, so there are at most 200 of them.
 HOT_SHARE = 0.005
-MIN_ROWS_PER_TASK = 100_000
 
 _SALT = "_salt"
 
@@ -30,8 +28,7 @@ def join_lookup(
     reads the key columns of ``rows`` one more time, so pass rows that are cheap to produce.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if not _fits_broadcast(lookup):
-        lookup = materialize(lookup)
+    lookup = _with_known_size(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salting = _Salting(rows, key)
@@ -39,32 +36,46 @@ def join_lookup(
 
 
 class RepeatedJoin:
-    """Rows that an iterative job joins to new values of the same key again and again.
+    """Stored rows that an iterative job joins to new values of the same keys again and again.
 
-    They are salted, shuffled, sorted and cached once, so each iteration moves only the values.
-    Pass stored rows: a lost cache block is then rebuilt from storage.
+    If the first values are small enough, all are broadcast and the rows never move. Otherwise the
+    rows are salted, shuffled, sorted and cached once, and each iteration shuffles only the values.
+    A lost cache block is rebuilt from storage.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._key = [key, _SALT]
-        self._salting = _Salting(rows, [key])
-        wanted = max(1, math.ceil(rows.count() / MIN_ROWS_PER_TASK))
-        self._rows = (
-            self._salting.scatter(rows)
-            .repartition(min(wanted, shuffle_partitions(rows.sparkSession)), *self._key)
-            .sortWithinPartitions(*self._key)
-        )
+        self._rows = rows
+        self._key = key
+        self._is_planned = False
+        self._salting: _Salting | None = None
 
     def __enter__(self) -> RepeatedJoin:
-        # The optimizer sees how a cached plan is partitioned only once it has been computed.
-        self._rows.persist(StorageLevel.MEMORY_AND_DISK).count()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._rows.unpersist()
+        if self._salting:
+            self._rows.unpersist()
 
     def join(self, values: DataFrame) -> DataFrame:
-        return self._rows.join(self._salting.replicate(values), self._key).drop(_SALT)
+        if not self._is_planned:
+            values = _with_known_size(values)
+            if not _fits_broadcast(values):
+                self._pin_rows()
+            self._is_planned = True
+        if not self._salting:
+            return self._rows.join(F.broadcast(values), self._key)
+        return self._rows.join(self._salting.replicate(values), [self._key, _SALT]).drop(_SALT)
+
+    def _pin_rows(self) -> None:
+        self._salting = _Salting(self._rows, [self._key])
+        self._rows = (
+            self._salting.scatter(self._rows)
+            .repartition(shuffle_partitions(self._rows.sparkSession), self._key, _SALT)
+            .sortWithinPartitions(self._key, _SALT)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        # The optimizer sees how a cached plan is partitioned only once it has been computed.
+        self._rows.count()
 
 
 class _Salting:
@@ -87,6 +98,10 @@ class _Salting:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def _with_known_size(frame: DataFrame) -> DataFrame:
+    return frame if _fits_broadcast(frame) else materialize(frame)
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

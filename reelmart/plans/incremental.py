@@ -6,6 +6,7 @@ be repeated. The streaming jobs use these merges for their micro-batches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from reelmart.plans.warehouse import Warehouse
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import concurrently
 from reelmart.sources.tables import KeyedTable, Load, Table
-from reelmart.windows import time_within
+from reelmart.windows import ReportWindow, time_within
 
 _PAIR = ["user_id", "movie_id"]
 
@@ -60,6 +61,12 @@ def append_ratings(warehouse: Warehouse, ratings: DataFrame, load: Load) -> None
     fact.append(last_rating_id=last_id + count)
 
 
+def appended_months(warehouse: Warehouse) -> list[ReportWindow]:
+    """The ``monthly_loads`` that the fact contains."""
+    names = warehouse.fact_ratings.version().loads
+    return [ReportWindow.month(name) for name in names if re.fullmatch(r"\d{4}-\d\d", name)]
+
+
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """What each load since the last compaction added to the fact and the dimensions."""
 

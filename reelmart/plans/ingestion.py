@@ -27,6 +27,10 @@ from reelmart.windows import ReportWindow
 _PER_ARCHIVE = ["archive_id"]
 
 
+class DeliveryError(ValueError):
+    """A delivered export can't be loaded."""
+
+
 class ArchiveWarehouse:
     """One star schema per delivered archive, in shared tables with an ``archive_id`` column.
 
@@ -54,7 +58,7 @@ class ArchiveWarehouse:
                 lambda: self._load_movies(_member_lines(unpacked, MOVIES_MEMBER)),
                 lambda: self._load_ratings(_member_lines(unpacked, RATINGS_MEMBER)),
             )
-            status = self.archive_status.draft(self._judge(unpacked, movies, ratings))
+            status = self.archive_status.draft(self._statuses(unpacked, movies, ratings))
             accepted = status.read().where(F.col("status") == "loaded").select("archive_id")
 
             def loaded(rows: DataFrame) -> DataFrame:
@@ -97,7 +101,9 @@ class ArchiveWarehouse:
         staged = _by_archive(self.staging.load_ratings(lines))
         return self.clean_ratings.replace(cleaning.clean_ratings(staged))
 
-    def _judge(self, unpacked: UnpackedArchives, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    def _statuses(
+        self, unpacked: UnpackedArchives, movies: DataFrame, ratings: DataFrame
+    ) -> DataFrame:
         """``(archive_id, status)``: the first of an archive's faults, or ``loaded``."""
         faults = {
             "malformed_rating": _by_archive(self.staging.failed_files.read()),
@@ -120,6 +126,34 @@ def ingest_archives(spark: SparkSession, archives: str, root: str) -> DataFrame:
     return warehouse.summary()
 
 
+def ingest_delivery(spark: SparkSession, archive: str, root: str, strict: bool = True) -> DataFrame:
+    """The monthly ingestion of one site's export: refresh the warehouse at ``root`` from its ZIP.
+
+    A large export may come as a folder of ZIPs, which are then taken as parts of one data set. If
+    any is unreadable or has a malformed rating, or a kind of file is missing, this raises
+    ``DeliveryError`` and leaves the warehouse as it was.
+    """
+    staging, warehouse = StagingArea(spark, f"{root}/staging"), Warehouse(spark, root)
+    with scratch_scope():
+        unpacked = unpack(read_archives(spark, archive))
+        if damaged := unpacked.unreadable().first():
+            raise DeliveryError(f"{damaged.archive_id} is unreadable: {damaged.error}")
+        if missing := [m for m in (MOVIES_MEMBER, RATINGS_MEMBER) if not unpacked.holds(m)]:
+            raise DeliveryError(f"{archive} holds no {' and no '.join(missing)}")
+        movies, ratings = concurrently(
+            spark,
+            lambda: staging.load_movies(_member_lines(unpacked, MOVIES_MEMBER)),
+            lambda: staging.load_ratings(_member_lines(unpacked, RATINGS_MEMBER)),
+        )
+    if failed := staging.failed_files.read().first():
+        raise DeliveryError(
+            f"{RATINGS_MEMBER} of {failed.file_id} has a bad {failed.first_reason} "
+            f"in line {failed.first_line_no}"
+        )
+    warehouse.refresh(movies, ratings, strict)
+    return warehouse.summary()
+
+
 def csv_to_reports(
     spark: SparkSession, movie_files: str, rating_files: str, output: str, window: ReportWindow
 ) -> Reports:

@@ -24,11 +24,15 @@ from reelmart.scratch import materialize
 from reelmart.session import literal_frame
 from reelmart.sources.datasets import RatingSource, WithEvents
 from reelmart.sources.report_files import write_ranking_files, write_report
-from reelmart.windows import ReportWindow
+from reelmart.windows import ReportWindow, time_within
 
 log = logging.getLogger(__name__)
 
 
+class InvalidWindowError(ValueError):
+    """A requested bound is no date."""
+
+
 @dataclass(frozen=True)
 class Reports:
     """What a reporting job wrote: its windows, their files, and the same entries as a frame."""
@@ -95,13 +99,13 @@ def report_range(
 ) -> Reports:
     """A manual run from ``start`` until before ``end``, or for one month. The cursor stays put.
 
-    Bounds are written ``yyyy-M-d`` or ``yyyy-M``; anything else raises ``ValueError``.
+    Bounds are written ``yyyy-M-d`` or ``yyyy-M``; anything else raises ``InvalidWindowError``.
     """
     spark = source.movies().sparkSession
     typed = literal_frame(spark, [(start, end)], "start_date string, end_date string")
     request = with_requested_window(typed).first()
     if request.mode != "manual":
-        raise ValueError(f"bounds must be real dates as yyyy-M-d or yyyy-M: {start!r}, {end!r}")
+        raise InvalidWindowError(f"expected dates as yyyy-M-d or yyyy-M, got {start!r} and {end!r}")
     window = ReportWindow(request.window_start, request.window_end)
     return write_reports(source, [window], folder, rules)
 
@@ -131,13 +135,13 @@ def restate_late_months(
     ledger: Ledger,
     folder: str,
     rules: RankingRules = STANDARD_RULES,
-    feed_is_loaded: bool = False,
+    loaded: Sequence[ReportWindow] = (),
 ) -> Reports:
     """Reissue the reported months that have received events since they were last reported.
 
-    Pass ``feed_is_loaded`` if ``source`` already contains the feed. A restatement is recorded with
-    the arrival time of the latest event that it includes, not with the time of the run, so events
-    that arrive while the job runs make the month due again.
+    ``loaded`` names the periods of arrival whose events ``source`` already contains. A restatement
+    is recorded with the arrival time of the latest event that it includes, not with the time of
+    the run, so events that arrive while the job runs make the month due again.
     """
     events = clean_events(feed)
     arrivals = with_year_month(events).groupBy("year_month").agg(F.max("received_at").alias("at"))
@@ -148,7 +152,7 @@ def restate_late_months(
         .select("year_month", F.col("at").alias("reported_at"))
     )
     months = sorted(ReportWindow.month(row.year_month) for row in due.select("year_month").collect())
-    complete = source if feed_is_loaded else WithEvents(source, events)
+    complete = WithEvents(source, events.where(~time_within("received_at", loaded)))
     reports = write_reports(complete, months, folder, rules)
     if months:
         ledger.append(due)

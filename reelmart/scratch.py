@@ -12,8 +12,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmart.session import is_local
 from reelmart.sources.filesystem import Location
@@ -44,6 +45,13 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and compute named aggregates of the rows while they are being written."""
+    observation = Observation()
+    measured = frame.observe(observation, *(value.alias(n) for n, value in aggregates.items()))
+    return materialize(measured), observation.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove the scratch folders that were made inside it.

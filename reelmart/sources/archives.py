@@ -68,6 +68,9 @@ class UnpackedArchives:
         """``(archive_id, error)`` of the archives that are damaged or no ZIP at all."""
         return self.blocks.where(F.col("error").isNotNull()).select("archive_id", "error")
 
+    def holds(self, member: str) -> bool:
+        return not self.blocks.where(F.col("member") == member).isEmpty()
+
     def inventory(self, required: Sequence[str]) -> DataFrame:
         """Per archive, whether it is ``readable`` and ``complete`` with the required members."""
         found = F.count_if(F.col("member").isin(*required) & (F.col("first_line") == 1))

@@ -16,6 +16,15 @@ from reelmart.session import is_local
 URL_SETTING = "spark.reelmart.jdbc.url"
 LOAD_ATTEMPTS = 3
 
+# Derby takes concurrent inserts into one table several times slower than inserts in turn, so tasks
+# queue for a table lock. It would also leave a log file in the working directory.
+_DERBY_BOOT_PROPERTIES = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageCacheSize": "20000",
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+}
+
 # The SQL state with which Derby confirms that it has dropped a database.
 _DERBY_DROPPED = "08006"
 
@@ -88,10 +97,9 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
-    # Derby would otherwise leave a log file in the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:reelmart_{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    with _system_properties(spark, _DERBY_BOOT_PROPERTIES):
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)
     finally:
@@ -100,3 +108,17 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         except Py4JJavaError as outcome:
             if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
                 raise
+
+
+@contextmanager
+def _system_properties(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to the JVM's properties that have none."""
+    system = spark._jvm.java.lang.System
+    unset = [key for key in defaults if system.getProperty(key) is None]
+    try:
+        for key in unset:
+            system.setProperty(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            system.clearProperty(key)
