@@ -17,6 +17,9 @@ SIGNALS = ("peak_per_minute", "extreme_share", "flood_share", "disagreement", "m
 # An account with this many ratings gets half of its deviations counted.
 HALF_CONFIDENCE_RATINGS = 5
 
+# Without a least standard deviation, a signal that is nearly always zero would outweigh all others.
+MIN_SPREAD = 0.1
+
 
 def score_suspicious_raters(ratings: DataFrame) -> DataFrame:
     """One row per user with five signals, a ``score`` and the ``main_signal`` behind it.
@@ -35,7 +38,7 @@ def score_suspicious_raters(ratings: DataFrame) -> DataFrame:
     scales["peak_per_minute"] = F.log("peak_per_minute")
     norms = signals.agg(*(F.array(F.avg(v), F.stddev_pop(v)) for v in scales.values())).first()
     deviations = [
-        F.greatest((value - mean) / spread, F.lit(0.0)) if spread else F.lit(0.0)
+        F.greatest((value - mean) / max(spread or 0, MIN_SPREAD), F.lit(0.0))
         for value, (mean, spread) in zip(scales.values(), norms)
     ]
     confidence = F.col("num_ratings") / (F.col("num_ratings") + HALF_CONFIDENCE_RATINGS)

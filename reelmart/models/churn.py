@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ def predict_churn(ratings: DataFrame, cutoff: date, horizon_months: int = 3) ->
     """``(user_id, churned, churn_probability)`` for users active in the year before ``cutoff``.
 
     ``churned`` says that a user has no rating in the months after the cutoff, and is there only to
-    judge the prediction. The logistic regression learns the same question one horizon earlier, so
+    score the prediction. The logistic regression learns the same question one horizon earlier, so
     neither its features nor its labels see anything from the cutoff on.
     """
     days = materialize(
@@ -38,11 +38,13 @@ def predict_churn(ratings: DataFrame, cutoff: date, horizon_months: int = 3) ->
         base_rate = F.lit((churners + 1) / (examples + 2))
         return current.select("user_id", "churned", base_rate.alias("churn_probability"))
 
-    vectors = {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training.withColumns(vectors))
-    return model.transform(current.withColumns(vectors)).select(
-        "user_id", "churned", vector_to_array("probability")[1].alias("churn_probability")
-    )
+    labelled = training.select(array_to_vector("features"), F.col("churned").cast("double"))
+    regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4)
+    model = regression.fit(labelled.toDF("features", "label"))
+    # As an expression, the model is applied in generated code and need not be sent to the tasks.
+    terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return current.select("user_id", "churned", probability.alias("churn_probability"))
 
 
 def _examples(days: DataFrame, today: date, horizon: date) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import rating_totals, tenths
 from reelmart.operators.cleaning import MAX_RATING, MIN_RATING, with_known
 from reelmart.operators.skew import RepeatedJoin, join_lookup
-from reelmart.scratch import materialize, materialize_measured
+from reelmart.scratch import materialize
 from reelmart.windows import before
 
 _PAIR = ("user_id", "movie_id")
@@ -45,8 +45,8 @@ def fit_bias_model(ratings: DataFrame, iterations: int = 10, damping: float = 5)
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     scaled = with_known(ratings, *_PAIR).select(*_PAIR, tenths(F.col("rating")).alias("tenths"))
-    stored, totals = materialize_measured(scaled, mean=F.avg("tenths") / 10)
-    mean = totals["mean"] or float(MIN_RATING + MAX_RATING) / 2
+    stored = materialize(scaled)
+    mean = stored.agg(F.avg("tenths") / 10).first()[0] or float(MIN_RATING + MAX_RATING) / 2
     links = stored.select(*_PAIR, (F.col("tenths") / 10 - mean).alias("excess"))
     support = F.count("*").alias("support")
     offset = (F.sum(F.col("excess") - F.col("offset")) / (F.count("*") + damping)).alias("offset")

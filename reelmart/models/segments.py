@@ -48,7 +48,9 @@ def taste_segments(
 ) -> DataFrame:
     """``(user_id, segment)`` by k-means, from the best of several starts."""
     profiles = materialize(genre_profiles(ratings, movies))
-    if profiles.isEmpty():
+    lowest, highest = profiles.agg(F.min(F.hash("profile")), F.max(F.hash("profile"))).first()
+    if lowest == highest:
+        # There is nothing to tell apart, which k-means can't handle.
         return profiles.select("user_id", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     attempts = [

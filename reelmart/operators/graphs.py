@@ -6,11 +6,12 @@ stored, which keeps plans short and limits what a lost executor has to redo.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import RepeatedJoin, join_lookup
-from reelmart.scratch import materialize, materialize_measured
+from reelmart.scratch import materialize
+from reelmart.session import literal_frame
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,28 +65,23 @@ def audience_communities(
     is linear in the links, as movies are never paired.
     """
     degrees = materialize(audience.groupBy("movie_id").agg(F.count("*").alias("degree")))
-    leaders = [row.movie_id for row in degrees.orderBy(F.desc("degree"), "movie_id").take(seeds)]
-    seat = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("movie_id")).cast("int")
-    seeded = degrees.withColumns({"community": F.nullif(seat, F.lit(0)), "surplus": F.lit(0.0)})
-
-    members = [F.col("community") == community for community in range(1, seeds + 1)]
-    counts = F.array(*map(F.count_if, members))
-    measures = {
-        "volumes": F.array(*(F.sum(F.when(member, F.col("degree"))) for member in members)),
-        "surplus": F.coalesce(F.sum("surplus"), F.lit(0.0)),
-    }
-    labels, state = materialize_measured(seeded, **measures)
+    leaders = degrees.orderBy(F.desc("degree"), "movie_id").take(seeds)
+    seeded = [(leader.movie_id, community) for community, leader in enumerate(leaders)]
+    seats = literal_frame(audience.sparkSession, seeded, "movie_id bigint, community int")
+    labels = degrees.join(seats, "movie_id", "left")
+    volumes = {community: leader.degree for community, leader in enumerate(leaders)}
+    surplus = 0.0
     with (
         RepeatedJoin(audience, "movie_id") as by_movie,
         RepeatedJoin(audience, "user_id") as by_user,
     ):
-        for _ in range(max_iterations):
-            before = state["surplus"]
+        for _ in range(max_iterations if leaders else 0):
+            before = surplus
             for links, side in ((by_movie, "user_id"), (by_user, "movie_id")):
                 labelled = links.join(labels.drop("degree", "surplus"))
-                best = _best_communities(labelled, side, counts, state["volumes"])
-                labels, state = materialize_measured(best, **measures)
-            if state["surplus"] <= before * (1 + tolerance):
+                labels = materialize(_best_communities(labelled, side, volumes))
+                volumes, surplus = _measure_communities(labels)
+            if surplus <= before * (1 + tolerance):
                 break
     return labels.select("movie_id", "community", "degree")
 
@@ -116,26 +112,29 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _scores(inflows: DataFrame, damping: float) -> DataFrame:
     """Store a step's inflows. Whatever did not arrive along an edge is shared among all nodes."""
-    remainder = F.try_divide(1 - damping * F.sum("inflow"), F.count("*"))
-    stored, totals = materialize_measured(inflows, remainder=remainder)
-    return stored.select("source", (damping * F.col("inflow") + totals["remainder"]).alias("score"))
+    stored = materialize(inflows)
+    (remainder,) = stored.agg(F.try_divide(1 - damping * F.sum("inflow"), F.count("*"))).first()
+    return stored.select("source", (damping * F.col("inflow") + remainder).alias("score"))
 
 
-def _best_communities(
-    labelled_links: DataFrame, side: str, counts: Column, volumes: list[int | None]
-) -> DataFrame:
+def _best_communities(labelled_links: DataFrame, side: str, volumes: dict[int, int]) -> DataFrame:
     """Each node's community of greatest ``surplus``: its links there minus those due to chance."""
-    total = sum(filter(None, volumes)) or 1
-    shares = F.lit([(volume or 0) / total for volume in volumes])
-    surpluses = F.zip_with(counts, shares, lambda n, share: n - F.count("community") * share)
+    community, reached = F.col("community"), F.count("community")
+    total = sum(volumes.values())
+    surpluses = [F.count_if(community == c) - reached * (v / total) for c, v in volumes.items()]
     surplus = F.array_max("surpluses")
-    best = F.when(F.col("is_reached"), F.array_position("surpluses", surplus).cast("int"))
+    best = F.element_at(F.lit(list(volumes)), F.array_position("surpluses", surplus).cast("int"))
     return (
         labelled_links.groupBy(side)
-        .agg(
-            F.count("*").alias("degree"),
-            (F.count("community") > 0).alias("is_reached"),
-            surpluses.alias("surpluses"),
-        )
-        .select(side, "degree", best.alias("community"), surplus.alias("surplus"))
+        .agg(F.count("*"), reached > 0, F.array(*surpluses))
+        .toDF(side, "degree", "is_reached", "surpluses")
+        .withColumns({"community": F.when(F.col("is_reached"), best), "surplus": surplus})
+        .select(side, "degree", "community", "surplus")
     )
+
+
+def _measure_communities(labels: DataFrame) -> tuple[dict[int, int], float]:
+    """The links of each living community on one side of the graph, and the total surplus."""
+    sums = labels.dropna().groupBy("community").agg(F.sum("degree"), F.sum("surplus")).collect()
+    volumes = {community: degree for community, degree, _ in sorted(sums)}
+    return volumes, sum(surplus for _, _, surplus in sums)

@@ -12,12 +12,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import is_local
-from reelmart.sources.filesystem import Location
+from reelmart.sources.filesystem import Location, literal_path
 
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
@@ -42,14 +41,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "step")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
-def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and compute named aggregates of the rows while they are being written."""
-    observation = Observation()
-    measured = frame.observe(observation, *(value.alias(n) for n, value in aggregates.items()))
-    return materialize(measured), observation.get
+    return spark.read.schema(frame.schema).parquet(literal_path(folder))
 
 
 @contextmanager

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for a pattern."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names."""
 

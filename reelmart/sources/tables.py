@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.session import literal_frame
-from reelmart.sources.filesystem import Location
+from reelmart.sources.filesystem import Location, literal_path
 
 
 @dataclass(frozen=True)
@@ -185,7 +185,7 @@ class Table:
         struct = StructType.fromJson(schema)
         columns = struct.names + (["load_name"] if with_load_name else [])
         reader = self.spark.read.schema(struct.add("load_name", "string").add("write_id", "string"))
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).select(*columns)
 
     def commit(self, version: Version) -> None:

@@ -56,7 +56,7 @@ class ReportWindow:
     @property
     def name(self) -> str:
         """The window in file names: its start, and also its end unless it lasts one month."""
-        if not self.is_empty and self.end == add_months(self.start, 1):
+        if self.start < self.end.replace(day=1) and self.end == add_months(self.start, 1):
             return f"{self.start}"
         return f"{self.start}_{self.end}"
 
