@@ -76,7 +76,8 @@ def lockstep_groups(ratings: DataFrame, min_shared: int = 5) -> DataFrame:
     searched = materialize(matching.crowded_buckets(materialize(rarer), _ACTION))
 
     def linked(candidates: DataFrame) -> DataFrame:
-        checked = matching.exact_overlaps(materialize(candidates), shared.drop("bucket_size"), sizes)
+        elements = shared.drop("bucket_size")
+        checked = matching.exact_overlaps(materialize(candidates), elements, sizes)
         return checked.where(F.col("common") >= min_shared).select("user_a", "user_b")
 
     crowds = searched.where(F.col("bucket_size") > matching.TILE_USERS)
@@ -141,7 +142,9 @@ def _pairs_with_hub(crowds: DataFrame) -> DataFrame:
     return pairs.select(*matching.ordered_pair("user_id", "hub")).distinct()
 
 
-def _pairs_across_families(searched: DataFrame, families: DataFrame, min_meetings: int) -> DataFrame:
+def _pairs_across_families(
+    searched: DataFrame, families: DataFrame, min_meetings: int
+) -> DataFrame:
     """Users of different families who meet in enough actions; the others are families of one.
 
     Only those outside an action's largest family look for partners in it.

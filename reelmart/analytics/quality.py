@@ -24,7 +24,7 @@ def repeated_ratings(staged: DataFrame) -> DataFrame:
     key = ["user_id", "movie_id", "rating_timestamp"]
     # One bit for each of the 199 values from -9.9 to 9.9 saves the shuffle of a distinct count.
     value = tenths(F.col("rating")) + 99
-    words = [F.when(F.shiftright(value, 6) == word, bit_at(value)).otherwise(0) for word in range(4)]
+    words = [F.when(F.shiftright(value, 6) == i, bit_at(value)).otherwise(0) for i in range(4)]
     return (
         with_known(staged, *key)
         .groupBy(*key)

@@ -53,7 +53,8 @@ def calendar_rollup(ratings: DataFrame) -> DataFrame:
             .agg(F.count("*").alias(name))
         )
         figures = figures.unionByName(returns, allowMissingColumns=True)
-    is_first = F.col("previous").isNull() | (_periods("previous")[F.col("grain")] != F.col("period"))
+    previous_period = _periods("previous")[F.col("grain")]
+    is_first = F.col("previous").isNull() | (previous_period != F.col("period"))
     return (
         figures.select("*", F.explode(_periods("month")).alias("grain", "period"))
         .where(is_first)

@@ -8,8 +8,21 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 # The date dimension holds English names, padded with spaces to the length of the longest.
-MONTH_NAMES = "January February March April May June July August September October November December"
-WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+MONTH_NAMES = [
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+]
+WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 NAME_WIDTH = 9
 
 _PERIOD = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}(-[0-9]{1,2})?\z"
@@ -103,5 +116,5 @@ def parse_period(text: Column) -> Column:
     return F.when(text.rlike(_PERIOD), text.try_cast("date"))
 
 
-def _padded_name(names: str, position: Column) -> Column:
-    return F.rpad(F.element_at(F.split(F.lit(names), " "), position), NAME_WIDTH, " ")
+def _padded_name(names: list[str], position: Column) -> Column:
+    return F.rpad(F.element_at(F.lit(names), position), NAME_WIDTH, " ")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _GENRE_SEPARATOR = r"\|"
 _TRAILING_YEAR = r"\(([0-9]{4})\)\z"
-_BLANKS = r"[ \t ]+"
+_BLANKS = r"[ \t\xA0]+"
 
 
 def null_if_empty(text: Column | str) -> Column:

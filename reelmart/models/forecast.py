@@ -24,7 +24,7 @@ def forecast_genre_volume(
 
     A straight line is fitted to each genre's ratings per day in the months before, counting empty
     months since its first rating as zero, and is continued with a damped slope. ``actual`` is only
-    there to judge the forecast.
+    there to score the forecast.
     """
     origin = F.lit(first_month.replace(day=1))
     volumes = materialize(genre_month_totals(ratings, movies)).withColumn(

@@ -1,4 +1,4 @@
-"""A movie's likely genre, judged by what else its audience rates."""
+"""A movie's likely genre, inferred from what else its audience rates."""
 
 from __future__ import annotations
 
@@ -28,8 +28,8 @@ def infer_genres(ratings: DataFrame, movies: DataFrame, min_users: int = 20) ->
     """
     audience = audience_of(ratings)
     labels = materialize(movie_genres(movies).where(~F.col("genre").isin(*PLACEHOLDER_GENRES)))
-    weights = audience.groupBy("user_id").agg(F.ceil(_VOTES_PER_USER / F.count("*")).alias("weight"))
-    voters = join_lookup(audience, weights, "user_id")
+    weight = F.ceil(_VOTES_PER_USER / F.count("*")).alias("weight")
+    voters = join_lookup(audience, audience.groupBy("user_id").agg(weight), "user_id")
     reach = materialize(
         voters.groupBy("movie_id").agg(F.count("*").alias("users"), F.sum("weight").alias("own"))
     )
@@ -65,7 +65,8 @@ def _most_distinctive(votes: DataFrame, own_votes: DataFrame) -> DataFrame:
     movie = Window.partitionBy("movie_id")
     others = F.col("votes") - F.col("own")
     local_share = F.try_divide(others, F.sum(others).over(movie))
-    overall_share = F.try_divide(F.col("overall") - F.col("own"), all_votes - F.sum("own").over(movie))
+    all_others = all_votes - F.sum("own").over(movie)
+    overall_share = F.try_divide(F.col("overall") - F.col("own"), all_others)
     scored = (
         join_lookup(votes, overall, "genre")
         .join(own_votes, ["movie_id", "genre"], "left")
@@ -73,7 +74,8 @@ def _most_distinctive(votes: DataFrame, own_votes: DataFrame) -> DataFrame:
         .withColumn("excess", local_share - overall_share)
         .where(others > 0)
     )
-    return top_rows(scored, [F.desc("excess"), "genre"], 1, ["movie_id"]).select("movie_id", "genre")
+    best = top_rows(scored, [F.desc("excess"), "genre"], 1, per=["movie_id"])
+    return best.select("movie_id", "genre")
 
 
 def _fallback(own_votes: DataFrame) -> Column:

@@ -24,8 +24,9 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_ratings: int = 10)
         "movie_id", F.posexplode(distinct_genres("genres")).alias("position", "genre")
     )
     axes = rank_rows(labels.select("genre").distinct(), ["genre"])
+    placed_labels = join_lookup(labels, axes, "genre").drop("genre")
     counts = (
-        with_movies(with_known(ratings, "user_id"), join_lookup(labels, axes, "genre").drop("genre"))
+        with_movies(with_known(ratings, "user_id"), placed_labels)
         .groupBy("user_id", "place")
         .agg(F.count("*").alias("votes"), F.count_if(F.col("position") == 0).alias("ratings"))
         .groupBy("user_id")
@@ -53,10 +54,8 @@ def taste_segments(
         # There is nothing to tell apart, which k-means can't handle.
         return profiles.select("user_id", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    attempts = [
-        partial(KMeans(k=segments, seed=seed + start, tol=1e-3, predictionCol="segment").fit, points)
-        for start in range(starts)
-    ]
-    models = concurrently(ratings.sparkSession, *attempts)
+    k_means = KMeans(k=segments, tol=1e-3, predictionCol="segment")
+    attempts = [k_means.copy({k_means.seed: seed + start}) for start in range(starts)]
+    models = concurrently(ratings.sparkSession, *(partial(each.fit, points) for each in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("user_id", "segment")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.skew import join_lookup
 from reelmart.scratch import materialize
+from reelmart.session import shuffle_partitions
 
 # Task code travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +42,7 @@ class BlockSizes:
     """How the work is cut up. The result does not depend on it."""
 
     products_per_block: int = 2_000_000
+    min_products_per_task: int = 250_000
     movies_per_slice: int = 1024
 
 
@@ -93,10 +95,14 @@ def _giant_bit(baskets: DataFrame, at_most: int, sizes: BlockSizes) -> Column:
     return F.coalesce(*bits, F.lit(0)).cast("bigint")
 
 
-def _multiply(entries: DataFrame, movies: DataFrame, min_users: int, sizes: BlockSizes) -> DataFrame:
+def _multiply(
+    entries: DataFrame, movies: DataFrame, min_users: int, sizes: BlockSizes
+) -> DataFrame:
     """``(movie_a, movie_b, common)`` over ``entries``, for at least all pairs that can qualify."""
     products = movies.agg(F.sum("products")).first()[0] or 1
-    blocks = math.ceil(products / sizes.products_per_block)
+    tasks = shuffle_partitions(entries.sparkSession)
+    tasks = min(tasks, math.ceil(products / sizes.min_products_per_task))
+    blocks = tasks * math.ceil(products / tasks / sizes.products_per_block)
     shards = F.ceil(F.col("products") * 2 / sizes.products_per_block)
     # A task that sees only a shard of a movie's users can't rule any pair out.
     needed = F.when(shards > 1, 1).otherwise(min_users - F.bit_count("giants"))
@@ -105,7 +111,7 @@ def _multiply(entries: DataFrame, movies: DataFrame, min_users: int, sizes: Bloc
     shard = F.pmod(F.hash("user_id"), "shards")
     routed = join_lookup(entries, routes, "movie_id").withColumns(
         {
-            "block": F.pmod(F.hash("movie_id") + shard, F.lit(blocks)),
+            "block": F.pmod(F.hash("movie_id") + shard, F.lit(blocks)).cast("int"),
             "slices": F.ceil(F.col("basket") / sizes.movies_per_slice),
         }
     )
@@ -114,12 +120,12 @@ def _multiply(entries: DataFrame, movies: DataFrame, min_users: int, sizes: Bloc
         .agg(F.collect_list(F.struct("movie_id", "needed")).alias("rows"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
-    columns = routed.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), "slices").alias("slice")).agg(
-        F.collect_list("movie_id").alias("columns")
-    )
+    own_slice = F.pmod(F.xxhash64("movie_id"), "slices").alias("slice")
+    columns = routed.groupBy("user_id", own_slice).agg(F.collect_list("movie_id").alias("columns"))
     return (
         rows.join(columns, ["user_id", "slice"])
         .select("block", "rows", "columns")
+        .repartitionById(tasks, "block")
         .groupBy("block")
         .applyInArrow(_count_block, "movie_a bigint, movie_b bigint, common bigint")
         .groupBy("movie_a", "movie_b")

@@ -50,7 +50,7 @@ def frequent_sets(audience: DataFrame, min_users: int) -> DataFrame:
 
 
 def _follow(baskets: DataFrame, level: DataFrame) -> DataFrame:
-    """Extend each prefix, and keep of the rest only the movies that are frequent together with it."""
+    """Extend each prefix, and keep of the rest only the movies that are frequent with it."""
     frequent = level.groupBy("prefix").agg(F.collect_list("last").alias("frequent"))
     return (
         join_lookup(_extend_prefixes(baskets, min_rest=2), frequent, "prefix")

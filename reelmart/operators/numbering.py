@@ -25,11 +25,11 @@ def number_stored_rows(
     A row's number is its position in its file plus the rows of all earlier files. Both are facts
     of the storage, so a retried task assigns the same numbers. With ``per``, numbers restart in
     each group, whose rows must be adjacent within every file. Files are taken in the order of the
-    ``file_order`` columns, which are constant within a file, and then by path.
+    ``file_order`` columns, which must be constant within a file.
     """
-    located = stored.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
+    # A hash for a path keeps the lookup at 16 bytes per file, small enough to broadcast.
+    file = F.xxhash64("_metadata.file_path").alias("_file")
+    located = stored.select("*", file, F.col("_metadata.row_index").alias("_row"))
     runs = located.groupBy(*per, *file_order, "_file").agg(
         F.count("*").alias("_rows"), F.min("_row").alias("_first_row")
     )

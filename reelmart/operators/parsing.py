@@ -24,7 +24,7 @@ RATING_FIELDS = {
     "rating_timestamp": parse_integer,
 }
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def failed_files(parsed: DataFrame) -> DataFrame:
 
 def ratings_of_sound_files(parsed: DataFrame, failed: DataFrame) -> DataFrame:
     """The ratings of the files that ``failed`` does not list."""
-    return join_lookup(well_formed_ratings(parsed), failed.select("file_id"), "file_id", "left_anti")
+    ratings = well_formed_ratings(parsed)
+    return join_lookup(ratings, failed.select("file_id"), "file_id", "left_anti")
 
 
 def _position(column: str) -> Column:

@@ -75,12 +75,9 @@ def with_requested_window(runs: DataFrame) -> DataFrame:
     start = parse_period(F.col("start_date"))
     end = F.when(end_text.isNull(), month_add(start, 1)).otherwise(parse_period(F.col("end_date")))
     is_valid = start.isNotNull() & (end <= F.lit(date.max))
+    mode = F.when(start_text.isNull(), "auto").when(is_valid, "manual").otherwise("invalid")
     return runs.withColumns(
-        {
-            "mode": F.when(start_text.isNull(), "auto").when(is_valid, "manual").otherwise("invalid"),
-            "window_start": F.when(is_valid, start),
-            "window_end": F.when(is_valid, end),
-        }
+        {"mode": mode, "window_start": F.when(is_valid, start), "window_end": F.when(is_valid, end)}
     )
 
 

@@ -39,10 +39,10 @@ def snapshot_spans(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
 def merge_versions(spans: DataFrame) -> DataFrame:
     """Join a movie's adjacent spans with equal title and genres into one version."""
     in_order = Window.partitionBy("movie_id").orderBy("valid_from")
-    previous = F.lag(F.struct("valid_to", "title", "genres")).over(in_order)
-    continues = previous.eqNullSafe(F.struct(F.col("valid_from").alias("valid_to"), "title", "genres"))
+    ending = F.lag(F.struct("valid_to", "title", "genres")).over(in_order)
+    beginning = F.struct(F.col("valid_from").alias("valid_to"), "title", "genres")
     return (
-        spans.withColumn("starts", (~continues).cast("int"))
+        spans.withColumn("starts", (~ending.eqNullSafe(beginning)).cast("int"))
         .withColumn("version", F.sum("starts").over(in_order))
         .groupBy("movie_id", "version", "title", "genres")
         .agg(

@@ -14,7 +14,6 @@ from reelmart.operators.numbering import number_stored_rows
 from reelmart.operators.skew import join_lookup
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rating_time")
-FACT_COLUMNS = ("rating_id", *RATING_COLUMNS)
 MASTER_COLUMNS = (
     "rating_id",
     "user_id",

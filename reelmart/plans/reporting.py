@@ -151,7 +151,7 @@ def restate_late_months(
         .where(F.col("at") > F.col("as_of"))
         .select("year_month", F.col("at").alias("reported_at"))
     )
-    months = sorted(ReportWindow.month(row.year_month) for row in due.select("year_month").collect())
+    months = sorted(ReportWindow.month(label) for (label,) in due.select("year_month").collect())
     complete = WithEvents(source, events.where(~time_within("received_at", loaded)))
     reports = write_reports(complete, months, folder, rules)
     if months:

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
-    modules = [
-        importlib.import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)
-    ]
+    names = [info.name for info in pkgutil.iter_modules(__path__)]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

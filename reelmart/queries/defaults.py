@@ -11,5 +11,5 @@ REPORT_QUARTER = ReportWindow(date(2024, 1, 1), date(2024, 4, 1))
 REPORT_MONTH = ReportWindow.month("2023-03")
 LOOKUP_WINDOW = ReportWindow(date(2023, 2, 15), date(2023, 5, 1))
 
-# Models learn from the ratings before this day, and are judged on the rest.
+# Models learn from the ratings before this day, and are tested on the rest.
 TRAINING_CUTOFF = date(2024, 1, 1)

@@ -46,7 +46,7 @@ def predict_user_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each well-known movie, judged by its audience and not by its own labels."""
+    """A genre for each well-known movie, inferred from its audience and not from its own labels."""
     data = StagedData(spark, data_dir)
     return genre_inference.infer_genres(data.ratings(), data.movies())
 

@@ -109,9 +109,10 @@ def integer(text: str) -> str:
 
 
 def rating_value(text: str) -> str:
+    number = f"TRY_CAST(trim({text}) AS DECIMAL(38, 30))"
     return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *')
-                     AND abs(TRY_CAST(trim({text}) AS DECIMAL(38, 30))) < 9.95
-                    THEN CAST(round(CAST(trim({text}) AS DECIMAL(38, 30)), 1) AS DECIMAL(2, 1)) END"""
+                     AND abs({number}) < 9.95
+                    THEN CAST(round({number}, 1) AS DECIMAL(2, 1)) END"""
 
 
 RATING_LINES = f"""

@@ -90,7 +90,8 @@ def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact flattened with title, genres and release year, without storing it."""
-    return star.reporting_master(surrogate_key(spark, data_dir), StagedData(spark, data_dir).movies())
+    movies = StagedData(spark, data_dir).movies()
+    return star.reporting_master(surrogate_key(spark, data_dir), movies)
 
 
 def build_reporting_master(spark: SparkSession, data_dir: str) -> DataFrame:

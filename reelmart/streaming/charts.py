@@ -34,7 +34,11 @@ class MonthlyReports(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, movies: DataFrame, rules: RankingRules = STANDARD_RULES
+        self,
+        spark: SparkSession,
+        root: str,
+        movies: DataFrame,
+        rules: RankingRules = STANDARD_RULES,
     ):
         super().__init__(spark, root)
         self.movies = materialize(movies)

@@ -65,8 +65,8 @@ class FeedToMaster(StreamJob):
         self.master = clustered_table(spark, f"{root}/reporting_master")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        rows = with_movies(batch, self.movies).select("event_id", *RATING_COLUMNS, "title", "genres")
-        self.master.append(with_year_month(rows), load)
+        columns = ["event_id", *RATING_COLUMNS, "title", "genres"]
+        self.master.append(with_year_month(with_movies(batch, self.movies).select(columns)), load)
 
     def result(self) -> DataFrame:
         return read_clustered(self.master)

@@ -10,14 +10,14 @@ from reelmart.operators.cooccurrence import BlockSizes, shared_audiences
 from reelmart.operators.itemsets import frequent_sets
 from tests.helpers import random_baskets, ratings_from_baskets, tuples
 
+TINY = BlockSizes(products_per_block=300, min_products_per_task=1000, movies_per_slice=6)
+
 
 def count_sets(baskets, size):
     return Counter(c for movies in baskets.values() for c in combinations(sorted(movies), size))
 
 
-@pytest.mark.parametrize(
-    "min_users, sizes", [(3, BlockSizes()), (3, BlockSizes(300, 6)), (1, BlockSizes(300, 6))]
-)
+@pytest.mark.parametrize("min_users, sizes", [(3, BlockSizes()), (3, TINY), (1, TINY)])
 def test_shared_audiences_are_exact(spark, min_users, sizes):
     baskets = random_baskets(8, users=120, movies=60, most=12)
     # More huge accounts than can be set aside, and ids at the ends of their range.

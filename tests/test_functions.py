@@ -41,7 +41,8 @@ def test_mean_of_trillions_of_ratings_does_not_overflow(spark):
 
 
 def test_ratings_are_rounded_on_parsing(spark, x):
-    good = {"0.45": 0.5, "5.04": 5.0, "-0.45": -0.5, " 4 ": 4.0, ".5": 0.5, "+3.": 3.0, "9.949": 9.9}
+    good = {"0.45": 0.5, "5.04": 5.0, "-0.45": -0.5, "9.949": 9.9}
+    good |= {" 4 ": 4.0, ".5": 0.5, "+3.": 3.0}
     bad = ["9.95", "10.0", "1e0", "NaN", ".", " ", "3,5", "\t3", "3\n", "٣"]
     cases = {typed: stars(value) for typed, value in good.items()} | dict.fromkeys(bad)
     check(spark, "string", numbers.parse_rating(x), cases)

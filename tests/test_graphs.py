@@ -37,7 +37,9 @@ def test_page_rank_equals_matrix_iteration_without_broadcasts(spark, no_broadcas
 def test_planted_communities_are_recovered_despite_a_common_hit(spark):
     rng, hit, loner = random.Random(11), 99, 500
     tastes = [list(range(first, first + 15)) for first in (0, 15, 30)]
-    baskets = {user: {hit, rng.randrange(45), *rng.sample(tastes[user % 3], 7)} for user in range(300)}
+    baskets = {
+        user: {hit, rng.randrange(45), *rng.sample(tastes[user % 3], 7)} for user in range(300)
+    }
     rows = tuples(taste_communities(ratings_from_baskets(spark, baskets | {-1: {loner}})))
     community = {movie: name for movie, name, _, _ in rows}
     assert [len({community[movie] for movie in taste}) for taste in tastes] == [1, 1, 1]

@@ -21,7 +21,8 @@ def test_a_load_extends_a_built_warehouse_once(spark, tmp_path, monkeypatch):
     stored = [(1, 1, 3.0, "2024-01-01"), (2, 1, 3.0, "2024-01-01")]
     warehouse.refresh(movies_of(spark, []), staged_ratings(spark, stored))
     before = tuples(warehouse.fact_ratings.read())
-    arrived = ratings_of(spark, [stored[0], (3, 1, 3.0, "2023-05-05"), (None, 1, 3.0, "2023-05-05")])
+    late = [(3, 1, 3.0, "2023-05-05"), (None, 1, 3.0, "2023-05-05")]
+    arrived = ratings_of(spark, [stored[0], *late])
 
     stop_at_call(monkeypatch, warehouse.fact_ratings, "commit")
     with pytest.raises(Stop):
@@ -39,7 +40,8 @@ def test_a_load_extends_a_built_warehouse_once(spark, tmp_path, monkeypatch):
 def test_a_merge_writes_only_the_pairs_that_change(spark, tmp_path, monkeypatch):
     current = incremental.CurrentRatings(spark, str(tmp_path))
     current.merge(ratings_of(spark, [(1, movie, 3.0, 100) for movie in range(5)]), Load("export"))
-    newer, older, higher, lower = (1, 0, 0.5, 101), (1, 1, 5.0, 99), (1, 2, 3.3, 100), (1, 3, 1.0, 100)
+    newer, older = (1, 0, 0.5, 101), (1, 1, 5.0, 99)
+    higher, lower = (1, 2, 3.3, 100), (1, 3, 1.0, 100)
     revisions = ratings_of(spark, [newer, older, higher, lower, (2, 0, 2.0, 7), (None, 0, 2.0, 7)])
 
     stop_at_call(monkeypatch, current.table, "commit")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def test_predicted_ratings_beat_the_movie_mean(spark, medium_dir, split):
     result = learning.predict_ratings(spark, medium_dir).toPandas().sort_values(PAIR)
     assert np.allclose(result.actual, future.groupby(PAIR).rating.mean())
     assert result.predicted.between(0.5, 5.0).all()
-    baseline = result.movie_id.map(past.groupby("movie_id").rating.mean()).fillna(past.rating.mean())
+    movie_means = past.groupby("movie_id").rating.mean()
+    baseline = result.movie_id.map(movie_means).fillna(past.rating.mean())
     errors = [np.linalg.norm(guess - result.actual) for guess in (result.predicted, baseline)]
     assert errors[0] < 0.98 * errors[1]
 
@@ -62,7 +64,7 @@ def test_predictions_ignore_later_ratings_and_cover_strangers(spark):
 
 
 def test_recommendations_are_personal_and_hit_more_often_than_a_chart(spark, medium_dir, split):
-    past, future = split
+    past, _ = split
     result = learning.recommend_movies(spark, medium_dir).toPandas().sort_values("place")
     seen, later = (rows.groupby("user_id").movie_id.agg(set).to_dict() for rows in split)
     listed = result.groupby("user_id").movie_id.agg(set).to_dict()
@@ -89,7 +91,7 @@ def test_recommendations_stop_where_the_candidates_run_out(spark):
 
 
 def test_segments_explain_most_differences_in_taste(spark, medium_dir, split, labels):
-    rated = split[0]._append(split[1])
+    rated = pd.concat(split)
     rated = rated[rated.movie_id.isin(labels.movie_id)]
     rated = rated[rated.groupby("user_id").rating.transform("size") >= 10]
     counts = rated.merge(labels).groupby(["user_id", "genre"]).size().unstack(fill_value=0)
@@ -121,7 +123,8 @@ def test_segments_of_fewer_tastes_than_segments(spark):
 def test_churn_is_ranked_well_and_calibrated(spark, medium_dir):
     result = learning.predict_user_churn(spark, medium_dir).toPandas()
     churned, probability = result.churned, result.churn_probability
-    area_under_curve = (probability.rank()[churned].mean() - (churned.sum() + 1) / 2) / sum(~churned)
+    mean_rank = probability.rank()[churned].mean()
+    area_under_curve = (mean_rank - (churned.sum() + 1) / 2) / sum(~churned)
     assert probability.between(0, 1).all() and area_under_curve > 0.8
     assert abs(probability.mean() - churned.mean()) < 0.05
 
@@ -152,7 +155,8 @@ def test_inferred_genres_beat_the_best_constant_guess(spark, medium_dir, labels)
 @pytest.mark.parametrize("own_labels", ["B|Own", None])
 def test_a_movies_own_labels_do_not_inform_its_suggestion(spark, own_labels):
     baskets = {1: [1, 2], 2: [1, 2], 3: [3], 4: [3], 5: [3], 6: [4], 7: [4]}
-    movies = movies_of(spark, [(1, "", own_labels), (2, "", "A"), (3, "", "B"), (4, "", own_labels)])
+    genres = {1: own_labels, 2: "A", 3: "B", 4: own_labels}
+    movies = movies_of(spark, [(movie, "", genres[movie]) for movie in genres])
     rows = tuples(infer_genres(ratings_from_baskets(spark, baskets), movies, min_users=2))
     assert rows[0] == (1, bool(own_labels), "A")
     assert rows[3] == (4, bool(own_labels), "B")

@@ -13,7 +13,8 @@ from tests.helpers import movies_of, tuples
 
 GENRE_USERS = f"""
     WITH {s.KNOWN}, {s.FILMS}
-    SELECT user_id, year_month, {s.DISTINCT_GENRE} AS genre FROM known JOIN films USING (movie_id)"""
+    SELECT user_id, year_month, {s.DISTINCT_GENRE} AS genre
+    FROM known JOIN films USING (movie_id)"""
 
 
 def test_genre_audience_by_period(spark, odd_dir, odd_sql):

@@ -36,8 +36,9 @@ def staging(spark, tmp_path):
 
 
 def test_movie_columns_are_found_by_name_in_each_file(spark, staging):
+    marked_header = "\N{BYTE ORDER MARK}movieId,title,genres"
     files = {
-        1: ["﻿movieId,title,genres", '1," Say ""Café"", Go ",A|B', "", "2,NA", 'x,"",\\,more'],
+        1: [marked_header, '1," Say ""Café"", Go ",A|B', "", "2,NA", 'x,"",\\,more'],
         2: ['"genres",shelf,movie_id,Title', "C,S1,1,ignored", "C,S1,1,ignored"],
     }
     for _ in range(2):

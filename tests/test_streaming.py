@@ -64,7 +64,8 @@ def test_real_files_are_loaded_as_they_land(spark, tmp_path):
     landing.mkdir()
     job = RatingFileLoader(spark, str(tmp_path / "job"))
     # The line "oops" is damaged on purpose.
-    for name, text in {"a.csv": "h\n1,1,4.0,5\noops\n1,1,0.0,5\n", "b.csv": "h\r\n,,0.45,5"}.items():
+    files = {"a.csv": "h\n1,1,4.0,5\noops\n1,1,0.0,5\n", "b.csv": "h\r\n,,0.45,5"}
+    for name, text in files.items():
         (landing / name).write_bytes(text.encode())
         counts = job.catch_up(stream_text(spark, str(landing)))
     assert [row[1:] for row in tuples(counts)] == [(1, 1, 1, stars(4.0)), (1, 0, 0, stars(0.5))]

@@ -55,7 +55,10 @@ def test_overlapping_windows_are_each_totalled_in_full(spark):
     windows = [ReportWindow(some_day(), some_day()) for _ in range(25)]
     ratings = ratings_of(spark, [(1, movie, 3.0, str(day)) for movie, day in rows])
     expected = Counter(
-        (w.start, w.end, movie) for w in set(windows) for movie, day in rows if w.start <= day < w.end
+        (window.start, window.end, movie)
+        for window in set(windows)
+        for movie, day in rows
+        if window.start <= day < window.end
     )
     totals = movie_window_totals(ratings, windows).select(
         "window_start", "window_end", "movie_id", "num_ratings"
