@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import epoch_to_timestamp, month_label, utc_date, utc_month
 from reelmart.functions.numbers import bit_at, tenths
-from reelmart.functions.text import title_match_key
-from reelmart.operators.cleaning import rating_in_range, with_known
+from reelmart.functions.text import match_key
+from reelmart.operators.cleaning import clean_events, rating_in_range, with_known
+from reelmart.operators.numbering import top_rows
 from reelmart.operators.periods import movie_totals
 from reelmart.operators.skew import join_lookup
+from reelmart.operators.star import genre_bridge
+from reelmart.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -110,7 +115,7 @@ def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
 
 def duplicate_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies whose titles differ only in case and spacing, grouped under their least id."""
-    keyed = movies.select("movie_id", "title", title_match_key("title").alias("match_key"))
+    keyed = movies.select("movie_id", "title", match_key("title").alias("match_key"))
     groups = (
         keyed.groupBy("match_key")
         .agg(F.min("movie_id").alias("group_id"), F.count("*").alias("group_size"))
@@ -124,6 +129,47 @@ def duplicate_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_label_variants(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genre tokens that are blank, or a rarer spelling of a label in case or padding.
+
+    The rankings take tokens as written, so these fill the list of least rated genres.
+    ``canonical_genre`` is the spelling with the most uses, and null for a blank token.
+    """
+    tokens = materialize(
+        genre_bridge(movies)
+        .join(movie_totals(ratings), "movie_id", "left")
+        .fillna(0, ["num_ratings"])
+        .groupBy("genre")
+        .agg(F.count("*").alias("num_uses"), F.sum("num_ratings").alias("total_ratings"))
+        .withColumn("match_key", match_key("genre"))
+    )
+    commonest = top_rows(tokens, [F.desc("num_uses"), "genre"], 1, per=["match_key"])
+    canonical = commonest.select("match_key", F.col("genre").alias("canonical_genre"))
+    return (
+        join_lookup(tokens, canonical, "match_key", "left")
+        .where(~F.col("genre").eqNullSafe(F.col("canonical_genre")))
+        .select("genre", "canonical_genre", "num_uses", "total_ratings")
+    )
+
+
+def month_completeness(feed: DataFrame, grace_days: Sequence[int] = (0, 1, 7, 30)) -> DataFrame:
+    """Per month of rating, the share of clean events that had arrived so many days after its end.
+
+    This shows what waiting that long before reporting a month would gain.
+    """
+    month = utc_month("rating_time")
+    days_late = F.date_diff(utc_date("received_at"), F.last_day(month))
+    shares = [
+        (F.count_if(days_late <= days) / F.count("*")).alias(f"share_after_{days}d")
+        for days in grace_days
+    ]
+    return (
+        clean_events(feed)
+        .groupBy(month_label(month).alias("year_month"))
+        .agg(F.count("*").alias("num_events"), *shares)
+    )
+
+
 def feed_lateness(feed: DataFrame) -> DataFrame:
     """Per day of arrival, how many events came twice, late, early or without a time."""
     events = feed.groupBy("event_id", "received_at", "rating_timestamp").agg(

@@ -20,6 +20,7 @@ from reelmart.plans.warehouse import Warehouse, build_warehouse
 from reelmart.session import start_session
 from reelmart.sources.database import session_database
 from reelmart.sources.datasets import StagedData, stream_parquet
+from reelmart.sources.tables import Table
 from reelmart.sources.text_lines import read_lines, stream_text
 from reelmart.streaming.charts import CurrentMovieScores, MonthlyReports, TrendingMovies
 from reelmart.streaming.engagement import DailyEngagement, UserSessions
@@ -162,6 +163,11 @@ def _stream_feed(spark: SparkSession, args: Arguments) -> None:
     job.start(stream_parquet(spark, args.feed, schemas.RATING_FEED), args.every).awaitTermination()
 
 
+def _unused_paths(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stored table that its current version no longer needs."""
+    _list(Table(spark, args.table).unused_paths())
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of raw tables."""
     result = queries.available()[args.name](spark, args.data)
@@ -201,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_sql_reports, "definitions warehouse", _window_options)
     add(_stream_files, "landing warehouse", _trigger_option)
     add(_stream_feed, "feed warehouse", _feed_job_choice, _trigger_option)
+    add(_unused_paths, "table")
     query = add(_query, "data", _query_choice)
     query.add_argument("--output", help="a new folder for the result as Parquet")
     return parser

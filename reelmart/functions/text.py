@@ -39,9 +39,9 @@ def release_decade(title: Column | str) -> Column:
     return F.coalesce(decade, F.lit("unknown"))
 
 
-def title_match_key(title: Column | str) -> Column:
-    """The title without differences of case and spacing; null if nothing is left of it."""
-    return null_if_empty(F.trim(F.regexp_replace(F.lower(title), _BLANKS, " ")))
+def match_key(text: Column | str) -> Column:
+    """The text without differences of case and spacing; null if nothing is left of it."""
+    return null_if_empty(F.trim(F.regexp_replace(F.lower(text), _BLANKS, " ")))
 
 
 def _year_text(title: Column | str) -> Column:

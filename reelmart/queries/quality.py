@@ -1,10 +1,11 @@
-"""Checks of the raw data."""
+"""Checks of the raw data, and of how its flaws affect the rankings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import quality
+from reelmart.analytics import quality, ranking_changes
+from reelmart.operators.cleaning import clean_events
 from reelmart.sources.datasets import StagedData
 
 
@@ -41,3 +42,27 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, and how often twice, ratings arrive on each day."""
     return quality.feed_lateness(StagedData(spark, data_dir).table("rating_feed"))
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each month's events had arrived by its end, and 1, 7 and 30 days later."""
+    return quality.month_completeness(StagedData(spark, data_dir).table("rating_feed"))
+
+
+def genre_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank and misspelt genre tokens, with the label that they stand for and their ratings."""
+    data = StagedData(spark, data_dir)
+    return quality.genre_label_variants(data.ratings(), data.movies())
+
+
+def late_rating_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that enter, leave or move in the monthly rankings once the feed is counted."""
+    data = StagedData(spark, data_dir)
+    events = clean_events(data.table("rating_feed"))
+    return ranking_changes.effect_of_late_ratings(data.ratings(), events, data.movies())
+
+
+def flood_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that enter, leave or move in the monthly rankings without one-day floods."""
+    data = StagedData(spark, data_dir)
+    return ranking_changes.effect_of_removing_floods(data.ratings(), data.movies())

@@ -1,6 +1,23 @@
 """SQL for ``queries.quality``."""
 
 from reelmart.queries.sql import shared as s
+from reelmart.queries.sql.trends import RATING_BURSTS
+
+
+def _ranking_changes(new_ratings: str) -> str:
+    rankings = s.four_rankings("year_month")
+    return f"""
+        WITH {s.CLEAN}, {s.FILMS},
+        a AS (WITH chosen AS (SELECT * FROM clean) {rankings}),
+        b AS (WITH chosen AS ({new_ratings}) {rankings})
+        SELECT year_month, report, coalesce(a.movie_id, b.movie_id) AS movie_id, name,
+               a.place AS old_place, b.place AS new_place,
+               CASE WHEN a.place IS NULL THEN 'entered' WHEN b.place IS NULL THEN 'left'
+                    ELSE 'moved' END AS change
+        FROM (SELECT *, concat(movie_id) AS id FROM a) a
+        FULL JOIN (SELECT *, concat(movie_id) AS id FROM b) b USING (year_month, report, id, name)
+        WHERE a.place IS DISTINCT FROM b.place"""
+
 
 CHECK_UNIQUE_RATINGS = """
     SELECT user_id, movie_id, rating_timestamp, count(*) AS num_rows,
@@ -77,3 +94,39 @@ FEED_LATENESS = f"""
                  epoch_us(received_at) // 1000000 - rating_timestamp AS delay
           FROM rating_feed)
     GROUP BY received_date"""
+
+MONTH_COMPLETENESS = f"""
+    WITH {s.FEED}
+    SELECT year_month, count(*) AS num_events,
+           count(*) FILTER (received < month_end) / count(*) AS share_after_0d,
+           count(*) FILTER (received < month_end + INTERVAL 1 DAY) / count(*) AS share_after_1d,
+           count(*) FILTER (received < month_end + INTERVAL 7 DAY) / count(*) AS share_after_7d,
+           count(*) FILTER (received < month_end + INTERVAL 30 DAY) / count(*) AS share_after_30d
+    FROM (SELECT *, {s.RECEIVED} AS received,
+                 date_trunc('month', day) + INTERVAL 1 MONTH AS month_end
+          FROM feed)
+    GROUP BY year_month"""
+
+GENRE_LABEL_VARIANTS = f"""
+    WITH {s.CLEAN}, {s.FILMS},
+    uses AS (
+        SELECT {s.GENRE} AS genre,
+               (SELECT count(*) FROM clean WHERE clean.movie_id = films.movie_id) AS n
+        FROM films),
+    tokens AS (
+        SELECT genre, count(*) AS num_uses, CAST(sum(n) AS BIGINT) AS total_ratings,
+               trim(regexp_replace(lower(genre), '[ \\t\\x{{a0}}]+', ' ', 'g'), ' ') AS match_key
+        FROM uses GROUP BY genre)
+    SELECT genre, CASE WHEN match_key <> '' THEN first(genre) OVER w END AS canonical_genre,
+           num_uses, total_ratings
+    FROM tokens WINDOW w AS (PARTITION BY match_key ORDER BY num_uses DESC, genre)
+    QUALIFY genre IS DISTINCT FROM canonical_genre"""
+
+LATE_RATING_RANKING_CHANGES = _ranking_changes(
+    f"WITH {s.FEED} SELECT * FROM clean UNION ALL BY NAME SELECT * FROM feed"
+)
+
+FLOOD_RANKING_CHANGES = _ranking_changes(
+    f"""SELECT * FROM clean ANTI JOIN ({RATING_BURSTS}) floods
+        ON clean.movie_id = floods.movie_id AND day = rating_date"""
+)

@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ratings compress so well that even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Ten years of month folders are listed faster directly than by a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
@@ -30,6 +32,8 @@ def start_session(name: str = "reelmart", options: Mapping[str, str] | None = No
     defaults = {
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One load has more stages than the default holds, so each would be compiled anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(options or {})})
     return configure(builder.getOrCreate())
