@@ -14,7 +14,9 @@ from reelmart.operators.graphs import audience_communities, page_rank
 from reelmart.operators.itemsets import frequent_sets
 from reelmart.operators.numbering import top_rows
 from reelmart.operators.sequences import consecutive_pairs
-from reelmart.operators.skew import join_lookup
+from reelmart.operators.skew import join_lookup, split_hot_keys
+from reelmart.operators.stacking import stack
+from reelmart.operators.suggestions import best_unseen
 from reelmart.scratch import materialize
 
 # A user likes a movie if any of their ratings of it is at least this high.
@@ -51,22 +53,25 @@ def also_liked(
 
     Each liked movie votes for its strongest ``neighbours`` with the number of users who like both.
     """
-    likes = likes_of(ratings)
-    partners = in_both_directions(shared_audiences(likes, min_users))
-    strongest = top_rows(partners, [F.desc("common_users"), "partner_id"], neighbours, ["movie_id"])
-    scores = (
-        join_lookup(likes, strongest.select("movie_id", "partner_id", "common_users"), "movie_id")
-        .groupBy("user_id", F.col("partner_id").alias("movie_id"))
-        .agg(F.sum("common_users").alias("score"))
-        .join(ratings.select(*_PAIR), list(_PAIR), "left_anti")
-    )
-    best = top_rows(scores, [F.desc("score"), "movie_id"], k, per=["user_id"])
-    return best.select("user_id", "place", "movie_id", "score")
+    is_liked = (F.max("rating") >= F.lit(LIKED_FROM)).alias("is_liked")
+    opinions = materialize(with_known(ratings, *_PAIR).groupBy(*_PAIR).agg(is_liked))
+    pairs = shared_audiences(opinions.where("is_liked").select(*_PAIR), min_users)
+    order = [F.desc("common_users"), "partner_id"]
+    strongest = top_rows(in_both_directions(pairs), order, neighbours, per=["movie_id"])
+    strongest = materialize(strongest.select("movie_id", "partner_id", "common_users"))
+
+    def suggestions(rated: DataFrame) -> DataFrame:
+        votes = join_lookup(rated.where("is_liked"), strongest, "movie_id")
+        candidates = votes.select("user_id", F.col("partner_id").alias("movie_id"), "common_users")
+        return best_unseen(candidates, rated, F.sum("common_users"), k)
+
+    groups = split_hot_keys(opinions, "user_id")
+    return stack(suggestions(rated) for rated in groups if rated is not None)
 
 
 def next_movie_transitions(ratings: DataFrame, min_users: int = 5) -> DataFrame:
     """How many users rated one movie right after another, and their share of all who moved on."""
-    steps = materialize(_steps(_first_ratings(ratings)))
+    steps = materialize(_steps(ratings))
     outgoing = steps.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     return (
         join_lookup(steps.where(F.col("weight") >= min_users), outgoing, "source")
@@ -78,7 +83,7 @@ def next_movie_transitions(ratings: DataFrame, min_users: int = 5) -> DataFrame:
 def influence_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of all rated movies along the steps that users take from one movie to the next."""
     movies = with_known(ratings, *_PAIR).select("movie_id").distinct()
-    ranks = page_rank(movies, _steps(_first_ratings(ratings)), iterations, damping)
+    ranks = page_rank(movies, _steps(ratings), iterations, damping)
     return ranks.toDF("movie_id", "score")
 
 
@@ -123,12 +128,7 @@ def taste_communities(ratings: DataFrame, seeds: int = 24) -> DataFrame:
     )
 
 
-def _first_ratings(ratings: DataFrame) -> DataFrame:
-    first_time = F.min("rating_time").alias("rating_time")
-    return with_known(ratings, *_PAIR).groupBy(*_PAIR).agg(first_time)
-
-
-def _steps(first_ratings: DataFrame) -> DataFrame:
+def _steps(ratings: DataFrame) -> DataFrame:
     """``(source, target, weight)``: how many users went from one movie straight to the other."""
-    pairs = consecutive_pairs(first_ratings, "movie_id", ties=["movie_id"])
+    pairs = consecutive_pairs(ratings, "movie_id")
     return pairs.groupBy("previous", "current").count().toDF("source", "target", "weight")

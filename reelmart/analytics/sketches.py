@@ -71,11 +71,10 @@ def rating_gap_quantiles(
     ratings: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Percentiles of the seconds between a user's consecutive rating times, by the later's year."""
-    moments = with_known(ratings, "user_id").select("user_id", "rating_time").distinct()
     gap = F.unix_seconds("current") - F.unix_seconds("previous")
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        consecutive_pairs(moments, "rating_time")
+        consecutive_pairs(ratings, "rating_time")
         .groupBy(utc_year("current").alias("rating_year"))
         .agg(
             F.lit(list(percentiles)).alias("percentile"),

@@ -21,7 +21,7 @@ from reelmart.session import start_session
 from reelmart.sources.database import session_database
 from reelmart.sources.datasets import StagedData, stream_parquet
 from reelmart.sources.tables import Table
-from reelmart.sources.text_lines import read_lines, stream_text
+from reelmart.sources.text_lines import read_lines, scan_lines, stream_text
 from reelmart.streaming.charts import CurrentMovieScores, MonthlyReports, TrendingMovies
 from reelmart.streaming.engagement import DailyEngagement, UserSessions
 from reelmart.streaming.ingestion import FeedToMaster, RatingFileLoader
@@ -73,10 +73,10 @@ def _load_csv(spark: SparkSession, args: Arguments) -> None:
     staging = StagingArea(spark, args.staging)
     staging.load_movies(read_lines(spark, args.movies))
     if args.lenient:
-        staging.load_ratings_leniently(read_lines(spark, args.ratings))
+        staging.load_ratings_leniently(scan_lines(spark, args.ratings))
         _show(staging.quarantine.read().groupBy("reason").count())
     else:
-        staging.load_ratings(read_lines(spark, args.ratings))
+        staging.load_ratings(scan_lines(spark, args.ratings))
         _show(staging.failed_files.read())
 
 

@@ -10,13 +10,14 @@ a few charts, so they are found exactly without scoring every movie for every us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.analytics.affinity import audience_of
 from reelmart.operators.graphs import audience_communities
-from reelmart.operators.numbering import rank_rows, top_rows
+from reelmart.operators.numbering import rank_rows
 from reelmart.operators.skew import join_lookup
+from reelmart.operators.suggestions import best_unseen
 from reelmart.scratch import materialize
 
 # The chart of all movies, which stands in for the communities that a user has not visited.
@@ -32,22 +33,31 @@ def recommend_movies(ratings: DataFrame, k: int = 10, prior_weight: float = 1.0)
     listings = audience_communities(audience).withColumn("community", charts_of_movie)
     charts = materialize(rank_rows(listings, [F.desc("degree"), "movie_id"], per=["community"]))
 
-    # Reading k places beyond the number of movies a user has seen passes k unseen ones.
-    depth = F.col("seen") + k
+    tastes = materialize(_tastes(audience, charts, prior_weight))
+    return best_unseen(_candidates(tastes, charts, k), audience, F.max("score"), k)
+
+
+def _candidates(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """``(user_id, movie_id, score)`` of at least those movies that can make a user's list.
+
+    Reading a chart ``k`` places beyond the number of movies seen in it passes ``k`` unseen ones.
+    The score at that depth is therefore a bar that every chart's candidates have to reach.
+    """
+    position = ["community", "place"]
+    depth, score = F.col("seen") + k, F.col("weight") * F.col("degree")
+    bar = F.coalesce(F.max(score).over(Window.partitionBy("user_id")), F.lit(0.0))
     last_of_step = F.least(F.col("place") + (_PLACES_PER_STEP - 1), depth)
     places = (
-        materialize(_tastes(audience, charts, prior_weight))
+        join_lookup(tastes.withColumn("place", depth), charts, position, "left")
+        .select(*tastes.columns, bar.alias("bar"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_STEP))))
         .withColumn("place", F.explode(F.sequence("place", last_of_step)))
     )
-    scores = (
-        join_lookup(places, charts, ["community", "place"])
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.col("weight") * F.col("degree")).alias("score"))
-        .join(audience, ["user_id", "movie_id"], "left_anti")
+    return (
+        join_lookup(places, charts, position)
+        .where(score >= F.col("bar"))
+        .select("user_id", "movie_id", score.alias("score"))
     )
-    best = top_rows(scores, [F.desc("score"), "movie_id"], k, per=["user_id"])
-    return best.select("user_id", "place", "movie_id", "score")
 
 
 def _tastes(audience: DataFrame, charts: DataFrame, prior_weight: float) -> DataFrame:
@@ -58,9 +68,9 @@ def _tastes(audience: DataFrame, charts: DataFrame, prior_weight: float) -> Data
         .agg(F.count("*").alias("seen"))
     )
     volumes = charts.groupBy("community").agg(F.sum("degree").alias("volume"))
-    baskets = audience.groupBy("user_id").agg(F.count("*").alias("basket"))
+    basket = F.max("seen").over(Window.partitionBy("user_id"))
     own = F.when(F.col("community") == _OVERALL, 0.0).otherwise(F.col("seen") / F.col("volume"))
-    weight = (own + prior_weight / max(audience.count(), 1)) / (F.col("basket") + prior_weight)
-    return join_lookup(visits.join(baskets, "user_id"), volumes, "community").select(
+    weight = (own + prior_weight / max(audience.count(), 1)) / (basket + prior_weight)
+    return join_lookup(visits, volumes, "community").select(
         "user_id", "community", "seen", weight.alias("weight")
     )

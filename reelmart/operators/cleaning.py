@@ -53,10 +53,8 @@ def as_fact_columns(clean: DataFrame) -> DataFrame:
 
 
 def clean_events(feed: DataFrame) -> DataFrame:
-    """The clean events of a feed, batch or streaming, once each and under fact column names."""
-    clean = as_fact_columns(clean_ratings(feed))
-    # A redelivery is an exact copy. A stream remembers only the id; a batch hashes whole rows.
-    return clean.dropDuplicates(["event_id"]) if feed.isStreaming else clean.distinct()
+    """The clean events of a feed under fact column names, once each: redeliveries are copies."""
+    return as_fact_columns(clean_ratings(feed)).distinct()
 
 
 def titled_movies(staged: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ stored, which keeps plans short and limits what a lost executor has to redo.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import RepeatedJoin, join_lookup
+from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
 from reelmart.session import literal_frame
 
@@ -35,22 +38,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` from distinct ``(node)`` and ``(source, target, weight)``.
 
-    The score of nodes without outgoing edges is spread evenly, so scores add up to one.
+    In each iteration, whatever does not arrive along an edge is shared evenly, so scores add up to
+    one. The result is therefore a weighted sum of waves: one unit from every node, moved 0, 1, 2
+    and more steps. Waves need no totals between the steps, and their weights follow at the end.
     """
     edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = join_lookup(edges, outgoing, "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    scores = _scores(nodes.toDF("source").withColumn("inflow", F.lit(0.0)), damping)
-    # A loop that carries nothing keeps every node in the result of each step.
-    links = materialize(shares.union(scores.select("source", "source", F.lit(0.0))))
-    inflow = F.sum(F.col("share") * F.col("score")).alias("inflow")
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    links = materialize(join_lookup(edges, outgoing, "source").select("source", "target", share))
+    waves = [materialize(nodes.toDF("source").withColumn("flow", F.lit(1.0)))]
+    inflow = F.sum(F.col("share") * F.col("flow"))
     with RepeatedJoin(links, "source") as by_source:
         for _ in range(iterations):
-            inflows = by_source.join(scores).groupBy("target").agg(inflow)
-            scores = _scores(inflows.withColumnRenamed("target", "source"), damping)
-    return scores.toDF("node", "score")
+            moved = by_source.join(waves[-1]).groupBy("target").agg(inflow)
+            waves.append(materialize(moved.toDF("source", "flow")))
+    flows = stack(wave.withColumn("steps", F.lit(steps)) for steps, wave in enumerate(waves))
+    sizes = dict(flows.groupBy("steps").sum("flow").collect())
+    weights = _wave_weights([sizes.get(steps, 0.0) for steps in range(len(waves))])
+    score = F.sum(F.col("flow") * F.get(F.lit(weights), "steps"))
+    return flows.groupBy("source").agg(score).toDF("node", "score")
 
 
 def audience_communities(
@@ -110,26 +116,30 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def _scores(inflows: DataFrame, damping: float) -> DataFrame:
-    """Store a step's inflows. Whatever did not arrive along an edge is shared among all nodes."""
-    stored = materialize(inflows)
-    (remainder,) = stored.agg(F.try_divide(1 - damping * F.sum("inflow"), F.count("*"))).first()
-    return stored.select("source", (damping * F.col("inflow") + remainder).alias("score"))
+def _wave_weights(sizes: Sequence[float]) -> list[float]:
+    """In each iteration all waves move on, and a new one brings the total back to one."""
+    weights: list[float] = []
+    for _ in sizes:
+        arrived = sum(weight * size for weight, size in zip(weights, sizes[1:]))
+        weights.insert(0, (1 - arrived) / (sizes[0] or 1))
+    return weights
 
 
 def _best_communities(labelled_links: DataFrame, side: str, volumes: dict[int, int]) -> DataFrame:
     """Each node's community of greatest ``surplus``: its links there minus those due to chance."""
-    community, reached = F.col("community"), F.count("community")
     total = sum(volumes.values())
-    surpluses = [F.count_if(community == c) - reached * (v / total) for c, v in volumes.items()]
-    surplus = F.array_max("surpluses")
-    best = F.element_at(F.lit(list(volumes)), F.array_position("surpluses", surplus).cast("int"))
+    surpluses = ", ".join(
+        f"count_if(community = {community}) - count(community) * {volume / total}D"
+        for community, volume in volumes.items()
+    )
+    names = ", ".join(map(str, volumes))
+    best = F.expr(f"array({names})[array_position(surpluses, array_max(surpluses)) - 1]")
     return (
         labelled_links.groupBy(side)
-        .agg(F.count("*"), reached > 0, F.array(*surpluses))
+        .agg(F.count("*"), F.count("community") > 0, F.expr(f"array({surpluses})"))
         .toDF(side, "degree", "is_reached", "surpluses")
-        .withColumns({"community": F.when(F.col("is_reached"), best), "surplus": surplus})
-        .select(side, "degree", "community", "surplus")
+        .select(side, "degree", F.when(F.col("is_reached"), best), F.array_max("surpluses"))
+        .toDF(side, "degree", "community", "surplus")
     )
 
 

@@ -49,7 +49,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Read the four fields of every line but the first by position.
+    """Add to every line its four fields, read by position.
 
     ``reason`` is null for a well-formed line. For a malformed one it is ``field_count`` or the name
     of the first bad field, and only then ``line_text`` is kept.
@@ -65,13 +65,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     for name in RATING_FIELDS:
         reason = reason.when(F.col(name).isNull() & F.col(f"{name}_text").isNotNull(), name)
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split_fields(line))
+        lines.withColumn("fields", split_fields(line))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
-        .select("file_id", "line_no", *RATING_FIELDS, "reason", "line_text")
+        .drop("fields", *texts)
     )
 
 

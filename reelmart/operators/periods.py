@@ -14,7 +14,7 @@ from reelmart.functions.numbers import merged_totals, rating_totals
 from reelmart.functions.text import null_if_empty
 from reelmart.operators.cleaning import with_known
 from reelmart.session import literal_frame
-from reelmart.windows import ReportWindow
+from reelmart.windows import ReportWindow, time_within
 
 
 def movie_totals(ratings: DataFrame, *periods: Column | str) -> DataFrame:
@@ -45,24 +45,24 @@ def with_segment(rows: DataFrame, day: Column, bounds: Sequence[date]) -> DataFr
     return rows.withColumn("_day", F.unix_date(day)).join(F.broadcast(days), "_day").drop("_day")
 
 
-def movie_window_totals(ratings: DataFrame, windows: Sequence[ReportWindow]) -> DataFrame:
-    """``movie_totals`` per ``(window_start, window_end)``, in one pass however windows overlap.
+def month_bounds(first_day: Column) -> dict[str, Column]:
+    """The columns ``window_start`` and ``window_end`` of a calendar month."""
+    return {"window_start": first_day, "window_end": month_add(first_day, 1)}
 
-    Their bounds cut time into segments. A rating is added to its one segment, and each window adds
-    up the totals of its segments.
-    """
+
+def movie_window_totals(ratings: DataFrame, windows: Sequence[ReportWindow]) -> DataFrame:
+    """``movie_totals`` per ``(window_start, window_end)``, in one pass however windows overlap."""
     filled = sorted({window for window in windows if not window.is_empty})
-    bounds = sorted({bound for window in filled for bound in (window.start, window.end)})
-    index = {bound: position for position, bound in enumerate(bounds)}
-    spans = [(w.start, w.end, index[w.start], index[w.end] - 1) for w in filled]
-    members = literal_frame(
-        ratings.sparkSession, spans, "window_start date, window_end date, first int, last int"
-    ).select("window_start", "window_end", F.explode(F.sequence("first", "last")).alias("segment"))
-    segments = movie_totals(with_segment(ratings, utc_date("rating_time"), bounds), "segment")
-    totals = segments.join(members, "segment").drop("segment")
-    if all(first == last for _, _, first, last in spans):
-        return totals
-    return totals.groupBy("window_start", "window_end", "movie_id").agg(*merged_totals())
+    inside = ratings.where(time_within("rating_time", filled))
+    if len(filled) == 1:
+        bounds = {"window_start": filled[0].start, "window_end": filled[0].end}
+        # As text, since a literal can't be made of a Python date from before the year 1000.
+        dates = {name: F.lit(str(day)).cast("date") for name, day in bounds.items()}
+        return movie_totals(inside).withColumns(dates)
+    if all(window.is_calendar_month for window in filled):
+        totals = movie_totals(inside, utc_month("rating_time").alias("window_start"))
+        return totals.withColumns(month_bounds(F.col("window_start")))
+    return _totals_by_segments(inside, filled)
 
 
 def with_requested_window(runs: DataFrame) -> DataFrame:
@@ -85,3 +85,18 @@ def months_in(rows: DataFrame, day: Column) -> list[ReportWindow]:
     """The calendar months in which ``day`` falls for some row, in order."""
     months = rows.select(F.trunc(day, "month").alias("month")).distinct().dropna().collect()
     return sorted(ReportWindow.month_of(row.month) for row in months)
+
+
+def _totals_by_segments(ratings: DataFrame, windows: Sequence[ReportWindow]) -> DataFrame:
+    """Cut time at all bounds. A rating is added to its one segment, and windows add up segments."""
+    bounds = sorted({bound for window in windows for bound in (window.start, window.end)})
+    index = {bound: position for position, bound in enumerate(bounds)}
+    spans = [(w.start, w.end, index[w.start], index[w.end] - 1) for w in windows]
+    members = literal_frame(
+        ratings.sparkSession, spans, "window_start date, window_end date, first int, last int"
+    ).select("window_start", "window_end", F.explode(F.sequence("first", "last")).alias("segment"))
+    segments = movie_totals(with_segment(ratings, utc_date("rating_time"), bounds), "segment")
+    totals = segments.join(members, "segment").drop("segment")
+    if all(first == last for _, _, first, last in spans):
+        return totals
+    return totals.groupBy("window_start", "window_end", "movie_id").agg(*merged_totals())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import mean_rating, merged_totals
@@ -95,11 +95,7 @@ def all_rankings(
         F.col("num_ratings")
     )
     entries = (
-        totals.join(movies, "movie_id")
-        .select(*per, F.inline(_contenders(rules)), "num_ratings", "rating_sum")
-        .where(F.col("name").isNotNull())
-        .groupBy(*per, "movie_id", "name")
-        .agg(*merged_totals())
+        _contenders(totals, movies, per, rules)
         .withColumn("avg_rating", F.when(is_movie, mean_rating()))
         .select("*", F.posexplode(reports).alias("from_bottom", "report"))
         .withColumn("sort_key", F.when(F.col("from_bottom") == 1, measure).otherwise(-measure))
@@ -112,12 +108,21 @@ def all_rankings(
     )
 
 
-def _contenders(rules: RankingRules) -> Column:
-    """What a movie's totals count towards: the movie, if it has enough ratings, and its genres."""
-    title = F.when(F.col("num_ratings") >= rules.min_ratings, F.col("title"))
-    itself = F.struct("movie_id", title.alias("name"))
-    genres = F.transform(
-        F.coalesce(split_genres("genres"), F.array()),
-        lambda genre: F.struct(F.lit(None).cast("bigint").alias("movie_id"), genre.alias("name")),
+def _contenders(
+    totals: DataFrame, movies: DataFrame, per: Sequence[str], rules: RankingRules
+) -> DataFrame:
+    """Totals by ``name`` of the movies with enough ratings, and of the genres, which have no id."""
+    # A movie's totals count for each of its genres and, under an extra null token, for itself.
+    tokens = F.array_append(F.coalesce(split_genres("genres"), F.array()), None)
+    for_itself = F.col("genre").isNull()
+    return (
+        totals.join(movies.select("movie_id", "title", tokens.alias("tokens")), "movie_id")
+        .withColumn("genre", F.explode("tokens"))
+        .where(~for_itself | (F.col("num_ratings") >= rules.min_ratings))
+        .groupBy(
+            *per,
+            F.when(for_itself, F.col("movie_id")).alias("movie_id"),
+            F.coalesce("genre", "title").alias("name"),
+        )
+        .agg(*merged_totals())
     )
-    return F.concat(F.array(itself), genres)

@@ -1,49 +1,45 @@
 """Operators on each user's history in time order.
 
-One account may hold a large share of all ratings, so no window here spans a user's raw rows. They
-span one day of a user, or one summary row per stretch of time, which the calendar bounds.
+One account may hold a large share of all ratings, so every window here is bounded: by a checked
+number of rows per user, or by the calendar, with one summary row per stretch of time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import utc_day_number
 from reelmart.functions.numbers import merged_totals, rating_totals
 from reelmart.operators.cleaning import with_known
+from reelmart.operators.numbering import rank_rows
+from reelmart.operators.skew import MAX_ROWS_PER_KEY, split_hot_keys
 
 SESSION_GAP_SECONDS = 1800
 
 
 def consecutive_pairs(
-    rows: DataFrame, value: str, time: str = "rating_time", ties: Sequence[str] = ()
+    ratings: DataFrame, value: str, max_rows: int = MAX_ROWS_PER_KEY
 ) -> DataFrame:
-    """``(user_id, previous, current)``: the non-null ``value`` of every two neighbouring rows.
+    """``(user_id, previous, current)``: the neighbours among each user's distinct, known values.
 
-    Neighbours are found within each user's day. Only the first and last row of a day go on to a
-    second window, which links the days.
+    Values are ordered by the time of their first rating, and then by themselves. The history of a
+    user with more than ``max_rows`` ratings is sorted by many tasks and linked by position.
     """
-    in_day = Window.partitionBy("user_id", utc_day_number(time)).orderBy(time, *ties)
-    linked = rows.withColumns(
-        {"previous": F.lag(value).over(in_day), "following": F.lead(value).over(in_day)}
-    )
-    opens_day = F.col("previous").isNull()
-    over_days = Window.partitionBy("user_id").orderBy(time, *ties)
-    across_days = (
-        linked.where(opens_day | F.col("following").isNull())
-        .withColumn("day_before", F.lag(value).over(over_days))
-        .where(opens_day)
-        .select("user_id", F.col("day_before").alias("previous"), value)
-    )
-    return (
-        linked.select("user_id", "previous", value)
-        .unionByName(across_days)
-        .where(F.col("previous").isNotNull())
-        .withColumnRenamed(value, "current")
-    )
+
+    def first_times(rows: DataFrame) -> DataFrame:
+        values = rows.groupBy("user_id", F.col(value).alias("current"))
+        return values.agg(F.min("rating_time").alias("since"))
+
+    order, columns = ["since", "current"], ["user_id", "previous", "current"]
+    ordinary, hot = split_hot_keys(with_known(ratings, "user_id", value), "user_id", max_rows)
+    previous = F.lag("current").over(Window.partitionBy("user_id").orderBy(*order))
+    pairs = with_known(first_times(ordinary).withColumn("previous", previous), "previous")
+    if hot is None:
+        return pairs.select(columns)
+    ranked = rank_rows(first_times(hot), order, per=["user_id"])
+    earlier = ranked.select("user_id", "current", F.col("place") + 1)
+    linked = ranked.join(earlier.toDF("user_id", "previous", "place"), ["user_id", "place"])
+    return pairs.select(columns).union(linked.select(columns))
 
 
 def activity_spans(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins and per-key work in which one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from reelmart.session import shuffle_partitions
 # Keys above this share of the rows are salted, so there are at most 200 of them.
 HOT_SHARE = 0.005
 
+# One task may take all the rows of a key that has at most this many.
+MAX_ROWS_PER_KEY = 20_000
+
 _SALT = "_salt"
 
 
@@ -35,6 +38,22 @@ def join_lookup(
     return salting.scatter(rows).join(salting.replicate(lookup), [*key, _SALT], how).drop(_SALT)
 
 
+def split_hot_keys(
+    rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with more than ``max_rows`` if there are any.
+
+    The ordinary rows are partitioned by the key, so that all groupings and windows within a key
+    share that one shuffle. The hot rows stay spread out. The key must not be null.
+    """
+    hot = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    if hot.isEmpty():
+        return rows.repartition(key), None
+    hot = materialize(hot)
+    ordinary = join_lookup(rows, hot, key, "left_anti")
+    return ordinary.repartition(key), join_lookup(rows, hot, key, "left_semi")
+
+
 class RepeatedJoin:
     """Stored rows that an iterative job joins to new values of the same keys again and again.
 

@@ -15,7 +15,8 @@ from reelmart.operators.snapshots import (
     snapshot_spans,
 )
 from reelmart.session import literal_frame
-from reelmart.sources.tables import KeyedTable, Load, Table
+from reelmart.sources.keyed_tables import KeyedTable
+from reelmart.sources.tables import Load, Table
 
 LOAD_LOG = (
     "snapshot_date date, staged_rows bigint, clean_rows bigint, repeated_ids bigint, "

@@ -7,26 +7,22 @@ be repeated. The streaming jobs use these merges for their micro-batches.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
-from reelmart.functions.numbers import (
-    RATING_TYPE,
-    mean_rating,
-    merged_totals,
-    tenths,
-    whole_quotient,
-)
+from reelmart.functions.numbers import RATING_TYPE, mean_rating, tenths, whole_quotient
 from reelmart.operators import star
 from reelmart.operators.cleaning import clean_events, is_clean_rating, with_known
 from reelmart.operators.periods import months_in, movie_month_totals
+from reelmart.operators.stacking import stack
 from reelmart.plans.warehouse import Warehouse
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import concurrently
-from reelmart.sources.tables import KeyedTable, Load, Table
+from reelmart.sources.keyed_tables import KeyedTable
+from reelmart.sources.tables import Load, Table
 from reelmart.windows import ReportWindow, time_within
 
 _PAIR = ["user_id", "movie_id"]
@@ -69,16 +65,20 @@ def appended_months(warehouse: Warehouse) -> list[ReportWindow]:
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """What each load since the last compaction added to the fact and the dimensions."""
-
-    def added(table: Table, *figures: Column) -> DataFrame:
-        return table.read(with_load_name=True).groupBy("load_name").agg(*figures)
-
-    ids = [F.min("rating_id").alias("first_rating_id"), F.max("rating_id").alias("last_rating_id")]
-    return (
-        added(warehouse.fact_ratings, F.count("*").alias("num_rows"), *ids)
-        .join(added(warehouse.dim_user, F.count("*").alias("new_users")), "load_name", "left")
-        .join(added(warehouse.dim_date, F.count("*").alias("new_dates")), "load_name", "left")
-        .fillna(0, ["new_users", "new_dates"])
+    keys = {
+        "rating_id": warehouse.fact_ratings,
+        "user_id": warehouse.dim_user,
+        "date_id": warehouse.dim_date,
+    }
+    added = stack(
+        table.read(with_load_name=True).select("load_name", key) for key, table in keys.items()
+    )
+    return added.groupBy("load_name").agg(
+        F.count("rating_id").alias("num_rows"),
+        F.min("rating_id").alias("first_rating_id"),
+        F.max("rating_id").alias("last_rating_id"),
+        F.count("user_id").alias("new_users"),
+        F.count("date_id").alias("new_dates"),
     )
 
 
@@ -120,9 +120,7 @@ class CurrentRatings:
         )
 
     def _against_stored(self, incoming: DataFrame) -> DataFrame:
-        # The semi-join comes first: a small load then filters the table without shuffling it.
-        stored = self.table.read().join(incoming.select(*_PAIR), _PAIR, "left_semi")
-        old = stored.select(
+        old = self.table.lookup(incoming.select(*_PAIR)).select(
             *_PAIR,
             _precedence().alias("old_latest"),
             F.col("first_time").alias("old_first_time"),
@@ -141,35 +139,39 @@ class CurrentRatings:
         )
 
 
-class MonthlyTotals:
-    """Rating counts and sums in one partition per ``year_month``, to which loads are added."""
+class RunningTotals:
+    """Sums per key, to which loads are added. A load writes only the keys that it touches.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="year_month")
+    Files are sorted by the first key column, so a filter on it skips most of them.
+    """
 
-    def add(self, totals: DataFrame, load: Load) -> list[str]:
-        """Add totals to those stored for the same keys, and return the months that they touch.
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.table = KeyedTable(spark, path, key, sort_by=key[:1])
 
-        Only those months are read and rewritten. All columns but the two totals form the key.
-        """
-        totals = materialize(totals)
-        months = [row.year_month for row in totals.select("year_month").distinct().collect()]
-        if self.table.exists():
-            key = [name for name in totals.columns if name not in ("num_ratings", "rating_sum")]
-            totals = self.read(months).unionByName(totals).groupBy(*key).agg(*merged_totals())
-        self.table.replace_partitions(totals, months, load)
-        return months
+    def add(self, amounts: DataFrame, load: Load) -> None:
+        """Add one row per key to the stored sums. All other columns are amounts."""
+        if self.table.contains(load):
+            return
+        with scratch_scope():
+            if self.table.exists():
+                amounts = self._plus_stored(materialize(amounts))
+            self.table.upsert(amounts, load)
 
-    def read(self, months: list[str]) -> DataFrame:
-        return self.table.read().where(F.col("year_month").isin(months))
+    def _plus_stored(self, amounts: DataFrame) -> DataFrame:
+        key = self.table.key
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.drop(*key).dtypes]
+        stored = self.table.lookup(amounts.select(*key))
+        return stored.unionByName(amounts).groupBy(*key).agg(*sums)
 
 
-class MovieMonthTotals(MonthlyTotals):
+class MovieMonthTotals(RunningTotals):
     """The per-movie totals from which any month's rankings can be made without its ratings."""
 
-    def merge(self, ratings: DataFrame, load: Load) -> list[str]:
-        with scratch_scope():
-            return self.add(movie_month_totals(ratings), load)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["year_month", "movie_id"])
+
+    def merge(self, ratings: DataFrame, load: Load) -> None:
+        self.add(movie_month_totals(ratings), load)
 
     def with_means(self) -> DataFrame:
         return self.table.read().withColumn("avg_rating", mean_rating())

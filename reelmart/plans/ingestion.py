@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import RATING_SUM_TYPE, rating_totals
 from reelmart.operators import cleaning, keys, star
 from reelmart.operators.skew import join_lookup
+from reelmart.operators.stacking import stack
 from reelmart.plans.reporting import Reports, write_reports
 from reelmart.plans.staging import StagingArea
 from reelmart.plans.warehouse import Warehouse
@@ -21,7 +22,7 @@ from reelmart.sources.archives import (
     unpack,
 )
 from reelmart.sources.tables import Table
-from reelmart.sources.text_lines import read_lines
+from reelmart.sources.text_lines import read_lines, scan_lines
 from reelmart.windows import ReportWindow
 
 _PER_ARCHIVE = ["archive_id"]
@@ -81,17 +82,22 @@ class ArchiveWarehouse:
             "num_users": self.dim_user,
             "num_dates": self.dim_date,
         }
-        summary = self.archive_status.read()
-        for name, table in dimensions.items():
-            sizes = table.read().groupBy("archive_id").agg(F.count("*").alias(name))
-            summary = summary.join(sizes, "archive_id", "left")
-        totals = self.fact_ratings.read().groupBy("archive_id").agg(*rating_totals())
+        members = [
+            table.read().select("archive_id", F.lit(True).alias(name))
+            for name, table in dimensions.items()
+        ]
+        ratings = self.fact_ratings.read().select("archive_id", "rating")
+        contents = (
+            stack([*members, ratings])
+            .groupBy("archive_id")
+            .agg(*(F.count(name).alias(name) for name in dimensions), *rating_totals())
+        )
         figures = {
             name: F.when(F.col("status") == "loaded", F.coalesce(name, F.lit(0)))
-            for name in [*dimensions, "num_ratings", "rating_sum"]
+            for name in contents.columns[1:]
         }
         figures["rating_sum"] = figures["rating_sum"].cast(RATING_SUM_TYPE)
-        return summary.join(totals, "archive_id", "left").withColumns(figures)
+        return self.archive_status.read().join(contents, "archive_id", "left").withColumns(figures)
 
     def _load_movies(self, lines: DataFrame) -> DataFrame:
         staged = _by_archive(self.staging.load_movies(lines))
@@ -105,18 +111,20 @@ class ArchiveWarehouse:
         self, unpacked: UnpackedArchives, movies: DataFrame, ratings: DataFrame
     ) -> DataFrame:
         """``(archive_id, status)``: the first of an archive's faults, or ``loaded``."""
-        faults = {
+        findings = {
+            "unreadable": unpacked.unreadable(),
+            "missing_member": unpacked.lacking([MOVIES_MEMBER, RATINGS_MEMBER]),
             "malformed_rating": _by_archive(self.staging.failed_files.read()),
             "repeated_movie_id": keys.unique_violations(movies, "movie_id", _PER_ARCHIVE),
             "null_user_id": keys.null_violations(ratings, "user_id", _PER_ARCHIVE),
+            "loaded": unpacked.archive_ids(),
         }
-        archives = unpacked.inventory([MOVIES_MEMBER, RATINGS_MEMBER])
-        status = F.when(~F.col("readable"), "unreadable").when(~F.col("complete"), "missing_member")
-        for fault, rows in faults.items():
-            flagged = rows.select("archive_id", F.lit(True).alias(fault)).distinct()
-            archives = archives.join(flagged, "archive_id", "left")
-            status = status.when(F.col(fault), fault)
-        return archives.select("archive_id", status.otherwise("loaded").alias("status"))
+        ranked = stack(
+            archives.select("archive_id", F.lit(rank).alias("rank"))
+            for rank, archives in enumerate(findings.values())
+        )
+        status = F.get(F.lit(list(findings)), F.min("rank"))
+        return ranked.groupBy("archive_id").agg(status.alias("status"))
 
 
 def ingest_archives(spark: SparkSession, archives: str, root: str) -> DataFrame:
@@ -167,7 +175,7 @@ def csv_to_reports(
         movies, ratings = concurrently(
             spark,
             lambda: staging.load_movies(read_lines(spark, movie_files)),
-            lambda: staging.load_ratings(read_lines(spark, rating_files)),
+            lambda: staging.load_ratings(scan_lines(spark, rating_files)),
         )
     warehouse.refresh(movies, ratings, strict=False)
     return write_reports(warehouse, [window], f"{output}/reports")

@@ -12,7 +12,7 @@ from reelmart import schemas
 from reelmart.functions import dates
 from reelmart.operators.periods import with_requested_window
 from reelmart.scratch import materialize
-from reelmart.session import literal_frame
+from reelmart.session import concurrently, literal_frame
 from reelmart.sources.datasets import RatingSource
 from reelmart.sources.tables import Load, Table
 from reelmart.windows import ReportWindow, add_months, midnight_epoch, months_between
@@ -73,11 +73,8 @@ def next_month(source: RatingSource, ledger: Ledger, today: date) -> ReportWindo
 
 def pending_months(source: RatingSource, ledger: Ledger, today: date) -> list[ReportWindow]:
     """The finished months since the first rating that the ledger lacks, empty ones included."""
-    first_day = source.ratings().agg(dates.utc_date(F.min("rating_time"))).first()[0]
-    if first_day is None:
-        return []
-    reported = ledger.months()
-    history = months_between(first_day, last_finished_month(today).start)
+    first, reported = concurrently(ledger.spark, source.first_month, ledger.months)
+    history = months_between(first.start, last_finished_month(today).start) if first else []
     return [month for month in history if month not in reported]
 
 
@@ -122,7 +119,8 @@ def replay_runs(runs: DataFrame, source: RatingSource, ledger: Ledger) -> DataFr
 
 
 def _first_day(source: RatingSource) -> date:
-    return earliest_rating(source.ratings()).select(dates.utc_date("earliest_time")).first()[0]
+    first = source.first_month()
+    return first.start if first else DEFAULT_FIRST_DAY
 
 
 def _with_running(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators import parsing
-from reelmart.scratch import materialize, scratch_scope
+from reelmart.scratch import scratch_scope
 from reelmart.session import concurrently
 from reelmart.sources.archives import unpack
 from reelmart.sources.tables import Table
+from reelmart.sources.text_lines import store_lines
 
 
 class StagingArea:
@@ -42,17 +44,22 @@ class StagingArea:
     def load_ratings(self, lines: DataFrame) -> DataFrame:
         """Stage rating files strictly: a file with a malformed line goes to ``failed_files``."""
         with scratch_scope():
-            parsed = materialize(parsing.parse_rating_lines(lines))
+            parsed = store_parsed_ratings(self.spark, lines)
             failed = self.failed_files.replace(parsing.failed_files(parsed))
             return self.ratings.replace(parsing.ratings_of_sound_files(parsed, failed))
 
     def load_ratings_leniently(self, lines: DataFrame) -> DataFrame:
         """Stage every well-formed line, and put each malformed one into ``quarantine``."""
         with scratch_scope():
-            parsed = materialize(parsing.parse_rating_lines(lines))
+            parsed = store_parsed_ratings(self.spark, lines)
             staged, _ = concurrently(
                 self.spark,
                 lambda: self.ratings.replace(parsing.well_formed_ratings(parsed)),
                 lambda: self.quarantine.replace(parsing.malformed_lines(parsed)),
             )
         return staged
+
+
+def store_parsed_ratings(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Parse scanned or numbered lines once, and return all but the first of each file."""
+    return store_lines(parsing.parse_rating_lines(lines), spark).where(F.col("line_no") > 1)

@@ -7,18 +7,19 @@ and goes on. Either way the violations are listed in the ``audit`` layer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import cleaning, keys, star
+from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.session import concurrently, configure
-from reelmart.sources.datasets import StagedData
+from reelmart.session import concurrently, configure, literal_frame
+from reelmart.sources.datasets import RatingSource, StagedData
+from reelmart.sources.rating_tables import RatingTable
 from reelmart.sources.tables import INITIAL_LOAD, Draft, Load, Table
-from reelmart.windows import ReportWindow, month_within, time_within
+from reelmart.windows import ReportWindow
 
 # The tables of a full refresh, each with its primary key.
 PRIMARY_KEYS = {
@@ -31,41 +32,19 @@ PRIMARY_KEYS = {
 }
 
 
-def clustered_table(spark: SparkSession, path: str, time: str = "rating_time") -> Table:
-    """A table of ratings laid out in place of indexes on time and on movie.
-
-    A time range opens only its months' folders. Inside the files rows are sorted by movie, so a
-    movie lookup skips row groups and pages by their statistics.
-    """
-    return Table(spark, path, partition_by="year_month", sort_by=["movie_id", time])
-
-
-def read_clustered(
-    table: Table, windows: Sequence[ReportWindow] | None = None, movie_id: int | None = None
-) -> DataFrame:
-    """The rows of a ``clustered_table``, optionally only those of some windows or of one movie."""
-    rows = table.read()
-    if windows is not None:
-        time = table.sort_by[-1]
-        rows = rows.where(month_within("year_month", windows) & time_within(time, windows))
-    if movie_id is not None:
-        rows = rows.where(F.col("movie_id") == movie_id)
-    return rows.drop("year_month")
-
-
-class Warehouse:
-    """The tables below one folder. It is also a ``RatingSource`` for reports and analyses."""
+class Warehouse(RatingSource):
+    """The tables below one folder, each at ``<layer>/<table>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root
         self.clean_movies = Table(spark, f"{root}/clean/movies")
-        self.clean_ratings = clustered_table(spark, f"{root}/clean/ratings", "rating_timestamp")
+        self.clean_ratings = RatingTable(spark, f"{root}/clean/ratings", "rating_timestamp")
         self.dim_movie = Table(spark, f"{root}/dim/dim_movie")
         self.dim_user = Table(spark, f"{root}/dim/dim_user")
         self.dim_date = Table(spark, f"{root}/dim/dim_date")
-        self.fact_ratings = clustered_table(spark, f"{root}/fact/fact_ratings")
-        self.reporting_master = clustered_table(spark, f"{root}/analytics/reporting_master")
+        self.fact_ratings = RatingTable(spark, f"{root}/fact/fact_ratings")
+        self.reporting_master = RatingTable(spark, f"{root}/analytics/reporting_master")
         self.key_violations = Table(spark, f"{root}/audit/key_violations")
         self.key_verdicts = Table(spark, f"{root}/audit/key_verdicts")
         self.set_aside_movies = Table(spark, f"{root}/audit/set_aside_movies")
@@ -75,7 +54,11 @@ class Warehouse:
         return self.dim_movie.read()
 
     def ratings(self, windows: Sequence[ReportWindow] | None = None) -> DataFrame:
-        return read_clustered(self.fact_ratings, windows).select(*star.RATING_COLUMNS)
+        return self.fact_ratings.fetch(windows).select(*star.RATING_COLUMNS)
+
+    def first_month(self) -> ReportWindow | None:
+        months = self.fact_ratings.months()
+        return months[0] if months else super().first_month()
 
     def tables(self) -> dict[str, DataFrame]:
         """The published tables by name."""
@@ -89,19 +72,21 @@ class Warehouse:
 
     def refresh(self, movies: DataFrame, ratings: DataFrame, strict: bool = True) -> None:
         """Replace the clean layer, the dimensions and the fact from the two staging tables."""
+        in_input = input_violations(movies, ratings)
+        if strict:
+            in_input = self.key_violations.replace(in_input)
+            keys.require_no_violations(in_input)
         with scratch_scope():
-            in_input = input_violations(movies, ratings)
-            if strict:
-                in_input = self.key_violations.replace(in_input)
-                keys.require_no_violations(in_input)
             drafts = self._draft_all(movies, ratings)
-            in_drafts = materialize(_stack([_violations(n, d) for n, d in drafts.items()]))
-            _, last_id = concurrently(
+            in_drafts, last_id, in_input = concurrently(
                 self.spark,
-                lambda: self.key_violations.replace(in_input.unionByName(in_drafts)),
+                lambda: materialize(_violations(drafts)),
                 drafts["fact_ratings"].read().count,
+                lambda: in_input if strict else self.key_violations.replace(in_input),
             )
-            keys.require_no_violations(in_drafts)
+            if not in_drafts.isEmpty():
+                self.key_violations.replace(in_input.unionByName(in_drafts))
+                keys.require_no_violations(in_drafts)
         fact = drafts.pop("fact_ratings")
         for draft in drafts.values():
             draft.publish()
@@ -109,7 +94,7 @@ class Warehouse:
 
     def refresh_clean_ratings(self, ratings: DataFrame) -> DataFrame:
         self._draft_clean_ratings(ratings).publish()
-        return read_clustered(self.clean_ratings)
+        return self.clean_ratings.fetch()
 
     def refresh_dim_movie(self, movies: DataFrame) -> DataFrame:
         """Replace the movie dimension, and list the rows lost to a repeated id."""
@@ -136,45 +121,43 @@ class Warehouse:
         with scratch_scope():
             stored = materialize(clean)
             _publish_checked("fact_ratings", self.draft_fact(stored), last_rating_id=stored.count())
-        return read_clustered(self.fact_ratings)
+        return self.fact_ratings.fetch()
 
     def refresh_reporting_master(self, fact: DataFrame, movies: DataFrame) -> DataFrame:
         """Replace the flat table, from this warehouse's fact and dimension or from others."""
         with scratch_scope():
-            self.reporting_master.replace(star.with_year_month(star.reporting_master(fact, movies)))
-        return read_clustered(self.reporting_master)
+            self.reporting_master.replace(star.reporting_master(fact, movies))
+        return self.reporting_master.fetch()
 
     def draft_fact(self, stored: DataFrame, first_id: int = 1, load: Load = INITIAL_LOAD) -> Draft:
-        return self.fact_ratings.draft(star.with_year_month(star.fact_rows(stored, first_id)), load)
+        return self.fact_ratings.draft(star.fact_rows(stored, first_id), load)
 
     def summary(self) -> DataFrame:
         """Per table: its rows, the span of its key, and the input rows that broke that key."""
-        sizes = [
-            getattr(self, name)
-            .read()
-            .select((F.col(key) if key else F.lit(None)).cast("bigint").alias("key"))
+        # Of the rows with a repeated key, one was kept.
+        lost = F.col("num_rows") - (F.col("violation") == "repeated").cast("int")
+        figures = [
+            literal_frame(self.spark, [(name,) for name in PRIMARY_KEYS], "table_name string"),
+            self.key_violations.read().select("table_name", lost.alias("lost")),
+        ]
+        for name, key in PRIMARY_KEYS.items():
+            value = (F.col(key) if key else F.lit(None)).cast("bigint")
+            rows = getattr(self, name).read().select(F.lit(name), F.lit(True), value)
+            figures.append(rows.toDF("table_name", "is_row", "key"))
+        return (
+            stack(figures)
+            .groupBy("table_name")
             .agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("num_rows"),
+                F.count("is_row").alias("num_rows"),
                 F.min("key").alias("min_key"),
                 F.max("key").alias("max_key"),
+                F.coalesce(F.sum("lost"), F.lit(0)).alias("key_violations"),
             )
-            for name, key in PRIMARY_KEYS.items()
-        ]
-        # Of the rows with a repeated key, one was kept.
-        lost_rows = F.col("num_rows") - (F.col("violation") == "repeated").cast("int")
-        lost = self.key_violations.read().groupBy("table_name").agg(F.sum(lost_rows).alias("lost"))
-        return (
-            _stack(sizes)
-            .join(lost, "table_name", "left")
-            .withColumn("key_violations", F.coalesce("lost", F.lit(0)))
-            .drop("lost")
         )
 
     def _draft_clean_ratings(self, ratings: DataFrame) -> Draft:
         staged = ratings.select("user_id", "movie_id", "rating", "rating_timestamp")
-        clean = star.with_year_month(cleaning.clean_ratings(staged), "rating_timestamp")
-        return self.clean_ratings.draft(clean)
+        return self.clean_ratings.draft(cleaning.clean_ratings(staged))
 
     def _draft_all(self, movies: DataFrame, ratings: DataFrame) -> dict[str, Draft]:
         """The ratings are shuffled once, for the clean layer; the fact inherits that layout."""
@@ -212,12 +195,10 @@ def input_violations(
     )
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    return _stack(
-        [
-            rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
-            for name, rows in tables.items()
-        ]
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
+        for name, rows in tables.items()
     )
 
 
@@ -233,23 +214,23 @@ def _verdicts(violations: DataFrame, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _violations(name: str, draft: Draft) -> DataFrame | None:
-    rows, key = draft.read(), PRIMARY_KEYS[name]
-    if key is None:
-        return None
-    check = keys.surrogate_key_violations if key == "rating_id" else keys.primary_key_violations
-    found = keys.describe_violations(check(rows, key), name, key)
-    if name == "dim_date":
-        repeated_dates = keys.unique_violations(rows, "date")
-        found = found.unionByName(keys.describe_violations(repeated_dates, name, "date"))
-    return found
+def _violations(drafts: Mapping[str, Draft]) -> DataFrame:
+    """What breaks a primary key, or the uniqueness of the dates, in the drafts of some tables."""
+    found = []
+    for name, draft in drafts.items():
+        key = PRIMARY_KEYS[name]
+        if key is None:
+            continue
+        rows = draft.read()
+        check = keys.surrogate_key_violations if key == "rating_id" else keys.primary_key_violations
+        found.append(keys.describe_violations(check(rows, key), name, key))
+        if name == "dim_date":
+            repeated_dates = keys.unique_violations(rows, "date")
+            found.append(keys.describe_violations(repeated_dates, name, "date"))
+    return stack(found)
 
 
 def _publish_checked(name: str, draft: Draft, **notes: int) -> DataFrame:
-    keys.require_no_violations(_violations(name, draft))
+    keys.require_no_violations(_violations({name: draft}))
     draft.publish(**notes)
     return draft.read()
-
-
-def _stack(frames: Sequence[DataFrame | None]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), [frame for frame in frames if frame is not None])

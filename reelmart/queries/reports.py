@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import rankings, star
 from reelmart.operators.cleaning import clean_ratings
 from reelmart.operators.periods import movie_totals
+from reelmart.operators.stacking import stack
 from reelmart.plans import ledger as progress
 from reelmart.plans import reporting
 from reelmart.plans.sql_reports import run_sql_reports
@@ -17,7 +16,7 @@ from reelmart.queries.defaults import REPORT_MONTH, REPORT_YEAR, TODAY
 from reelmart.scratch import scratch_folder
 from reelmart.session import literal_frame
 from reelmart.sources.datasets import StagedData
-from reelmart.sources.report_files import read_report, read_report_lines, write_report
+from reelmart.sources.report_files import read_report, read_report_lines, write_large_report
 
 # Two reports as an analyst would write them.
 EXAMPLE_SQL_REPORTS = {
@@ -92,7 +91,7 @@ def report_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the all-time ranking of every movie as a CSV report, and return it as read back."""
     chart = movie_rating_stats(spark, data_dir).orderBy(F.desc("avg_rating"), "movie_id")
-    path = write_report(chart, f"{_folder(spark)}/all_movies_by_avg_rating.csv")
+    path = write_large_report(chart, f"{_folder(spark)}/all_movies_by_avg_rating.csv")
     return read_report(spark, path, chart.schema.toDDL()).fillna("", ["title"])
 
 
@@ -106,11 +105,10 @@ def custom_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     files = run_sql_reports(spark, open_tables, EXAMPLE_SQL_REPORTS, REPORT_YEAR, _folder(spark))
     schema = "label string, num_ratings bigint, num_users bigint"
-    reports = [
+    return stack(
         read_report(spark, path, schema).select(F.lit(name).alias("report"), "*")
         for name, path in files.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    )
 
 
 def earliest_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from reelmart.plans import warehouse as plans
 from reelmart.queries.defaults import LOOKUP_WINDOW, REPORT_YEAR
 from reelmart.scratch import materialize, scratch_folder
 from reelmart.sources.datasets import StagedData
+from reelmart.sources.rating_tables import RatingTable
 from reelmart.sources.tables import Table
 
 
@@ -107,16 +108,14 @@ def filter_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_window_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ratings by month and movie, and fetch one window from its months alone."""
-    store = _clustered_ratings(spark, data_dir)
-    return cleaning.as_fact_columns(plans.read_clustered(store, [LOOKUP_WINDOW]))
+    return cleaning.as_fact_columns(_clustered_ratings(spark, data_dir).fetch([LOOKUP_WINDOW]))
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ratings by month and movie, and fetch those of the most rated movie."""
     store = _clustered_ratings(spark, data_dir)
     leader = movie_totals(store.read()).orderBy(F.desc("num_ratings"), "movie_id").first()
-    rows = plans.read_clustered(store, movie_id=leader.movie_id if leader else 0)
-    return cleaning.as_fact_columns(rows)
+    return cleaning.as_fact_columns(store.fetch(movie_id=leader.movie_id if leader else 0))
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def _warehouse(spark: SparkSession) -> plans.Warehouse:
     return plans.Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def _clustered_ratings(spark: SparkSession, data_dir: str) -> Table:
+def _clustered_ratings(spark: SparkSession, data_dir: str) -> RatingTable:
     warehouse = _warehouse(spark)
     warehouse.refresh_clean_ratings(StagedData(spark, data_dir).table("ratings"))
     return warehouse.clean_ratings

@@ -71,12 +71,14 @@ class UnpackedArchives:
     def holds(self, member: str) -> bool:
         return not self.blocks.where(F.col("member") == member).isEmpty()
 
-    def inventory(self, required: Sequence[str]) -> DataFrame:
-        """Per archive, whether it is ``readable`` and ``complete`` with the required members."""
+    def archive_ids(self) -> DataFrame:
+        return self.blocks.where(F.col("member").isNull()).select("archive_id")
+
+    def lacking(self, required: Sequence[str]) -> DataFrame:
+        """The ids of the archives that don't hold all the required members."""
         found = F.count_if(F.col("member").isin(*required) & (F.col("first_line") == 1))
-        return self.blocks.groupBy("archive_id").agg(
-            (F.count("error") == 0).alias("readable"), (found == len(required)).alias("complete")
-        )
+        members = self.blocks.groupBy("archive_id").agg(found.alias("found"))
+        return members.where(F.col("found") < len(required)).select("archive_id")
 
     def lines(self, member: str | None = None) -> DataFrame:
         """``(archive_id, member, line_no, line_text)`` of the readable archives."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart import schemas
+from reelmart.functions.dates import utc_date
 from reelmart.operators.cleaning import as_fact_columns, clean_movies, clean_ratings
 from reelmart.operators.star import RATING_COLUMNS
 from reelmart.session import configure
@@ -30,17 +32,24 @@ TABLE_SCHEMAS = {
 }
 
 
-class RatingSource(Protocol):
+class RatingSource(ABC):
     """Clean movies and ratings, from a built warehouse or straight from staged tables."""
 
+    @abstractmethod
     def movies(self) -> DataFrame:
         """``(movie_id, title, genres)``, one row per movie."""
 
+    @abstractmethod
     def ratings(self, windows: Sequence[ReportWindow] | None = None) -> DataFrame:
         """``(user_id, movie_id, rating, rating_time)``, of all time or of some windows."""
 
+    def first_month(self) -> ReportWindow | None:
+        """The month of the earliest rating, if there is any."""
+        (day,) = self.ratings().agg(utc_date(F.min("rating_time"))).first()
+        return ReportWindow.month_of(day) if day else None
 
-class StagedData:
+
+class StagedData(RatingSource):
     """A folder of raw tables.
 
     Each is a Parquet file or folder named ``<table>.parquet``, or else the table ``<table>`` as the
@@ -74,7 +83,7 @@ class StagedData:
 
 
 @dataclass(frozen=True)
-class WithEvents:
+class WithEvents(RatingSource):
     """A source together with clean events that have not been loaded into it."""
 
     source: RatingSource

@@ -1,0 +1,82 @@
+"""Stored tables that take upserts, at the cost of the rows that change."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelmart.sources.tables import Load, Table
+
+
+class KeyedTable(Table):
+    """A table with one row per key, changed through ``upsert``.
+
+    A load writes only the rows that it changes, and reading lays them over the older rows. After
+    ``max_layers`` loads the layers are merged, so history is rewritten once in so many loads
+    rather than in each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        max_layers: int = 12,
+    ):
+        super().__init__(spark, path, sort_by=sort_by)
+        self.key = list(key)
+        self.max_layers = max_layers
+
+    def read(self, with_load_name: bool = False) -> DataFrame:
+        version = self.version()
+        if len(version.folders) <= 1:
+            return _without_layer(super().read(with_load_name))
+        base = self.scan(version.folders[:1], version.schema, with_load_name)
+        changes = self.scan(version.folders[1:], version.schema, with_load_name)
+        unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
+        return _without_layer(self._newest(changes).unionByName(unchanged))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``: distinct values of some or all key columns.
+
+        The layers are filtered before they are resolved, so a small lookup never shuffles the
+        table.
+        """
+        version = self.version()
+        rows = self.scan(version.folders, version.schema).join(wanted, wanted.columns, "left_semi")
+        return _without_layer(self._newest(rows) if len(version.folders) > 1 else rows)
+
+    def upsert(self, rows: DataFrame, load: Load, deleted_keys: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and drop the other rows with ``deleted_keys``."""
+        if self.contains(load):
+            return
+        current = self.version()
+        changes = _as_layer(rows, current.number, deleted=False)
+        if deleted_keys is not None and current.number:
+            deletions = _as_layer(deleted_keys.select(*self.key), current.number, deleted=True)
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self.draft(changes, load).append()
+        if len(current.folders) >= self.max_layers:
+            self.compact()
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"), "_deleted")
+        return (
+            layers.withColumn("_age", F.row_number().over(newest_first))
+            .where((F.col("_age") == 1) & ~F.col("_deleted"))
+            .drop("_age")
+        )
+
+    def _compacted_rows(self) -> DataFrame:
+        return _as_layer(self.read(), 0, deleted=False)
+
+
+def _as_layer(rows: DataFrame, layer: int, deleted: bool) -> DataFrame:
+    return rows.withColumns({"_layer": F.lit(layer), "_deleted": F.lit(deleted)})
+
+
+def _without_layer(rows: DataFrame) -> DataFrame:
+    return rows.drop("_layer", "_deleted")

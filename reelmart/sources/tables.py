@@ -21,13 +21,15 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.session import literal_frame
+from reelmart.session import literal_frame, shuffle_partitions
 from reelmart.sources.filesystem import Location, literal_path
 
+# With fewer hash buckets than this, several large months would often fall to the same task.
+_MIN_WRITE_BUCKETS = 96
+
 
 @dataclass(frozen=True)
 class Load:
@@ -169,7 +171,8 @@ class Table:
         partition = [self.partition_by] if self.partition_by else []
         if partition and not clustered:
             # Unlike repartition, rebalance spreads a very large partition over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)
+            rows = rows.hint("rebalance", buckets, *partition)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         rows.write.partitionBy(*partition).parquet(target)
@@ -194,52 +197,3 @@ class Table:
 
     def _compacted_rows(self) -> DataFrame:
         return self.read()
-
-
-class KeyedTable(Table):
-    """A table with one row per key, changed through ``upsert``.
-
-    A load writes only the rows that it changes, and reading lays them over the older rows. After
-    ``max_layers`` loads the layers are merged, so history is rewritten once in so many loads
-    rather than in each.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 12):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.max_layers = max_layers
-
-    def read(self, with_load_name: bool = False) -> DataFrame:
-        version = self.version()
-        if len(version.folders) <= 1:
-            return super().read(with_load_name).drop("_layer", "_deleted")
-        base = self.scan(version.folders[:1], version.schema, with_load_name)
-        changes = self.scan(version.folders[1:], version.schema, with_load_name)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"), "_deleted")
-        newest = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col("_deleted"))
-            .drop("_age")
-        )
-        unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
-        return newest.unionByName(unchanged).drop("_layer", "_deleted")
-
-    def upsert(self, rows: DataFrame, load: Load, deleted_keys: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and drop the other rows with ``deleted_keys``."""
-        if self.contains(load):
-            return
-        current = self.version()
-        changes = _as_layer(rows, current.number, deleted=False)
-        if deleted_keys is not None and current.number:
-            deletions = _as_layer(deleted_keys.select(*self.key), current.number, deleted=True)
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self.draft(changes, load).append()
-        if len(current.folders) >= self.max_layers:
-            self.compact()
-
-    def _compacted_rows(self) -> DataFrame:
-        return _as_layer(self.read(), 0, deleted=False)
-
-
-def _as_layer(rows: DataFrame, layer: int, deleted: bool) -> DataFrame:
-    return rows.withColumns({"_layer": F.lit(layer), "_deleted": F.lit(deleted)})

@@ -11,30 +11,40 @@ from reelmart.scratch import materialize
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the UTF-8 files at a path, folder or pattern. ``file_id`` is the file's path.
+    """The numbered lines at a location of ``scan_lines``."""
+    lines = scan_lines(spark, location)
+    return lines if "line_no" in lines.columns else store_lines(lines)
 
-    A location that ends in ``.parquet`` is taken to hold lines that are numbered already.
+
+def scan_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of the UTF-8 files at a path, folder or pattern, for ``store_lines`` to number.
+
+    ``file_id`` is the file's path. A location that ends in ``.parquet`` is taken to hold lines
+    that are numbered already.
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.FILE_LINES).parquet(location)
-    return number_lines(_with_split(spark.read.text(location, lineSep="\n")))
+    return _with_split(spark.read.text(location, lineSep="\n"))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text files that arrive in a folder. ``number_lines`` numbers each batch of the stream."""
+    """``scan_lines`` of the text files that arrive in a folder, as a stream."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_split(reader.text(folder, lineSep="\n"))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number freshly scanned lines from 1 in each file.
+def store_lines(scanned: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """``materialize`` scanned lines, with a ``line_no`` from 1 in each file.
 
     A task reads a split in order, so a line's number is its position in its split plus the lines
-    of the file's earlier splits. Only one row per split is shuffled.
+    of the file's earlier splits. Only one row per split is shuffled. The lines may have been
+    parsed on the way, which saves storing their text, but not filtered or shuffled.
     """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    if "line_no" in scanned.columns:
+        return materialize(scanned, spark)
+    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), spark)
     splits = lines.groupBy("file_id", "split_start").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
@@ -42,8 +52,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     shifts = splits.select(
         "file_id", "split_start", (lines_so_far - F.col("last_position")).alias("shift")
     )
-    return join_lookup(lines, shifts, ["file_id", "split_start"]).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        join_lookup(lines, materialize(shifts), ["file_id", "split_start"])
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .select("file_id", "line_no", *scanned.drop("file_id", "split_start").columns)
     )
 
 

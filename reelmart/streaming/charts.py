@@ -7,23 +7,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_add, month_label, parse_period, utc_date
+from reelmart.functions.dates import parse_period, utc_date
 from reelmart.functions.numbers import mean_rating, merged_totals
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.operators.numbering import top_rows
-from reelmart.operators.periods import movie_totals
+from reelmart.operators.periods import month_bounds, months_in, movie_totals
 from reelmart.operators.rankings import (
     STANDARD_RULES,
     RankingRules,
     all_rankings,
     with_min_support,
 )
-from reelmart.plans.incremental import CurrentRatings, MonthlyTotals, MovieMonthTotals
+from reelmart.plans.incremental import CurrentRatings, MovieMonthTotals, RunningTotals
 from reelmart.scratch import materialize
+from reelmart.session import concurrently
+from reelmart.sources.keyed_tables import KeyedTable
 from reelmart.sources.report_files import write_ranking_files
-from reelmart.sources.tables import KeyedTable, Load, Table
+from reelmart.sources.tables import Load, Table
 from reelmart.streaming.job import StreamJob
-from reelmart.windows import ReportWindow, months_between
+from reelmart.windows import ReportWindow, day_within
 
 
 class MonthlyReports(StreamJob):
@@ -47,15 +49,20 @@ class MonthlyReports(StreamJob):
         self.rankings = Table(spark, f"{root}/rankings", partition_by="year_month")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        months = self.totals.merge(batch, load)
-        rankings = all_rankings(self.totals.read(months), self.movies, ["year_month"], self.rules)
-        self.rankings.replace_partitions(rankings, months, load)
+        months, _ = concurrently(
+            self.spark,
+            lambda: months_in(batch, utc_date("rating_time")),
+            lambda: self.totals.merge(batch, load),
+        )
+        labels = [month.year_month for month in months]
+        is_touched = F.col("year_month").isin(labels)
+        totals = self.totals.table.read().where(is_touched)
+        rankings = all_rankings(totals, self.movies, ["year_month"], self.rules)
+        self.rankings.replace_partitions(rankings, labels, load)
 
-        start = parse_period(F.col("year_month"))
-        bounds = {"window_start": start, "window_end": month_add(start, 1)}
-        stored = self.result().where(F.col("year_month").isin(months)).withColumns(bounds)
-        windows = [ReportWindow.month(month) for month in months]
-        write_ranking_files(stored, windows, f"{self.root}/reports", self.rules)
+        bounds = month_bounds(parse_period(F.col("year_month")))
+        stored = self.result().where(is_touched).withColumns(bounds)
+        write_ranking_files(stored, months, f"{self.root}/reports", self.rules)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
@@ -73,16 +80,22 @@ class TrendingMovies(StreamJob):
         super().__init__(spark, root)
         self.days = days
         self.rules = rules
-        self.totals = MonthlyTotals(spark, f"{root}/movie_day_totals")
+        self.totals = RunningTotals(spark, f"{root}/movie_day_totals", ["day", "movie_id"])
         self.chart = KeyedTable(spark, f"{root}/chart", ["window_start", "place"])
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         dated = batch.withColumn("day", utc_date("rating_time"))
-        daily = movie_totals(dated, "day").withColumn("year_month", month_label("day"))
-        months = self._months_within_reach(self.totals.add(daily, load))
+        months, _ = concurrently(
+            self.spark,
+            lambda: months_in(dated, F.col("day")),
+            lambda: self.totals.add(movie_totals(dated, "day"), load),
+        )
+        reach = timedelta(days=self.days)
+        nearby = [ReportWindow(month.start - reach, month.end + reach) for month in months]
         touched = dated.select("day").distinct().select(self._window_starts())
         totals = (
-            self.totals.read(months)
+            self.totals.table.read()
+            .where(day_within("day", nearby))
             .select("*", self._window_starts())
             .join(touched, "window_start", "left_semi")
             .groupBy("window_start", "movie_id")
@@ -99,17 +112,9 @@ class TrendingMovies(StreamJob):
         return self.chart.read()
 
     def _window_starts(self) -> Column:
-        ages = F.sequence(F.lit(0), F.lit(self.days - 1))
-        starts = F.transform(ages, lambda age: F.date_sub("day", age))
+        starts = F.array(*(F.date_sub("day", age) for age in range(self.days)))
         return F.explode(starts).alias("window_start")
 
-    def _months_within_reach(self, months: list[str]) -> list[str]:
-        """The months that share a window with any of the given ones."""
-        reach = timedelta(days=self.days)
-        spans = [ReportWindow.month(month) for month in months]
-        near = [months_between(span.start - reach, span.end + reach) for span in spans]
-        return sorted({month.year_month for group in near for month in group})
-
 
 class CurrentMovieScores(StreamJob):
     """Each movie's mean over its users' latest ratings.
@@ -121,7 +126,7 @@ class CurrentMovieScores(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.current = CurrentRatings(spark, f"{root}/current_ratings")
-        self.scores = KeyedTable(spark, f"{root}/scores", ["movie_id"])
+        self.scores = RunningTotals(spark, f"{root}/scores", ["movie_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A redelivery can't replace the rating that it copies, so no ids need to be remembered.
@@ -129,18 +134,15 @@ class CurrentMovieScores(StreamJob):
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         changes = materialize(self.current.changes(batch))
-        totals = changes.select(
+        differences = changes.select(
             "movie_id",
             F.col("old_rating").isNull().cast("bigint").alias("num_ratings"),
             (F.col("rating") - F.coalesce("old_rating", F.lit(0))).alias("rating_sum"),
         )
-        if self.scores.exists():
-            stored = self.scores.read().join(changes.select("movie_id").distinct(), "movie_id")
-            totals = totals.unionByName(stored.drop("avg_rating"))
-        scores = totals.groupBy("movie_id").agg(*merged_totals())
-        self.scores.upsert(scores.withColumn("avg_rating", mean_rating()), load)
+        self.scores.add(differences.groupBy("movie_id").agg(*merged_totals()), load)
         self.current.apply(changes, load)
 
     def result(self) -> DataFrame:
-        users = F.col("num_ratings").alias("num_users")
-        return self.scores.read().select("movie_id", users, "avg_rating")
+        return self.scores.table.read().select(
+            "movie_id", F.col("num_ratings").alias("num_users"), mean_rating().alias("avg_rating")
+        )

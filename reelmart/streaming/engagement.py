@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_label, utc_date
+from reelmart.functions.dates import utc_date
 from reelmart.operators.cleaning import with_known
 from reelmart.operators.periods import months_in
 from reelmart.operators.sequences import SESSION_GAP_SECONDS, activity_spans, merge_spans
+from reelmart.plans.incremental import RunningTotals
 from reelmart.scratch import materialize
 from reelmart.session import concurrently
-from reelmart.sources.tables import KeyedTable, Load, Table
+from reelmart.sources.keyed_tables import KeyedTable
+from reelmart.sources.tables import Load, Table
 from reelmart.streaming.job import StreamJob
-from reelmart.windows import month_within
+from reelmart.windows import day_within
 
 
 class UserSessions(StreamJob):
@@ -29,8 +31,7 @@ class UserSessions(StreamJob):
         if not self.sessions.exists():
             self.sessions.upsert(self._sessions_of(spans), load)
             return
-        users = batch.select("user_id").distinct()
-        old = materialize(self.sessions.read().join(users, "user_id", "left_semi"))
+        old = materialize(self.sessions.lookup(batch.select("user_id").distinct()))
         new = materialize(self._sessions_of(spans.unionByName(old)))
         changed = new.join(old, new.columns, "left_anti")
         absorbed = old.join(new, self.sessions.key, "left_anti")
@@ -54,9 +55,9 @@ class DailyEngagement(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.user_days = Table(spark, f"{root}/user_days", partition_by="year_month")
+        self.user_days = Table(spark, f"{root}/user_days", sort_by=["day"])
         self.first_days = KeyedTable(spark, f"{root}/first_days", ["user_id"])
-        self.days = KeyedTable(spark, f"{root}/days", ["activity_date"])
+        self.days = RunningTotals(spark, f"{root}/days", ["activity_date"])
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         events = batch.select("user_id", utc_date("rating_time").alias("day"))
@@ -72,11 +73,8 @@ class DailyEngagement(StreamJob):
             .union(self._count(arrivals, "day", first_seen_users=1))
             .union(self._count(with_known(arrivals, "old_day"), "old_day", first_seen_users=-1))
         )
-        if self.days.exists():
-            touched = changes.select("activity_date").distinct()
-            changes = changes.unionByName(self.days.read().join(touched, "activity_date"))
         sums = [F.sum(figure).alias(figure) for figure in self.FIGURES]
-        self.days.upsert(changes.groupBy("activity_date").agg(*sums), load)
+        self.days.add(changes.groupBy("activity_date").agg(*sums), load)
         concurrently(
             self.spark,
             lambda: self.user_days.append(visits, load),
@@ -84,21 +82,21 @@ class DailyEngagement(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.table.read()
 
     def _unseen_user_days(self, events: DataFrame) -> DataFrame:
-        visits = events.distinct().withColumn("year_month", month_label("day"))
+        visits = events.distinct()
         if not self.user_days.exists():
             return visits
-        months = months_in(events, F.col("day"))
-        stored = self.user_days.read().where(month_within("year_month", months))
+        stored = self.user_days.read().where(day_within("day", months_in(events, F.col("day"))))
         return visits.join(stored, ["user_id", "day"], "left_anti")
 
     def _earlier_first_days(self, events: DataFrame) -> DataFrame:
         """``(user_id, day, old_day)`` of the users who are new or have an earlier first day."""
         firsts = events.groupBy("user_id").agg(F.min("day").alias("day"))
-        stored = self.first_days.read_or_empty("user_id bigint, day date")
-        old = stored.join(firsts, "user_id", "left_semi").withColumnRenamed("day", "old_day")
+        if not self.first_days.exists():
+            return firsts.withColumn("old_day", F.lit(None).cast("date"))
+        old = self.first_days.lookup(firsts.select("user_id")).withColumnRenamed("day", "old_day")
         is_earlier = F.col("old_day").isNull() | (F.col("day") < F.col("old_day"))
         return firsts.join(old, "user_id", "left").where(is_earlier)
 

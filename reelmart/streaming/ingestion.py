@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import RATING_SUM_TYPE, rating_totals
 from reelmart.operators import parsing
 from reelmart.operators.cleaning import clean_ratings, is_clean_rating
-from reelmart.operators.star import RATING_COLUMNS, with_movies, with_year_month
-from reelmart.plans.warehouse import clustered_table, read_clustered
+from reelmart.operators.star import RATING_COLUMNS, with_movies
+from reelmart.plans.staging import store_parsed_ratings
 from reelmart.scratch import materialize
 from reelmart.session import concurrently
+from reelmart.sources.rating_tables import RatingTable
 from reelmart.sources.tables import Load, Table
-from reelmart.sources.text_lines import number_lines
 from reelmart.streaming.job import StreamJob
 
 
@@ -33,8 +33,7 @@ class RatingFileLoader(StreamJob):
         return stream
 
     def store_batch(self, batch: DataFrame) -> DataFrame:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        return super().store_batch(parsing.parse_rating_lines(lines))
+        return store_parsed_ratings(self.spark, batch)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         clean = clean_ratings(parsing.well_formed_ratings(batch))
@@ -62,14 +61,14 @@ class FeedToMaster(StreamJob):
     def __init__(self, spark: SparkSession, root: str, movies: DataFrame):
         super().__init__(spark, root)
         self.movies = materialize(movies)
-        self.master = clustered_table(spark, f"{root}/reporting_master")
+        self.master = RatingTable(spark, f"{root}/reporting_master")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         columns = ["event_id", *RATING_COLUMNS, "title", "genres"]
-        self.master.append(with_year_month(with_movies(batch, self.movies).select(columns)), load)
+        self.master.append(with_movies(batch, self.movies).select(columns), load)
 
     def result(self) -> DataFrame:
-        return read_clustered(self.master)
+        return self.master.fetch()
 
 
 def _line_counts(parsed: DataFrame) -> DataFrame:

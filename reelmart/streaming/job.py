@@ -5,14 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.operators.cleaning import clean_events
+from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import configure, temporary_settings
 from reelmart.sources.tables import Load
 
-# The ids seen so far grow with the feed, so they are kept on disk rather than on the heap.
+# The events seen so far grow with the feed, so they are kept on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +22,22 @@ STATE_SETTINGS = {
 }
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event of a stream once, in the batch that first delivers it. Needs the update mode.
+
+    A redelivery is an exact copy. Unlike ``dropDuplicates``, an aggregation merges copies before
+    the shuffle, so a storm of retries of one event does not fall to one task. In a stream the
+    current time is that of the batch, so an event is new while it has been seen at only one time.
+    """
+    return (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 class StreamJob(ABC):
     """A stream that is merged, batch by batch, into tables below ``root``.
 
@@ -36,7 +53,7 @@ class StreamJob(ABC):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. By default: clean the feed and drop redeliveries."""
-        return clean_events(stream)
+        return first_deliveries(as_fact_columns(clean_ratings(stream)))
 
     def store_batch(self, batch: DataFrame) -> DataFrame:
         """Evaluate a batch exactly once, as its state requires."""
@@ -56,7 +73,7 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         writer = self.prepare(stream).writeStream.foreachBatch(self._process).trigger(**trigger)
         with temporary_settings(self.spark, settings):
-            return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+            return writer.start(outputMode="update", checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then return the result."""

@@ -53,12 +53,18 @@ class ReportWindow:
     def is_empty(self) -> bool:
         return self.end <= self.start
 
+    @property
+    def lasts_one_month(self) -> bool:
+        return self.start < self.end.replace(day=1) and self.end == add_months(self.start, 1)
+
+    @property
+    def is_calendar_month(self) -> bool:
+        return self.start.day == 1 and self.lasts_one_month
+
     @property
     def name(self) -> str:
         """The window in file names: its start, and also its end unless it lasts one month."""
-        if self.start < self.end.replace(day=1) and self.end == add_months(self.start, 1):
-            return f"{self.start}"
-        return f"{self.start}_{self.end}"
+        return f"{self.start}" if self.lasts_one_month else f"{self.start}_{self.end}"
 
 
 def months_between(first: date, last: date) -> list[ReportWindow]:
@@ -99,6 +105,12 @@ def time_within(column: str, windows: Iterable[ReportWindow]) -> Column:
     )
 
 
+def day_within(column: str, windows: Iterable[ReportWindow]) -> Column:
+    """Whether a date lies in any of the windows, in a form that reaches the scan."""
+    day = F.col(column)
+    return _in_any(merge_windows(windows), lambda w: (day >= w.start) & (day < w.end))
+
+
 def month_within(column: str, windows: Iterable[ReportWindow]) -> Column:
     """Whether a ``yyyy-MM`` partition overlaps any of the windows."""
     return _in_any(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import schemas
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.session import literal_frame
+from reelmart.sources.datasets import RatingSource
 from reelmart.windows import ReportWindow, time_within
 
 
@@ -86,7 +87,7 @@ def ratings_from_baskets(spark: SparkSession, baskets: Mapping[int, Iterable[int
 
 
 @dataclass
-class FrameSource:
+class FrameSource(RatingSource):
     """A ``RatingSource`` over two frames."""
 
     movie_rows: DataFrame

@@ -61,17 +61,16 @@ def test_a_merge_writes_only_the_pairs_that_change(spark, tmp_path, monkeypatch)
     ]
 
 
-def test_totals_take_a_load_once_and_rewrite_only_its_months(spark, tmp_path):
+def test_totals_take_a_load_once_and_rewrite_only_its_keys(spark, tmp_path):
     totals = incremental.MovieMonthTotals(spark, str(tmp_path))
     history = [(1, 1, 3.0, "2024-01-05"), (1, 1, 3.0, "2024-02-05"), (1, 2, 3.0, "2024-02-05")]
     totals.merge(ratings_of(spark, history), Load("export"))
     for _ in range(2):
-        months = totals.merge(ratings_of(spark, [(1, 1, 4.0, "2024-02-29")]), Load("june"))
-        assert months == ["2024-02"]
+        totals.merge(ratings_of(spark, [(1, 1, 4.0, "2024-02-29")]), Load("june"))
     assert tuples(totals.table.read(with_load_name=True)) == [
         ("2024-01", 1, 1, stars(3.0), "export"),
         ("2024-02", 1, 2, stars(7.0), "june"),
-        ("2024-02", 2, 1, stars(3.0), "june"),
+        ("2024-02", 2, 1, stars(3.0), "export"),
     ]
 
 

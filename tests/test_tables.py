@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelmart.session import literal_frame
-from reelmart.sources.tables import KeyedTable, Load, Table
+from reelmart.sources.keyed_tables import KeyedTable
+from reelmart.sources.tables import Load, Table
 from tests.helpers import tuples
 
 
@@ -82,4 +83,6 @@ def test_upserts_and_deletions_behave_like_a_dictionary(spark, tmp_path):
         table.upsert(pairs(spark, written.items()), Load("feed", step), deleted_keys)
         table.upsert(pairs(spark, [("a", -1)]), Load("feed", step))
         assert tuples(table.read()) == sorted(expected.items())
+        found = table.lookup(deleted_keys.select("key").union(spark.sql("SELECT 'a'")).distinct())
+        assert dict(tuples(found)) == {k: v for k, v in expected.items() if k in (*deleted, "a")}
         assert len(table.version().folders) <= 3

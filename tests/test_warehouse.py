@@ -8,7 +8,7 @@ import pytest
 
 from reelmart.operators import cleaning, star
 from reelmart.operators.keys import KeyViolationError
-from reelmart.plans.warehouse import Warehouse, read_clustered
+from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import warehouse as queries
 from reelmart.queries.sql import warehouse as sql
 from reelmart.windows import ReportWindow
@@ -86,12 +86,28 @@ def test_a_window_opens_only_its_own_months(spark, tmp_path):
     assert april and warehouse.ratings([first_quarter]).count() == 2
 
 
+def test_the_first_month_is_known_without_reading_ratings(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh_fact(ratings_of(spark, []))
+    assert warehouse.first_month() is None
+    warehouse.refresh_fact(ratings_of(spark, RATINGS))
+    for file in tmp_path.glob("fact/**/*.parquet"):
+        file.write_bytes(b"damaged on purpose: reading this file would fail")
+    assert warehouse.first_month() == ReportWindow.month("1995-01")
+
+
+def test_empty_tables_are_summarised_too(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(movies_of(spark, []), staged_ratings(spark, []))
+    assert tuples(warehouse.summary()) == [(name, 0, None, None, 0) for name, *_ in SUMMARY]
+
+
 def test_files_are_sorted_for_movie_lookups(built):
     for path in built.fact_ratings.read().inputFiles():
         stored = pq.ParquetFile(path.removeprefix("file:")).read()
         ids = [(movie,) for movie in stored["movie_id"].to_pylist()]
         assert ids == in_order(ids)
-    assert "EqualTo(movie_id,1)" in physical_plan(read_clustered(built.fact_ratings, movie_id=1))
+    assert "EqualTo(movie_id,1)" in physical_plan(built.fact_ratings.fetch(movie_id=1))
 
 
 def test_the_fact_is_numbered_without_shuffling_ratings(built):
