@@ -13,15 +13,12 @@ from reelmart.analytics.affinity import audience_of
 from reelmart.functions.dates import utc_day_number
 from reelmart.operators import matching, minhash
 from reelmart.operators.cleaning import with_known
-from reelmart.operators.graphs import connected_components
-from reelmart.operators.numbering import top_rows
+from reelmart.operators.overlaps import SearchLimits, overlap_groups
 from reelmart.operators.skew import join_lookup
 from reelmart.scratch import materialize
 
 MOVIES_PER_BUCKET = 4
 
-_ACTION = ["movie_id", "rating", "day"]
-
 
 def similar_users(
     ratings: DataFrame, min_similarity: float = 0.5, min_movies: int = 10, recall: float = 0.98
@@ -55,37 +52,14 @@ def similar_users(
     return _for_all_twins(confirmed, twins)
 
 
-def lockstep_groups(ratings: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Connected groups of users who share ``min_shared`` actions: a movie, a rating and a day.
-
-    The result is exact. Two things keep popular actions from being expanded into pairs:
-
-    * A user's commonest actions are not searched. With ``min_shared - 2`` of them left out, two
-      linked users still meet in at least two rarer actions.
-    * In crowds that remain, such as a large ring of bots, members are first checked against one
-      of them. Those found to be connected are not compared with each other again.
-    """
+def lockstep_groups(
+    ratings: DataFrame, min_shared: int = 5, limits: SearchLimits = SearchLimits()
+) -> DataFrame:
+    """Connected groups of users who share ``min_shared`` actions: a movie, a rating and a day."""
     day = utc_day_number("rating_time").alias("day")
     known = with_known(ratings, "user_id", "movie_id")
-    actions = materialize(known.select("user_id", "movie_id", "rating", day).distinct())
-    shared = materialize(matching.crowded_buckets(actions, _ACTION))
-    sizes = shared.groupBy("user_id").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_shared))
-    skipped = max(min_shared - 2, 0)
-    rarer = _without_commonest(join_lookup(shared, sizes, "user_id"), skipped)
-    searched = materialize(matching.crowded_buckets(materialize(rarer), _ACTION))
-
-    def linked(candidates: DataFrame) -> DataFrame:
-        elements = shared.drop("bucket_size")
-        checked = matching.exact_overlaps(materialize(candidates), elements, sizes)
-        return checked.where(F.col("common") >= min_shared).select("user_a", "user_b")
-
-    crowds = searched.where(F.col("bucket_size") > matching.TILE_USERS)
-    families = crowds.select("user_id", F.col("user_id").alias("family"))
-    if not crowds.isEmpty():
-        families = connected_components(linked(_pairs_with_hub(crowds))).toDF("user_id", "family")
-    candidates = _pairs_across_families(searched, families, min_shared - skipped)
-    members = connected_components(linked(candidates).union(families)).toDF("user_id", "group_id")
+    actions = known.select("user_id", "movie_id", "rating", day).distinct()
+    members = overlap_groups(actions, min_shared, limits)
     group_sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_lookup(members, group_sizes, "group_id").select("user_id", "group_id", "group_size")
 
@@ -126,47 +100,3 @@ def _for_all_twins(leader_pairs: DataFrame, twins: DataFrame) -> DataFrame:
             "probe.similarity",
         )
     )
-
-
-def _without_commonest(shared: DataFrame, skipped: int) -> DataFrame:
-    """Each user's actions but the ``skipped`` commonest, by one order for all users."""
-    commonest = top_rows(shared, [F.desc("bucket_size"), *_ACTION], skipped, per=["user_id"])
-    key = ["user_id", *_ACTION]
-    return shared.drop("bucket_size").join(commonest.select(*key), key, "left_anti")
-
-
-def _pairs_with_hub(crowds: DataFrame) -> DataFrame:
-    """Each member of an action's crowd with that crowd's most active member."""
-    hubs = crowds.groupBy(*_ACTION).agg(F.max(F.struct("size", "user_id"))["user_id"].alias("hub"))
-    pairs = join_lookup(crowds, hubs, _ACTION).where(F.col("user_id") != F.col("hub"))
-    return pairs.select(*matching.ordered_pair("user_id", "hub")).distinct()
-
-
-def _pairs_across_families(
-    searched: DataFrame, families: DataFrame, min_meetings: int
-) -> DataFrame:
-    """Users of different families who meet in enough actions; the others are families of one.
-
-    Only those outside an action's largest family look for partners in it.
-    """
-    members = join_lookup(searched.drop("size"), families, "user_id", "left").withColumn(
-        "family", F.coalesce("family", "user_id")
-    )
-    largest = (
-        members.where(F.col("bucket_size") > matching.TILE_USERS)
-        .groupBy(*_ACTION, "family")
-        .count()
-        .groupBy(*_ACTION)
-        .agg(F.max(F.struct("count", "family"))["family"].alias("largest"))
-    )
-    members = join_lookup(members, largest, _ACTION, "left").withColumn(
-        "largest", F.col("family").eqNullSafe(F.col("largest"))
-    )
-    return (
-        matching.join_in_tiles(members, members.where(~F.col("largest")), _ACTION)
-        .where(F.col("member.largest") | (F.col("member.family") < F.col("probe.family")))
-        .groupBy(*matching.ordered_pair("member.user_id", "probe.user_id"))
-        .count()
-        .where(F.col("count") >= min_meetings)
-        .drop("count")
-    )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.accounts import lockstep_groups, similar_users
 from reelmart.operators import matching, minhash
+from reelmart.operators.overlaps import SearchLimits, overlap_groups
+from reelmart.session import literal_frame
 from tests.helpers import random_baskets, ratings_from_baskets, ratings_of, tuples
 
 
@@ -55,6 +57,15 @@ def test_the_hardest_true_pairs_collide_as_often_as_promised(spark):
     assert meetings.where(F.col("count") > 1).select("pair").distinct().count() >= 965
 
 
+def groups_by_brute_force(sets, min_shared):
+    groups = {user: {user} for user in sets}
+    for a, b in combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= min_shared:
+            joined = groups[a] | groups[b]
+            groups.update(dict.fromkeys(joined, joined))
+    return sorted((user, min(g), len(g)) for user, g in groups.items() if len(g) > 1)
+
+
 @pytest.mark.parametrize("tile_users", [3, matching.TILE_USERS])
 def test_lockstep_groups_are_exact(spark, monkeypatch, tile_users):
     monkeypatch.setattr(matching, "TILE_USERS", tile_users)
@@ -63,16 +74,35 @@ def test_lockstep_groups_are_exact(spark, monkeypatch, tile_users):
     actions |= {200 + n: set(range(200, 207)) - {200 + n % 7} | {0} for n in range(20)}
     actions |= {300 + n: set(range(300 + 5 * n, 310 + 5 * n)) for n in range(6)}
     actions |= {400: {0, 400, 401, 402, 403}, 401: {0, 400, 401, 402, 404}, 402: {403, 404}}
-    groups = {user: {user} for user in actions}
-    for a, b in combinations(actions, 2):
-        if len(actions[a] & actions[b]) >= 5:
-            joined = groups[a] | groups[b]
-            groups.update(dict.fromkeys(joined, joined))
-    expected = [(user, min(group), len(group)) for user, group in groups.items() if len(group) > 1]
-
     rows = [
         (user, action // 4, 1.0 + action % 2, action // 2 % 2 * 86_400 + user)
         for user, taken in actions.items()
         for action in taken
     ]
-    assert tuples(lockstep_groups(ratings_of(spark, rows + rows[::2]))) == sorted(expected)
+    found = lockstep_groups(ratings_of(spark, rows + rows[::2]), limits=SearchLimits(tile_users))
+    assert tuples(found) == groups_by_brute_force(actions, 5)
+
+
+@pytest.mark.parametrize("min_shared, giant_elements", [(5, 100), (5, 6), (5, 0), (1, 6)])
+def test_links_made_only_of_popular_elements_are_found(spark, min_shared, giant_elements):
+    rng = random.Random(14)
+    sets = {user: set(rng.sample(range(36), rng.randint(5, 8))) for user in range(150)}
+    # Some links also need one rare element.
+    sets |= {1000 + user: {*sorted(sets[user])[:4], 100 + user} for user in range(0, 40, 2)}
+    sets |= {user: sets[user] | {100 + user} for user in range(0, 40, 2)}
+    expected = [row[:2] for row in groups_by_brute_force(sets, min_shared)]
+    assert min_shared == 1 or len({group for _, group in expected}) > 10
+
+    rows = [(user, element) for user, elements in sets.items() for element in elements]
+    frame = literal_frame(spark, rows, "user_id bigint, element int")
+    assert tuples(overlap_groups(frame, min_shared, SearchLimits(4, giant_elements))) == expected
+
+
+def test_a_huge_crowd_and_a_ring_inside_it_are_not_paired_up(spark):
+    """Pairing the holders of each element would take billions of rows."""
+    crowd = spark.range(90_000).selectExpr(
+        "id AS user_id", "explode(array(0L, 1L, 2L, 10 + id % 300, 1000 + id div 300)) AS element"
+    )
+    ring = spark.range(-50_000, 0).selectExpr("id", "explode(sequence(-4L, 1L))")
+    groups = overlap_groups(crowd.union(ring), min_shared=5)
+    assert tuples(groups.groupBy("group_id").count()) == [(-50_000, 50_000)]
