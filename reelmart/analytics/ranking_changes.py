@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.movies import rating_bursts
-from reelmart.functions.dates import utc_date
-from reelmart.functions.numbers import merged_totals
+from reelmart.functions.dates import month_label, utc_date, utc_month
+from reelmart.functions.numbers import merged_totals, precedence, rating_totals
+from reelmart.operators.cleaning import with_known
 from reelmart.operators.periods import movie_month_totals
 from reelmart.operators.rankings import STANDARD_RULES, RankingRules, all_rankings
 from reelmart.operators.skew import join_lookup
@@ -30,6 +31,23 @@ def effect_of_removing_floods(ratings: DataFrame, movies: DataFrame) -> DataFram
     return ranking_changes(movie_month_totals(ratings), removal, movies)
 
 
+def effect_of_one_vote_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """What would change if only a user's last rating of a movie in each month counted."""
+    surplus = (
+        with_known(ratings, "user_id", "movie_id")
+        .groupBy(utc_month("rating_time").alias("month"), "movie_id", "user_id")
+        .agg(*rating_totals(), F.max_by("rating", precedence()).alias("last_rating"))
+        .where(F.col("num_ratings") > 1)
+        .select(
+            month_label("month").alias("year_month"),
+            "movie_id",
+            (1 - F.col("num_ratings")).alias("num_ratings"),
+            (F.col("last_rating") - F.col("rating_sum")).alias("rating_sum"),
+        )
+    )
+    return ranking_changes(movie_month_totals(ratings), surplus, movies)
+
+
 def ranking_changes(
     totals: DataFrame,
     adjustments: DataFrame,

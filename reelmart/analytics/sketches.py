@@ -13,6 +13,8 @@ from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import rank_rows
 from reelmart.operators.sequences import consecutive_pairs
 from reelmart.operators.star import with_movies
+from reelmart.session import temporary_settings
+from reelmart.sources.tables import Table
 
 # Sketches of 2 ** 14 entries count distinct users with a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -23,6 +25,9 @@ QUANTILE_ACCURACY = 10_000
 # With this many counters, a frequent-items count is off by less than 0.03% of all rows.
 TRACKED_MOVIES = 10_000
 
+# By default a task that holds 128 sketches sorts the rest of its rows. This many take 32 MB.
+_MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 
 def genre_audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the raters per genre and month, 16 kB at most."""
@@ -34,6 +39,12 @@ def genre_audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def store_genre_audience_sketches(table: Table, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Replace ``table`` with ``genre_audience_sketches``, and return them as stored."""
+    with temporary_settings(table.spark, _MANY_SKETCHES_PER_TASK):
+        return table.replace(genre_audience_sketches(ratings, movies))
+
+
 def genre_audience(sketches: DataFrame) -> DataFrame:
     """Distinct raters per genre by month, by year and overall, from the monthly sketches alone."""
     periods = F.array("year_month", F.substring("year_month", 1, 4), F.lit("all"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import dates
-from reelmart.functions.numbers import mean_rating, merged_totals, rating_totals
+from reelmart.functions.numbers import mean_rating, merged_totals, precedence, rating_totals
 from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import top_rows
+from reelmart.operators.periods import every_step
 from reelmart.operators.sequences import SESSION_GAP_SECONDS, activity_spans, merge_spans
 from reelmart.operators.star import genre_bridge, with_movies
 from reelmart.scratch import materialize
@@ -142,7 +143,7 @@ def user_lifecycle(ratings: DataFrame) -> DataFrame:
     monthly = materialize(monthly)
     before = monthly.select(F.col("month") + 1, "active_users").toDF("month", "active_before")
     return (
-        _every_step(monthly, "month")
+        every_step(monthly, "month")
         .join(monthly, "month", "left")
         .join(before, "month", "left")
         .fillna(0)
@@ -176,7 +177,7 @@ def rolling_active_users(ratings: DataFrame, spans: Sequence[int] = (1, 7, 30))
         .agg(*(F.sum(count).alias(name) for name, count in users.items()))
     )
     return (
-        _every_step(pauses, "day")
+        every_step(pauses, "day")
         .join(covered, "day", "left")
         .fillna(0)
         .select(F.date_from_unix_date("day").alias("activity_date"), *users)
@@ -189,6 +190,31 @@ def rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return sessions.withColumn("avg_rating", mean_rating()).drop("rating_sum")
 
 
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """How users' last ratings of a movie differ from their first, by the month of the last.
+
+    Of ratings in the same second, the lower is taken to be the earlier.
+    """
+    change = F.col("change")
+    return (
+        with_known(ratings, "user_id", "movie_id")
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.min("rating_time").alias("first_time"),
+            F.max("rating_time").alias("last_time"),
+            (F.max_by("rating", precedence()) - F.min_by("rating", precedence())).alias("change"),
+        )
+        .where(F.col("last_time") > F.col("first_time"))
+        .groupBy(dates.month_label(dates.utc_date("last_time")).alias("year_month"))
+        .agg(
+            F.count("*").alias("revised_pairs"),
+            F.count_if(change > 0).alias("raised"),
+            F.count_if(change < 0).alias("lowered"),
+            (F.sum(change).cast("double") / F.count("*")).alias("mean_change"),
+        )
+    )
+
+
 def _periods(month: str) -> Column:
     """A map from each grain to the label of the period that holds the month."""
     year = F.year(month).cast("string")
@@ -208,9 +234,3 @@ def _active_months(ratings: DataFrame) -> DataFrame:
 
 def _label_of(month_number: Column) -> Column:
     return dates.month_label(dates.month_from_number(month_number))
-
-
-def _every_step(rows: DataFrame, column: str) -> DataFrame:
-    """Every day or month number from the column's least to its greatest."""
-    steps = rows.agg(F.sequence(F.min(column), F.max(column)).alias("steps"))
-    return steps.select(F.explode("steps").alias(column))

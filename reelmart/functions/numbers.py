@@ -75,6 +75,14 @@ def tenths(value: Column) -> Column:
     return (value * 10).cast("bigint")
 
 
+def precedence() -> Column:
+    """Greatest for the rating that counts: the latest, and at equal times the higher one.
+
+    Time and value are packed into one integer, since the greatest struct would need a sort.
+    """
+    return F.unix_micros("rating_time") * 100 + tenths(F.col("rating"))
+
+
 def mean_rating(rating_sum: str = "rating_sum", count: str = "num_ratings") -> Column:
     """The exact mean rounded half-up to two places.
 

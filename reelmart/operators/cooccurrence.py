@@ -9,7 +9,7 @@ computed as one:
    threshold, every qualifying pair also occurs with another user; a bit mask per movie adds them
    back.
 3. Movies are hashed into blocks of equal work. A task multiplies one block with the baskets of its
-   users in NumPy, and returns only the pairs that can qualify.
+   users in NumPy, above the diagonal only, and returns just the pairs that can qualify.
 4. A movie that is too much work for one block is split by user over several, and large baskets
    travel in slices, so no task or row grows with the most popular movie or the busiest user.
 """
@@ -36,13 +36,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MASK_BITS = 63
 
+# A task that sees only a shard of a movie's users can't rule any pair out.
+_ANY_COUNT = 0
+
 
 @dataclass(frozen=True)
 class BlockSizes:
     """How the work is cut up. The result does not depend on it."""
 
-    products_per_block: int = 2_000_000
-    min_products_per_task: int = 250_000
+    products_per_block: int = 4_000_000
+    min_products_per_task: int = 500_000
     movies_per_slice: int = 1024
 
 
@@ -68,7 +71,7 @@ def shared_audiences(
         )
         .where(F.col("users") >= min_users)
     )
-    pairs = materialize(_multiply(entries.where(multiplied), movies, min_users, sizes))
+    pairs = _multiply(entries.where(multiplied), movies, min_users, sizes)
     for side in "ab":
         names = [f"{column}_{side}" for column in ("movie", "users", "giants")]
         pairs = join_lookup(pairs, movies.drop("products").toDF(*names), names[0])
@@ -104,8 +107,7 @@ def _multiply(
     tasks = min(tasks, math.ceil(products / sizes.min_products_per_task))
     blocks = tasks * math.ceil(products / tasks / sizes.products_per_block)
     shards = F.ceil(F.col("products") * 2 / sizes.products_per_block)
-    # A task that sees only a shard of a movie's users can't rule any pair out.
-    needed = F.when(shards > 1, 1).otherwise(min_users - F.bit_count("giants"))
+    needed = F.when(shards > 1, _ANY_COUNT).otherwise(min_users - F.bit_count("giants"))
     routes = movies.select("movie_id", shards.alias("shards"), needed.alias("needed"))
 
     shard = F.pmod(F.hash("user_id"), "shards")
@@ -115,42 +117,50 @@ def _multiply(
             "slices": F.ceil(F.col("basket") / sizes.movies_per_slice),
         }
     )
-    rows = (
-        routed.groupBy("user_id", "slices", "block")
-        .agg(F.collect_list(F.struct("movie_id", "needed")).alias("rows"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    )
-    own_slice = F.pmod(F.xxhash64("movie_id"), "slices").alias("slice")
-    columns = routed.groupBy("user_id", own_slice).agg(F.collect_list("movie_id").alias("columns"))
-    return (
-        rows.join(columns, ["user_id", "slice"])
-        .select("block", "rows", "columns")
+    counts = materialize(
+        _with_partners(routed)
         .repartitionById(tasks, "block")
         .groupBy("block")
-        .applyInArrow(_count_block, "movie_a bigint, movie_b bigint, common bigint")
-        .groupBy("movie_a", "movie_b")
-        .agg(F.sum("common").alias("common"))
+        .applyInArrow(_count_block, "movie_a bigint, movie_b bigint, common bigint, needed int")
+    )
+    is_part = F.col("needed") == _ANY_COUNT
+    summed = counts.where(is_part).groupBy("movie_a", "movie_b").agg(F.sum("common"))
+    return counts.where(~is_part).drop("needed").union(summed)
+
+
+def _with_partners(routed: DataFrame) -> DataFrame:
+    """Each entry with the greater movies of its basket, or with each slice of a large basket."""
+    route = ["movie_id", "needed", "block"]
+    greater = F.slice("movies", F.col("position") + 2, F.size("movies")).alias("partners")
+    small = (
+        routed.where(F.col("slices") == 1)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct(route))).alias("entries"))
+        .withColumn("movies", F.col("entries.movie_id"))
+        .select("movies", F.posexplode("entries").alias("position", "entry"))
+        .where(F.col("position") + 1 < F.size("movies"))
+        .select("entry.*", greater)
     )
+    large = routed.where(F.col("slices") > 1)
+    own_slice = F.pmod(F.xxhash64("movie_id"), "slices").alias("slice")
+    slices = large.groupBy("user_id", own_slice).agg(F.collect_list("movie_id").alias("partners"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    sliced = large.withColumn("slice", every_slice).join(slices, ["user_id", "slice"])
+    return small.union(sliced.select(*route, "partners"))
 
 
 def _count_block(block: pa.Table) -> pa.Table:
-    """Sum the outer products of each record's ``rows`` and ``columns``, and apply the threshold."""
-    rows, columns = block["rows"].combine_chunks(), block["columns"].combine_chunks()
-    row_codes, row_ids = pd.factorize(rows.flatten().field("movie_id").to_numpy())
-    column_codes, column_ids = pd.factorize(columns.flatten().to_numpy())
-    needed = np.zeros(len(row_ids), np.int64)
-    needed[row_codes] = rows.flatten().field("needed").to_numpy()
-
-    widths = columns.value_lengths().to_numpy().astype(np.int64)
-    record = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
-    repeats = widths[record]
-    positions = np.arange(repeats.sum())
-    positions += np.repeat(widths.cumsum()[record] - repeats.cumsum(), repeats)
-    cells = np.repeat(row_codes * len(column_ids), repeats) + column_codes[positions]
-
+    """Count how often each movie has each partner, and keep the counts that it ``needed``."""
+    partners = block["partners"].combine_chunks()
+    rows, row_ids = pd.factorize(block["movie_id"].to_numpy())
+    columns, column_ids = pd.factorize(partners.flatten().to_numpy())
+    needed = np.zeros(len(row_ids), np.int32)
+    needed[rows] = block["needed"].to_numpy()
+
+    cells = np.repeat(rows << 32, partners.value_lengths().to_numpy()) | columns
     cells, counts = np.unique(cells, return_counts=True)
-    row, column = np.divmod(cells, len(column_ids))
-    keep = (counts >= needed[row]) & (row_ids[row] < column_ids[column])
-    return pa.table(
-        {"movie_a": row_ids[row[keep]], "movie_b": column_ids[column[keep]], "common": counts[keep]}
-    )
+    is_enough = counts >= needed[cells >> 32]
+    row, column = np.divmod(cells[is_enough], 1 << 32)
+    a, b = row_ids[row], column_ids[column]
+    found = {"movie_a": a, "movie_b": b, "common": counts[is_enough], "needed": needed[row]}
+    return pa.table(found).filter(a < b)

@@ -12,6 +12,10 @@ from reelmart.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# An offset takes 16 bytes per file and saves shuffling that file. With this much headroom over the
+# default broadcast threshold, ten million files are still numbered in place.
+OFFSET_HEADROOM = 16
+
 
 def number_stored_rows(
     stored: DataFrame,
@@ -27,7 +31,6 @@ def number_stored_rows(
     each group, whose rows must be adjacent within every file. Files are taken in the order of the
     ``file_order`` columns, which must be constant within a file.
     """
-    # A hash for a path keeps the lookup at 16 bytes per file, small enough to broadcast.
     file = F.xxhash64("_metadata.file_path").alias("_file")
     located = stored.select("*", file, F.col("_metadata.row_index").alias("_row"))
     runs = located.groupBy(*per, *file_order, "_file").agg(
@@ -36,7 +39,7 @@ def number_stored_rows(
     so_far = Window.partitionBy(*per).orderBy(*file_order, "_file")
     shift = first + F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first_row")
     shifts = runs.select(*per, "_file", shift.alias("_shift"))
-    return join_lookup(located, shifts, [*per, "_file"]).select(
+    return join_lookup(located, shifts, [*per, "_file"], headroom=OFFSET_HEADROOM).select(
         (F.col("_row") + F.col("_shift")).alias(name), *stored.columns
     )
 

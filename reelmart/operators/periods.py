@@ -87,6 +87,12 @@ def months_in(rows: DataFrame, day: Column) -> list[ReportWindow]:
     return sorted(ReportWindow.month_of(row.month) for row in months)
 
 
+def every_step(rows: DataFrame, column: str) -> DataFrame:
+    """Every day or month number from the column's least to its greatest."""
+    steps = rows.agg(F.sequence(F.min(column), F.max(column)).alias("steps"))
+    return steps.select(F.explode("steps").alias(column))
+
+
 def _totals_by_segments(ratings: DataFrame, windows: Sequence[ReportWindow]) -> DataFrame:
     """Cut time at all bounds. A rating is added to its one segment, and windows add up segments."""
     bounds = sorted({bound for window in windows for bound in (window.start, window.end)})

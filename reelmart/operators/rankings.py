@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import mean_rating, merged_totals
@@ -89,23 +89,47 @@ def all_rankings(
 
     The plan does not branch, so ``totals`` is computed once without being cached.
     """
+    entries = _entries(totals, movies, per, rules)
+    longest = max(rules.movies, rules.genres)
+    return (
+        top_rows(entries, ["sort_key", "movie_id", "name"], longest, [*per, "report"])
+        .where(F.col("place") <= F.col("places"))
+        .select(*per, *RANKING_COLUMNS)
+    )
+
+
+def ties_at_the_cut(
+    totals: DataFrame, movies: DataFrame, per: Sequence[str], rules: RankingRules = STANDARD_RULES
+) -> DataFrame:
+    """The rankings that end inside a tie, with how many of the tied are listed and left out."""
+    ranking = [*per, "report"]
+    ahead = F.sum("tied").over(Window.partitionBy(ranking).orderBy("sort_key")) - F.col("tied")
+    listed = F.col("places") - F.col("ahead")
+    return (
+        _entries(totals, movies, per, rules)
+        .groupBy(*ranking, "places", "sort_key")
+        .agg(F.count("*").alias("tied"))
+        .withColumn("ahead", ahead)
+        .where((listed > 0) & (listed < F.col("tied")))
+        .select(*ranking, F.col("ahead") + 1, listed, F.col("tied") - listed)
+        .toDF(*ranking, "first_tied_place", "listed", "left_out")
+    )
+
+
+def _entries(
+    totals: DataFrame, movies: DataFrame, per: Sequence[str], rules: RankingRules
+) -> DataFrame:
+    """Each contender in each ``report`` of so many ``places``; the least ``sort_key`` leads."""
     is_movie = F.col("movie_id").isNotNull()
     reports = F.when(is_movie, F.lit(rules.movie_reports)).otherwise(F.lit(rules.genre_reports))
-    measure = F.when(is_movie, (F.col("avg_rating") * 100).cast("bigint")).otherwise(
-        F.col("num_ratings")
-    )
-    entries = (
+    measure = F.coalesce((F.col("avg_rating") * 100).cast("bigint"), "num_ratings")
+    return (
         _contenders(totals, movies, per, rules)
         .withColumn("avg_rating", F.when(is_movie, mean_rating()))
+        .withColumn("places", F.when(is_movie, rules.movies).otherwise(rules.genres))
         .select("*", F.posexplode(reports).alias("from_bottom", "report"))
         .withColumn("sort_key", F.when(F.col("from_bottom") == 1, measure).otherwise(-measure))
     )
-    longest = max(rules.movies, rules.genres)
-    return (
-        top_rows(entries, ["sort_key", "movie_id", "name"], longest, [*per, "report"])
-        .where(F.col("place") <= F.when(is_movie, rules.movies).otherwise(rules.genres))
-        .select(*per, *RANKING_COLUMNS)
-    )
 
 
 def _contenders(

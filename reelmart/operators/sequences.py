@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import merged_totals, rating_totals
 from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import rank_rows
-from reelmart.operators.skew import MAX_ROWS_PER_KEY, split_hot_keys
+from reelmart.operators.skew import split_hot_keys
 
 SESSION_GAP_SECONDS = 1800
 
 
-def consecutive_pairs(
-    ratings: DataFrame, value: str, max_rows: int = MAX_ROWS_PER_KEY
-) -> DataFrame:
+def consecutive_pairs(ratings: DataFrame, value: str) -> DataFrame:
     """``(user_id, previous, current)``: the neighbours among each user's distinct, known values.
 
     Values are ordered by the time of their first rating, and then by themselves. The history of a
-    user with more than ``max_rows`` ratings is sorted by many tasks and linked by position.
+    very large account is sorted by many tasks and linked by position.
     """
 
     def first_times(rows: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def consecutive_pairs(
         return values.agg(F.min("rating_time").alias("since"))
 
     order, columns = ["since", "current"], ["user_id", "previous", "current"]
-    ordinary, hot = split_hot_keys(with_known(ratings, "user_id", value), "user_id", max_rows)
+    ordinary, hot = split_hot_keys(with_known(ratings, "user_id", value), "user_id")
     previous = F.lag("current").over(Window.partitionBy("user_id").orderBy(*order))
     pairs = with_known(first_times(ordinary).withColumn("previous", previous), "previous")
     if hot is None:

@@ -21,32 +21,34 @@ _SALT = "_salt"
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    headroom: int = 1,
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key. ``how`` is inner or a left join.
 
-    The lookup is broadcast if its size is within the session's broadcast threshold; one that seems
-    larger is stored first, which replaces the estimate by its true size. Beyond the threshold, the
-    rows of hot keys are spread over all tasks and meet a copy of their lookup rows there. That
-    reads the key columns of ``rows`` one more time, so pass rows that are cheap to produce.
+    The lookup is broadcast if its size is within ``headroom`` times the session's broadcast
+    threshold; one that seems larger is stored first, which replaces the estimate by its true size.
+    Beyond that, the rows of hot keys are spread over all tasks and meet a copy of their lookup rows
+    there. This reads the key columns of ``rows`` once more, so pass rows that are cheap to produce.
     """
     key = [on] if isinstance(on, str) else list(on)
-    lookup = _with_known_size(lookup)
-    if _fits_broadcast(lookup):
+    lookup, is_small = _sized(lookup, headroom)
+    if is_small:
         return rows.join(F.broadcast(lookup), key, how)
     salting = _Salting(rows, key)
     return salting.scatter(rows).join(salting.replicate(lookup), [*key, _SALT], how).drop(_SALT)
 
 
-def split_hot_keys(
-    rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys with more than ``max_rows`` if there are any.
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys beyond ``MAX_ROWS_PER_KEY`` if there are any.
 
     The ordinary rows are partitioned by the key, so that all groupings and windows within a key
     share that one shuffle. The hot rows stay spread out. The key must not be null.
     """
-    hot = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    hot = rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY).select(key)
     if hot.isEmpty():
         return rows.repartition(key), None
     hot = materialize(hot)
@@ -77,8 +79,8 @@ class RepeatedJoin:
 
     def join(self, values: DataFrame) -> DataFrame:
         if not self._is_planned:
-            values = _with_known_size(values)
-            if not _fits_broadcast(values):
+            values, is_small = _sized(values)
+            if not is_small:
                 self._pin_rows()
             self._is_planned = True
         if not self._salting:
@@ -117,11 +119,15 @@ class _Salting:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def _with_known_size(frame: DataFrame) -> DataFrame:
-    return frame if _fits_broadcast(frame) else materialize(frame)
+def _sized(lookup: DataFrame, headroom: int = 1) -> tuple[DataFrame, bool]:
+    """The lookup, stored if its estimate is too large, and whether it may be broadcast."""
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold() * headroom
+    if _estimated_bytes(lookup) <= limit:
+        return lookup, True
+    stored = materialize(lookup)
+    return stored, _estimated_bytes(stored) <= limit
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, and on which Spark bases its own broadcasts."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

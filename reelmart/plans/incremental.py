@@ -9,11 +9,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
-from reelmart.functions.numbers import RATING_TYPE, mean_rating, tenths, whole_quotient
+from reelmart.functions.numbers import RATING_TYPE, mean_rating, precedence, whole_quotient
 from reelmart.operators import star
 from reelmart.operators.cleaning import clean_events, is_clean_rating, with_known
 from reelmart.operators.periods import months_in, movie_month_totals
@@ -104,7 +104,7 @@ class CurrentRatings:
         rows = (
             with_known(ratings, *_PAIR)
             .groupBy(*_PAIR)
-            .agg(F.max(_precedence()).alias("latest"), F.min("rating_time").alias("first_time"))
+            .agg(F.max(precedence()).alias("latest"), F.min("rating_time").alias("first_time"))
         )
         if self.table.exists():
             rows = self._against_stored(materialize(rows))
@@ -122,7 +122,7 @@ class CurrentRatings:
     def _against_stored(self, incoming: DataFrame) -> DataFrame:
         old = self.table.lookup(incoming.select(*_PAIR)).select(
             *_PAIR,
-            _precedence().alias("old_latest"),
+            precedence().alias("old_latest"),
             F.col("first_time").alias("old_first_time"),
             F.col("rating").alias("old_rating"),
         )
@@ -177,11 +177,6 @@ class MovieMonthTotals(RunningTotals):
         return self.table.read().withColumn("avg_rating", mean_rating())
 
 
-def _precedence() -> Column:
-    """Time, then rating, as one integer. The greatest struct would need a sort; this is hashed."""
-    return F.unix_micros("rating_time") * 100 + tenths(F.col("rating"))
-
-
 def _insert_new(dimension: Table, members: DataFrame, key: str, load: Load) -> None:
     if dimension.exists():
         members = members.join(dimension.read().select(key), key, "left_anti")

@@ -60,10 +60,19 @@ class Warehouse(RatingSource):
         months = self.fact_ratings.months()
         return months[0] if months else super().first_month()
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The published tables by name."""
+    def published(self) -> dict[str, Table]:
+        """The tables for readers that exist so far, by name."""
         tables = {name: getattr(self, name) for name in [*PRIMARY_KEYS, "reporting_master"]}
-        return {name: table.read() for name, table in tables.items() if table.exists()}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: table.read() for name, table in self.published().items()}
+
+    def compact(self) -> None:
+        """Merge the files of the tables that loads have been appended to."""
+        for table in self.published().values():
+            if len(table.version().writes) > 1:
+                table.compact()
 
     def check_inputs(self, movies: DataFrame, ratings: DataFrame) -> DataFrame:
         """List what would stop a strict refresh, and return a verdict for each of the two keys."""

@@ -14,8 +14,8 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per genre and month, and estimate each period's raters from those alone."""
     data = StagedData(spark, data_dir)
     table = Table(spark, scratch_folder(spark, "audience-sketches"))
-    table.replace(sketches.genre_audience_sketches(data.ratings(), data.movies()))
-    return sketches.genre_audience(table.read())
+    stored = sketches.store_genre_audience_sketches(table, data.ratings(), data.movies())
+    return sketches.genre_audience(stored)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import quality, ranking_changes
+from reelmart.analytics import monitoring, quality, ranking_changes
 from reelmart.operators.cleaning import clean_events
+from reelmart.operators.periods import movie_month_totals
+from reelmart.operators.rankings import ties_at_the_cut
 from reelmart.sources.datasets import StagedData
 
 
@@ -66,3 +68,25 @@ def flood_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that enter, leave or move in the monthly rankings without one-day floods."""
     data = StagedData(spark, data_dir)
     return ranking_changes.effect_of_removing_floods(data.ratings(), data.movies())
+
+
+def repeat_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that enter, leave or move in the monthly rankings with one vote per user."""
+    data = StagedData(spark, data_dir)
+    return ranking_changes.effect_of_one_vote_per_user(data.ratings(), data.movies())
+
+
+def ranking_cut_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rankings that leave out entries which are as good as their last one."""
+    data = StagedData(spark, data_dir)
+    return ties_at_the_cut(movie_month_totals(data.ratings()), data.movies(), ["year_month"])
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or far more ratings than is usual for their weekday."""
+    return monitoring.volume_anomalies(StagedData(spark, data_dir).ratings())
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's mix of rating values lies from that of the year before."""
+    return monitoring.rating_drift(StagedData(spark, data_dir).ratings())

@@ -130,3 +130,55 @@ FLOOD_RANKING_CHANGES = _ranking_changes(
     f"""SELECT * FROM clean ANTI JOIN ({RATING_BURSTS}) floods
         ON clean.movie_id = floods.movie_id AND day = rating_date"""
 )
+
+REPEAT_RANKING_CHANGES = _ranking_changes(
+    """SELECT * FROM clean QUALIFY user_id IS NULL OR 1 = row_number() OVER (
+           PARTITION BY user_id, movie_id, year_month ORDER BY rating_time DESC, rating DESC)"""
+)
+
+RANKING_CUT_TIES = f"""
+    WITH {s.CLEAN}, {s.FILMS},
+    measures AS (
+        SELECT year_month, 'movies_by_avg_rating' AS kind, 10 AS places, {s.mean()} AS measure
+        FROM clean JOIN films USING (movie_id) GROUP BY year_month, movie_id HAVING count(*) >= 5
+        UNION ALL
+        SELECT year_month, 'genres_by_ratings', 5, count(*)
+        FROM (SELECT year_month, {s.GENRE} AS genre FROM clean JOIN films USING (movie_id))
+        GROUP BY year_month, genre),
+    ranked AS (
+        SELECT year_month, concat_ws('_', side, places, kind) AS report, places,
+               rank() OVER w AS first_tied_place, row_number() OVER w AS place
+        FROM measures, (VALUES ('top', -1), ('least', 1)) sides(side, sign)
+        WINDOW w AS (PARTITION BY year_month, kind, side ORDER BY sign * measure))
+    SELECT year_month, report, first_tied_place, count(*) FILTER (place <= places) AS listed,
+           count(*) FILTER (place > places) AS left_out
+    FROM ranked GROUP BY ALL HAVING listed > 0 AND left_out > 0"""
+
+DAILY_VOLUME_ANOMALIES = f"""
+    WITH {s.CLEAN},
+    calendar AS (
+        SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+        FROM clean),
+    days AS (SELECT day, count(rating) AS n FROM calendar LEFT JOIN clean USING (day) GROUP BY day)
+    SELECT day AS rating_date, n AS num_ratings, usual AS usual_ratings,
+           CASE WHEN n > usual THEN 'spike' ELSE 'drop' END AS finding
+    FROM (SELECT *, (SELECT median(earlier.n) FROM days earlier
+                     WHERE days.day - earlier.day IN (7, 14, 21, 28, 35, 42, 49, 56)) AS usual
+          FROM days)
+    WHERE (n > 2 * usual OR 2 * n < usual) AND (n - usual) * (n - usual) > 25 * (usual + 1)"""
+
+RATING_DRIFT = f"""
+    WITH {s.CLEAN},
+    counts AS (SELECT year_month, rating, min(day) AS day, count(*) AS n FROM clean GROUP BY ALL),
+    months AS (SELECT year_month, min(day) AS day FROM clean GROUP BY ALL),
+    sides AS (
+        SELECT months.year_month, rating,
+               sum(CASE WHEN counts.year_month = months.year_month THEN n ELSE 0 END) AS own,
+               sum(n) - own AS earlier
+        FROM months JOIN counts ON date_diff('month', counts.day, months.day) BETWEEN 0 AND 12
+        GROUP BY months.year_month, rating)
+    SELECT year_month, CAST(sum(own) AS BIGINT) AS num_ratings,
+           CAST(sum(earlier) AS BIGINT) AS prior_ratings, sum(abs(difference)) / 2 AS drift
+    FROM (SELECT *, own / sum(own) OVER w - earlier / nullif(sum(earlier) OVER w, 0) AS difference
+          FROM sides WINDOW w AS (PARTITION BY year_month))
+    GROUP BY year_month"""

@@ -197,3 +197,32 @@ ROLLING_ACTIVE_USERS = f"""
     GROUP BY activity_date"""
 
 RATING_SESSIONS = f"WITH {s.CLEAN} {s.sessions('clean')}"
+
+RATING_REVISIONS = f"""
+    WITH {s.KNOWN}
+    SELECT year_month, count(*) AS revised_pairs, count(*) FILTER (change > 0) AS raised,
+           count(*) FILTER (change < 0) AS lowered, avg(change) AS mean_change
+    FROM (
+        SELECT max(year_month) AS year_month,
+               last(rating ORDER BY rating_time, rating)
+                   - first(rating ORDER BY rating_time, rating) AS change
+        FROM known GROUP BY user_id, movie_id HAVING count(DISTINCT rating_time) > 1)
+    GROUP BY year_month"""
+
+MONTHLY_DIGEST = f"""
+    WITH {s.CLEAN}, {s.FILMS},
+    charts AS (WITH chosen AS (SELECT * FROM clean) {s.four_rankings("year_month")}),
+    debuts AS (
+        SELECT min(year_month) AS debut FROM clean WHERE user_id IS NOT NULL GROUP BY user_id),
+    months AS (
+        SELECT year_month AS label, strftime(min(day) - INTERVAL 1 MONTH, '%Y-%m') AS before,
+               count(*) AS n, count(DISTINCT user_id) AS active_users, {s.mean()} AS avg_rating
+        FROM clean GROUP BY year_month)
+    SELECT label AS year_month, n AS num_ratings,
+           n / (SELECT nullif(count(*), 0) FROM clean WHERE year_month = before) - 1 AS growth,
+           active_users, (SELECT count(*) FROM debuts WHERE debut = label) AS new_users, avg_rating,
+           (SELECT name FROM charts WHERE year_month = label AND place = 1
+                                      AND report = 'top_10_movies_by_avg_rating') AS best_movie,
+           (SELECT name FROM charts WHERE year_month = label AND place = 1
+                                      AND report = 'top_5_genres_by_ratings') AS top_genre
+    FROM months"""

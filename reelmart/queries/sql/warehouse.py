@@ -65,7 +65,10 @@ FILTER_TIME_WINDOW = f"{_RATINGS} WHERE {s.IN_2023}"
 
 CLUSTERED_WINDOW_LOOKUP = f"{_RATINGS} WHERE {s.between('2023-02-15', '2023-05-01')}"
 
-WRITE_CLUSTERED = f"""{_RATINGS}
+WRITE_CLUSTERED = f"""
+    WITH {s.CLEAN} SELECT user_id, movie_id, rating, rating_time, year_month FROM clean"""
+
+CLUSTERED_MOVIE_LOOKUP = f"""{_RATINGS}
     WHERE movie_id = (SELECT movie_id FROM clean WHERE movie_id IS NOT NULL
                       GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 1)"""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.analytics import genres, movies, users
+from reelmart.analytics import genres, monitoring, movies, users
 from reelmart.sources.datasets import StagedData
 
 
@@ -98,3 +98,14 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after half an hour without a rating."""
     return users.rating_sessions(StagedData(spark, data_dir).ratings())
+
+
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and in which direction, users change their minds about a movie."""
+    return users.rating_revisions(StagedData(spark, data_dir).ratings())
+
+
+def monthly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month in one line: volume, growth, audience, mean, best movie and top genre."""
+    data = StagedData(spark, data_dir)
+    return monitoring.monthly_digest(data.ratings(), data.movies())

@@ -112,6 +112,11 @@ def clustered_window_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean ratings by month and movie, and return them all with their month folder."""
+    return cleaning.as_fact_columns(_clustered_ratings(spark, data_dir).read())
+
+
+def clustered_movie_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean ratings by month and movie, and fetch those of the most rated movie."""
     store = _clustered_ratings(spark, data_dir)
     leader = movie_totals(store.read()).orderBy(F.desc("num_ratings"), "movie_id").first()

@@ -40,7 +40,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
+    # One file per task, whatever the session says, so that a task's rows keep their order.
+    frame.write.option("maxRecordsPerFile", 0).parquet(folder)
     return spark.read.schema(frame.schema).parquet(literal_path(folder))
 
 

@@ -25,6 +25,10 @@ class Location:
     def child(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same in every working directory."""
+        return self.filesystem.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 

@@ -55,6 +55,11 @@ class Version:
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> list[str]:
+        """The folders of the writes that this version uses, without their partitions."""
+        return sorted({"/".join(path.split("/")[:2]) for path in self.folders})
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -107,11 +112,16 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self._latest = Version()
 
     def version(self) -> Version:
-        folder = Location(self.spark, f"{self.path}/_versions")
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return Version(**json.loads(folder.child(names[-1]).read_text())) if names else Version()
+        """The latest version. They are numbered without gaps, so they are listed only once."""
+        number = self._latest.number or self._last_listed_number()
+        while self._version_file(number + 1).exists():
+            number += 1
+        if number != self._latest.number:
+            self._latest = Version(**json.loads(self._version_file(number).read_text()))
+        return self._latest
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -155,7 +165,7 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
-        live = {"/".join(path.split("/")[:2]) for path in self.version().folders}
+        live = set(self.version().writes)
         root = Location(self.spark, self.path)
         loads = [name for name in root.names() if name.startswith("load_name=")]
         writes = [f"{load}/{write}" for load in loads for write in root.child(load).names()]
@@ -192,8 +202,15 @@ class Table:
         return reader.option("basePath", self.path).parquet(*paths).select(*columns)
 
     def commit(self, version: Version) -> None:
-        target = Location(self.spark, f"{self.path}/_versions/{version.number:010d}.json")
-        target.publish_text(json.dumps(asdict(version)))
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        self._latest = version
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+
+    def _last_listed_number(self) -> int:
+        names = Location(self.spark, f"{self.path}/_versions").names()
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
     def _compacted_rows(self) -> DataFrame:
         return self.read()

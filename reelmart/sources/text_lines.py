@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.operators.numbering import OFFSET_HEADROOM
 from reelmart.operators.skew import join_lookup
 from reelmart.scratch import materialize
 
@@ -49,11 +50,11 @@ def store_lines(scanned: DataFrame, spark: SparkSession | None = None) -> DataFr
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = splits.select(
-        "file_id", "split_start", (lines_so_far - F.col("last_position")).alias("shift")
-    )
+    split = F.xxhash64("file_id", "split_start").alias("split")
+    shift = (lines_so_far - F.col("last_position")).alias("shift")
+    shifts = materialize(splits.select(split, shift))
     return (
-        join_lookup(lines, materialize(shifts), ["file_id", "split_start"])
+        join_lookup(lines.select("*", split), shifts, "split", headroom=OFFSET_HEADROOM)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .select("file_id", "line_no", *scanned.drop("file_id", "split_start").columns)
     )

@@ -44,6 +44,11 @@ def test_distributed_ranks_equal_a_window(many_partitions, scores, per):
     assert tuples(rank_rows(scores, order, per)) == tuples(scores.withColumn("place", place))
 
 
+def test_ranks_survive_a_session_that_limits_the_rows_per_file(spark):
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        assert tuples(rank_rows(spark.range(1, 21), ["id"])) == [(n, n) for n in range(1, 21)]
+
+
 def test_top_rows_are_cut_before_the_shuffle(scores):
     below_shuffle = physical_plan(top_rows(scores, ["item"], 3, ["chart"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_shuffle

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from reelmart import queries
+from reelmart.operators import skew
 from reelmart.queries import sql
 from tests.helpers import assert_same_rows, tuples
 
@@ -35,5 +36,12 @@ def test_results_do_not_depend_on_broadcasts(spark, odd_dir, odd_sql, no_broadca
     assert tuples(QUERIES[name](spark, odd_dir)) == tuples(expected)
 
 
+@pytest.mark.parametrize("name", ["also_liked_recommendations", "next_movie_transitions"])
+def test_results_do_not_depend_on_which_users_are_hot(spark, odd_dir, odd_sql, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 15)
+    expected = odd_sql.sql(STATEMENTS[name]).to_arrow_table()
+    assert_same_rows(tuples(QUERIES[name](spark, odd_dir)), tuples(expected))
+
+
 def test_every_query_says_what_it_does():
     assert all(function.__doc__ for function in QUERIES.values())

@@ -6,19 +6,21 @@ from itertools import pairwise
 import pytest
 
 from reelmart.analytics.users import rating_sessions
+from reelmart.operators import skew
 from reelmart.operators.sequences import consecutive_pairs
 from tests.helpers import ratings_of, tuples
 
 
 @pytest.mark.parametrize("max_rows", [1000, 150, 1], ids=["no", "one", "every"])
-def test_neighbours_are_linked_whichever_user_is_hot(spark, many_partitions, max_rows):
+def test_neighbours_are_linked_whichever_user_is_hot(spark, many_partitions, monkeypatch, max_rows):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", max_rows)
     rng = random.Random(7)
     rows = [(rng.choice([0, 0, 1, 2]), m, 3.0, rng.randrange(200) * 21_600) for m in range(300)]
     history = sorted(rows, key=lambda row: (row[0], row[3], row[1]))
     expected = [(a[0], a[1], b[1]) for a, b in pairwise(history) if a[0] == b[0]]
     revisions = [(user, movie, 1.0, time + 50_000) for user, movie, _, time in rows[::5]]
     ignored = [*revisions, *rows[::7], (None, 1, 3.0, 0), (0, None, 3.0, 0)]
-    pairs = consecutive_pairs(ratings_of(spark, rows + ignored), "movie_id", max_rows)
+    pairs = consecutive_pairs(ratings_of(spark, rows + ignored), "movie_id")
     assert tuples(pairs) == sorted(expected)
 
 

@@ -65,6 +65,15 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert table.read().count() == 0
 
 
+def test_a_reader_follows_the_versions_of_another_job(spark, tmp_path):
+    reader, writer = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    assert not reader.exists()
+    for sizes in ([1], [2, 3]):
+        for size in sizes:
+            writer.replace(spark.range(size))
+        assert reader.read().count() == sizes[-1]
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))
