@@ -46,6 +46,7 @@ class Warehouse(RatingSource):
         self.fact_ratings = RatingTable(spark, f"{root}/fact/fact_ratings")
         self.reporting_master = RatingTable(spark, f"{root}/analytics/reporting_master")
         self.key_violations = Table(spark, f"{root}/audit/key_violations")
+        self.catalogue_log = Table(spark, f"{root}/audit/catalogue_log")
         self.key_verdicts = Table(spark, f"{root}/audit/key_verdicts")
         self.set_aside_movies = Table(spark, f"{root}/audit/set_aside_movies")
         self.ratings_without_user = Table(spark, f"{root}/audit/ratings_without_user")

@@ -11,7 +11,7 @@ from reelmart.plans import catalogue, incremental
 from reelmart.plans.warehouse import Warehouse
 from reelmart.scratch import scratch_folder
 from reelmart.sources.datasets import StagedData
-from reelmart.sources.tables import INITIAL_LOAD, Load, Table
+from reelmart.sources.tables import INITIAL_LOAD, Load
 
 
 def append_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def refresh_movies_with_key_gate(spark: SparkSession, data_dir: str) -> DataFram
     """Load each copy of the catalogue unless it repeats an id, and say which copy is then live."""
     copies = StagedData(spark, data_dir).table("movie_snapshots")
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    load_log = Table(spark, f"{warehouse.root}/audit/catalogue_loads")
-    return catalogue.load_copies_through_gate(copies, warehouse.dim_movie, load_log)
+    return catalogue.load_copies_through_gate(copies, warehouse.dim_movie, warehouse.catalogue_log)
 
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

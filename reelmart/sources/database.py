@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from reelmart.session import is_local
 
-URL_SETTING = "spark.reelmart.jdbc.url"
+# Session settings that begin with this are JDBC options, such as url, user and password.
+SETTINGS_PREFIX = "spark.reelmart.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+
 LOAD_ATTEMPTS = 3
 
 # Derby takes concurrent inserts into one table several times slower than inserts in turn, so tasks
@@ -31,6 +34,10 @@ _DERBY_DROPPED = "08006"
 log = logging.getLogger(__name__)
 
 
+class NoDatabaseError(RuntimeError):
+    """The session names no database."""
+
+
 class IncompleteLoadError(RuntimeError):
     """The database does not hold the number of rows that were sent to it."""
 
@@ -83,19 +90,29 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, **options)
 
 
+def named_database(spark: SparkSession) -> Database:
+    """The database that the session's ``spark.reelmart.jdbc.*`` settings describe."""
+    options = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in options:
+        raise NoDatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
+    url, connections = options.pop("url"), options.pop("numPartitions", Database.connections)
+    return Database(spark, url, options, int(connections))
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``spark.reelmart.jdbc.url`` names.
+    """The ``named_database``, or else for a local session a new, empty one.
 
-    Without that setting a local session gets a new, empty Derby database in its own memory, which
-    opens no port and lasts until the block ends.
+    That is a Derby database in the session's own memory, which opens no port and lasts until the
+    block ends. Executors in other processes could not reach it.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        yield Database(spark, url)
+    if spark.conf.get(URL_SETTING, None) or not is_local(spark):
+        yield named_database(spark)
         return
-    if not is_local(spark):
-        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
     url = f"jdbc:derby:memory:reelmart_{uuid.uuid4().hex}"
     with _system_properties(spark, _DERBY_BOOT_PROPERTIES):

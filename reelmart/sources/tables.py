@@ -15,6 +15,7 @@ a retention policy may remove.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,8 @@ from reelmart.sources.filesystem import Location, literal_path
 # With fewer hash buckets than this, several large months would often fall to the same task.
 _MIN_WRITE_BUCKETS = 96
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -204,6 +207,7 @@ class Table:
     def commit(self, version: Version) -> None:
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         self._latest = version
+        log.info("published version %d of %s", version.number, self.path)
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
