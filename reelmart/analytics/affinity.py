@@ -14,7 +14,7 @@ from reelmart.operators.graphs import audience_communities, page_rank
 from reelmart.operators.itemsets import frequent_sets
 from reelmart.operators.numbering import top_rows
 from reelmart.operators.sequences import consecutive_pairs
-from reelmart.operators.skew import join_lookup, split_hot_keys
+from reelmart.operators.skew import join_lookup, measure_lookup, split_hot_keys
 from reelmart.operators.stacking import stack
 from reelmart.operators.suggestions import best_unseen
 from reelmart.scratch import materialize
@@ -58,14 +58,15 @@ def also_liked(
     pairs = shared_audiences(opinions.where("is_liked").select(*_PAIR), min_users)
     order = [F.desc("common_users"), "partner_id"]
     strongest = top_rows(in_both_directions(pairs), order, neighbours, per=["movie_id"])
-    strongest = materialize(strongest.select("movie_id", "partner_id", "common_users"))
+    strongest, is_small = measure_lookup(strongest.select("movie_id", "partner_id", "common_users"))
 
     def suggestions(rated: DataFrame) -> DataFrame:
         votes = join_lookup(rated.where("is_liked"), strongest, "movie_id")
         candidates = votes.select("user_id", F.col("partner_id").alias("movie_id"), "common_users")
         return best_unseen(candidates, rated, F.sum("common_users"), k)
 
-    groups = split_hot_keys(opinions, "user_id")
+    # With the neighbours at hand in every task, a user's votes are counted where they are cast.
+    groups = split_hot_keys(opinions, "user_id") if is_small else [opinions]
     return stack(suggestions(rated) for rated in groups if rated is not None)
 
 

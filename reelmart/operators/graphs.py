@@ -45,7 +45,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(join_lookup(edges, outgoing, "source").select("source", "target", share))
+    links = join_lookup(edges, outgoing, "source").select("source", "target", share)
+    # With a node's incoming links side by side, each step adds them up before its shuffle.
+    links = materialize(links.repartitionByRange("target", "source").sortWithinPartitions("target"))
     waves = [materialize(nodes.toDF("source").withColumn("flow", F.lit(1.0)))]
     inflow = F.sum(F.col("share") * F.col("flow"))
     with RepeatedJoin(links, "source") as by_source:

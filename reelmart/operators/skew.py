@@ -35,13 +35,22 @@ def join_lookup(
     there. This reads the key columns of ``rows`` once more, so pass rows that are cheap to produce.
     """
     key = [on] if isinstance(on, str) else list(on)
-    lookup, is_small = _sized(lookup, headroom)
+    lookup, is_small = measure_lookup(lookup, headroom)
     if is_small:
         return rows.join(F.broadcast(lookup), key, how)
     salting = _Salting(rows, key)
     return salting.scatter(rows).join(salting.replicate(lookup), [*key, _SALT], how).drop(_SALT)
 
 
+def measure_lookup(lookup: DataFrame, headroom: int = 1) -> tuple[DataFrame, bool]:
+    """The lookup, stored if its estimate is too large, and whether it may be broadcast."""
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold() * headroom
+    if _estimated_bytes(lookup) <= limit:
+        return lookup, True
+    stored = materialize(lookup)
+    return stored, _estimated_bytes(stored) <= limit
+
+
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys beyond ``MAX_ROWS_PER_KEY`` if there are any.
 
@@ -79,7 +88,7 @@ class RepeatedJoin:
 
     def join(self, values: DataFrame) -> DataFrame:
         if not self._is_planned:
-            values, is_small = _sized(values)
+            values, is_small = measure_lookup(values)
             if not is_small:
                 self._pin_rows()
             self._is_planned = True
@@ -119,15 +128,6 @@ class _Salting:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def _sized(lookup: DataFrame, headroom: int = 1) -> tuple[DataFrame, bool]:
-    """The lookup, stored if its estimate is too large, and whether it may be broadcast."""
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold() * headroom
-    if _estimated_bytes(lookup) <= limit:
-        return lookup, True
-    stored = materialize(lookup)
-    return stored, _estimated_bytes(stored) <= limit
-
-
 def _estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, and on which Spark bases its own broadcasts."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

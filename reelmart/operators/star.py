@@ -70,8 +70,11 @@ def with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def reporting_master(fact: DataFrame, movies: DataFrame) -> DataFrame:
     """The flat table of ratings with their movie's title, genres and release year."""
-    dated = movies.withColumn("release_year", release_year("title"))
-    return with_movies(fact, dated).select(*MASTER_COLUMNS)
+    return with_movies(fact, with_release_year(movies)).select(*MASTER_COLUMNS)
+
+
+def with_release_year(movies: DataFrame) -> DataFrame:
+    return movies.withColumn("release_year", release_year("title"))
 
 
 def with_year_month(rows: DataFrame, time: str = "rating_time") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import cleaning, keys, star
+from reelmart.operators.skew import measure_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import concurrently, configure, literal_frame
@@ -134,10 +135,21 @@ class Warehouse(RatingSource):
         return self.fact_ratings.fetch()
 
     def refresh_reporting_master(self, fact: DataFrame, movies: DataFrame) -> DataFrame:
-        """Replace the flat table, from this warehouse's fact and dimension or from others."""
+        """Replace the flat table, from this warehouse's fact and dimension or from others.
+
+        If the movies can be broadcast, their texts are attached last and are never shuffled. A
+        stored fact, which is split by ``year_month`` already, then needs no shuffle at all.
+        """
+        table = self.reporting_master
         with scratch_scope():
-            self.reporting_master.replace(star.reporting_master(fact, movies))
-        return self.reporting_master.fetch()
+            dated, is_small = measure_lookup(star.with_release_year(movies))
+            if is_small:
+                by_month = fact if "year_month" in fact.columns else table.cluster(fact)
+                rows = star.with_movies(by_month, dated).select(*star.MASTER_COLUMNS, "year_month")
+            else:
+                rows = star.with_movies(fact, dated).select(*star.MASTER_COLUMNS)
+            table.draft(rows, clustered=is_small).publish()
+        return table.fetch()
 
     def draft_fact(self, stored: DataFrame, first_id: int = 1, load: Load = INITIAL_LOAD) -> Draft:
         return self.fact_ratings.draft(star.fact_rows(stored, first_id), load)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.star import with_year_month
-from reelmart.sources.tables import INITIAL_LOAD, Draft, Load, Table
+from reelmart.sources.tables import Table
 from reelmart.windows import ReportWindow, month_within, time_within
 
 
@@ -39,7 +39,5 @@ class RatingTable(Table):
         labels = {folder.rpartition("=")[2] for folder in self.version().folders}
         return [ReportWindow.month(label) for label in sorted(labels)]
 
-    def draft(self, rows: DataFrame, load: Load = INITIAL_LOAD, clustered: bool = False) -> Draft:
-        if "year_month" not in rows.columns:
-            rows = with_year_month(rows, self.time)
-        return super().draft(rows, load, clustered)
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        return super().cluster(with_year_month(rows, self.time))

@@ -174,18 +174,22 @@ class Table:
         writes = [f"{load}/{write}" for load in loads for write in root.child(load).names()]
         return [f"{self.path}/{write}" for write in writes if write not in live]
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that no task writes into many folders."""
+        # Unlike repartition, rebalance spreads a very large partition over many tasks.
+        buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)
+        return rows.hint("rebalance", buckets, self.partition_by)
+
     def draft(self, rows: DataFrame, load: Load = INITIAL_LOAD, clustered: bool = False) -> Draft:
         """Write rows without publishing them.
 
-        ``clustered`` says that they come from a table with the same layout, and saves the shuffle.
+        ``clustered`` says that each partition's rows are together already, and saves the shuffle.
         """
         folder = f"load_name={quote(load.name, safe='')}/write_id={uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         partition = [self.partition_by] if self.partition_by else []
         if partition and not clustered:
-            # Unlike repartition, rebalance spreads a very large partition over many tasks.
-            buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)
-            rows = rows.hint("rebalance", buckets, *partition)
+            rows = self.cluster(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         rows.write.partitionBy(*partition).parquet(target)

@@ -14,7 +14,7 @@ from reelmart.models.genre_inference import infer_genres
 from reelmart.models.rating_bias import predict_ratings
 from reelmart.models.recommender import recommend_movies
 from reelmart.models.segments import taste_segments
-from reelmart.queries import learning
+from reelmart.queries import discovery, learning
 from reelmart.queries.defaults import TRAINING_CUTOFF
 from reelmart.queries.sql import shared as s
 from reelmart.windows import before
@@ -176,6 +176,13 @@ def test_a_steady_rate_is_continued_whatever_comes_later(spark):
     assert_same_rows(tuples(forecasts), [("Old", "1970-04", 2, 30.0), ("Old", "1970-05", 0, 31.0)])
 
 
+def test_accounts_that_act_in_concert_stand_out_on_their_own(spark, medium_dir):
+    scores = learning.score_suspicious_raters(spark, medium_dir).toPandas().set_index("user_id")
+    rings = discovery.lockstep_account_groups(spark, medium_dir).where("group_size > 2").toPandas()
+    percentiles = scores.score.rank(pct=True)[rings.user_id]
+    assert len(rings) > 20 and (percentiles > 0.98).mean() > 0.9
+
+
 def test_planted_bots_score_highest(spark, odd):
     movies = [row.movie_id for row in odd.movies().orderBy("movie_id").take(60)]
     # Two made-up bots: one rates sixty movies in a minute, the other only ever gives half a star.

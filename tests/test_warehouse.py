@@ -11,6 +11,7 @@ from reelmart.operators.keys import KeyViolationError
 from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import warehouse as queries
 from reelmart.queries.sql import warehouse as sql
+from reelmart.session import temporary_settings
 from reelmart.windows import ReportWindow
 from tests.helpers import (
     in_order,
@@ -115,6 +116,18 @@ def test_the_fact_is_numbered_without_shuffling_ratings(built):
     assert "Exchange" not in plan.partition("FileScan")[0]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_master_is_the_same_with_and_without_a_broadcast(spark, built, tmp_path, threshold):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        other = Warehouse(spark, str(tmp_path))
+        other.refresh_reporting_master(built.fact_ratings.read(), built.movies())
+    assert tuples(other.reporting_master.read().select("year_month", "title", "release_year")) == [
+        ("1995-01", "", None),
+        ("1995-01", "Harbor (1994)", 1994),
+        *[("1995-04", "Harbor (1994)", 1994)] * 2,
+    ]
+
+
 def test_a_repeated_id_keeps_its_least_row_and_lists_the_rest(spark, tmp_path):
     rows = [(1, "b", None), (1, " a", "X"), (1, "a ", None), (1, "a", None), (2, "a", "")]
     warehouse = Warehouse(spark, str(tmp_path))
