@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
+    # A local run would otherwise share one gigabyte among all its tasks. Spark's settings win.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     try:
         args.run(start_session(f"reelmart {args.command}"), args)
     except _BAD_INPUT as failure:

@@ -14,8 +14,11 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from reelmart import schemas
 from reelmart.operators.skew import join_lookup
+from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
 
 # Task code travels with the job, so executors don't need the library installed.
@@ -31,7 +35,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOVIES_MEMBER = "movies.csv"
 RATINGS_MEMBER = "ratings.csv"
-BLOCK_BYTES = 1 << 20
+
+# Parquet is read 4,096 rows at a time, so blocks have to be small.
+BLOCK_BYTES = 16 << 10
+_BATCH_BYTES = 4 << 20
+
+# Spark loads a file as one value, which takes several times its size in memory and ends at 2 GiB.
+# Larger archives are opened by path instead; those in a mounted folder from a much smaller size.
+MAX_LOADED_BYTES = 2**31 - 1
+MAX_LOADED_MOUNTED_BYTES = 16 << 20
 
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _UNREADABLE = (
@@ -49,13 +61,18 @@ _UNREADABLE = (
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """``(archive_id, zip_bytes)`` of the ZIP files at a location; the id is the file's path.
 
-    A location that ends in ``.parquet`` is a table of archives with ids of their own.
+    ``zip_bytes`` is null for a large file, which ``unpack`` then streams from its path. A location
+    that ends in ``.parquet`` is a table of archives with ids of their own.
     """
     if location.rstrip("/").endswith(".parquet"):
         table = spark.read.schema(schemas.ARCHIVES).parquet(location)
         return table.select("archive_id", "zip_bytes")
     files = spark.read.format("binaryFile").load(location)
-    return files.select(F.col("path").alias("archive_id"), F.col("content").alias("zip_bytes"))
+    is_mounted = F.col("_metadata.file_path").startswith("file:")
+    limit = F.when(is_mounted, MAX_LOADED_MOUNTED_BYTES).otherwise(MAX_LOADED_BYTES)
+    is_large = F.col("_metadata.file_size") > limit
+    loaded = files.where(~is_large).select("path", "content")
+    return stack([loaded, files.where(is_large).select("path")]).toDF("archive_id", "zip_bytes")
 
 
 @dataclass(frozen=True)
@@ -107,25 +124,41 @@ def unpack(
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-                for row in _archive_rows(content.as_py(), tuple(suffixes), block_bytes):
-                    rows.append({"archive_id": archive_id, **row})
-                    size += len(row.get("text", "")) + 1
-                    if size >= block_bytes:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                with io.BytesIO(content.as_py()) if content.is_valid else _open(archive_id) as file:
+                    for row in _archive_rows(file, tuple(suffixes), block_bytes):
+                        yield {"archive_id": archive_id, **row}
+
+    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(
+        lambda batches: _in_batches(rows_of(batches), arrow_schema), schema
+    )
+    return UnpackedArchives(materialize(blocks.hint("rebalance", "archive_id", "first_line")))
+
+
+def _open(path: str) -> BinaryIO:
+    """Open a file by the path under which Spark lists it, for reading at any position."""
+    if path.startswith("file:"):
+        return open(path.removeprefix("file:"), "rb")
+    storage, name = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe=":/@"))
+    return storage.open_input_file(name)
+
 
-    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(unpack_batches, schema)
-    return UnpackedArchives(materialize(blocks.hint("rebalance")))
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("text", "")) + 1
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
 
 
-def _archive_rows(content: bytes, suffixes: tuple[str, ...], block_bytes: int) -> Iterator[dict]:
+def _archive_rows(file: BinaryIO, suffixes: tuple[str, ...], block_bytes: int) -> Iterator[dict]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(file) as archive:
             chosen: dict[str, zipfile.ZipInfo] = {}
             for entry in archive.infolist():
                 if entry.filename.endswith(suffixes):

@@ -11,7 +11,7 @@ from reelmart.plans.staging import StagingArea
 from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import loading
 from reelmart.session import literal_frame
-from reelmart.sources.archives import unpack
+from reelmart.sources.archives import read_archives, unpack
 from reelmart.sources.tables import Draft
 from tests.helpers import Stop, stars, stop_at_call, tuples, zipped
 
@@ -115,3 +115,19 @@ def test_a_bad_delivery_leaves_the_warehouse_as_it_was(spark, tmp_path):
         with pytest.raises(DeliveryError, match=message):
             ingest_delivery(spark, str(delivery), root)
     assert Warehouse(spark, root).ratings().count() == 3
+
+
+def test_large_archives_are_streamed_from_their_path(spark, tmp_path, monkeypatch):
+    lines = [str(number) for number in range(5000)]
+    large = zipped({"x/ratings.csv": "\n".join(lines)}, zipfile.ZIP_STORED)
+    # The third archive is cut off on purpose.
+    files = {"a 100%.zip": large, "b.zip": zipped({"movies.csv": "m"}), "c.zip": large[:-40]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr("reelmart.sources.archives.MAX_LOADED_MOUNTED_BYTES", 1000)
+    found = read_archives(spark, str(tmp_path))
+    assert [content is None for _, content in tuples(found)] == [True, False, True]
+
+    unpacked = unpack(found)
+    assert [line for *_, line in tuples(unpacked.lines())] == [*lines, "m"]
+    assert [path[-5:] for path, _ in tuples(unpacked.unreadable())] == ["c.zip"]
