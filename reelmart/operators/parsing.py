@@ -10,20 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.csv_text import field_text, has_unclosed_quote, split_fields
-from reelmart.functions.numbers import parse_integer, parse_rating
+from reelmart.functions.numbers import RATING_TYPE, parse_integer, parse_rating
 from reelmart.operators.cleaning import STAGED_NAMES
 from reelmart.operators.skew import join_lookup
 
 MOVIE_COLUMNS = ("movie_id", "title", "genres")
 
-# The fields of a rating line in their order, each with the function that reads it.
+# The fields of a rating line in their order, each with its type and the function that checks it.
 RATING_FIELDS = {
-    "user_id": parse_integer,
-    "movie_id": parse_integer,
-    "rating": parse_rating,
-    "rating_timestamp": parse_integer,
+    "user_id": ("bigint", parse_integer),
+    "movie_id": ("bigint", parse_integer),
+    "rating": (RATING_TYPE, parse_rating),
+    "rating_timestamp": ("bigint", parse_integer),
 }
 
+# Nearly all lines look like this. Their fields can be cast without a check of each.
+_PLAIN_RATING_LINE = r"\A[0-9]++,[0-9]++,[0-9]\.[0-9],[0-9]++\z"
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -54,23 +57,24 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a well-formed line. For a malformed one it is ``field_count`` or the name
     of the first bad field, and only then ``line_text`` is kept.
     """
-    line = F.col("line_text")
-    texts = {
-        f"{name}_text": field_text(F.get("fields", index))
-        for index, name in enumerate(RATING_FIELDS)
-    }
-    values = {name: parse(F.col(f"{name}_text")) for name, parse in RATING_FIELDS.items()}
+    line, is_plain = F.col("line_text"), F.col("is_plain")
+    texts, values = {}, {}
+    for index, (name, (kind, parse)) in enumerate(RATING_FIELDS.items()):
+        field, text = F.get("fields", index), F.col(f"{name}_text")
+        texts[f"{name}_text"] = F.when(is_plain, field).otherwise(field_text(field))
+        values[name] = F.when(is_plain, text.try_cast(kind)).otherwise(parse(text))
     wrong_count = (F.size("fields") != len(RATING_FIELDS)) | has_unclosed_quote(line)
     reason = F.when(wrong_count, "field_count")
     for name in RATING_FIELDS:
         reason = reason.when(F.col(name).isNull() & F.col(f"{name}_text").isNotNull(), name)
     return (
         lines.withColumn("fields", split_fields(line))
+        .withColumn("is_plain", line.rlike(_PLAIN_RATING_LINE))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
-        .drop("fields", *texts)
+        .drop("fields", "is_plain", *texts)
     )
 
 

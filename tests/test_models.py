@@ -1,5 +1,7 @@
 """Models beat simple baselines on held-out ratings, and don't peek at what they predict."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -7,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.analytics.affinity import audience_of
 from reelmart.models.anomalies import score_suspicious_raters
 from reelmart.models.churn import predict_churn
 from reelmart.models.forecast import forecast_genre_volume
@@ -14,11 +17,19 @@ from reelmart.models.genre_inference import infer_genres
 from reelmart.models.rating_bias import predict_ratings
 from reelmart.models.recommender import recommend_movies
 from reelmart.models.segments import taste_segments
+from reelmart.operators.graphs import audience_communities
 from reelmart.queries import discovery, learning
 from reelmart.queries.defaults import TRAINING_CUTOFF
 from reelmart.queries.sql import shared as s
 from reelmart.windows import before
-from tests.helpers import assert_same_rows, movies_of, ratings_from_baskets, ratings_of, tuples
+from tests.helpers import (
+    assert_same_rows,
+    movies_of,
+    random_baskets,
+    ratings_from_baskets,
+    ratings_of,
+    tuples,
+)
 
 PAIR = ["user_id", "movie_id"]
 
@@ -82,6 +93,27 @@ def test_recommendations_are_personal_and_hit_more_often_than_a_chart(spark, med
     assert sum(listed[user] == popular[user] for user in seen) < len(seen) / 2
 
 
+def test_recommendations_equal_scoring_every_movie_for_every_user(spark):
+    rng = random.Random(15)
+    baskets = {
+        user: {movie + 40 * rng.choice([user % 3] * 4 + [0, 1, 2]) for movie in movies}
+        for user, movies in random_baskets(15, users=200, movies=40, most=25).items()
+    }
+    ratings = ratings_from_baskets(spark, baskets)
+    movies = tuples(audience_communities(audience_of(ratings)))
+    community_of = {movie: community for movie, community, _ in movies}
+    volumes = Counter(community_of[movie] for seen in baskets.values() for movie in seen)
+
+    expected = []
+    for user, seen in baskets.items():
+        visits = Counter(community_of[movie] for movie in seen)
+        weights = {c: visits[c] / volume + 1 / volumes.total() for c, volume in volumes.items()}
+        unseen = [(m, weights[c] / (len(seen) + 1) * n) for m, c, n in movies if m not in seen]
+        best = sorted(unseen, key=lambda entry: (-entry[1], entry[0]))[:5]
+        expected += [(user, place, *entry) for place, entry in enumerate(best, 1)]
+    assert_same_rows(tuples(recommend_movies(ratings, k=5)), expected)
+
+
 def test_recommendations_stop_where_the_candidates_run_out(spark):
     baskets = {1: range(13), 2: range(11), 3: [0], 4: [50]}
     result = recommend_movies(ratings_from_baskets(spark, baskets))
