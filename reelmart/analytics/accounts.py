@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.affinity import audience_of
 from reelmart.functions.dates import utc_day_number
+from reelmart.functions.numbers import bit_at
 from reelmart.operators import matching, minhash
 from reelmart.operators.cleaning import with_known
 from reelmart.operators.overlaps import SearchLimits, overlap_groups
@@ -29,23 +30,18 @@ def similar_users(
     """
     audience = audience_of(ratings)
     twins = materialize(_identical_sets(audience, min_movies))
-    leaders = twins.where(F.col("user_id") == F.col("leader")).select("user_id", "size")
-    sets = materialize(join_lookup(audience, leaders, "user_id"))
+    leaders = twins.where(F.col("user_id") == F.col("leader"))
+    set_sizes = leaders.select("user_id", "size")
+    sets = materialize(join_lookup(audience, set_sizes, "user_id"))
 
     bands = minhash.bands_for_recall(recall, MOVIES_PER_BUCKET, min_movies, min_similarity)
-    buckets = materialize(minhash.band_buckets(sets, MOVIES_PER_BUCKET, bands))
+    buckets = materialize(minhash.band_buckets(sets, MOVIES_PER_BUCKET, bands).drop("size"))
     crowded = materialize(matching.crowded_buckets(buckets, ["bucket"]))
-    sizes = ["member.size", "probe.size"]
-    candidates = materialize(
-        matching.join_in_tiles(crowded, crowded, ["bucket"])
-        .where(F.col("member.user_id") < F.col("probe.user_id"))
-        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
-        .select(*matching.ordered_pair("member.user_id", "probe.user_id"))
-        .distinct()
-    )
+    members = join_lookup(crowded, leaders.select("user_id", "size", "parity"), "user_id")
+    candidates = materialize(_plausible_pairs(members, min_similarity))
     similarity = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
     confirmed = (
-        matching.exact_overlaps(candidates, sets.drop("size"), leaders)
+        matching.exact_overlaps(candidates, sets.drop("size"), set_sizes)
         .select("user_a", "user_b", F.col("common"), similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
@@ -65,12 +61,14 @@ def lockstep_groups(
 
 
 def _identical_sets(audience: DataFrame, min_movies: int) -> DataFrame:
-    """``(user_id, size, leader, bucket_size)``: users with equal sets follow the least of them.
+    """``(user_id, size, parity, leader, bucket_size)``: users with equal sets follow the least.
 
-    Sets count as equal if their size and a 128-bit fingerprint are.
+    Sets count as equal if their size and a 128-bit fingerprint are. In ``parity``, each movie flips
+    one of 64 bits.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(i), "movie_id")).alias(f"hash_{i}") for i in range(2)]
-    users = audience.groupBy("user_id").agg(F.count("*").alias("size"), *halves)
+    parity = F.bit_xor(bit_at(F.xxhash64("movie_id"))).alias("parity")
+    users = audience.groupBy("user_id").agg(F.count("*").alias("size"), parity, *halves)
     users = materialize(users.where(F.col("size") >= min_movies))
     fingerprint = ["size", "hash_0", "hash_1"]
     leaders = users.groupBy(*fingerprint).agg(
@@ -79,6 +77,24 @@ def _identical_sets(audience: DataFrame, min_movies: int) -> DataFrame:
     return join_lookup(users, leaders, fingerprint).drop("hash_0", "hash_1")
 
 
+def _plausible_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The users who share a bucket, unless their sets are certain to differ too much.
+
+    Two sets differ in at least as many movies as their sizes do, and as their parities do in bits.
+    """
+    one, other = F.col("member"), F.col("probe")
+    flipped = F.bit_count(one["parity"].bitwiseXOR(other["parity"]))
+    differing = F.greatest(flipped, F.abs(one["size"] - other["size"]))
+    total = one["size"] + other["size"]
+    return (
+        matching.join_in_tiles(members, members, ["bucket"])
+        .where(one["user_id"] < other["user_id"])
+        .where((total - differing) / (total + differing) >= min_similarity)
+        .select(one["user_id"].alias("user_a"), other["user_id"].alias("user_b"))
+        .distinct()
+    )
+
+
 def _for_all_twins(leader_pairs: DataFrame, twins: DataFrame) -> DataFrame:
     """Extend pairs of leaders to all their followers, and add the pairs among followers."""
     figures = ["common", "similarity"]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.session import configure, temporary_settings
+from reelmart.session import configure, is_local, temporary_settings
 from reelmart.sources.tables import Load
 
 # The events seen so far grow with the feed, so they are kept on disk rather than on the heap.
@@ -71,9 +71,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"5 minutes"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         writer = self.prepare(stream).writeStream.foreachBatch(self._process).trigger(**trigger)
-        with temporary_settings(self.spark, settings):
+        with temporary_settings(self.spark, self._state_settings()):
             return writer.start(outputMode="update", checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -81,6 +80,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _state_settings(self) -> dict[str, str]:
+        """How to keep the state, wherever the session's owner has not chosen otherwise."""
+        defaults = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Each shuffle partition gets a store of its own, and Spark never merges small ones.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.merge(self.store_batch(batch), Load("stream", batch_id))
