@@ -15,8 +15,9 @@ from reelmart.plans.reporting import InvalidWindowError
 from reelmart.session import start_session
 from reelmart.sources.database import NoDatabaseError
 
-_BAD_INPUT = (
+_EXPECTED_FAILURES = (
     DeliveryError,
+    FileExistsError,
     FileNotFoundError,
     InvalidWindowError,
     KeyViolationError,
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     try:
         args.run(start_session(f"reelmart {args.command}"), args)
-    except _BAD_INPUT as failure:
+    except _EXPECTED_FAILURES as failure:
         print(f"{args.command} failed: {failure}", file=sys.stderr)
         return 1
     return 0

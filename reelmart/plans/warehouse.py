@@ -59,8 +59,7 @@ class Warehouse(RatingSource):
         return self.fact_ratings.fetch(windows).select(*star.RATING_COLUMNS)
 
     def first_month(self) -> ReportWindow | None:
-        months = self.fact_ratings.months()
-        return months[0] if months else super().first_month()
+        return min(self.fact_ratings.months(), default=None)
 
     def published(self) -> dict[str, Table]:
         """The tables for readers that exist so far, by name."""

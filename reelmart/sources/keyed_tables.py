@@ -45,7 +45,7 @@ class KeyedTable(Table):
         The layers are filtered before they are resolved, so a small lookup never shuffles the
         table.
         """
-        version = self.version()
+        version = self.published_version()
         rows = self.scan(version.folders, version.schema).join(wanted, wanted.columns, "left_semi")
         return _without_layer(self._newest(rows) if len(version.folders) > 1 else rows)
 

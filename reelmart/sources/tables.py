@@ -18,7 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import quote
 
@@ -66,9 +66,14 @@ class Version:
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written and can be checked, but that readers of the table don't see yet."""
+    """Rows that are written and can be checked, but that readers of the table don't see yet.
+
+    They can only follow the version ``base``. If another writer has come first, committing them
+    raises ``FileExistsError``.
+    """
 
     table: Table
+    base: Version
     load: Load
     schema: dict[str, Any]
     folders: list[str]
@@ -78,26 +83,27 @@ class Draft:
 
     def publish(self, **notes: Any) -> None:
         """Make these rows the whole table."""
-        current = self.table.version()
-        self._commit(Version(current.number), [], notes)
+        self._commit(Version(), notes)
 
     def append(self, **notes: Any) -> None:
         """Add these rows to the table."""
-        current = self.table.version()
-        self._commit(current, current.folders, notes)
+        self._commit(self.base, notes)
 
     def replace_partitions(self, values: Iterable[str]) -> None:
         """Make these rows the contents of the given partitions, and keep all others."""
-        current = self.table.version()
         replaced = {f"{self.table.partition_by}={value}" for value in values}
-        kept = [path for path in current.folders if path.rsplit("/", 1)[-1] not in replaced]
-        self._commit(current, kept, {})
+        others = [path for path in self.base.folders if path.rsplit("/", 1)[-1] not in replaced]
+        self._commit(replace(self.base, folders=others), {})
+
+    def replace_files(self) -> None:
+        """Make these rows the whole table, which still counts as having taken its loads."""
+        self._commit(replace(self.base, folders=[]), {})
 
-    def _commit(self, base: Version, kept: list[str], notes: Mapping[str, Any]) -> None:
-        loads = {**base.loads, self.load.name: self.load.sequence}
-        folders = kept + self.folders
+    def _commit(self, kept: Version, notes: Mapping[str, Any]) -> None:
+        loads = {**kept.loads, self.load.name: self.load.sequence}
+        folders = kept.folders + self.folders
         self.table.commit(
-            Version(base.number + 1, self.schema, folders, loads, {**base.notes, **notes})
+            Version(self.base.number + 1, self.schema, folders, loads, {**kept.notes, **notes})
         )
 
 
@@ -126,6 +132,13 @@ class Table:
             self._latest = Version(**json.loads(self._version_file(number).read_text()))
         return self._latest
 
+    def published_version(self) -> Version:
+        """The latest version of a table that has to exist."""
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return version
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -134,9 +147,7 @@ class Table:
 
     def read(self, with_load_name: bool = False) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes later."""
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
+        version = self.published_version()
         return self.scan(version.folders, version.schema, with_load_name)
 
     def read_or_empty(self, schema: str) -> DataFrame:
@@ -160,11 +171,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the rows of many small loads as one. The table still knows those loads."""
-        current = self.version()
-        draft = self.draft(self._compacted_rows(), Load("compacted"))
-        self.commit(
-            Version(current.number + 1, draft.schema, draft.folders, current.loads, current.notes)
-        )
+        self.draft(self._compacted_rows(), Load("compacted")).replace_files()
 
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
@@ -185,6 +192,7 @@ class Table:
 
         ``clustered`` says that each partition's rows are together already, and saves the shuffle.
         """
+        base = self.version()
         folder = f"load_name={quote(load.name, safe='')}/write_id={uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         partition = [self.partition_by] if self.partition_by else []
@@ -196,7 +204,7 @@ class Table:
         folders = [folder]
         if partition:
             folders = [f"{folder}/{n}" for n in Location(self.spark, target).names() if "=" in n]
-        return Draft(self, load, rows.schema.jsonValue(), folders)
+        return Draft(self, base, load, rows.schema.jsonValue(), folders)
 
     def scan(
         self, folders: Sequence[str], schema: dict[str, Any], with_load_name: bool = False

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import configure, is_local, temporary_settings
+from reelmart.sources.filesystem import Location
 from reelmart.sources.tables import Load
 
 # The events seen so far grow with the feed, so they are kept on disk rather than on the heap.
@@ -70,6 +71,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"5 minutes"``, or else until caught up."""
+        stored = Location(self.spark, self.root).names()
+        if stored and "checkpoint" not in stored:
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise FileNotFoundError(f"{self.root} has tables but no checkpoint; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._process).trigger(**trigger)
         with temporary_settings(self.spark, self._state_settings()):

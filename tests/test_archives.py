@@ -10,7 +10,7 @@ from reelmart.plans.ingestion import ArchiveWarehouse, DeliveryError, ingest_del
 from reelmart.plans.staging import StagingArea
 from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import loading
-from reelmart.session import literal_frame
+from reelmart.session import literal_frame, temporary_settings
 from reelmart.sources.archives import read_archives, unpack
 from reelmart.sources.tables import Draft
 from tests.helpers import Stop, stars, stop_at_call, tuples, zipped
@@ -125,9 +125,7 @@ def test_large_archives_are_streamed_from_their_path(spark, tmp_path, monkeypatc
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     monkeypatch.setattr("reelmart.sources.archives.MAX_LOADED_MOUNTED_BYTES", 1000)
-    found = read_archives(spark, str(tmp_path))
-    assert [content is None for _, content in tuples(found)] == [True, False, True]
-
-    unpacked = unpack(found)
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        unpacked = unpack(read_archives(spark, str(tmp_path)))
     assert [line for *_, line in tuples(unpacked.lines())] == [*lines, "m"]
     assert [path[-5:] for path, _ in tuples(unpacked.unreadable())] == ["c.zip"]

@@ -14,7 +14,7 @@ from reelmart.sources.text_lines import stream_text
 from reelmart.streaming.charts import CurrentMovieScores, MonthlyReports, TrendingMovies
 from reelmart.streaming.engagement import DailyEngagement, UserSessions
 from reelmart.streaming.ingestion import FeedToMaster, RatingFileLoader
-from tests.helpers import stars, stop_at_call, tuples
+from tests.helpers import feed_of, stars, stop_at_call, tuples
 
 # Each job with its input, the number of tables that it changes per batch, and its batch result.
 JOBS = {
@@ -59,6 +59,23 @@ def test_a_stream_survives_disorder_and_a_stop(spark, odd, odd_sql, tmp_path, mo
     assert tuples(run()) == tuples(odd_sql.sql(statement).to_arrow_table())
 
 
+def test_copies_of_an_event_are_merged_before_they_reach_its_state(spark, tmp_path):
+    copies = feed_of(spark, [(1, 1, 1, 4.0, "2024-01-01", "2024-01-01")] * 500)
+    job = UserSessions(spark, str(tmp_path / "job"))
+    for _ in range(2):
+        copies.write.mode("append").parquet(f"{tmp_path}/rating_feed.parquet")
+        query = job.start(StagedData(spark, str(tmp_path)).stream("rating_feed"))
+        query.awaitTermination()
+        assert [row.num_ratings for row in job.result().collect()] == [1]
+    assert "partial_min" in query._jsq.explainInternal(False).partition("Exchange")[2]
+
+
+def test_a_stream_refuses_tables_that_have_lost_their_checkpoint(spark, odd, tmp_path):
+    (tmp_path / "sessions").mkdir()
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        UserSessions(spark, str(tmp_path)).start(odd.stream("rating_feed"))
+
+
 def test_real_files_are_loaded_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

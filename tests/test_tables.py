@@ -81,6 +81,15 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
         table.commit(table.version())
 
 
+def test_a_draft_is_refused_if_the_table_has_changed_under_it(spark, tmp_path):
+    slow, fast = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    draft = slow.draft(spark.range(3), Load("june"))
+    fast.append(spark.range(3), Load("june"))
+    with pytest.raises(FileExistsError):
+        draft.append()
+    assert slow.read().count() == 3
+
+
 def test_upserts_and_deletions_behave_like_a_dictionary(spark, tmp_path):
     rng, expected = random.Random(3), {}
     table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
