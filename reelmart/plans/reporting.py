@@ -24,7 +24,7 @@ from reelmart.scratch import materialize
 from reelmart.session import literal_frame
 from reelmart.sources.datasets import RatingSource, WithEvents
 from reelmart.sources.report_files import write_ranking_files, write_report
-from reelmart.windows import ReportWindow, time_within
+from reelmart.windows import ReportWindow
 
 log = logging.getLogger(__name__)
 
@@ -152,8 +152,7 @@ def restate_late_months(
         .select("year_month", F.col("at").alias("reported_at"))
     )
     months = sorted(ReportWindow.month(label) for (label,) in due.select("year_month").collect())
-    complete = WithEvents(source, events.where(~time_within("received_at", loaded)))
-    reports = write_reports(complete, months, folder, rules)
+    reports = write_reports(WithEvents(source, feed, loaded), months, folder, rules)
     if months:
         ledger.append(due)
     return reports

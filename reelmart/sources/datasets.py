@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelmart import schemas
 from reelmart.functions.dates import utc_date
-from reelmart.operators.cleaning import as_fact_columns, clean_movies, clean_ratings
+from reelmart.operators.cleaning import as_fact_columns, clean_events, clean_movies, clean_ratings
 from reelmart.operators.star import RATING_COLUMNS
 from reelmart.session import configure
 from reelmart.sources.filesystem import Location
@@ -84,16 +84,21 @@ class StagedData(RatingSource):
 
 @dataclass(frozen=True)
 class WithEvents(RatingSource):
-    """A source together with clean events that have not been loaded into it."""
+    """A source together with the clean events of a feed.
+
+    ``loaded`` names the periods of arrival whose events the source already contains.
+    """
 
     source: RatingSource
-    events: DataFrame
+    feed: DataFrame
+    loaded: Sequence[ReportWindow] = ()
 
     def movies(self) -> DataFrame:
         return self.source.movies()
 
     def ratings(self, windows: Sequence[ReportWindow] | None = None) -> DataFrame:
-        events = self.events.select(*RATING_COLUMNS)
+        pending = self.feed.where(~time_within("received_at", self.loaded))
+        events = clean_events(pending).select(*RATING_COLUMNS)
         if windows is not None:
             events = events.where(time_within("rating_time", windows))
         return self.source.ratings(windows).unionByName(events)
