@@ -7,19 +7,23 @@ exits.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.session import is_local
+from reelmart.session import is_local, temporary_settings
 from reelmart.sources.filesystem import Location, literal_path
 
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
+# A stored step is never computed again, so its shuffle files need not wait for a garbage collection.
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet and that every executor can reach."""
@@ -39,10 +43,23 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     true size of the result. The scan belongs to ``spark``, by default the frame's own session.
     """
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "step")
-    # One file per task, whatever the session says, so that a task's rows keep their order.
-    frame.write.option("maxRecordsPerFile", 0).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(literal_path(folder))
+    return _store(frame, scratch_folder(spark, "step"), spark)
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps store its result, and free the storage of the steps before it.
+
+    The job's first argument must be a DataFrame.
+    """
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "result")
+        with scratch_scope(), temporary_settings(spark, _DROP_FINISHED_SHUFFLES):
+            return _store(job(rows, *args, **kwargs), folder, spark)
+
+    return run
 
 
 @contextmanager
@@ -62,12 +79,23 @@ def scratch_scope() -> Iterator[None]:
             folder.filesystem.delete(folder.hadoop_path, True)
 
 
+def _store(frame: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    # One file per task, whatever the session says, so that a task's rows keep their order.
+    frame.write.option("maxRecordsPerFile", 0).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(literal_path(folder))
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
-    return context.getCheckpointDir()
+    own = Location(spark, _local_root())
+    own.filesystem.deleteOnExit(own.hadoop_path)
+    return own.path
+
+
+@functools.cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='reelmart-')}"

@@ -35,6 +35,14 @@ class Location:
     def is_file(self) -> bool:
         return self.filesystem.isFile(self.hadoop_path)
 
+    def size(self) -> int:
+        return self.filesystem.getFileStatus(self.hadoop_path).getLen()
+
+    def rename_to(self, target: Location) -> None:
+        """Give a file or folder a name that is not taken."""
+        if target.exists() or not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
+            raise FileExistsError(f"another writer has published {target.path}")
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -65,5 +73,4 @@ class Location:
         """Create a new file that readers see whole or not at all."""
         unfinished = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.unfinished")
         unfinished.write_text(text)
-        if self.exists() or not self.filesystem.rename(unfinished.hadoop_path, self.hadoop_path):
-            raise FileExistsError(f"another writer has published {self.path}")
+        unfinished.rename_to(self)
