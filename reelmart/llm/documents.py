@@ -19,6 +19,9 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, a to z and all characters beyond ASCII. It applies once A to Z have been lower-cased.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# An id takes eight bytes and saves shuffling a whole row, so ids may exceed the broadcast threshold.
+ID_HEADROOM = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -53,7 +56,8 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
 
 def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose key is not among ``ids``, with their columns unchanged."""
-    return join_lookup(_packed(rows, key), ids.select(key), key, "left_anti").select("row.*")
+    kept = join_lookup(_packed(rows, key), ids.select(key), key, "left_anti", ID_HEADROOM)
+    return kept.select("row.*")
 
 
 def readable(text: Column | str) -> Column:
