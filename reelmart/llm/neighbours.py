@@ -33,7 +33,7 @@ from reelmart.session import literal_frame
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 _FOUND = "asker bigint, point bigint, vec_id bigint, score double"
-_SCORES_AT_ONCE = 1 << 20
+_PRODUCTS_AT_ONCE = 1 << 21
 
 
 class Search(NamedTuple):
@@ -187,7 +187,7 @@ def _nearest_in_block(
     if not block.num_rows:
         return
     held, last = _directions(block["embedding"]), max(len(block) - wanted, 0)
-    step = max(_SCORES_AT_ONCE // len(block), 1)
+    step = max(_PRODUCTS_AT_ONCE // held.size, 1)
     for some in (askers[first : first + step] for first in range(0, len(askers), step)):
         rough = _directions(some["embedding"]) @ held.T
         # The last digits of a matrix product depend on its shape, so near ties are scored again.
