@@ -57,8 +57,9 @@ def train_language_model(
     """Learn from ``(text, lang)``. Rows without a language or without letters teach nothing.
 
     A language with more than ``documents_per_language`` rows is represented by a sample of about
-    that many whole texts, drawn by their hashes. Each language keeps its ``features_per_size`` most
-    frequent words and n-grams of every size; fewer where the model would exceed its bound.
+    that many whole texts, drawn by their hashes. Copies of a text count once. Each language keeps
+    its ``features_per_size`` most frequent words and n-grams of every size; fewer where the model
+    would exceed its bound.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), readable("text").alias("text")
@@ -71,7 +72,8 @@ def train_language_model(
 
     with scratch_scope():
         sample = join_lookup(labelled, sizes, "lang").where(is_drawn).select("lang", "text")
-        partial = map_slices(sample, count, "lang string, size int, feature string, uses bigint")
+        schema = "lang string, size int, feature string, uses bigint"
+        partial = map_slices(sample.distinct(), count, schema)
         uses = F.sum("uses").alias("uses")
         counts = materialize(partial.groupBy("lang", "size", "feature").agg(uses))
         totals = counts.groupBy("lang", "size").agg(uses).collect()
