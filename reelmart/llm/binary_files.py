@@ -23,13 +23,10 @@ def write_files(contents: DataFrame, folder: str, extension: str, trailer: bytes
     )
     location = Location(contents.sparkSession, folder)
     for name in location.names():
-        if name.endswith(".txt"):
-            written = location.child(name)
-            # Spark's first task leaves a file even if it has no rows.
-            if written.size() == 0:
-                written.filesystem.delete(written.hadoop_path, False)
-            else:
-                written.rename_to(location.child(name.removesuffix(".txt") + extension))
+        written = location.child(name)
+        # Spark's first task leaves a file even if it has no rows.
+        if name.endswith(".txt") and written.size():
+            written.rename_to(location.child(name.removesuffix(".txt") + extension))
 
 
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.binary_files import FILE_BYTES, read_files, write_files
-from reelmart.llm.documents import one_row_per_id
+from reelmart.llm.documents import one_row_per_id, readable
 from reelmart.llm.tasks import SLICE_SIZE, Columns, map_batches, map_slices, slices
 from reelmart.llm.warc_format import (
     EMPTY_FRAME,
@@ -63,7 +63,7 @@ def write_archives(
     folder without archives. ``captured_at`` defaults to now.
     """
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), "html")
+    pages = pages.select(F.col("page_id").cast("bigint"), readable("url").alias("url"), "html")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     captures = one_row_per_id(pages, "page_id", "html").select("page_id", "url", payload)
     dictionary = _train_dictionary(captures, date, sample_pages, dictionary_bytes)
