@@ -8,6 +8,9 @@ greatest text goes on. Nulls elsewhere are kept, texts count whole, and no rows
 
 from __future__ import annotations
 
+import argparse
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from reelmart.llm.passages import remove_passages
 from reelmart.llm.queries import RANKS_FILE
 from reelmart.llm.simhash import simhash_components
 from reelmart.scratch import keeps_only_result
+from reelmart.session import start_session
 
 # The best language must be likelier than all others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -55,14 +59,14 @@ def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     docs = one_row_per_id(docs)
     hits = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_ids(docs, hits.where("n_hit > 0"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, text, n_tokens, ids)``, where the text is what the ids decode to; null is empty."""
+    """``(doc_id, text, n_tokens, ids)``, with the text as the ids decode; null is empty."""
     return (
         ByteBpe(spark, RANKS_FILE)
         .round_trip(one_row_per_id(docs))
@@ -91,3 +95,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = apply(docs, stage)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
+    run(start_session("reelmart corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

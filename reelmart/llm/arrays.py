@@ -23,11 +23,11 @@ def flat_values(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def binary_array(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
-    """The bytes of ``data`` between consecutive element offsets, as binary or as type ``kind``."""
+def binary_array(data: np.ndarray, offsets: np.ndarray, kind: str = "binary") -> pa.Array:
+    """The bytes of ``data`` between consecutive element offsets, as ``binary`` or as ``string``."""
     byte_offsets = pa.array(offsets * data.itemsize).cast(pa.int32()).buffers()[1]
     buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(kind or pa.binary(), len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.type_for_alias(kind), len(offsets) - 1, buffers)
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

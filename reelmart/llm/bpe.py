@@ -54,8 +54,9 @@ class ByteBpe:
         """``(doc_id, head, text, tail)`` from ``(doc_id, ids)``.
 
         Bytes are joined before they are read as UTF-8, which mends characters split over tokens. If
-        the ids begin or end inside a character, its bytes are the ``head`` or ``tail``, to be joined
-        with the neighbouring ids'. Other broken bytes give U+FFFD; null and unknown ids nothing.
+        the ids begin or end inside a character, its bytes are the ``head`` or ``tail``, to be
+        joined with the neighbouring ids'. Other broken bytes give U+FFFD; null and unknown ids
+        nothing.
         """
         shared = self.vocabulary
 
@@ -64,7 +65,8 @@ class ByteBpe:
             yield batch["doc_id"], *zip(*map(_whole_characters, decoded))
 
         rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
-        return map_slices(rows, decode, "doc_id bigint, head binary, text string, tail binary", "ids")
+        schema = "doc_id bigint, head binary, text string, tail binary"
+        return map_slices(rows, decode, schema, "ids")
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, ids, decoded)``: each text's ids and the bytes they decode to, in one pass."""

@@ -95,7 +95,9 @@ def chains(matches: Sequence[Match], bonus: int, max_gap: int) -> Iterator[list[
             yield chain[::-1]
 
 
-def exact_blocks(target: np.ndarray, source: np.ndarray, chain: Sequence[Match], reach: int) -> list[Match]:
+def exact_blocks(
+    target: np.ndarray, source: np.ndarray, chain: Sequence[Match], reach: int
+) -> list[Match]:
     """The runs of equal words that touch the chain's matches, up to ``reach`` words beyond them."""
     blocks = []
     for match in chain:
@@ -140,7 +142,8 @@ def aligned_passages(
     most = round(min_words * (1 - min_identity), 9)
     breaks = [at for at, cost in enumerate(edits) if cost > most]
     for low, high in pairwise([0, *breaks, len(path)]):
-        yield from _similar_stretches(path[low:high], edits[low + 1 : high], min_words, min_identity)
+        inner_edits = edits[low + 1 : high]
+        yield from _similar_stretches(path[low:high], inner_edits, min_words, min_identity)
 
 
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
@@ -167,9 +170,9 @@ def _gap(match: Match, later: Match) -> tuple[int, int]:
 def _without_overlaps(blocks: Sequence[Match]) -> list[Match]:
     path: list[Match] = []
     for block in blocks:
-        overlap = max(0, -min(_gap(path[-1], block))) if path else 0
-        if overlap < block.length:
-            path.append(Match(block.target + overlap, block.source + overlap, block.length - overlap))
+        taken = max(0, -min(_gap(path[-1], block))) if path else 0
+        if taken < block.length:
+            path.append(Match(block.target + taken, block.source + taken, block.length - taken))
     return path
 
 

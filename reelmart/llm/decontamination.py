@@ -173,7 +173,7 @@ def _probes(
         lead = np.minimum(positions, window_words - width)
         last = np.minimum(starts + window_words, words.offsets[rows + 1]) - 1
         around = take_ranges(words.data, words.starts[starts - lead], words.ends[last])
-        context = binary_array(*around, pa.string())
+        context = binary_array(*around, "string")
         yield batch["doc_id"].take(rows), lengths[rows], hashes, positions, lead, context
 
 

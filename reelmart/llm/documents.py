@@ -19,7 +19,7 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, a to z and all characters beyond ASCII. It applies once A to Z have been lower-cased.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# An id takes eight bytes and saves shuffling a whole row, so ids may exceed the broadcast threshold.
+# An id of eight bytes saves shuffling a whole row, so ids get this multiple of the broadcast limit.
 ID_HEADROOM = 4
 
 

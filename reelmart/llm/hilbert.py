@@ -39,7 +39,7 @@ def fit_curves(sample: np.ndarray, count: int, dimensions: int, seed: int = 0) -
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """How far along the Hilbert curve each row of ``bits``-bit coordinates lies (Skilling, 2004)."""
+    """The place on the Hilbert curve of each row of ``bits``-bit coordinates (Skilling, 2004)."""
     axes = cells.T.copy()
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1

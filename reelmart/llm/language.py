@@ -190,7 +190,7 @@ def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     bounds = np.searchsorted(characters, offsets)
     firsts, by_word = expand_ranges(bounds[:-1], np.maximum(bounds[1:] - size + 1, bounds[:-1]))
     ngrams = take_ranges(data, characters[firsts], characters[firsts + size])
-    return binary_array(*ngrams, pa.string()), owners_of(by_word)
+    return binary_array(*ngrams, "string"), owners_of(by_word)
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:

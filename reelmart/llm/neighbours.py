@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by cosine, from windows on shifted Hilbert curves.
 
 The distinct vectors are sorted along each curve by a range-partitioned sort and cut into blocks of
-equal size. A query visits the blocks around its own place, and what it finds on all curves is merged
-by exact cosine. The width of the window is measured, not guessed: a sample of the queries is searched
-by brute force, and the window is made wide enough to reach the wanted share of their neighbours.
-Clustered vectors get narrow windows. Vectors without any structure get wide ones, and then cost
-about as much as brute force.
+equal size. A query visits the blocks around its own place, and what it finds on all curves is
+merged by exact cosine. The width of the window is measured, not guessed: a sample of the queries is
+searched by brute force, and the window is made wide enough to reach the wanted share of their
+neighbours. Clustered vectors get narrow windows. Vectors without any structure get wide ones, and
+then cost about as much as brute force.
 """
 
 from __future__ import annotations
@@ -72,8 +72,9 @@ def nearest_neighbours(
     reach = _needed_reach(_exact_neighbours(askers, points, wanted), places, search.recall)
     found = _search_windows(points, places, max(reach, wanted), search.block_size, wanted)
     asker_of = points.where("asks").select("embedding", F.col("point").alias("asker"))
+    by_vector = asker_of.join(found, "asker")
     answers = (
-        join_lookup(queries.toDF("query_id", "embedding"), asker_of.join(found, "asker"), "embedding")
+        join_lookup(queries.toDF("query_id", "embedding"), by_vector, "embedding")
         .select("query_id", F.inline("nearest"))
         .where("query_id != vec_id")
     )
@@ -110,7 +111,8 @@ def _places(points: DataFrame, curves: Curves) -> DataFrame:
 
     # Equal keys are ordered by a hash of the vector, which no partitioning changes.
     vectors = points.select("point", "embedding", F.xxhash64("embedding").alias("draw"))
-    keyed = map_slices(vectors, keys, "point bigint, curve int, key bigint, draw bigint", "embedding")
+    schema = "point bigint, curve int, key bigint, draw bigint"
+    keyed = map_slices(vectors, keys, schema, "embedding")
     return materialize(rank_rows(keyed, ["key", "draw"], per=["curve"]).drop("key", "draw"))
 
 
@@ -143,9 +145,10 @@ def _needed_reach(neighbours: DataFrame, places: DataFrame, recall: float) -> in
 def _search_windows(
     points: DataFrame, places: DataFrame, reach: int, block_size: int, wanted: int
 ) -> DataFrame:
-    """``(asker, nearest)``: the best ``(vec_id, score)`` in the blocks within reach of each asker."""
+    """``(asker, nearest)``: the best ``(vec_id, score)`` in the blocks within its reach."""
     place, placed = F.col("place") - 1, points.join(places, "point")
-    low, high = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(points.count() - 1))
+    low = F.greatest(place - reach, F.lit(0))
+    high = F.least(place + reach, F.lit(points.count() - 1))
     blocks = F.sequence(F.floor(low / block_size), F.floor(high / block_size))
     columns = ["curve", "point", "embedding"]
     residents = placed.select(*columns, F.floor(place / block_size).alias("block"), "ids")
@@ -174,7 +177,8 @@ def _search_blocks(wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
             if (curves[first], blocks[first]) != current:
                 current, residents = (curves[first], blocks[first]), []
             if is_visitor[first]:
-                yield from _nearest_in_block(batch[first:last], pa.concat_batches(residents), wanted)
+                block = pa.concat_batches(residents)
+                yield from _nearest_in_block(batch[first:last], block, wanted)
             else:
                 residents.append(batch[first:last])
 
@@ -215,4 +219,5 @@ def _directions(vectors: pa.Array) -> np.ndarray:
 
 def _cosines(first: pa.Array, second: pa.Array) -> np.ndarray:
     left, right = _matrix(first), _matrix(second)
-    return (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+    lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+    return (left * right).sum(axis=1) / lengths

@@ -103,7 +103,7 @@ def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
         seeds.groupBy("seed")
         .agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("position", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_position"),
+            F.min_by("position", F.expr("if(is_first, doc_id, NULL)")).alias("source_position"),
             (F.count("*") > 2).alias("is_common"),
             F.count_if("is_first").alias("documents"),
         )
@@ -198,7 +198,7 @@ def _within_source_range(chain: list[Match], margin: int) -> tuple[int, int, lis
 def _doubtful_windows(
     row: np.ndarray, position: np.ndarray, is_common: np.ndarray, settings: Sensitivity
 ) -> Iterator[tuple[int, int, int]]:
-    """By row, the ranges in which a passage could start whose seeds are shared and one is common."""
+    """By row, the possible starts of passages whose seeds are all shared and one is common."""
     order = np.lexsort((position, row))
     row, position, is_common = row[order], position[order], is_common[order]
     step, last_seed = settings.seed_step(), settings.min_words - settings.seed_words
@@ -218,7 +218,8 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[Columns]:
     rows, (low, high) = owners_of(offsets), ranges.flatten()
     first, last = words.offsets[rows], words.offsets[rows + 1]
     bounds = first + low.to_numpy(), np.minimum(first + high.to_numpy(), last)
-    yield batch["source_id"].take(rows), low, high, binary_array(*take_ranges(words.codes(), *bounds))
+    codes = binary_array(*take_ranges(words.codes(), *bounds))
+    yield batch["source_id"].take(rows), low, high, codes
 
 
 def _align(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -42,9 +42,8 @@ def simhash_components(
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS}")
     prints = materialize(fingerprints(texts_by_id(documents), shingle_words))
     # Copies become one node before any search, however many they are.
-    nodes = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
+    node, copies = F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    nodes = materialize(prints.groupBy("fingerprint").agg(node, copies))
     components = connected_components(_links(nodes.drop("copies"), radius, bucket_size))
     shared = (
         nodes.join(components, "node", "left")
@@ -73,7 +72,8 @@ def fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     hashes = let(words_of("text", SPACED_WORD), hashes_of)
     # The halves of each sum count two bits. A text's shingles are added up before the shuffle.
     half = BITS // 2
-    sums = [f"sum(shiftright(hash, {bit}) & {1 << half | 1}L) AS votes_{bit}" for bit in range(half)]
+    both = 1 << half | 1
+    sums = [f"sum(shiftright(hash, {bit}) & {both}L) AS votes_{bit}" for bit in range(half)]
     counts = [f"votes_{bit} & {(1 << half) - 1}L" for bit in range(half)]
     counts += [f"shiftright(votes_{bit}, {half})" for bit in range(half)]
     bits = [
@@ -131,7 +131,8 @@ def _links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     def link(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield _spanning_links(batch["members"], radius)
 
-    return map_slices(stack(buckets), link, "node bigint, least bigint", "members", _COMPARED_AT_ONCE)
+    schema = "node bigint, least bigint"
+    return map_slices(stack(buckets), link, schema, "members", _COMPARED_AT_ONCE)
 
 
 def _divide(members: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:

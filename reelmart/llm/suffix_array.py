@@ -45,9 +45,9 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``(doc_id, start, end)``: word spans, which may overlap, that an earlier document holds too.
 
-    They cover exactly the runs of ``min_words`` words that occur in a document of smaller id, so the
-    first copy of everything stays, and so do repeats within one document. White space and the case
-    of A to Z don't count, and words are compared by their hashes.
+    They cover exactly the runs of ``min_words`` words that occur in a document of smaller id, so
+    the first copy of everything stays, and so do repeats within one document. White space and the
+    case of A to Z don't count, and words are compared by their hashes.
 
     A null, empty or short text has no spans, and long texts count whole. Null and repeated ids are
     treated as in ``one_row_per_id``, and other columns are ignored.

@@ -25,7 +25,7 @@ Columns = Sequence[Any]
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` over each task's batches. It yields arrays, which get the types of ``schema``."""
+    """Run ``work`` over each task's batches. It yields arrays for the columns of ``schema``."""
     spark = rows.sparkSession
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")

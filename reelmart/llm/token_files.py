@@ -89,15 +89,13 @@ def write_token_files(
     """
     spark, shared = documents.sparkSession, tokenizer.vocabulary
 
+    def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+        for batch in slices(batches, "text", ENCODED_BYTES):
+            ids, offsets = shared.get().encode(batch["text"])
+            yield from _shards(batch["doc_id"].to_numpy(), ids, offsets, end_id, shard_tokens)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        shards = (
-            shard
-            for batch in slices(batches, "text", ENCODED_BYTES)
-            for shard in _shards(
-                batch["doc_id"].to_numpy(), *shared.get().encode(batch["text"]), end_id, shard_tokens
-            )
-        )
-        return ([[content]] for content in _files(shards, file_bytes))
+        return ([[content]] for content in _files(shards_of(batches), file_bytes))
 
     ordered = texts_by_id(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     write_files(map_batches(ordered, build, "content binary"), folder, EXTENSION, TRAILER)

@@ -126,7 +126,7 @@ class Vocabulary:
         # Chunks share a call of the library wherever their joint is itself a safe cut.
         ends_call = ~_safe_cuts(data)[offsets]
         ends_call[::_CHUNKS_PER_CALL] = True
-        texts = binary_array(data, offsets[ends_call], pa.string()).to_pylist()
+        texts = binary_array(data, offsets[ends_call], "string").to_pylist()
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode([text], add_special_tokens=False)[0].ids for text in texts)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
