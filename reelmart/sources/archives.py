@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +29,7 @@ from reelmart import schemas
 from reelmart.operators.skew import join_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
+from reelmart.session import literal_frame
 
 # Task code travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,6 +59,10 @@ _UNREADABLE = (
 )
 
 
+class StorageError(Exception):
+    """An archive's bytes could not be fetched. That says nothing about it, so the task fails."""
+
+
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """``(archive_id, zip_bytes)`` of the ZIP files at a location; the id is the file's path.
 
@@ -66,13 +71,14 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.rstrip("/").endswith(".parquet"):
         table = spark.read.schema(schemas.ARCHIVES).parquet(location)
-        return table.select("archive_id", "zip_bytes")
+        return table.select("archive_id", F.coalesce("zip_bytes", F.lit(b"")).alias("zip_bytes"))
     files = spark.read.format("binaryFile").load(location)
     is_mounted = F.col("_metadata.file_path").startswith("file:")
     limit = F.when(is_mounted, MAX_LOADED_MOUNTED_BYTES).otherwise(MAX_LOADED_BYTES)
     is_large = F.col("_metadata.file_size") > limit
     loaded = files.where(~is_large).select("path", "content")
-    return stack([loaded, files.where(is_large).select("path")]).toDF("archive_id", "zip_bytes")
+    parts = [loaded, files.where(is_large).select("path"), _empty_files(files)]
+    return stack(parts).toDF("archive_id", "zip_bytes")
 
 
 @dataclass(frozen=True)
@@ -128,7 +134,7 @@ def unpack(
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
                 with io.BytesIO(content.as_py()) if content.is_valid else _open(archive_id) as file:
-                    for row in _archive_rows(file, tuple(suffixes), block_bytes):
+                    for row in _archive_rows(_Archive(file), tuple(suffixes), block_bytes):
                         yield {"archive_id": archive_id, **row}
 
     blocks = archives.select("archive_id", "zip_bytes").mapInArrow(
@@ -137,6 +143,45 @@ def unpack(
     return UnpackedArchives(materialize(blocks.hint("rebalance", "archive_id", "first_line")))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """``(path, content)`` of the files that Spark lists but, having no bytes, gives no row for."""
+    paths = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in files.inputFiles()]
+    listed = literal_frame(files.sparkSession, paths, "path string, content binary")
+    return listed.join(files.select("path"), "path", "left_anti")
+
+
+class _Archive(io.IOBase):
+    """A file on which the faults of the storage can be told from those of the archive.
+
+    Positions come from the archive and may be nonsense, so they are checked here. Whatever then
+    goes wrong in the file itself is the storage's doing.
+    """
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+        self._size = file.seek(0, io.SEEK_END)
+        self._position = 0
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a position lies before the start of the archive")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        if left <= 0:
+            return b""
+        try:
+            self._file.seek(self._position)
+            data = self._file.read(left if size < 0 else min(size, left))
+        except _UNREADABLE as error:
+            raise StorageError(str(error)) from error
+        self._position += len(data)
+        return data
+
+
 def _open(path: str) -> BinaryIO:
     """Open a file by the path under which Spark lists it, for reading at any position."""
     if path.startswith("file:"):
@@ -156,7 +201,7 @@ def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_pylist(batch, schema)
 
 
-def _archive_rows(file: BinaryIO, suffixes: tuple[str, ...], block_bytes: int) -> Iterator[dict]:
+def _archive_rows(file: _Archive, suffixes: tuple[str, ...], block_bytes: int) -> Iterator[dict]:
     try:
         with zipfile.ZipFile(file) as archive:
             chosen: dict[str, zipfile.ZipInfo] = {}

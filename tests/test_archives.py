@@ -11,6 +11,7 @@ from reelmart.plans.staging import StagingArea
 from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import loading
 from reelmart.session import literal_frame, temporary_settings
+from reelmart.sources import archives
 from reelmart.sources.archives import read_archives, unpack
 from reelmart.sources.tables import Draft
 from tests.helpers import Stop, stars, stop_at_call, tuples, zipped
@@ -82,12 +83,12 @@ def test_each_archive_is_loaded_or_fails_on_its_own(spark, tmp_path, monkeypatch
         "repeated_movie_id": export(MOVIES + "1,A (1990),X\n", RATINGS + ",1,3.0,0\n"),
         "null_user_id": export(MOVIES + "1,,X\n", RATINGS + ",1,3.0,0\n"),
     }
-    archives = archives_of(spark, [export(), export(), export("", "h"), *failing.values()])
+    delivered = archives_of(spark, [export(), export(), export("", "h"), *failing.values()])
     warehouse = ArchiveWarehouse(spark, str(tmp_path))
     stop_at_call(monkeypatch, Draft, "publish", call=7)
     with pytest.raises(Stop):
-        warehouse.ingest(archives)
-    warehouse.ingest(archives)
+        warehouse.ingest(delivered)
+    warehouse.ingest(delivered)
 
     assert tuples(warehouse.summary()) == [
         (0, "loaded", 2, 2, 2, 3, stars(8.5)),
@@ -129,3 +130,27 @@ def test_large_archives_are_streamed_from_their_path(spark, tmp_path, monkeypatc
         unpacked = unpack(read_archives(spark, str(tmp_path)))
     assert [line for *_, line in tuples(unpacked.lines())] == [*lines, "m"]
     assert [path[-5:] for path, _ in tuples(unpacked.unreadable())] == ["c.zip"]
+
+
+def test_a_part_without_any_bytes_stops_the_delivery(spark, tmp_path):
+    parts = tmp_path / "the parts"
+    parts.mkdir()
+    (parts / "1 é+%20.zip").write_bytes(export())
+    (parts / "2 é+%20.zip").write_bytes(b"")
+    assert read_archives(spark, str(parts)).count() == 2
+    with pytest.raises(DeliveryError, match="2 .* is unreadable"):
+        ingest_delivery(spark, str(parts), str(tmp_path / "warehouse"))
+
+
+@pytest.mark.parametrize("good_reads", [0, 3, 8])
+def test_a_storage_error_is_not_blamed_on_the_archive(good_reads):
+    reads = iter(range(100))
+
+    class Flaky(io.BytesIO):
+        def read(self, size=-1):
+            if next(reads) == good_reads:
+                raise ConnectionResetError
+            return super().read(size)
+
+    with pytest.raises(archives.StorageError):
+        list(archives._archive_rows(archives._Archive(Flaky(export())), (".csv",), 100))
