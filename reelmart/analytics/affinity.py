@@ -17,7 +17,7 @@ from reelmart.operators.sequences import consecutive_pairs
 from reelmart.operators.skew import join_lookup, measure_lookup, split_hot_keys
 from reelmart.operators.stacking import stack
 from reelmart.operators.suggestions import best_unseen
-from reelmart.scratch import materialize
+from reelmart.scratch import keeps_only_result, materialize
 
 # A user likes a movie if any of their ratings of it is at least this high.
 LIKED_FROM = Decimal("4.0")
@@ -81,6 +81,7 @@ def next_movie_transitions(ratings: DataFrame, min_users: int = 5) -> DataFrame:
     )
 
 
+@keeps_only_result
 def influence_rank(ratings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of all rated movies along the steps that users take from one movie to the next."""
     movies = with_known(ratings, *_PAIR).select("movie_id").distinct()
@@ -112,20 +113,19 @@ def frequent_movie_sets(ratings: DataFrame, min_users: int = 20, one_in: int = 1
     )
 
 
-def taste_communities(ratings: DataFrame, seeds: int = 24) -> DataFrame:
+@keeps_only_result
+def taste_communities(ratings: DataFrame) -> DataFrame:
     """Assign every rated movie to a community of movies that share their audience.
 
-    A community is named after its most watched movie. A movie whose audience is cut off from all
-    communities stands alone.
+    A community is named after its most watched movie. There are as many as the data has.
     """
-    movies = audience_communities(audience_of(ratings), seeds)
+    movies = audience_communities(audience_of(ratings))
     most_watched = F.min(F.struct(-F.col("degree"), "movie_id"))["movie_id"]
     named = movies.groupBy("community").agg(most_watched.alias("name"), F.count("*").alias("size"))
-    return join_lookup(movies, named, "community", "left").select(
-        "movie_id",
-        F.coalesce("name", "movie_id").alias("community_id"),
-        F.coalesce("size", F.lit(1)).alias("community_size"),
-        F.col("degree").alias("num_users"),
+    return (
+        join_lookup(movies, named, "community")
+        .select("movie_id", "name", "size", "degree")
+        .toDF("movie_id", "community_id", "community_size", "num_users")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.analytics.genres import genre_month_totals
@@ -17,41 +17,64 @@ def forecast_genre_volume(
     movies: DataFrame,
     first_month: date,
     months: int = 3,
-    history_months: int = 12,
+    half_life_months: float = 6,
     trend_damping: float = 0.5,
 ) -> DataFrame:
     """``(genre, year_month, actual, forecast)`` from the month of ``first_month`` on.
 
-    A straight line is fitted to each genre's ratings per day in the months before, counting empty
-    months since its first rating as zero, and is continued with a damped slope. ``actual`` is only
-    there to score the forecast.
+    The model is a straight line through each genre's ratings per day, times a factor for each month
+    of the year. It is fitted to all earlier months since the genre's first rating, empty ones too;
+    for the line, a month's weight halves with every ``half_life_months`` of age. The line is
+    continued with a damped slope. ``actual`` is only there to score the forecast.
     """
     origin = F.lit(first_month.replace(day=1))
     volumes = materialize(genre_month_totals(ratings, movies)).withColumn(
         "step", month_number("month") - month_number(origin)
     )
-    days = F.dayofmonth(F.last_day("month"))
-    rate = F.when(F.col("step") >= -history_months, F.col("num_ratings") / days).otherwise(0.0)
-
-    # Least squares over the steps -n to -1, where months without a row add nothing to the sums.
-    n = F.least(-F.min("step"), F.lit(history_months))
-    middle = -(n + 1) / 2
-    slope = F.try_divide(F.sum(rate * F.col("step")) - middle * F.sum(rate), (n**3 - n) / 12)
-    lines = (
-        volumes.where(F.col("step") < 0)
+    step, days = F.col("step"), F.dayofmonth(F.last_day("month"))
+    calendar = (
+        volumes.where(step < 0)
         .groupBy("genre")
-        .agg((F.sum(rate) / n).alias("level"), slope.alias("slope"), middle.alias("middle"))
-        .fillna(0.0, ["slope"])
+        .agg(F.explode(F.sequence(F.min(step), F.lit(months - 1))).alias("step"))
+        .join(volumes.select("genre", "step", "num_ratings"), ["genre", "step"], "left")
+        .fillna(0, ["num_ratings"])
+        .withColumn("month", F.add_months(origin, step))
+        .withColumn("rate", F.when(step < 0, F.col("num_ratings") / days))
     )
-    expected = F.col("level") + trend_damping * F.col("slope") * (F.col("step") - F.col("middle"))
+    weight = F.when(step < 0, F.pow(F.lit(2), step / half_life_months))
+    level, slope = _weighted_line(F.col("rate") / F.col("season"), step + 1, weight)
+    expected = F.greatest(level + trend_damping * slope * (step + 1), F.lit(0.0))
     return (
-        lines.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .join(volumes.select("genre", "step", "num_ratings"), ["genre", "step"], "left")
-        .withColumn("month", F.add_months(origin, F.col("step")))
-        .select(
-            "genre",
-            month_label("month").alias("year_month"),
-            F.coalesce("num_ratings", F.lit(0)).alias("actual"),
-            (F.greatest(expected, F.lit(0.0)) * days).alias("forecast"),
-        )
+        _with_season(calendar)
+        .withColumn("forecast", expected * F.col("season") * days)
+        .where(step >= 0)
+        .select("genre", month_label("month"), "num_ratings", "forecast")
+        .toDF("genre", "year_month", "actual", "forecast")
     )
+
+
+def _with_season(calendar: DataFrame) -> DataFrame:
+    """Add ``season``: how this month of the year compares with the twelve months around it.
+
+    One more year without any season is assumed, so that a single odd month is only half believed.
+    """
+    around = Window.partitionBy("genre").orderBy("step").rowsBetween(-6, 6)
+    outer = F.first("rate").over(around) + F.last("rate").over(around)
+    yearly = (F.sum("rate").over(around) - outer / 2) / 12
+    ratio = F.when(F.count("rate").over(around) == 13, F.try_divide("rate", yearly))
+    same_month = Window.partitionBy("genre", F.month("month"))
+    total = F.coalesce(F.sum("ratio").over(same_month), F.lit(0.0))
+    season = (total + 1) / (F.count("ratio").over(same_month) + 1)
+    return calendar.withColumn("ratio", ratio).withColumn("season", season)
+
+
+def _weighted_line(y: Column, x: Column, weight: Column) -> tuple[Column, Column]:
+    """The value at 0 and the slope of each genre's least-squares line."""
+
+    def mean(value: Column) -> Column:
+        genre = Window.partitionBy("genre")
+        return F.sum(weight * value).over(genre) / F.sum(weight).over(genre)
+
+    covariance, variance = mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) ** 2
+    slope = F.coalesce(F.try_divide(covariance, variance), F.lit(0.0))
+    return mean(y) - slope * mean(x), slope

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import rating_totals, tenths
 from reelmart.operators.cleaning import MAX_RATING, MIN_RATING, with_known
 from reelmart.operators.skew import RepeatedJoin, join_lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import keeps_only_result, materialize
 from reelmart.windows import before
 
 _PAIR = ("user_id", "movie_id")
@@ -63,6 +63,7 @@ def fit_bias_model(ratings: DataFrame, iterations: int = 10, damping: float = 5)
     return BiasModel(mean, movies, users)
 
 
+@keeps_only_result
 def debiased_movie_scores(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each movie's mean as an average rater would have given it."""
     model = fit_bias_model(ratings, iterations)

@@ -18,18 +18,19 @@ from reelmart.operators.graphs import audience_communities
 from reelmart.operators.numbering import rank_rows
 from reelmart.operators.skew import join_lookup
 from reelmart.operators.suggestions import best_unseen
-from reelmart.scratch import materialize
+from reelmart.scratch import keeps_only_result, materialize
 
 # The chart of all movies, which stands in for the communities that a user has not visited.
-_OVERALL = -1
+_OVERALL = "overall"
 
 _PLACES_PER_STEP = 1000
 
 
+@keeps_only_result
 def recommend_movies(ratings: DataFrame, k: int = 10, prior_weight: float = 1.0) -> DataFrame:
     """``(user_id, place, movie_id, score)``: each user's ``k`` best movies among the unrated."""
     audience = audience_of(ratings)
-    charts_of_movie = F.explode(F.array_compact(F.array("community", F.lit(_OVERALL))))
+    charts_of_movie = F.explode(F.array(F.col("community").cast("string"), F.lit(_OVERALL)))
     listings = audience_communities(audience).withColumn("community", charts_of_movie)
     charts = materialize(rank_rows(listings, [F.desc("degree"), "movie_id"], per=["community"]))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.skew import RepeatedJoin, join_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
-from reelmart.session import literal_frame
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,37 +60,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return flows.groupBy("source").agg(score).toDF("node", "score")
 
 
-def audience_communities(
-    audience: DataFrame, seeds: int = 24, max_iterations: int = 20, tolerance: float = 0.01
-) -> DataFrame:
+def audience_communities(audience: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """``(movie_id, community, degree)`` from stored, distinct ``(user_id, movie_id)``.
 
-    Each of the most watched movies seeds a community. Users and movies then take turns to join the
-    one in which they have the most links beyond chance, until the bipartite modularity stops rising
-    (Barber, "Modularity and community detection in bipartite networks", 2007). Communities that the
-    data does not need die out, and a movie that none has reached has a null ``community``. The cost
-    is linear in the links, as movies are never paired.
+    Every movie starts as a community of its own, and every user in that of the movie which says
+    most about them. Movies and users then take turns to join the community in which they have the
+    most links beyond chance, until a turn of both adds no more than ``tolerance`` to the bipartite
+    modularity (Barber, "Modularity and community detection in bipartite networks", 2007). The cost
+    of a turn is linear in the links, as movies are never paired.
     """
-    degrees = materialize(audience.groupBy("movie_id").agg(F.count("*").alias("degree")))
-    leaders = degrees.orderBy(F.desc("degree"), "movie_id").take(seeds)
-    seeded = [(leader.movie_id, community) for community, leader in enumerate(leaders)]
-    seats = literal_frame(audience.sparkSession, seeded, "movie_id bigint, community int")
-    labels = degrees.join(seats, "movie_id", "left")
-    volumes = {community: leader.degree for community, leader in enumerate(leaders)}
-    surplus = 0.0
-    with (
-        RepeatedJoin(audience, "movie_id") as by_movie,
-        RepeatedJoin(audience, "user_id") as by_user,
-    ):
-        for _ in range(max_iterations if leaders else 0):
-            before = surplus
-            for links, side in ((by_movie, "user_id"), (by_user, "movie_id")):
-                labelled = links.join(labels.drop("degree", "surplus"))
-                labels = materialize(_best_communities(labelled, side, volumes))
-                volumes, surplus = _measure_communities(labels)
-            if surplus <= before * (1 + tolerance):
-                break
-    return labels.select("movie_id", "community", "degree")
+    movies, users = (
+        materialize(audience.groupBy(side).agg(F.count("*").alias(f"{side}_degree")))
+        for side in ("movie_id", "user_id")
+    )
+    links = materialize(join_lookup(join_lookup(audience, movies, "movie_id"), users, "user_id"))
+    total, user_count = users.agg(F.sum("user_id_degree"), F.count("*")).first()
+    # A movie that nearly all or nearly none have rated says little about anyone.
+    telling = F.col("movie_id_degree") * (float(user_count) - F.col("movie_id_degree"))
+    users = links.groupBy("user_id").agg(
+        F.max_by("movie_id", F.struct(telling, "movie_id")).alias("community"),
+        F.count("*").alias("degree"),
+    )
+    with RepeatedJoin(links, "movie_id") as by_movie, RepeatedJoin(links, "user_id") as by_user:
+        modularity = -1.0
+        while True:
+            movies = materialize(_best_communities(by_user, materialize(users), "movie_id", total))
+            before, modularity = modularity, movies.agg(F.sum("gain")).first()[0] or 0.0
+            if modularity - before <= tolerance:
+                return movies.drop("gain")
+            users = _best_communities(by_movie, movies, "user_id", total)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -127,26 +124,21 @@ def _wave_weights(sizes: Sequence[float]) -> list[float]:
     return weights
 
 
-def _best_communities(labelled_links: DataFrame, side: str, volumes: dict[int, int]) -> DataFrame:
-    """Each node's community of greatest ``surplus``: its links there minus those due to chance."""
-    total = sum(volumes.values())
-    surpluses = ", ".join(
-        f"count_if(community = {community}) - count(community) * {volume / total}D"
-        for community, volume in volumes.items()
-    )
-    names = ", ".join(map(str, volumes))
-    best = F.expr(f"array({names})[array_position(surpluses, array_max(surpluses)) - 1]")
+def _best_communities(links: RepeatedJoin, others: DataFrame, side: str, total: int) -> DataFrame:
+    """``(side, community, degree, gain)``, given the same of the nodes on the other side.
+
+    ``gain`` is what the node adds to the modularity: its links in its community beyond those due to
+    chance, as a share of all ``total`` links.
+    """
+    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
+    labels = join_lookup(others.drop("degree", "gain"), volumes, "community")
+    degree = F.col(f"{side}_degree").alias("degree")
+    gain = (F.col("count") - F.col("degree") * (F.col("volume") / total)) / total
     return (
-        labelled_links.groupBy(side)
-        .agg(F.count("*"), F.count("community") > 0, F.expr(f"array({surpluses})"))
-        .toDF(side, "degree", "is_reached", "surpluses")
-        .select(side, "degree", F.when(F.col("is_reached"), best), F.array_max("surpluses"))
-        .toDF(side, "degree", "community", "surplus")
+        links.join(labels)
+        .groupBy(side, degree, "community", "volume")
+        .count()
+        .groupBy(side, "degree")
+        .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
+        .select(side, "best.community", "degree", "best.gain")
     )
-
-
-def _measure_communities(labels: DataFrame) -> tuple[dict[int, int], float]:
-    """The links of each living community on one side of the graph, and the total surplus."""
-    sums = labels.dropna().groupBy("community").agg(F.sum("degree"), F.sum("surplus")).collect()
-    volumes = {community: degree for community, degree, _ in sorted(sums)}
-    return volumes, sum(surplus for _, _, surplus in sums)

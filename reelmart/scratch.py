@@ -21,7 +21,7 @@ from reelmart.sources.filesystem import Location, literal_path
 
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
 
-# A stored step is never computed again, so its shuffle files need not wait for a garbage collection.
+# A stored step is never computed again, so its shuffle files need not wait for garbage collection.
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -49,15 +49,16 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job of many steps store its result, and free the storage of the steps before it.
 
-    The job's first argument must be a DataFrame.
+    One of the job's arguments must be a DataFrame.
     """
 
     @functools.wraps(job)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = rows.sparkSession
+    def run(*args, **kwargs) -> DataFrame:
+        given = (*args, *kwargs.values())
+        spark = next(rows for rows in given if isinstance(rows, DataFrame)).sparkSession
         folder = scratch_folder(spark, "result")
         with scratch_scope(), temporary_settings(spark, _DROP_FINISHED_SHUFFLES):
-            return _store(job(rows, *args, **kwargs), folder, spark)
+            return _store(job(*args, **kwargs), folder, spark)
 
     return run
 

@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from reelmart.analytics.affinity import taste_communities
 from reelmart.operators.graphs import connected_components, page_rank
@@ -45,3 +46,15 @@ def test_planted_communities_are_recovered_despite_a_common_hit(spark):
     assert [len({community[movie] for movie in taste}) for taste in tastes] == [1, 1, 1]
     assert len({community[taste[0]] for taste in tastes}) == 3
     assert rows[-1] == (loner, loner, 1, 1) and len(rows) == 47
+
+
+@pytest.mark.parametrize("is_connected", [False, True])
+def test_fifty_groups_of_unequal_popularity_come_back_as_fifty(spark, is_connected):
+    rng, baskets = random.Random(12), {}
+    for group in range(50):
+        for _ in range(25 + 2 * group):
+            strays = [rng.randrange(500)] if is_connected and rng.random() < 0.3 else []
+            baskets[len(baskets)] = {*rng.sample(range(10 * group, 10 * group + 10), 7), *strays}
+    rows = tuples(taste_communities(ratings_from_baskets(spark, baskets)))
+    assert len(rows) == 500
+    assert all(movie // 10 == name // 10 and size == 10 for movie, name, size, _ in rows)

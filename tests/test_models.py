@@ -208,6 +208,14 @@ def test_a_steady_rate_is_continued_whatever_comes_later(spark):
     assert_same_rows(tuples(forecasts), [("Old", "1970-04", 2, 30.0), ("Old", "1970-05", 0, 31.0)])
 
 
+def test_a_season_is_learned_from_earlier_years(spark):
+    days = pd.date_range("2015-01-01", "2022-11-30")
+    rows = [(1, 1, 3.0, str(day)) for day in days for _ in range(3 if day.month == 12 else 1)]
+    movies = movies_of(spark, [(1, "a", "Festive")])
+    forecasts = forecast_genre_volume(ratings_of(spark, rows), movies, date(2022, 12, 1), 2)
+    assert [row[-1] for row in tuples(forecasts)] == pytest.approx([93, 31], rel=0.15)
+
+
 def test_accounts_that_act_in_concert_stand_out_on_their_own(spark, medium_dir):
     scores = learning.score_suspicious_raters(spark, medium_dir).toPandas().set_index("user_id")
     rings = discovery.lockstep_account_groups(spark, medium_dir).where("group_size > 2").toPandas()
