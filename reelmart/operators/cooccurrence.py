@@ -5,9 +5,9 @@ of them for pairs that end below the threshold. The counts are a sparse matrix p
 computed as one:
 
 1. Movies with too few users are left out.
-2. The few largest accounts are not multiplied at all. As there are fewer of them than the
-   threshold, every qualifying pair also occurs with another user; a bit mask per movie adds them
-   back.
+2. Where large accounts would be most of the work, they are multiplied only over the movies that
+   enough of them share to qualify a pair by themselves. Any other qualifying pair also has an
+   ordinary user, and the large accounts' remaining entries are looked up for just those pairs.
 3. Movies are hashed into blocks of equal work. A task multiplies one block with the baskets of its
    users in NumPy, above the diagonal only, and returns just the pairs that can qualify.
 4. A movie that is too much work for one block is split by user over several, and large baskets
@@ -24,21 +24,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import join_lookup
+from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
 from reelmart.session import shuffle_partitions
 
 # Task code travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MASK_BITS = 63
-
 # A task that sees only a shard of a movie's users can't rule any pair out.
 _ANY_COUNT = 0
 
+_PAIR = ("user_id", "movie_id")
+
 
 @dataclass(frozen=True)
 class BlockSizes:
@@ -57,28 +58,28 @@ def shared_audiences(
     ``audience`` holds stored, distinct, non-null ``(user_id, movie_id)``. Every pair with at least
     ``min_users`` common users is returned.
     """
-    baskets = materialize(audience.groupBy("user_id").agg(F.count("*").alias("basket")))
-    entries = join_lookup(audience, baskets, "user_id").withColumn(
-        "giant", _giant_bit(baskets, min_users - 1, sizes)
-    )
-    multiplied = (F.col("giant") == 0) & (F.col("basket") > 1)
+    entries, set_aside = _split_entries(audience, min_users, sizes)
+    multiplied = F.col("basket") > 1
+    everyone = entries if set_aside is None else stack([entries, set_aside])
     movies = materialize(
-        entries.groupBy("movie_id")
+        everyone.groupBy("movie_id")
         .agg(
             F.count("*").alias("users"),
-            F.bit_or("giant").alias("giants"),
+            F.count_if(F.col("basket").isNull()).alias("spare"),
             F.sum(F.when(multiplied, F.col("basket"))).alias("products"),
         )
         .where(F.col("users") >= min_users)
     )
     pairs = _multiply(entries.where(multiplied), movies, min_users, sizes)
     for side in "ab":
-        names = [f"{column}_{side}" for column in ("movie", "users", "giants")]
+        names = [f"{column}_{side}" for column in ("movie", "users", "spare")]
         pairs = join_lookup(pairs, movies.drop("products").toDF(*names), names[0])
-    common = F.col("common") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
-    return pairs.select(
-        "movie_a", "movie_b", common.alias("common_users"), "users_a", "users_b"
-    ).where(F.col("common_users") >= min_users)
+    pairs = pairs.where(F.col("common") + F.greatest("spare_a", "spare_b") >= min_users)
+    if set_aside is not None:
+        pairs = _with_set_aside(materialize(pairs), set_aside, audience)
+    return pairs.where(F.col("common") >= min_users).select(
+        "movie_a", "movie_b", F.col("common").alias("common_users"), "users_a", "users_b"
+    )
 
 
 def in_both_directions(pairs: DataFrame) -> DataFrame:
@@ -90,24 +91,57 @@ def in_both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*directions)), "*").drop("movie_a", "movie_b")
 
 
-def _giant_bit(baskets: DataFrame, at_most: int, sizes: BlockSizes) -> Column:
-    """A bit of its own for each of the largest accounts, and 0 for everyone else."""
-    large = baskets.where(F.col("basket") > sizes.movies_per_slice)
-    giants = large.orderBy(F.desc("basket"), "user_id").take(min(at_most, _MASK_BITS))
-    bits = [F.when(F.col("user_id") == row.user_id, 1 << i) for i, row in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+def _split_entries(
+    audience: DataFrame, min_users: int, sizes: BlockSizes
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries to multiply, with the size of their ``basket``, and any that are set aside.
+
+    Of each movie, the entries of either all or none of its large accounts are set aside.
+    """
+    basket = F.count("*").alias("basket")
+    baskets = materialize(audience.groupBy("user_id").agg(basket))
+    entries = join_lookup(audience, baskets, "user_id")
+    is_large = F.col("basket") > sizes.movies_per_slice
+    work = F.pow("basket", 2)
+    if (baskets.agg(F.sum(F.when(is_large, work).otherwise(-work))).first()[0] or 0) <= 0:
+        return entries, None
+    rare = entries.where(is_large).groupBy("movie_id").count().where(F.col("count") < min_users)
+    is_set_aside = (is_large & F.col("count").isNotNull()).alias("is_set_aside")
+    with_counts = join_lookup(entries, rare, "movie_id", "left")
+    marked = materialize(with_counts.select(*_PAIR, is_set_aside))
+    kept = marked.where("NOT is_set_aside").select(*_PAIR)
+    entries = join_lookup(kept, kept.groupBy("user_id").agg(basket), "user_id")
+    return entries, marked.where("is_set_aside").select(*_PAIR)
+
+
+def _with_set_aside(pairs: DataFrame, set_aside: DataFrame, audience: DataFrame) -> DataFrame:
+    """Add to ``common`` the accounts that were set aside for one movie and have rated the other."""
+    pair = ["movie_a", "movie_b"]
+    from_a = F.col("spare_a") > 0
+    asked = in_both_directions(pairs.withColumn("pair", F.struct(*pair))).where(
+        from_a == (F.col("movie_id") < F.col("partner_id"))
+    )
+    probes = join_lookup(asked, set_aside, "movie_id").select(
+        "pair.*", "user_id", F.col("partner_id").alias("movie_id")
+    )
+    found = join_lookup(probes, audience, _PAIR, "left_semi").groupBy(*pair).count()
+    common = F.col("common") + F.coalesce("count", F.lit(0))
+    return pairs.join(found, pair, "left").withColumn("common", common)
 
 
 def _multiply(
     entries: DataFrame, movies: DataFrame, min_users: int, sizes: BlockSizes
 ) -> DataFrame:
     """``(movie_a, movie_b, common)`` over ``entries``, for at least all pairs that can qualify."""
-    products = movies.agg(F.sum("products")).first()[0] or 1
+    products, most_spare = movies.agg(F.sum("products"), F.max("spare")).first()
+    products = products or 1
     tasks = shuffle_partitions(entries.sparkSession)
     tasks = min(tasks, math.ceil(products / sizes.min_products_per_task))
     blocks = tasks * math.ceil(products / tasks / sizes.products_per_block)
     shards = F.ceil(F.col("products") * 2 / sizes.products_per_block)
-    needed = F.when(shards > 1, _ANY_COUNT).otherwise(min_users - F.bit_count("giants"))
+    # A movie without entries set aside may still gain those of its partner.
+    spare = F.when(F.col("spare") > 0, F.col("spare")).otherwise(most_spare).cast("int")
+    needed = F.when(shards > 1, _ANY_COUNT).otherwise(min_users - spare)
     routes = movies.select("movie_id", shards.alias("shards"), needed.alias("needed"))
 
     shard = F.pmod(F.hash("user_id"), "shards")

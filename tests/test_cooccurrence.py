@@ -4,8 +4,10 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.analytics.affinity import audience_of
+from reelmart.operators import cooccurrence
 from reelmart.operators.cooccurrence import BlockSizes, shared_audiences
 from reelmart.operators.itemsets import frequent_sets
 from tests.helpers import random_baskets, ratings_from_baskets, tuples
@@ -17,10 +19,10 @@ def count_sets(baskets, size):
     return Counter(c for movies in baskets.values() for c in combinations(sorted(movies), size))
 
 
-@pytest.mark.parametrize("min_users, sizes", [(3, BlockSizes()), (3, TINY), (1, TINY)])
+@pytest.mark.parametrize("min_users, sizes", [(3, BlockSizes()), (3, TINY), (9, TINY), (1, TINY)])
 def test_shared_audiences_are_exact(spark, min_users, sizes):
     baskets = random_baskets(8, users=120, movies=60, most=12)
-    # More huge accounts than can be set aside, and ids at the ends of their range.
+    # Several huge accounts, and ids at the ends of their range.
     baskets |= {-1: set(range(60)), -2: set(range(0, 60, 2)), -3: set(range(0, 60, 3))}
     baskets |= {2**62 + n: {-(2**63), 2**63 - 1} for n in range(3)}
     users = count_sets(baskets, 1)
@@ -40,6 +42,23 @@ def test_an_account_that_rated_everything_is_not_expanded(spark):
     assert tuples(shared_audiences(audience, min_users=3)) == [(5, 6, 3, 3, 3)]
 
 
+def test_the_ids_shuffled_grow_in_step_with_many_large_accounts(spark, monkeypatch):
+    shuffled, with_partners = [], cooccurrence._with_partners
+
+    def counting(routed):
+        rows = with_partners(routed)
+        shuffled.append(rows.agg(F.sum(F.size("partners"))).first()[0])
+        return rows
+
+    monkeypatch.setattr(cooccurrence, "_with_partners", counting)
+    for size in (2000, 4000):
+        # Twenty large accounts, and one small one for each two of their movies.
+        users = f"explode(array(-1 - id div {size}, id div 2)) AS user_id"
+        audience = audience_of(spark.range(20 * size).selectExpr(users, "id AS movie_id"))
+        assert shared_audiences(audience, min_users=2).count() == 10 * size
+    assert shuffled == [20_000, 40_000]
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     baskets = random_baskets(9, users=150, movies=12, most=12) | {-1: set(range(12))}
     counts = sum((count_sets(baskets, size) for size in range(2, 13)), Counter())
