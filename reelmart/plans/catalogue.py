@@ -15,7 +15,6 @@ from reelmart.operators.snapshots import (
     snapshot_spans,
 )
 from reelmart.session import literal_frame
-from reelmart.sources.keyed_tables import KeyedTable
 from reelmart.sources.tables import Load, Table
 
 LOAD_LOG = (
@@ -24,6 +23,7 @@ LOAD_LOG = (
 )
 
 _COPIES = "snapshots"
+_STILL_VALID = "never"
 
 
 def load_copies_through_gate(snapshots: DataFrame, dimension: Table, load_log: Table) -> DataFrame:
@@ -57,12 +57,15 @@ class MovieHistory:
     """Every version of every movie with its period of validity: a type 2 dimension."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["movie_id", "valid_from"])
+        self.table = Table(spark, path, partition_by="ended")
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("ended")
 
     def merge(self, snapshots: DataFrame) -> None:
         """Merge all copies that are newer than the history, in one pass.
 
-        Only versions that these copies begin or end are written.
+        Versions are stored by the day they ended, so those ended earlier are never touched again.
         """
         merged_through = date.fromordinal(self.table.version().loads.get(_COPIES, 1))
         snapshots = snapshots.where(F.col("snapshot_date") > F.lit(str(merged_through)))
@@ -71,12 +74,12 @@ class MovieHistory:
             return
         spans = snapshot_spans(snapshots, dates).select(*VERSION_COLUMNS)
         if self.table.exists():
-            current = self.table.read().where("is_current").withColumn("valid_to", F.lit(dates[0]))
-            versions = merge_versions(spans.unionByName(current.select(*VERSION_COLUMNS)))
-            versions = versions.where(~F.col("is_current") | (F.col("valid_from") >= dates[0]))
-        else:
-            versions = merge_versions(spans)
-        self.table.upsert(versions, Load(_COPIES, max(dates, default=date.min).toordinal()))
+            current = self.table.read_partitions([_STILL_VALID]).select(*VERSION_COLUMNS)
+            spans = spans.unionByName(current.withColumn("valid_to", F.lit(dates[0])))
+        ended = F.coalesce(F.col("valid_to").cast("string"), F.lit(_STILL_VALID))
+        versions = merge_versions(spans).withColumn("ended", ended)
+        load = Load(_COPIES, max(dates, default=date.min).toordinal())
+        self.table.replace_partitions(versions, [_STILL_VALID], load)
 
 
 def _audit_copies(snapshots: DataFrame) -> DataFrame:

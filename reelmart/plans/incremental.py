@@ -1,15 +1,16 @@
 """Merging new ratings into stored tables without a full reload.
 
 Each merge names its ``Load``. A table takes a load once, so after a stop the same call can simply
-be repeated. The streaming jobs use these merges for their micro-batches.
+be repeated. A merge reads and replaces only the partitions that its load touches. The streaming
+jobs use these merges for their micro-batches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
@@ -21,7 +22,6 @@ from reelmart.operators.stacking import stack
 from reelmart.plans.warehouse import Warehouse
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import concurrently
-from reelmart.sources.keyed_tables import KeyedTable
 from reelmart.sources.tables import Load, Table
 from reelmart.windows import ReportWindow, time_within
 
@@ -82,86 +82,49 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def hash_bucket(table: Table, key: str, buckets: int) -> tuple[Column, int]:
+    """The ``bucket`` of a key, and the number of buckets. A stored table keeps its own number."""
+    buckets = table.version().notes.get("buckets", buckets)
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets)).alias("bucket"), buckets
+
+
 class CurrentRatings:
     """Each user's latest rating of each movie, and when they first rated it.
 
-    At equal times the higher rating wins, so the table does not depend on the order of loads.
+    At equal times the higher rating wins, so the table does not depend on the order of loads. Users
+    are hashed into ``buckets``; choose enough of them that one is cheap to rewrite.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _PAIR)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self.table = Table(spark, path, partition_by="bucket")
+        self._bucket, self._buckets = hash_bucket(self.table, "user_id", buckets)
 
-    def merge(self, ratings: DataFrame, load: Load) -> None:
-        if not self.table.contains(load):
-            with scratch_scope():
-                self.apply(self.changes(ratings), load)
-
-    def apply(self, changes: DataFrame, load: Load) -> None:
-        self.table.upsert(changes.drop("old_rating"), load)
-
-    def changes(self, ratings: DataFrame) -> DataFrame:
-        """The rows that ``ratings`` would add or alter, each with the stored ``old_rating``."""
-        rows = (
-            with_known(ratings, *_PAIR)
-            .groupBy(*_PAIR)
-            .agg(F.max(precedence()).alias("latest"), F.min("rating_time").alias("first_time"))
-        )
-        if self.table.exists():
-            rows = self._against_stored(materialize(rows))
-        else:
-            rows = rows.withColumn("old_rating", F.lit(None).cast(RATING_TYPE))
-        rating = F.pmod("latest", F.lit(100))
-        return rows.select(
-            *_PAIR,
-            (rating / 10).cast(RATING_TYPE).alias("rating"),
-            F.timestamp_micros(whole_quotient(F.col("latest") - rating, 100)).alias("rating_time"),
-            "first_time",
-            "old_rating",
-        )
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
 
-    def _against_stored(self, incoming: DataFrame) -> DataFrame:
-        old = self.table.lookup(incoming.select(*_PAIR)).select(
-            *_PAIR,
-            precedence().alias("old_latest"),
-            F.col("first_time").alias("old_first_time"),
-            F.col("rating").alias("old_rating"),
-        )
-        is_news = (
-            F.col("old_latest").isNull()
-            | (F.col("latest") > F.col("old_latest"))
-            | (F.col("first_time") < F.col("old_first_time"))
-        )
-        return (
-            incoming.join(old, _PAIR, "left")
-            .where(is_news)
-            .withColumn("latest", F.greatest("latest", "old_latest"))
-            .withColumn("first_time", F.least("first_time", "old_first_time"))
+    def merge(self, ratings: DataFrame, load: Load) -> None:
+        rows = with_known(ratings, *_PAIR).select(
+            *star.RATING_COLUMNS, F.col("rating_time").alias("first_time"), self._bucket
         )
+        merge_partitions(self.table, rows, _latest_ratings, load, buckets=self._buckets)
 
 
 class RunningTotals:
-    """Sums per key, to which loads are added. A load writes only the keys that it touches.
-
-    Files are sorted by the first key column, so a filter on it skips most of them.
-    """
+    """Sums per key, to which loads are added. The first key column names the partitions."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self.table = KeyedTable(spark, path, key, sort_by=key[:1])
+        self.table = Table(spark, path, partition_by=key[0])
+        self._key = list(key)
+
+    def add(self, amounts: DataFrame, load: Load, **notes: int) -> None:
+        """Add rows to the stored sums. All columns outside the key are amounts."""
+        types = amounts.drop(*self._key).dtypes
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in types]
 
-    def add(self, amounts: DataFrame, load: Load) -> None:
-        """Add one row per key to the stored sums. All other columns are amounts."""
-        if self.table.contains(load):
-            return
-        with scratch_scope():
-            if self.table.exists():
-                amounts = self._plus_stored(materialize(amounts))
-            self.table.upsert(amounts, load)
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self._key).agg(*sums)
 
-    def _plus_stored(self, amounts: DataFrame) -> DataFrame:
-        key = self.table.key
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.drop(*key).dtypes]
-        stored = self.table.lookup(amounts.select(*key))
-        return stored.unionByName(amounts).groupBy(*key).agg(*sums)
+        merge_partitions(self.table, amounts, add_up, load, **notes)
 
 
 class MovieMonthTotals(RunningTotals):
@@ -177,6 +140,33 @@ class MovieMonthTotals(RunningTotals):
         return self.table.read().withColumn("avg_rating", mean_rating())
 
 
+def merge_partitions(
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    load: Load,
+    **notes: int,
+) -> None:
+    """Replace the partitions that ``rows`` fall into by ``combine`` of their old and new rows."""
+    if table.contains(load):
+        return
+    touched = []
+    if table.exists():
+        touched = table.partitions_in(rows)
+        rows = rows.unionByName(table.read_partitions(touched))
+    table.draft(combine(rows), load).replace_partitions(touched, **notes)
+
+
+def _latest_ratings(rows: DataFrame) -> DataFrame:
+    latest = F.max(precedence())
+    rating = F.pmod(latest, F.lit(100))
+    return rows.groupBy("bucket", *_PAIR).agg(
+        (rating / 10).cast(RATING_TYPE).alias("rating"),
+        F.timestamp_micros(whole_quotient(latest - rating, 100)).alias("rating_time"),
+        F.min("first_time").alias("first_time"),
+    )
+
+
 def _insert_new(dimension: Table, members: DataFrame, key: str, load: Load) -> None:
     if dimension.exists():
         members = members.join(dimension.read().select(key), key, "left_anti")

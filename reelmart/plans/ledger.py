@@ -14,7 +14,7 @@ from reelmart.operators.periods import with_requested_window
 from reelmart.scratch import materialize
 from reelmart.session import concurrently, literal_frame
 from reelmart.sources.datasets import RatingSource
-from reelmart.sources.tables import Load, Table
+from reelmart.sources.tables import Table
 from reelmart.windows import ReportWindow, add_months, midnight_epoch, months_between
 
 # Where the reporter starts if there are no ratings at all.
@@ -41,7 +41,9 @@ class Ledger:
         return {ReportWindow.month(row.year_month) for row in labels}
 
     def append(self, entries: DataFrame) -> None:
-        self._table.draft(entries.select("year_month", "reported_at"), Load("entries")).append()
+        """Rewrite the few entries together with these, so that runs leave no trail of folders."""
+        entries = entries.select("year_month", "reported_at")
+        self._table.replace(self.entries().union(entries) if self._table.exists() else entries)
 
     def record(self, months: Sequence[ReportWindow]) -> None:
         """Note that these months have just been reported."""

@@ -27,7 +27,7 @@ def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     current = incremental.CurrentRatings(spark, scratch_folder(spark, "current-ratings"))
     for load, ratings in _export_then_feed(spark, data_dir):
         current.merge(ratings, load)
-    return current.table.read()
+    return current.read()
 
 
 def merge_movie_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every movie with the period in which it was valid."""
     history = catalogue.MovieHistory(spark, scratch_folder(spark, "movie-history"))
     history.merge(StagedData(spark, data_dir).table("movie_snapshots"))
-    return history.table.read()
+    return history.read()
 
 
 def genre_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

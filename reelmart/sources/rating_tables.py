@@ -36,8 +36,8 @@ class RatingTable(Table):
 
     def months(self) -> list[ReportWindow]:
         """The months that have rows, in order. No rows are read for this."""
-        labels = {folder.rpartition("=")[2] for folder in self.published_version().folders}
-        return [ReportWindow.month(label) for label in sorted(labels)]
+        self.published_version()
+        return [ReportWindow.month(label) for label in self.partitions()]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         return super().cluster(with_year_month(rows, self.time))

@@ -20,9 +20,10 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.session import literal_frame, shuffle_partitions
@@ -89,11 +90,11 @@ class Draft:
         """Add these rows to the table."""
         self._commit(self.base, notes)
 
-    def replace_partitions(self, values: Iterable[str]) -> None:
+    def replace_partitions(self, values: Iterable[str], **notes: Any) -> None:
         """Make these rows the contents of the given partitions, and keep all others."""
         replaced = {f"{self.table.partition_by}={value}" for value in values}
         others = [path for path in self.base.folders if path.rsplit("/", 1)[-1] not in replaced]
-        self._commit(replace(self.base, folders=others), {})
+        self._commit(replace(self.base, folders=others), notes)
 
     def replace_files(self) -> None:
         """Make these rows the whole table, which still counts as having taken its loads."""
@@ -150,6 +151,20 @@ class Table:
         version = self.published_version()
         return self.scan(version.folders, version.schema, with_load_name)
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column, in order. No rows are read for this."""
+        return sorted({_partition_of(folder) for folder in self.version().folders})
+
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to."""
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return sorted(value for (value,) in values.collect())
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The current rows of some partitions. The folders of the others are not even listed."""
+        version, wanted = self.published_version(), set(values)
+        return self.scan([f for f in version.folders if _partition_of(f) in wanted], version.schema)
+
     def read_or_empty(self, schema: str) -> DataFrame:
         return self.read() if self.exists() else literal_frame(self.spark, [], schema)
 
@@ -171,15 +186,17 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the rows of many small loads as one. The table still knows those loads."""
-        self.draft(self._compacted_rows(), Load("compacted")).replace_files()
+        self.draft(self.read(), Load("compacted")).replace_files()
 
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes. Ask while no job is writing."""
-        live = set(self.version().writes)
-        root = Location(self.spark, self.path)
+        version, root = self.version(), Location(self.spark, self.path)
         loads = [name for name in root.names() if name.startswith("load_name=")]
-        writes = [f"{load}/{write}" for load in loads for write in root.child(load).names()]
-        return [f"{self.path}/{write}" for write in writes if write not in live]
+        stored = [f"{load}/{write}" for load in loads for write in root.child(load).names()]
+        for write in version.writes:
+            stored += [f"{write}/{name}" for name in root.child(write).names() if "=" in name]
+        unused = set(stored) - {*version.writes, *version.folders}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that no task writes into many folders."""
@@ -228,5 +245,6 @@ class Table:
         names = Location(self.spark, f"{self.path}/_versions").names()
         return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
-    def _compacted_rows(self) -> DataFrame:
-        return self.read()
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import parse_period, utc_date
+from reelmart.functions.dates import month_label, parse_period, utc_date
 from reelmart.functions.numbers import mean_rating, merged_totals
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.operators.numbering import top_rows
@@ -18,14 +19,14 @@ from reelmart.operators.rankings import (
     all_rankings,
     with_min_support,
 )
-from reelmart.plans.incremental import CurrentRatings, MovieMonthTotals, RunningTotals
+from reelmart.plans.incremental import MovieMonthTotals, RunningTotals, hash_bucket
 from reelmart.scratch import materialize
 from reelmart.session import concurrently
-from reelmart.sources.keyed_tables import KeyedTable
 from reelmart.sources.report_files import write_ranking_files
 from reelmart.sources.tables import Load, Table
 from reelmart.streaming.job import StreamJob
-from reelmart.windows import ReportWindow, day_within
+from reelmart.streaming.revisions import score_changes
+from reelmart.windows import ReportWindow, months_between
 
 
 class MonthlyReports(StreamJob):
@@ -55,13 +56,12 @@ class MonthlyReports(StreamJob):
             lambda: self.totals.merge(batch, load),
         )
         labels = [month.year_month for month in months]
-        is_touched = F.col("year_month").isin(labels)
-        totals = self.totals.table.read().where(is_touched)
+        totals = self.totals.table.read_partitions(labels)
         rankings = all_rankings(totals, self.movies, ["year_month"], self.rules)
         self.rankings.replace_partitions(rankings, labels, load)
 
         bounds = month_bounds(parse_period(F.col("year_month")))
-        stored = self.result().where(is_touched).withColumns(bounds)
+        stored = self.rankings.read_partitions(labels).withColumns(bounds)
         write_ranking_files(stored, months, f"{self.root}/reports", self.rules)
 
     def result(self) -> DataFrame:
@@ -72,6 +72,7 @@ class TrendingMovies(StreamJob):
     """The most rated movies in a window of ``days`` that starts at every UTC midnight.
 
     Totals are kept per day, not per window, so each event is stored once instead of ``days`` times.
+    A batch charts only the months again in which one of its windows starts.
     """
 
     def __init__(
@@ -80,36 +81,42 @@ class TrendingMovies(StreamJob):
         super().__init__(spark, root)
         self.days = days
         self.rules = rules
-        self.totals = RunningTotals(spark, f"{root}/movie_day_totals", ["day", "movie_id"])
-        self.chart = KeyedTable(spark, f"{root}/chart", ["window_start", "place"])
+        key = ["year_month", "day", "movie_id"]
+        self.totals = RunningTotals(spark, f"{root}/movie_day_totals", key)
+        self.chart = Table(spark, f"{root}/chart", partition_by="year_month")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         dated = batch.withColumn("day", utc_date("rating_time"))
+        added = movie_totals(dated, "day").withColumn("year_month", month_label("day"))
+        starts = dated.select(self._window_starts())
         months, _ = concurrently(
             self.spark,
-            lambda: months_in(dated, F.col("day")),
-            lambda: self.totals.add(movie_totals(dated, "day"), load),
+            lambda: months_in(starts, F.col("window_start")),
+            lambda: self.totals.add(added, load),
         )
-        reach = timedelta(days=self.days)
-        nearby = [ReportWindow(month.start - reach, month.end + reach) for month in months]
-        touched = dated.select("day").distinct().select(self._window_starts())
+        labels = [month.year_month for month in months]
         totals = (
-            self.totals.table.read()
-            .where(day_within("day", nearby))
+            self.totals.table.read_partitions(self._months_covered(months))
             .select("*", self._window_starts())
-            .join(touched, "window_start", "left_semi")
-            .groupBy("window_start", "movie_id")
+            .withColumn("year_month", month_label("window_start"))
+            .where(F.col("year_month").isin(labels))
+            .groupBy("year_month", "window_start", "movie_id")
             .agg(*merged_totals())
         )
         entries = with_min_support(totals, self.rules.min_ratings)
         order = [F.desc("num_ratings"), "movie_id"]
-        # Counts only grow, so a window's new chart covers every place of its old one.
         chart = top_rows(entries, order, self.rules.movies, per=["window_start"])
         columns = ["window_start", "place", "movie_id", "num_ratings", "avg_rating"]
-        self.chart.upsert(chart.select(*columns), load)
+        self.chart.replace_partitions(chart.select(*columns, "year_month"), labels, load)
 
     def result(self) -> DataFrame:
-        return self.chart.read()
+        return self.chart.read().drop("year_month")
+
+    def _months_covered(self, starts: Sequence[ReportWindow]) -> set[str]:
+        """The months that the windows starting in some months reach into."""
+        beyond_end = timedelta(days=self.days - 2)
+        spans = (months_between(month.start, month.end + beyond_end) for month in starts)
+        return {month.year_month for span in spans for month in span}
 
     def _window_starts(self) -> Column:
         starts = F.array(*(F.date_sub("day", age) for age in range(self.days)))
@@ -120,27 +127,19 @@ class CurrentMovieScores(StreamJob):
     """Each movie's mean over its users' latest ratings.
 
     A revision moves the score by the difference from the rating it replaces, so a movie's other
-    ratings are never added up again.
+    ratings are never added up again. Scores are stored in ``buckets`` of movies.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         super().__init__(spark, root)
-        self.current = CurrentRatings(spark, f"{root}/current_ratings")
-        self.scores = RunningTotals(spark, f"{root}/scores", ["movie_id"])
+        self.scores = RunningTotals(spark, f"{root}/scores", ["bucket", "movie_id"])
+        self._bucket, self._buckets = hash_bucket(self.scores.table, "movie_id", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A redelivery can't replace the rating that it copies, so no ids need to be remembered.
-        return as_fact_columns(clean_ratings(stream))
+        return score_changes(as_fact_columns(clean_ratings(stream)))
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        changes = materialize(self.current.changes(batch))
-        differences = changes.select(
-            "movie_id",
-            F.col("old_rating").isNull().cast("bigint").alias("num_ratings"),
-            (F.col("rating") - F.coalesce("old_rating", F.lit(0))).alias("rating_sum"),
-        )
-        self.scores.add(differences.groupBy("movie_id").agg(*merged_totals()), load)
-        self.current.apply(changes, load)
+        self.scores.add(batch.select("*", self._bucket), load, buckets=self._buckets)
 
     def result(self) -> DataFrame:
         return self.scores.table.read().select(

@@ -2,104 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import utc_date
-from reelmart.operators.cleaning import with_known
+from reelmart.functions.dates import month_label, utc_date
+from reelmart.operators.cleaning import as_fact_columns, clean_ratings, with_known
 from reelmart.operators.periods import months_in
 from reelmart.operators.sequences import SESSION_GAP_SECONDS, activity_spans, merge_spans
+from reelmart.operators.stacking import stack
 from reelmart.plans.incremental import RunningTotals
-from reelmart.scratch import materialize
-from reelmart.session import concurrently
-from reelmart.sources.keyed_tables import KeyedTable
 from reelmart.sources.tables import Load, Table
-from reelmart.streaming.job import StreamJob
-from reelmart.windows import day_within
+from reelmart.streaming.job import StreamJob, remember
 
 
 class UserSessions(StreamJob):
-    """Each user's visits. A late rating extends a stored visit, or joins two of them."""
+    """Each user's visits. A late rating extends a stored visit, or joins two of them.
+
+    Visits are stored by their first and last month, so a batch knows from the names of the folders
+    which ones it can reach.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, root)
         self.gap_seconds = gap_seconds
-        self.sessions = KeyedTable(spark, f"{root}/sessions", ["user_id", "start_time"])
+        self.sessions = Table(spark, f"{root}/sessions", partition_by="months")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        spans = activity_spans(batch, self.gap_seconds)
-        if not self.sessions.exists():
-            self.sessions.upsert(self._sessions_of(spans), load)
-            return
-        old = materialize(self.sessions.lookup(batch.select("user_id").distinct()))
-        new = materialize(self._sessions_of(spans.unionByName(old)))
-        changed = new.join(old, new.columns, "left_anti")
-        absorbed = old.join(new, self.sessions.key, "left_anti")
-        self.sessions.upsert(changed, load, deleted_keys=absorbed)
+        spans, touched = activity_spans(batch, self.gap_seconds), []
+        if self.sessions.exists():
+            touched = self._partitions_in_reach(batch)
+            spans = spans.unionByName(self.sessions.read_partitions(touched).drop("months"))
+        ends = (month_label(utc_date(end)) for end in ("start_time", "end_time"))
+        merged = merge_spans(spans, self.gap_seconds).withColumn("months", F.concat_ws("_", *ends))
+        self.sessions.replace_partitions(merged.drop("session_no"), touched, load)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select("user_id", "start_time", "end_time", "num_ratings")
 
-    def _sessions_of(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, self.gap_seconds).drop("session_no")
+    def _partitions_in_reach(self, batch: DataFrame) -> list[str]:
+        seconds, gap = F.unix_seconds("rating_time"), self.gap_seconds
+        ends = (utc_date(F.timestamp_seconds(seconds + step)) for step in (-gap, gap))
+        days = batch.select(F.explode(F.sequence(*ends)).alias("day"))
+        months = [month.year_month for month in months_in(days, F.col("day"))]
+        bounds = (partition.split("_") for partition in self.sessions.partitions())
+        return [f"{low}_{high}" for low, high in bounds if any(low <= m <= high for m in months)]
 
 
 class DailyEngagement(StreamJob):
     """Exact ratings, active users and first-seen users of every day.
 
-    A batch changes the stored days by differences. If a late rating predates a user's first day,
-    that day loses the user and the earlier one gains them.
+    The state store remembers each event, each user's visit on a day, and each user's set of days,
+    which the calendar bounds. A batch changes the stored days by what is new to it. If a late
+    rating predates a user's first day, that day loses the user and the earlier one gains them.
     """
 
     FIGURES = ("num_ratings", "active_users", "first_seen_users")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.user_days = Table(spark, f"{root}/user_days", sort_by=["day"])
-        self.first_days = KeyedTable(spark, f"{root}/first_days", ["user_id"])
-        self.days = RunningTotals(spark, f"{root}/days", ["activity_date"])
+        self.days = RunningTotals(spark, f"{root}/days", ["year", "activity_date"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        events = as_fact_columns(clean_ratings(stream)).withColumn("date", utc_date("rating_time"))
+        # A stream in the update mode can aggregate only once, so the three kinds share one state.
+        facts = events.selectExpr(
+            "date",
+            """stack(
+                3,
+                'event', event_id, NULL, date,
+                'visit', NULL, user_id, date,
+                'user', NULL, user_id, NULL
+            ) AS (kind, event_id, user_id, day)""",
+        ).where("kind = 'event' OR user_id IS NOT NULL")
+        days = F.collect_set(F.when(F.col("kind") == "user", F.col("date"))).alias("days")
+        return remember(facts, ["kind", "event_id", "user_id", "day"], days)
 
     def merge(self, batch: DataFrame, load: Load) -> None:
-        events = batch.select("user_id", utc_date("rating_time").alias("day"))
-        by_users = with_known(events, "user_id")
-        visits, arrivals = concurrently(
-            self.spark,
-            lambda: materialize(self._unseen_user_days(by_users)),
-            lambda: materialize(self._earlier_first_days(by_users)),
-        )
-        changes = (
-            self._count(events, "day", num_ratings=1)
-            .union(self._count(visits, "day", active_users=1))
-            .union(self._count(arrivals, "day", first_seen_users=1))
-            .union(self._count(with_known(arrivals, "old_day"), "old_day", first_seen_users=-1))
-        )
-        sums = [F.sum(figure).alias(figure) for figure in self.FIGURES]
-        self.days.add(changes.groupBy("activity_date").agg(*sums), load)
-        concurrently(
-            self.spark,
-            lambda: self.user_days.append(visits, load),
-            lambda: self.first_days.upsert(arrivals.drop("old_day"), load),
-        )
+        events, visits = (batch.where(f"is_new AND kind = '{kind}'") for kind in ("event", "visit"))
+        new_days = visits.groupBy("user_id").agg(F.collect_list("day").alias("new_days"))
+        users = batch.where("kind = 'user'").join(new_days, "user_id")
+        first_day_before = F.array_min(F.array_except("days", "new_days"))
+        changes = [
+            self._count(events, F.col("day"), num_ratings=1),
+            self._count(visits, F.col("day"), active_users=1),
+            self._count(users, F.array_min("days"), first_seen_users=1),
+            self._count(users, first_day_before, first_seen_users=-1),
+        ]
+        self.days.add(stack(changes).withColumn("year", F.year("activity_date")), load)
 
     def result(self) -> DataFrame:
-        return self.days.table.read()
-
-    def _unseen_user_days(self, events: DataFrame) -> DataFrame:
-        visits = events.distinct()
-        if not self.user_days.exists():
-            return visits
-        stored = self.user_days.read().where(day_within("day", months_in(events, F.col("day"))))
-        return visits.join(stored, ["user_id", "day"], "left_anti")
-
-    def _earlier_first_days(self, events: DataFrame) -> DataFrame:
-        """``(user_id, day, old_day)`` of the users who are new or have an earlier first day."""
-        firsts = events.groupBy("user_id").agg(F.min("day").alias("day"))
-        if not self.first_days.exists():
-            return firsts.withColumn("old_day", F.lit(None).cast("date"))
-        old = self.first_days.lookup(firsts.select("user_id")).withColumnRenamed("day", "old_day")
-        is_earlier = F.col("old_day").isNull() | (F.col("day") < F.col("old_day"))
-        return firsts.join(old, "user_id", "left").where(is_earlier)
-
-    def _count(self, rows: DataFrame, day: str, **steps: int) -> DataFrame:
-        figures = [F.lit(steps.get(figure, 0)).alias(figure) for figure in self.FIGURES]
-        return rows.select(F.col(day).alias("activity_date"), *figures)
+        return self.days.table.read().drop("year")
+
+    def _count(self, rows: DataFrame, day: Column, **steps: int) -> DataFrame:
+        figures = [F.lit(steps.get(name, 0)).cast("bigint").alias(name) for name in self.FIGURES]
+        return with_known(rows.select(day.alias("activity_date"), *figures), "activity_date")

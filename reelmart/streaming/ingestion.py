@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import RATING_SUM_TYPE, rating_totals
 from reelmart.operators import parsing
 from reelmart.operators.cleaning import clean_ratings, is_clean_rating
-from reelmart.operators.star import RATING_COLUMNS, with_movies
+from reelmart.operators.star import RATING_COLUMNS, with_movies, with_year_month
 from reelmart.plans.staging import store_parsed_ratings
 from reelmart.scratch import materialize
 from reelmart.session import concurrently
-from reelmart.sources.rating_tables import RatingTable
-from reelmart.sources.tables import Load, Table
+from reelmart.sources.load_folders import LoadFolders
+from reelmart.sources.tables import Load
 from reelmart.streaming.job import StreamJob
 
 
@@ -25,9 +25,9 @@ class RatingFileLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.clean_ratings = Table(spark, f"{root}/clean_ratings")
-        self.quarantine = Table(spark, f"{root}/quarantine")
-        self.file_counts = Table(spark, f"{root}/file_counts")
+        self.clean_ratings = LoadFolders(spark, f"{root}/clean_ratings")
+        self.quarantine = LoadFolders(spark, f"{root}/quarantine")
+        self.file_counts = LoadFolders(spark, f"{root}/file_counts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -61,14 +61,16 @@ class FeedToMaster(StreamJob):
     def __init__(self, spark: SparkSession, root: str, movies: DataFrame):
         super().__init__(spark, root)
         self.movies = materialize(movies)
-        self.master = RatingTable(spark, f"{root}/reporting_master")
+        self.master = LoadFolders(spark, f"{root}/reporting_master", partition_by="year_month")
 
     def merge(self, batch: DataFrame, load: Load) -> None:
         columns = ["event_id", *RATING_COLUMNS, "title", "genres"]
-        self.master.append(with_movies(batch, self.movies).select(columns), load)
+        rows = with_year_month(with_movies(batch, self.movies).select(columns))
+        by_month = rows.hint("rebalance", "year_month")
+        self.master.append(by_month.sortWithinPartitions("year_month", "movie_id"), load)
 
     def result(self) -> DataFrame:
-        return self.master.fetch()
+        return self.master.read().drop("year_month")
 
 
 def _line_counts(parsed: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.cleaning import as_fact_columns, clean_ratings
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.session import configure, is_local, temporary_settings
+from reelmart.session import configure, is_local, literal_frame, temporary_settings
 from reelmart.sources.filesystem import Location
 from reelmart.sources.tables import Load
 
@@ -24,20 +25,22 @@ STATE_SETTINGS = {
 }
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event of a stream once, in the batch that first delivers it. Needs the update mode.
+def remember(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Keep a stream's keys in the state store. Needs the update mode.
 
-    A redelivery is an exact copy. Unlike ``dropDuplicates``, an aggregation merges copies before
-    the shuffle, so a storm of retries of one event does not fall to one task. In a stream the
-    current time is that of the batch, so an event is new while it has been seen at only one time.
+    A batch gives a row for each key that it touches, with the aggregates of all time and whether
+    the key ``is_new``. Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle,
+    so a storm of retries does not fall to one task. In a stream the current time is that of the
+    batch, so a key is new while it has been seen at only one time.
     """
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(is_new, *aggregates)
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event of a stream once, in the batch that first delivers it. Redeliveries are copies."""
+    return remember(events, events.columns).where("is_new").drop("is_new")
 
 
 class StreamJob(ABC):
@@ -45,8 +48,7 @@ class StreamJob(ABC):
 
     There is no watermark: ratings arrive years late and redeliveries at any time, and none may be
     lost or counted twice. After a stop Spark replays the unfinished batch under the same number,
-    and each table skips a batch that it already contains. A table that is derived from another's
-    earlier contents is therefore always written first.
+    and each table skips a batch that it already contains.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,6 +85,10 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then return the result."""
         self.start(stream).awaitTermination()
+        if Location(self.spark, self.root).names() == ["checkpoint"]:
+            # Nothing has ever arrived, so no batch has made the tables.
+            schema = self.prepare(stream).schema.toNullable().toDDL()
+            self._merge_batch(literal_frame(self.spark, [], schema), Load("empty"))
         return self.result()
 
     def _state_settings(self) -> dict[str, str]:
@@ -95,5 +101,8 @@ class StreamJob(ABC):
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self._merge_batch(batch, Load("stream", batch_id))
+
+    def _merge_batch(self, batch: DataFrame, load: Load) -> None:
         with scratch_scope():
-            self.merge(self.store_batch(batch), Load("stream", batch_id))
+            self.merge(self.store_batch(batch), load)

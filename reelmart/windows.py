@@ -105,12 +105,6 @@ def time_within(column: str, windows: Iterable[ReportWindow]) -> Column:
     )
 
 
-def day_within(column: str, windows: Iterable[ReportWindow]) -> Column:
-    """Whether a date lies in any of the windows, in a form that reaches the scan."""
-    day = F.col(column)
-    return _in_any(merge_windows(windows), lambda w: (day >= w.start) & (day < w.end))
-
-
 def month_within(column: str, windows: Iterable[ReportWindow]) -> Column:
     """Whether a ``yyyy-MM`` partition overlaps any of the windows."""
     return _in_any(

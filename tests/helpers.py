@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import random
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -130,6 +132,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Damage some files on purpose during the block, so that a job which reads them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"damaged")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, call: int = 1) -> None:
     """Make that one call of ``owner.name`` raise ``Stop``; all others work as usual."""
     original, calls = getattr(owner, name), iter(range(1, 10**6))

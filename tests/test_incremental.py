@@ -11,7 +11,16 @@ from reelmart.plans.catalogue import MovieHistory, load_copies_through_gate
 from reelmart.plans.warehouse import Warehouse
 from reelmart.session import literal_frame
 from reelmart.sources.tables import Load, Table
-from tests.helpers import Stop, movies_of, ratings_of, staged_ratings, stars, stop_at_call, tuples
+from tests.helpers import (
+    Stop,
+    movies_of,
+    ratings_of,
+    staged_ratings,
+    stars,
+    stop_at_call,
+    tuples,
+    unreadable,
+)
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in range(1, 5))
 
@@ -37,7 +46,7 @@ def test_a_load_extends_a_built_warehouse_once(spark, tmp_path, monkeypatch):
     assert [month.start for month in incremental.appended_months(warehouse)] == [FEB]
 
 
-def test_a_merge_writes_only_the_pairs_that_change(spark, tmp_path, monkeypatch):
+def test_the_latest_rating_wins_despite_stops_and_repeats(spark, tmp_path, monkeypatch):
     current = incremental.CurrentRatings(spark, str(tmp_path))
     current.merge(ratings_of(spark, [(1, movie, 3.0, 100) for movie in range(5)]), Load("export"))
     newer, older = (1, 0, 0.5, 101), (1, 1, 5.0, 99)
@@ -51,26 +60,37 @@ def test_a_merge_writes_only_the_pairs_that_change(spark, tmp_path, monkeypatch)
     for load in ("june", "june", "june again"):
         current.merge(revisions, Load(load))
 
-    assert tuples(current.table.read(with_load_name=True)) == [
-        (1, 0, stars(0.5), 101, 100, "june"),
-        (1, 1, stars(3.0), 100, 99, "june"),
-        (1, 2, stars(3.3), 100, 100, "june"),
-        (1, 3, stars(3.0), 100, 100, "export"),
-        (1, 4, stars(3.0), 100, 100, "export"),
-        (2, 0, stars(2.0), 7, 7, "june"),
+    assert tuples(current.read()) == [
+        (1, 0, stars(0.5), 101, 100),
+        (1, 1, stars(3.0), 100, 99),
+        (1, 2, stars(3.3), 100, 100),
+        (1, 3, stars(3.0), 100, 100),
+        (1, 4, stars(3.0), 100, 100),
+        (2, 0, stars(2.0), 7, 7),
     ]
 
 
-def test_totals_take_a_load_once_and_rewrite_only_its_keys(spark, tmp_path):
+def test_a_small_load_reads_only_its_own_bucket(spark, tmp_path):
+    first = incremental.CurrentRatings(spark, str(tmp_path), buckets=5)
+    first.merge(ratings_of(spark, [(user, 1, 3.0, 100) for user in range(40)]), Load("export"))
+    own = f"bucket={first.table.read().where('user_id = 7').first().bucket}"
+    later = incremental.CurrentRatings(spark, str(tmp_path))
+    with unreadable(path for path in tmp_path.rglob("*.parquet") if path.parent.name != own):
+        later.merge(ratings_of(spark, [(7, 1, 5.0, 101)]), Load("june"))
+    assert [row[2] for row in tuples(later.read())] == [3 + 2 * (user == 7) for user in range(40)]
+
+
+def test_totals_take_a_load_once_and_read_only_its_months(spark, tmp_path):
     totals = incremental.MovieMonthTotals(spark, str(tmp_path))
     history = [(1, 1, 3.0, "2024-01-05"), (1, 1, 3.0, "2024-02-05"), (1, 2, 3.0, "2024-02-05")]
     totals.merge(ratings_of(spark, history), Load("export"))
-    for _ in range(2):
-        totals.merge(ratings_of(spark, [(1, 1, 4.0, "2024-02-29")]), Load("june"))
+    with unreadable(tmp_path.rglob("year_month=2024-01/*.parquet")):
+        for _ in range(2):
+            totals.merge(ratings_of(spark, [(1, 1, 4.0, "2024-02-29")]), Load("june"))
     assert tuples(totals.table.read(with_load_name=True)) == [
         ("2024-01", 1, 1, stars(3.0), "export"),
         ("2024-02", 1, 2, stars(7.0), "june"),
-        ("2024-02", 2, 1, stars(3.0), "export"),
+        ("2024-02", 2, 1, stars(3.0), "june"),
     ]
 
 
@@ -108,7 +128,7 @@ def test_history_does_not_depend_on_how_copies_are_merged(spark, tmp_path, merge
     history = MovieHistory(spark, str(tmp_path))
     for day in merges:
         history.merge(copies.where(F.col("snapshot_date") <= day))
-    assert tuples(history.table.read()) == [
+    assert tuples(history.read()) == [
         (1, JAN, MAR, "a", None, False),
         (1, MAR, APR, "a", "", False),
         (1, APR, None, "a", None, True),

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from reelmart.queries.sql import streams as sql
 from reelmart.sources.datasets import StagedData
-from reelmart.sources.tables import Table
+from reelmart.sources.load_folders import LoadFolders
+from reelmart.sources.tables import Load, Table
 from reelmart.sources.text_lines import stream_text
 from reelmart.streaming.charts import CurrentMovieScores, MonthlyReports, TrendingMovies
 from reelmart.streaming.engagement import DailyEngagement, UserSessions
 from reelmart.streaming.ingestion import FeedToMaster, RatingFileLoader
-from tests.helpers import feed_of, stars, stop_at_call, tuples
+from tests.helpers import epoch, feed_of, ratings_of, stars, stop_at_call, tuples, unreadable
 
 # Each job with its input, the number of tables that it changes per batch, and its batch result.
 JOBS = {
@@ -22,9 +23,9 @@ JOBS = {
     FeedToMaster: ("rating_feed", 1, sql.STREAM_FEED_TO_MASTER),
     MonthlyReports: ("rating_feed", 2, sql.STREAM_MONTHLY_REPORTS),
     TrendingMovies: ("rating_feed", 2, sql.STREAM_TRENDING_MOVIES),
-    CurrentMovieScores: ("rating_feed", 2, sql.STREAM_CURRENT_MOVIE_SCORES),
+    CurrentMovieScores: ("rating_feed", 1, sql.STREAM_CURRENT_MOVIE_SCORES),
     UserSessions: ("rating_feed", 1, sql.STREAM_USER_SESSIONS),
-    DailyEngagement: ("rating_feed", 3, sql.STREAM_DAILY_ENGAGEMENT),
+    DailyEngagement: ("rating_feed", 1, sql.STREAM_DAILY_ENGAGEMENT),
 }
 
 
@@ -47,16 +48,35 @@ def test_a_stream_survives_disorder_and_a_stop(spark, odd, odd_sql, tmp_path, mo
         job = kind(spark, str(tmp_path / "job"), *movies)
         return job.catch_up(arrivals.stream(table, files_per_batch=1))
 
+    expected = odd_sql.sql(statement).to_arrow_table()
+    nothing_yet = run()
+    assert nothing_yet.columns == expected.column_names and nothing_yet.isEmpty()
+
     first, second, third = shuffled_parts(odd.path(table), 3)
     pq.write_table(first, landing / "1.parquet")
     pq.write_table(second, landing / "2.parquet")
     # The second batch stops when all its tables but the last have taken it.
-    stop_at_call(monkeypatch, Table, "commit", call=2 * tables_per_batch)
+    only_appends = kind in (RatingFileLoader, FeedToMaster)
+    step = (LoadFolders, "append") if only_appends else (Table, "commit")
+    stop_at_call(monkeypatch, *step, call=2 * tables_per_batch)
     with pytest.raises(StreamingQueryException, match="Stop"):
         run()
     pq.write_table(third, landing / "3.parquet")
 
-    assert tuples(run()) == tuples(odd_sql.sql(statement).to_arrow_table())
+    assert tuples(run()) == tuples(expected)
+
+
+def test_a_late_rating_joins_visits_across_a_month_and_reads_no_other_month(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path))
+    times = ["2023-05-05", "2024-01-31T23:20:00", "2024-02-01T00:20:00"]
+    job.merge(ratings_of(spark, [(1, 1, 3.0, time) for time in times]), Load("stream", 0))
+    with unreadable(tmp_path.rglob("months=2023-05_2023-05/*.parquet")):
+        for batch, time in enumerate(["2024-01-31T23:50:00", "2024-02-01T00:50:00"], 1):
+            job.merge(ratings_of(spark, [(1, 1, 3.0, time)]), Load("stream", batch))
+    assert [row[1:] for row in tuples(job.result())] == [
+        (epoch(times[0]), epoch(times[0]), 1),
+        (epoch(times[1]), epoch("2024-02-01T00:50:00"), 4),
+    ]
 
 
 def test_copies_of_an_event_are_merged_before_they_reach_its_state(spark, tmp_path):

@@ -1,15 +1,13 @@
 """Stored tables change all at once, and take each load once."""
 
-import random
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelmart.session import literal_frame
-from reelmart.sources.keyed_tables import KeyedTable
+from reelmart.sources.load_folders import LoadFolders
 from reelmart.sources.tables import Load, Table
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 
 
 def pairs(spark, rows):
@@ -56,6 +54,7 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table.replace_partitions(pairs(spark, [("02", 20), ("04", 4)]), ["02", "03", "04"], Load("x"))
     assert tuples(table.read()) == [("01", 1), ("02", 20), ("04", 4)]
     assert set(untouched) < set(table.read().inputFiles())
+    assert [path[-6:] for path in table.unused_paths()] == ["key=02", "key=03"]
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
@@ -90,17 +89,22 @@ def test_a_draft_is_refused_if_the_table_has_changed_under_it(spark, tmp_path):
     assert slow.read().count() == 3
 
 
-def test_upserts_and_deletions_behave_like_a_dictionary(spark, tmp_path):
-    rng, expected = random.Random(3), {}
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
-    for step in range(6):
-        written = dict.fromkeys(rng.sample("abcdefg", 3), step)
-        deleted = rng.sample("abcdefg", 2)
-        expected = {key: value for key, value in expected.items() if key not in deleted} | written
-        deleted_keys = pairs(spark, [(key, None) for key in deleted])
-        table.upsert(pairs(spark, written.items()), Load("feed", step), deleted_keys)
-        table.upsert(pairs(spark, [("a", -1)]), Load("feed", step))
-        assert tuples(table.read()) == sorted(expected.items())
-        found = table.lookup(deleted_keys.select("key").union(spark.sql("SELECT 'a'")).distinct())
-        assert dict(tuples(found)) == {k: v for k, v in expected.items() if k in (*deleted, "a")}
-        assert len(table.version().folders) <= 3
+def test_some_partitions_are_read_without_listing_the_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by="key")
+    table.replace(pairs(spark, [("a:1", 1), ("b", 2)]))
+    assert table.partitions() == table.partitions_in(table.read()) == ["a:1", "b"]
+    some = table.read_partitions(["a:1", "c"])
+    assert tuples(some) == [("a:1", 1)] and len(some.inputFiles()) == 1
+
+
+def test_load_folders_take_a_load_whole_and_once_and_keep_no_list(spark, tmp_path):
+    folders = LoadFolders(spark, str(tmp_path), partition_by="key")
+    with pytest.raises(PySparkException):
+        failing = spark.range(9).selectExpr("'01' AS key", "int(1 / (8 - id)) AS value")
+        folders.append(failing, Load("feed", 0))
+    assert folders.read().count() == 0
+    for batch in (0, 1, 1, 2, 0):
+        folders.append(pairs(spark, [("01", batch)]), Load("feed", batch))
+    assert tuples(folders.read()) == [("01", 0), ("01", 1), ("01", 2)]
+    assert [path.name for path in tmp_path.iterdir() if path.is_file()] == ["_schema.json"]
+    assert "(1 paths)" in physical_plan(folders.read())
