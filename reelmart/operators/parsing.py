@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.csv_text import field_text, has_unclosed_quote, split_fields
 from reelmart.functions.numbers import RATING_TYPE, parse_integer, parse_rating
-from reelmart.operators.cleaning import STAGED_NAMES
+from reelmart.operators.cleaning import STAGED_NAMES, rename_columns
 from reelmart.operators.skew import join_lookup
 
-MOVIE_COLUMNS = ("movie_id", "title", "genres")
+# The columns of a catalogue file, under their delivered names.
+MOVIE_COLUMNS = ("movieId", "title", "genres")
 
 # The fields of a rating line in their order, each with its type and the function that checks it.
 RATING_FIELDS = {
@@ -47,6 +48,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
         join_lookup(records, layouts, "file_id")
         .withColumn("fields", split_fields(F.col("line_text")))
         .select("file_id", *(field_text(field).alias(name) for name, field in fields.items()))
+        .transform(rename_columns)
         .withColumn("movie_id", parse_integer(F.col("movie_id")))
     )
 
@@ -109,6 +111,6 @@ def ratings_of_sound_files(parsed: DataFrame, failed: DataFrame) -> DataFrame:
 
 def _position(column: str) -> Column:
     """Where the header ``names`` first has the column, under any of its spellings."""
-    spellings = [column, *(given for given, staged in STAGED_NAMES.items() if staged == column)]
+    spellings = sorted({column, STAGED_NAMES.get(column, column)})
     positions = [F.nullif(F.array_position("names", name), F.lit(0)) for name in spellings]
     return F.array_min(F.array(*positions)).cast("int")

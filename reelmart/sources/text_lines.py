@@ -2,21 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.numbering import OFFSET_HEADROOM
+from reelmart.functions.csv_text import has_unclosed_quote
+from reelmart.operators.numbering import OFFSET_HEADROOM, rank_rows
 from reelmart.operators.skew import join_lookup
 from reelmart.scratch import materialize
 
 
+class UnclosedQuoteError(ValueError):
+    """A CSV file ends inside a quoted field."""
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines at a location of ``scan_lines``."""
     lines = scan_lines(spark, location)
     return lines if "line_no" in lines.columns else store_lines(lines)
 
 
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """``read_lines`` for CSV files in which a quoted field may hold line breaks.
+
+    The lines of a record become one, under the number of the first, with the breaks as written. A
+    line with an odd number of quotes opens a record, and the next such line closes it. Only those
+    lines are sorted and only such records are shuffled, so files are still split over many tasks.
+    """
+    text = spark.read.text(location, lineSep="\n")
+    lines = store_lines(_with_split(text, F.col("value")))
+    odd = materialize(lines.where(has_unclosed_quote(F.col("line_text"))).drop("line_text"))
+    records = materialize(
+        rank_rows(odd, ["line_no"], per=["file_id"])
+        .groupBy("file_id", F.ceil(F.col("place") / 2).alias("record"))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    )
+    if unclosed := records.where("first = last").first():
+        raise UnclosedQuoteError(f"{unclosed.file_id} leaves a quote open in line {unclosed.last}")
+    members = records.select("file_id", "first", F.explode(F.sequence("first", "last")))
+    members = members.toDF("file_id", "first", "line_no")
+    marked = join_lookup(lines, materialize(members), ["file_id", "line_no"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    whole = marked.where("first IS NULL").drop("first")
+    broken = marked.where("first IS NOT NULL").groupBy("file_id", "first")
+    joined = whole.union(broken.agg(F.concat_ws("\n", in_order)))
+    return joined.withColumn("line_text", _without_return("line_text"))
+
+
 def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the UTF-8 files at a path, folder or pattern, for ``store_lines`` to number.
 
@@ -25,7 +57,7 @@ def scan_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.FILE_LINES).parquet(location)
-    return _with_split(spark.read.text(location, lineSep="\n"))
+    return _with_split(spark.read.text(location, lineSep="\n"), _without_return("value"))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +65,7 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_split(reader.text(folder, lineSep="\n"))
+    return _with_split(reader.text(folder, lineSep="\n"), _without_return("value"))
 
 
 def store_lines(scanned: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -60,11 +92,14 @@ def store_lines(scanned: DataFrame, spark: SparkSession | None = None) -> DataFr
     )
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _without_return(column: str) -> Column:
+    line = F.col(column)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_split(text: DataFrame, line: Column) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        without_return.alias("line_text"),
+        line.alias("line_text"),
     )

@@ -1,5 +1,6 @@
 """Loading CSV files. The damaged lines are made up for these tests."""
 
+import csv
 import gzip
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from reelmart.operators.cleaning import rename_columns
 from reelmart.plans.staging import StagingArea
 from reelmart.session import temporary_settings
-from reelmart.sources.text_lines import read_lines
+from reelmart.sources.text_lines import UnclosedQuoteError, read_lines, read_records
 from tests.helpers import lines_of, stars, tuples
 
 BAD_LINES = {
@@ -84,3 +85,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_delivered_column_names_become_staged_ones(spark):
     delivered = spark.range(1).selectExpr("id AS movieId", "id AS title")
     assert rename_columns(delivered).columns == ["movie_id", "title"]
+
+
+def test_quoted_line_breaks_stay_in_their_field_however_files_are_split(spark, tmp_path):
+    titles = ["Two\nLines (1999)", 'A ""\r\n\n"b",\n1,x,y', "plain", "\n", "ends\r"]
+    rows = [(number, titles[number % 5], titles[number % 3]) for number in range(60)]
+    with open(tmp_path / "movies.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("movieId", "title", "genres"), *rows])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = read_records(spark, str(tmp_path / "movies.csv"))
+    staged = StagingArea(spark, str(tmp_path / "staging")).load_movies(records)
+    assert tuples(staged.drop("file_id")) == rows
+
+
+def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text('movieId,title\n1,"a\nb"\n2,"cut off\n3,c\n')
+    with pytest.raises(UnclosedQuoteError, match="line 4"):
+        read_records(spark, str(tmp_path))
