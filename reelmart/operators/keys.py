@@ -38,19 +38,28 @@ def primary_key_violations(rows: DataFrame, key: str, per: Sequence[str] = ()) -
     )
 
 
-def surrogate_key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """``primary_key_violations`` for densely numbered rows, with a 64th of the shuffle.
+def key_profiles(values: DataFrame, per: Sequence[str]) -> DataFrame:
+    """``num_rows``, ``min_key``, ``max_key`` and ``is_key`` of the integers ``key`` in each group.
 
-    Every 64 consecutive numbers share one word with a bit for each. The key holds exactly if each
-    word has as many bits set as it has rows; only if not are the single values counted.
+    Every 64 consecutive numbers share one word with a bit for each, so dense keys take a 64th of
+    the shuffle. No value is null or repeated exactly if as many bits are set as there are rows.
     """
-    bit = bit_at(F.col(key))
-    suspect_words = (
-        rows.groupBy(F.shiftright(key, 6))
-        .agg(F.count("*").alias("num_rows"), F.bit_count(F.bit_or(bit)).alias("bits"))
-        .where(~F.col("num_rows").eqNullSafe(F.col("bits")))
+    return (
+        values.groupBy(*per, F.shiftright("key", 6))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("key").alias("least"),
+            F.max("key").alias("greatest"),
+            F.bit_count(F.bit_or(bit_at(F.col("key")))).alias("bits"),
+        )
+        .groupBy(*per)
+        .agg(
+            F.sum("rows").alias("num_rows"),
+            F.min("least").alias("min_key"),
+            F.max("greatest").alias("max_key"),
+            F.sum("rows").eqNullSafe(F.sum("bits")).alias("is_key"),
+        )
     )
-    return primary_key_violations(rows.where(F.lit(not suspect_words.isEmpty())), key)
 
 
 def describe_violations(violations: DataFrame, table_name: str, key: str) -> DataFrame:

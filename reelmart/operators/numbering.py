@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import join_lookup
 from reelmart.scratch import materialize
+from reelmart.session import temporary_settings
 
 Order = Sequence[Column | str]
 
@@ -16,6 +18,8 @@ Order = Sequence[Column | str]
 # default broadcast threshold, ten million files are still numbered in place.
 OFFSET_HEADROOM = 16
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def number_stored_rows(
     stored: DataFrame,
@@ -44,6 +48,26 @@ def number_stored_rows(
     )
 
 
+@contextmanager
+def numbered_scan(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Number the rows of a filtered file scan from 1, without storing or shuffling them.
+
+    A row's number is its position in its task plus the rows of all earlier tasks. How files are
+    split over tasks normally follows the number of executors, so it is pinned during the block, and
+    the frame must be written inside it.
+    """
+    spark = rows.sparkSession
+    splits = spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
+    position = F.monotonically_increasing_id().alias("_row")
+    with temporary_settings(spark, {_MIN_SPLITS: splits}):
+        located = rows.select("*", F.spark_partition_id().alias("_task"), position)
+        shift = F.sum(F.count("*")).over(Window.orderBy("_task")) - F.max("_row")
+        shifts = located.groupBy("_task").agg(shift.alias("_shift"))
+        yield join_lookup(located, shifts, "_task", headroom=OFFSET_HEADROOM).select(
+            (F.col("_row") + F.col("_shift")).alias(name), *rows.columns
+        )
+
+
 def rank_rows(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``place`` in a total order, from 1 in every group, by a distributed sort."""
     ordered = (

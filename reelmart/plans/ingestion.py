@@ -104,7 +104,7 @@ class ArchiveWarehouse:
         return self.clean_movies.replace(cleaning.titled_movies(staged))
 
     def _load_ratings(self, lines: DataFrame) -> DataFrame:
-        staged = _by_archive(self.staging.load_ratings(lines))
+        staged = _by_archive(self.staging.load_numbered_ratings(lines))
         return self.clean_ratings.replace(cleaning.clean_ratings(staged))
 
     def _statuses(
@@ -158,8 +158,7 @@ def ingest_delivery(spark: SparkSession, archive: str, root: str, strict: bool =
             f"{RATINGS_MEMBER} of {failed.file_id} has a bad {failed.first_reason} "
             f"in line {failed.first_line_no}"
         )
-    warehouse.refresh(movies, ratings, strict)
-    return warehouse.summary()
+    return warehouse.refresh(movies, ratings, strict)
 
 
 def csv_to_reports(

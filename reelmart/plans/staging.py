@@ -22,6 +22,7 @@ class StagingArea:
         self.unreadable_archives = Table(spark, f"{folder}/unreadable_archives")
         self.movies = Table(spark, f"{folder}/movies")
         self.ratings = Table(spark, f"{folder}/ratings")
+        self.rating_lines = Table(spark, f"{folder}/rating_lines")
         self.failed_files = Table(spark, f"{folder}/failed_files")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
@@ -48,6 +49,15 @@ class StagingArea:
             failed = self.failed_files.replace(parsing.failed_files(parsed))
             return self.ratings.replace(parsing.ratings_of_sound_files(parsed, failed))
 
+    def load_numbered_ratings(self, lines: DataFrame) -> DataFrame:
+        """``load_ratings`` with one write instead of two, for lines that are numbered already.
+
+        All typed lines are staged in ``rating_lines``, and failed files are left out on reading.
+        """
+        parsed = self.rating_lines.replace(parsing.parse_rating_lines(lines.where("line_no > 1")))
+        failed = self.failed_files.replace(parsing.failed_files(parsed))
+        return parsing.ratings_of_sound_files(parsed, failed)
+
     def load_ratings_leniently(self, lines: DataFrame) -> DataFrame:
         """Stage every well-formed line, and put each malformed one into ``quarantine``."""
         with scratch_scope():

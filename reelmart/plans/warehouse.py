@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import cleaning, keys, star
+from reelmart.operators.numbering import numbered_scan
 from reelmart.operators.skew import measure_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import concurrently, configure, literal_frame
 from reelmart.sources.datasets import RatingSource, StagedData
 from reelmart.sources.rating_tables import RatingTable
-from reelmart.sources.tables import INITIAL_LOAD, Draft, Load, Table
+from reelmart.sources.tables import Draft, Load, Table
 from reelmart.windows import ReportWindow
 
 # The tables of a full refresh, each with its primary key.
@@ -32,6 +33,10 @@ PRIMARY_KEYS = {
     "fact_ratings": "rating_id",
 }
 
+SUMMARY = (
+    "table_name string, num_rows bigint, min_key bigint, max_key bigint, key_violations bigint"
+)
+
 
 class Warehouse(RatingSource):
     """The tables below one folder, each at ``<layer>/<table>``."""
@@ -66,8 +71,20 @@ class Warehouse(RatingSource):
         tables = {name: getattr(self, name) for name in [*PRIMARY_KEYS, "reporting_master"]}
         return {name: table for name, table in tables.items() if table.exists()}
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.published().items()}
+    def tables(self, pending: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The published tables, each under its name and as ``<layer>.<table>``.
+
+        ``pending`` are clean ratings that have not been appended yet. They are shown in the fact,
+        without a ``rating_id``, and their users and days in the dimensions.
+        """
+        published = self.published()
+        rows = {name: table.read() for name, table in published.items()}
+        if pending is not None:
+            rows["fact_ratings"] = stack([rows["fact_ratings"], star.with_year_month(pending)])
+            rows["dim_user"] = stack([rows["dim_user"], star.user_dimension(pending)]).distinct()
+            rows["dim_date"] = stack([rows["dim_date"], star.date_dimension(pending)]).distinct()
+        layered = {".".join(table.path.split("/")[-2:]): name for name, table in published.items()}
+        return rows | {full_name: rows[name] for full_name, name in layered.items()}
 
     def compact(self) -> None:
         """Merge the files of the tables that loads have been appended to."""
@@ -80,27 +97,33 @@ class Warehouse(RatingSource):
         violations = self.key_violations.replace(input_violations(movies, ratings, "dim_movie"))
         return self.key_verdicts.replace(_verdicts(violations, ["dim_movie", "dim_user"]))
 
-    def refresh(self, movies: DataFrame, ratings: DataFrame, strict: bool = True) -> None:
-        """Replace the clean layer, the dimensions and the fact from the two staging tables."""
-        in_input = input_violations(movies, ratings)
-        if strict:
-            in_input = self.key_violations.replace(in_input)
-            keys.require_no_violations(in_input)
+    def refresh(self, movies: DataFrame, ratings: DataFrame, strict: bool = True) -> DataFrame:
+        """Replace the clean layer, the dimensions and the fact from the two staging tables.
+
+        Returns the ``SUMMARY``: each table's rows, the span of its key, and the input rows that
+        broke that key.
+        """
         with scratch_scope():
-            drafts = self._draft_all(movies, ratings)
-            in_drafts, last_id, in_input = concurrently(
+            drafts, in_input = self._draft_all(movies, ratings)
+            if strict:
+                keys.require_no_violations(in_input)
+            # Of the rows with a repeated key, one was kept.
+            lost = F.sum(F.col("num_rows") - (F.col("violation") == "repeated").cast("int"))
+            (spans, in_drafts), losses = concurrently(
                 self.spark,
-                lambda: materialize(_violations(drafts)),
-                drafts["fact_ratings"].read().count,
-                lambda: in_input if strict else self.key_violations.replace(in_input),
+                lambda: _check_keys(drafts),
+                lambda: dict(in_input.groupBy("table_name").agg(lost).collect()),
             )
-            if not in_drafts.isEmpty():
+            if in_drafts is not None:
                 self.key_violations.replace(in_input.unionByName(in_drafts))
                 keys.require_no_violations(in_drafts)
-        fact = drafts.pop("fact_ratings")
+        fact, count = drafts.pop("fact_ratings"), spans["fact_ratings"][0]
         for draft in drafts.values():
             draft.publish()
-        fact.publish(last_rating_id=last_id)
+        fact.publish(last_rating_id=count)
+        spans["clean_ratings"] = count, None, None
+        summary = [(name, *spans[name], losses.get(name, 0)) for name in PRIMARY_KEYS]
+        return literal_frame(self.spark, summary, SUMMARY)
 
     def refresh_clean_ratings(self, ratings: DataFrame) -> DataFrame:
         self._draft_clean_ratings(ratings).publish()
@@ -128,9 +151,10 @@ class Warehouse(RatingSource):
         return _publish_checked("dim_date", self.dim_date.draft(star.date_dimension(clean)))
 
     def refresh_fact(self, clean: DataFrame) -> DataFrame:
-        with scratch_scope():
-            stored = materialize(clean)
-            _publish_checked("fact_ratings", self.draft_fact(stored), last_rating_id=stored.count())
+        """Replace the fact from clean ratings that come straight from files, without a shuffle."""
+        with scratch_scope(), numbered_scan(cleaning.as_fact_columns(clean), "rating_id") as rows:
+            draft = self.fact_ratings.draft(rows)
+        draft.publish(last_rating_id=_checked_rows("fact_ratings", draft))
         return self.fact_ratings.fetch()
 
     def refresh_reporting_master(self, fact: DataFrame, movies: DataFrame) -> DataFrame:
@@ -150,70 +174,60 @@ class Warehouse(RatingSource):
             table.draft(rows, clustered=is_small).publish()
         return table.fetch()
 
-    def draft_fact(self, stored: DataFrame, first_id: int = 1, load: Load = INITIAL_LOAD) -> Draft:
+    def draft_fact(self, stored: DataFrame, first_id: int, load: Load) -> Draft:
         return self.fact_ratings.draft(star.fact_rows(stored, first_id), load)
 
-    def summary(self) -> DataFrame:
-        """Per table: its rows, the span of its key, and the input rows that broke that key."""
-        # Of the rows with a repeated key, one was kept.
-        lost = F.col("num_rows") - (F.col("violation") == "repeated").cast("int")
-        figures = [
-            literal_frame(self.spark, [(name,) for name in PRIMARY_KEYS], "table_name string"),
-            self.key_violations.read().select("table_name", lost.alias("lost")),
-        ]
-        for name, key in PRIMARY_KEYS.items():
-            value = (F.col(key) if key else F.lit(None)).cast("bigint")
-            rows = getattr(self, name).read().select(F.lit(name), F.lit(True), value)
-            figures.append(rows.toDF("table_name", "is_row", "key"))
-        return (
-            stack(figures)
-            .groupBy("table_name")
-            .agg(
-                F.count("is_row").alias("num_rows"),
-                F.min("key").alias("min_key"),
-                F.max("key").alias("max_key"),
-                F.coalesce(F.sum("lost"), F.lit(0)).alias("key_violations"),
-            )
-        )
-
     def _draft_clean_ratings(self, ratings: DataFrame) -> Draft:
         staged = ratings.select("user_id", "movie_id", "rating", "rating_timestamp")
         return self.clean_ratings.draft(cleaning.clean_ratings(staged))
 
-    def _draft_all(self, movies: DataFrame, ratings: DataFrame) -> dict[str, Draft]:
-        """The ratings are shuffled once, for the clean layer; the fact inherits that layout."""
+    def _draft_all(
+        self, movies: DataFrame, ratings: DataFrame
+    ) -> tuple[dict[str, Draft], DataFrame]:
+        """The drafts, and the stored ``input_violations``.
+
+        The staged ratings are read and shuffled once, for the clean layer; the fact inherits that
+        layout.
+        """
         clean_movies, clean_ratings = concurrently(
             self.spark,
             lambda: self.clean_movies.draft(cleaning.clean_movies(movies)),
             lambda: self._draft_clean_ratings(ratings),
         )
         clean = clean_ratings.read()
-        modelled = concurrently(
+        dim_movie, (dim_user, violations), dim_date, fact = concurrently(
             self.spark,
             lambda: self.dim_movie.draft(clean_movies.read()),
-            lambda: self.dim_user.draft(star.user_dimension(clean)),
+            lambda: self._draft_users(movies, clean),
             lambda: self.dim_date.draft(star.date_dimension(clean)),
             lambda: self.fact_ratings.draft(star.fact_rows(clean), clustered=True),
         )
-        return dict(zip(PRIMARY_KEYS, [clean_movies, clean_ratings, *modelled]))
+        drafts = [clean_movies, clean_ratings, dim_movie, dim_user, dim_date, fact]
+        return dict(zip(PRIMARY_KEYS, drafts)), violations
+
+    def _draft_users(self, movies: DataFrame, clean: DataFrame) -> list:
+        """One count by user gives both the dimension and the ratings that have no user."""
+        users = materialize(clean.groupBy("user_id").agg(F.count("*").alias("num_rows")))
+        violations = _described(movies, users.where("user_id IS NULL"), "clean_movies")
+        return concurrently(
+            self.spark,
+            lambda: self.dim_user.draft(cleaning.with_known(users, "user_id").drop("num_rows")),
+            lambda: self.key_violations.replace(violations),
+        )
 
 
 def build_warehouse(spark: SparkSession, staging: str, root: str, strict: bool = True) -> DataFrame:
     """Refresh the warehouse at ``root`` from the folder ``staging``, and return its summary."""
     staged, warehouse = StagedData(spark, staging), Warehouse(spark, root)
-    warehouse.refresh(staged.table("movies"), staged.table("ratings"), strict)
-    return warehouse.summary()
+    return warehouse.refresh(staged.table("movies"), staged.table("ratings"), strict)
 
 
 def input_violations(
     movies: DataFrame, ratings: DataFrame, movie_table: str = "clean_movies"
 ) -> DataFrame:
     """The staged rows that survive cleaning but break a key: repeated movies and missing users."""
-    repeated = keys.unique_violations(cleaning.titled_movies(movies), "movie_id")
     missing = keys.null_violations(cleaning.clean_ratings(ratings), "user_id")
-    return keys.describe_violations(repeated, movie_table, "movie_id").unionByName(
-        keys.describe_violations(missing, "dim_user", "user_id")
-    )
+    return _described(movies, missing, movie_table)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -235,23 +249,46 @@ def _verdicts(violations: DataFrame, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _violations(drafts: Mapping[str, Draft]) -> DataFrame:
-    """What breaks a primary key, or the uniqueness of the dates, in the drafts of some tables."""
-    found = []
-    for name, draft in drafts.items():
-        key = PRIMARY_KEYS[name]
-        if key is None:
-            continue
-        rows = draft.read()
-        check = keys.surrogate_key_violations if key == "rating_id" else keys.primary_key_violations
-        found.append(keys.describe_violations(check(rows, key), name, key))
-        if name == "dim_date":
-            repeated_dates = keys.unique_violations(rows, "date")
-            found.append(keys.describe_violations(repeated_dates, name, "date"))
-    return stack(found)
-
-
-def _publish_checked(name: str, draft: Draft, **notes: int) -> DataFrame:
-    keys.require_no_violations(_violations({name: draft}))
-    draft.publish(**notes)
+def _described(movies: DataFrame, missing_users: DataFrame, movie_table: str) -> DataFrame:
+    repeated = keys.unique_violations(cleaning.titled_movies(movies), "movie_id")
+    return keys.describe_violations(repeated, movie_table, "movie_id").unionByName(
+        keys.describe_violations(missing_users, "dim_user", "user_id")
+    )
+
+
+def _check_keys(drafts: Mapping[str, Draft]) -> tuple[dict[str, tuple], DataFrame | None]:
+    """Each table's rows, least and greatest key, and any violations, also of the unique date.
+
+    One pass answers all that. Single values are counted only where it finds a key broken.
+    """
+    checked = [(name, PRIMARY_KEYS[name]) for name in drafts if PRIMARY_KEYS[name]]
+    if "dim_date" in drafts:
+        checked.append(("dim_date", "date"))
+    values = stack(
+        drafts[name]
+        .read()
+        .select(F.lit(name), F.lit(key), F.unix_date(key) if key == "date" else key)
+        .toDF("table", "column", "key")
+        for name, key in checked
+    )
+    spans, broken = dict.fromkeys(drafts, (0, None, None)), []
+    for name, key, *span, is_key in keys.key_profiles(values, ["table", "column"]).collect():
+        if key == PRIMARY_KEYS[name]:
+            spans[name] = tuple(span)
+        if not is_key:
+            violations = keys.primary_key_violations(drafts[name].read(), key)
+            broken.append(keys.describe_violations(violations, name, key))
+    return spans, stack(broken) if broken else None
+
+
+def _checked_rows(name: str, draft: Draft) -> int:
+    spans, violations = _check_keys({name: draft})
+    if violations is not None:
+        keys.require_no_violations(violations)
+    return spans[name][0]
+
+
+def _publish_checked(name: str, draft: Draft) -> DataFrame:
+    _checked_rows(name, draft)
+    draft.publish()
     return draft.read()

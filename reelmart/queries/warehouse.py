@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import cleaning, keys, star
+from reelmart.operators.numbering import numbered_scan
 from reelmart.operators.periods import movie_totals
 from reelmart.plans import warehouse as plans
 from reelmart.queries.defaults import LOOKUP_WINDOW, REPORT_YEAR
@@ -97,8 +98,9 @@ def reporting_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_reporting_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flat reporting table, laid out for time and movie lookups."""
-    movies = StagedData(spark, data_dir).movies()
-    return _warehouse(spark).refresh_reporting_master(surrogate_key(spark, data_dir), movies)
+    data = StagedData(spark, data_dir)
+    with numbered_scan(data.ratings(), "rating_id") as fact:
+        return _warehouse(spark).refresh_reporting_master(fact, data.movies())
 
 
 def filter_time_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmart.operators import keys
-from reelmart.operators.numbering import number_stored_rows, rank_rows, top_rows
+from reelmart.operators.numbering import number_stored_rows, numbered_scan, rank_rows, top_rows
 from reelmart.scratch import materialize
 from reelmart.session import literal_frame, temporary_settings
 from tests.helpers import physical_plan, tuples
@@ -62,7 +62,18 @@ def test_top_rows_are_cut_before_the_shuffle(scores):
 def test_the_bitmap_check_finds_what_counting_finds(spark, extra, expected):
     rows = literal_frame(spark, [(n,) for n in [*range(-70, 200), *extra]], "id bigint")
     assert tuples(keys.primary_key_violations(rows, "id")) == expected
-    assert tuples(keys.surrogate_key_violations(rows, "id")) == expected
+    assert tuples(keys.key_profiles(rows.toDF("key"), [])) == [
+        (270 + len(extra), -70, 199, not expected)
+    ]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_filtered_scan_is_numbered_without_a_stored_copy(spark, threshold):
+    scan = materialize(spark.range(90, numPartitions=7)).where("id % 3 = 0 AND id > 29")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with numbered_scan(scan, "n") as numbered:
+            numbers, ids = zip(*tuples(numbered))
+    assert list(numbers) == list(range(1, 21)) and sorted(ids) == list(range(30, 90, 3))
 
 
 def test_a_unique_constraint_allows_nulls(spark):

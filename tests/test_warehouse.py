@@ -59,7 +59,18 @@ def built(spark, tmp_path_factory):
 
 
 def test_a_second_refresh_gives_the_same_tables(spark, built):
-    assert tuples(build(spark, built.root).summary()) == SUMMARY
+    again = Warehouse(spark, built.root)
+    summary = again.refresh(movies_of(spark, MOVIES), staged_ratings(spark, RATINGS))
+    assert tuples(summary) == SUMMARY
+    assert [again.tables()[name].count() for name, *_ in SUMMARY] == [row[1] for row in SUMMARY]
+
+
+def test_a_fact_with_repeated_ids_is_not_published(spark, tmp_path, monkeypatch):
+    numbered = star.fact_rows
+    monkeypatch.setattr(star, "fact_rows", lambda rows: numbered(rows).replace(2, 1, "rating_id"))
+    with pytest.raises(KeyViolationError, match="rating_id is 1 in 2 rows"):
+        build(spark, tmp_path)
+    assert not Warehouse(spark, str(tmp_path)).published()
 
 
 @pytest.mark.parametrize(
@@ -99,8 +110,8 @@ def test_the_first_month_is_known_without_reading_ratings(spark, tmp_path):
 
 def test_empty_tables_are_summarised_too(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.refresh(movies_of(spark, []), staged_ratings(spark, []))
-    assert tuples(warehouse.summary()) == [(name, 0, None, None, 0) for name, *_ in SUMMARY]
+    summary = warehouse.refresh(movies_of(spark, []), staged_ratings(spark, []))
+    assert tuples(summary) == [(name, 0, None, None, 0) for name, *_ in SUMMARY]
 
 
 def test_files_are_sorted_for_movie_lookups(built):
