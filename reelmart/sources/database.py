@@ -58,20 +58,22 @@ class Database:
         its commit would leave its rows twice; the row count shows that, and the load is repeated.
         """
         expected = rows.count()
-        writer = rows.write.format("jdbc").options(
-            **{"batchsize": 10_000, **self.options},
-            url=self.url,
-            dbtable=name,
-            numPartitions=self.connections,
-        )
         for _ in range(LOAD_ATTEMPTS):
-            writer.save(mode="overwrite")
-            stored = self._reader(query=f"SELECT COUNT(*) AS n FROM {name}").load().first()[0]
+            stored = self._write(name, rows, "overwrite")
             if stored == expected:
                 return
             log.warning("%s holds %d rows instead of %d", name, stored, expected)
         raise IncompleteLoadError(f"{name} holds {stored} rows instead of {expected}")
 
+    def append_rows(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an existing table in batches.
+
+        An append can't be repeated, so a wrong row count afterwards is raised at once.
+        """
+        expected = self._count(name) + rows.count()
+        if (stored := self._write(name, rows, "append")) != expected:
+            raise IncompleteLoadError(f"{name} holds {stored} rows instead of {expected}")
+
     def read_table(self, name: str, split_by: str, low: int, high: int) -> DataFrame:
         """Read a table in ranges of an integer column. Filters on the result run in the database.
 
@@ -85,6 +87,15 @@ class Database:
             numPartitions=self.connections,
         ).load()
 
+    def _write(self, name: str, rows: DataFrame, mode: str) -> int:
+        """Write, and return how many rows the table then holds."""
+        options = {"batchsize": 10_000, **self.options, "numPartitions": self.connections}
+        rows.write.save(format="jdbc", mode=mode, url=self.url, dbtable=name, **options)
+        return self._count(name)
+
+    def _count(self, name: str) -> int:
+        return self._reader(query=f"SELECT COUNT(*) AS n FROM {name}").load().first()[0]
+
     def _reader(self, **options: object) -> DataFrameReader:
         options = {"fetchsize": 10_000, **self.options, **options}
         return self.spark.read.format("jdbc").options(url=self.url, **options)

@@ -28,6 +28,14 @@ def test_a_load_with_the_wrong_row_count_is_not_accepted(spark, database, monkey
     monkeypatch.setattr(rows, "count", lambda: 2)
     with pytest.raises(IncompleteLoadError):
         database.replace_table("numbers", rows)
+    with pytest.raises(IncompleteLoadError):
+        database.append_rows("numbers", rows)
+
+
+def test_an_append_keeps_the_earlier_rows(spark, database):
+    database.replace_table("numbers", spark.range(2))
+    database.append_rows("numbers", spark.range(1, 3))
+    assert tuples(database.read_table("numbers", "id", 0, 2)) == [(0,), (1,), (1,), (2,)]
 
 
 def test_the_database_applies_the_window_for_several_connections(spark, database):
