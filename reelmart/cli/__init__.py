@@ -12,8 +12,10 @@ from reelmart.cli.commands import COMMANDS
 from reelmart.operators.keys import KeyViolationError
 from reelmart.plans.ingestion import DeliveryError
 from reelmart.plans.reporting import InvalidWindowError
+from reelmart.plans.sql_reports import ReportError
 from reelmart.session import start_session
 from reelmart.sources.database import NoDatabaseError
+from reelmart.sources.text_lines import UnclosedQuoteError
 
 _EXPECTED_FAILURES = (
     DeliveryError,
@@ -22,6 +24,8 @@ _EXPECTED_FAILURES = (
     InvalidWindowError,
     KeyViolationError,
     NoDatabaseError,
+    ReportError,
+    UnclosedQuoteError,
 )
 
 

@@ -1,10 +1,9 @@
-"""Assigning ratings to periods, with equi-joins instead of range joins."""
+"""Assigning ratings to periods, without range joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +34,22 @@ def movie_month_totals(ratings: DataFrame) -> DataFrame:
 def with_segment(rows: DataFrame, day: Column, bounds: Sequence[date]) -> DataFrame:
     """Add ``segment``: i if ``bounds[i] <= day < bounds[i + 1]``. Other rows drop out.
 
-    The lookup has one row of two integers per day, so the calendar bounds what is broadcast.
+    The segment is found by a binary search written as an expression, so nothing is joined.
     """
-    spans = [(index, *span) for index, span in enumerate(pairwise(bounds))]
-    days = literal_frame(rows.sparkSession, spans, "segment int, start date, end date").select(
-        "segment",
-        F.explode(F.sequence(F.unix_date("start"), F.unix_date("end") - 1)).alias("_day"),
+    days = [(bound - date(1970, 1, 1)).days for bound in bounds]
+
+    def search(low: int, high: int) -> str:
+        middle = (low + high) // 2
+        if middle == low:
+            return str(low)
+        return f"if(_day < {days[middle]}, {search(low, middle)}, {search(middle, high)})"
+
+    return (
+        rows.withColumn("_day", F.unix_date(day))
+        .where(F.col("_day").between(days[0], days[-1] - 1))
+        .withColumn("segment", F.expr(search(0, len(days) - 1)))
+        .drop("_day")
     )
-    return rows.withColumn("_day", F.unix_date(day)).join(F.broadcast(days), "_day").drop("_day")
 
 
 def month_bounds(first_day: Column) -> dict[str, Column]:

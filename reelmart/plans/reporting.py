@@ -1,7 +1,8 @@
 """The reporter: the four rankings as CSV files, for scheduled, requested and restated windows.
 
 However many windows a job covers, it reads their ratings once. Files are written before progress
-is saved, so a job that stops repeats a month and never skips one.
+is saved, so a job that stops repeats a month and never skips one. That includes the files of any
+``named`` reports, which every job writes for each of its windows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from reelmart.operators.periods import movie_window_totals, with_requested_windo
 from reelmart.operators.rankings import RANKING_COLUMNS, STANDARD_RULES, RankingRules, all_rankings
 from reelmart.operators.star import with_year_month
 from reelmart.plans.ledger import Ledger, next_month, pending_months
+from reelmart.plans.sql_reports import NamedReports
 from reelmart.scratch import materialize
 from reelmart.session import literal_frame
 from reelmart.sources.datasets import RatingSource, WithEvents
@@ -54,12 +56,17 @@ def write_reports(
     windows: Sequence[ReportWindow],
     folder: str,
     rules: RankingRules = STANDARD_RULES,
+    named: NamedReports | None = None,
 ) -> Reports:
     """Write the four rankings of each window into ``folder``, over its earlier files."""
+    if named and (taken := {*rules.movie_reports, *rules.genre_reports} & {*named.definitions}):
+        raise ValueError(f"these are the names of built-in rankings: {sorted(taken)}")
     totals = movie_window_totals(source.ratings(windows), windows)
     rankings = all_rankings(totals, source.movies(), ["window_start", "window_end"], rules)
     rankings = materialize(rankings)
     files = write_ranking_files(rankings, windows, folder, rules)
+    if named:
+        files += named.write(rankings.sparkSession, windows, folder)
     log.info("wrote %d report files for %d windows to %s", len(files), len(windows), folder)
     return Reports(windows, files, rankings)
 
@@ -70,9 +77,10 @@ def report_next_month(
     folder: str,
     today: date,
     rules: RankingRules = STANDARD_RULES,
+    named: NamedReports | None = None,
 ) -> Reports:
     """A scheduled run: report the month after the cursor, then move the cursor to it."""
-    reports = write_reports(source, [next_month(source, ledger, today)], folder, rules)
+    reports = write_reports(source, [next_month(source, ledger, today)], folder, rules, named)
     ledger.record(reports.windows)
     return reports
 
@@ -83,9 +91,10 @@ def backfill(
     folder: str,
     today: date,
     rules: RankingRules = STANDARD_RULES,
+    named: NamedReports | None = None,
 ) -> Reports:
     """Report every finished month that the ledger lacks, then record them all."""
-    reports = write_reports(source, pending_months(source, ledger, today), folder, rules)
+    reports = write_reports(source, pending_months(source, ledger, today), folder, rules, named)
     ledger.record(reports.windows)
     return reports
 
@@ -96,6 +105,7 @@ def report_range(
     start: str,
     end: str | None = None,
     rules: RankingRules = STANDARD_RULES,
+    named: NamedReports | None = None,
 ) -> Reports:
     """A manual run from ``start`` until before ``end``, or for one month. The cursor stays put.
 
@@ -107,7 +117,7 @@ def report_range(
     if request.mode != "manual":
         raise InvalidWindowError(f"expected dates as yyyy-M-d or yyyy-M, got {start!r} and {end!r}")
     window = ReportWindow(request.window_start, request.window_end)
-    return write_reports(source, [window], folder, rules)
+    return write_reports(source, [window], folder, rules, named)
 
 
 def report_requests(
@@ -136,6 +146,7 @@ def restate_late_months(
     folder: str,
     rules: RankingRules = STANDARD_RULES,
     loaded: Sequence[ReportWindow] = (),
+    named: NamedReports | None = None,
 ) -> Reports:
     """Reissue the reported months that have received events since they were last reported.
 
@@ -152,7 +163,7 @@ def restate_late_months(
         .select("year_month", F.col("at").alias("reported_at"))
     )
     months = sorted(ReportWindow.month(label) for (label,) in due.select("year_month").collect())
-    reports = write_reports(WithEvents(source, feed, loaded), months, folder, rules)
+    reports = write_reports(WithEvents(source, feed, loaded), months, folder, rules, named)
     if months:
         ledger.append(due)
     return reports

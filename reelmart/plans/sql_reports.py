@@ -1,17 +1,79 @@
-"""Reports that analysts write in Spark SQL, run without any change to job code."""
+"""Reports that analysts supply by name, run without any change to job code."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.filesystem import Location
 from reelmart.sources.report_files import write_report
 from reelmart.windows import ReportWindow
 
+Tables = Mapping[str, DataFrame]
+Definition = str | Callable[[Tables, ReportWindow], DataFrame]
+
 _SAFE_NAME = re.compile(r"\w[\w.-]*")
+_STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+
+
+class ReportError(RuntimeError):
+    """The named ``report`` could not be made."""
+
+    def __init__(self, report: str, cause: Exception):
+        super().__init__(f"the report {report} failed: {str(cause).strip().splitlines()[0]}")
+        self.report = report
+
+
+@dataclass(frozen=True)
+class NamedReports:
+    """Reports by name, each Spark SQL or a function of the tables and the window.
+
+    SQL sees the tables of ``open_tables`` under their names, which may have a layer, as in
+    ``fact.fact_ratings``. It gets the window's dates as ``:start`` and ``:end`` (exclusive), and
+    its first and last month as ``:start_month`` and ``:end_month``. Comparing ``year_month`` with
+    those two opens only the window's folders; the tables themselves are never filtered.
+
+    Reports run in a UTC session of their own, so they neither depend on the caller's time zone nor
+    disturb the caller's views.
+    """
+
+    definitions: Mapping[str, Definition]
+    open_tables: Callable[[SparkSession], Tables]
+
+    def __post_init__(self) -> None:
+        if unsafe := [name for name in self.definitions if not _SAFE_NAME.fullmatch(name)]:
+            raise ValueError(f"report names must be usable as file names: {unsafe}")
+
+    def write(self, spark: SparkSession, windows: Sequence[ReportWindow], folder: str) -> list[str]:
+        """Write ``<name>_<window>.csv`` for each window and report, or raise ``ReportError``."""
+        session, paths = _utc_session(spark), []
+        tables = self.open_tables(session)
+        for name, table in tables.items():
+            table.createTempView(f"`{name}`")
+        for window in windows:
+            # Analysing every report first keeps a typing error from leaving half a set of files.
+            results = {name: self._plan(session, tables, name, window) for name in self.definitions}
+            for name, result in results.items():
+                with _failing_as(name):
+                    paths.append(write_report(result, f"{folder}/{name}_{window.name}.csv"))
+        return paths
+
+    def _plan(
+        self, session: SparkSession, tables: Tables, name: str, window: ReportWindow
+    ) -> DataFrame:
+        definition = self.definitions[name]
+        bounds = {"start": window.start, "end": window.end}
+        months = {"start_month": window.year_month, "end_month": window.last_year_month}
+        with _failing_as(name):
+            if callable(definition):
+                return definition(tables, window)
+            return session.sql(_quote_layered_names(definition, tables), args=bounds | months)
 
 
 def read_report_definitions(spark: SparkSession, location: str) -> dict[str, str]:
@@ -33,32 +95,24 @@ def read_report_definitions(spark: SparkSession, location: str) -> dict[str, str
     return reports
 
 
-def run_sql_reports(
-    spark: SparkSession,
-    open_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
-    reports: Mapping[str, str],
-    window: ReportWindow,
-    folder: str,
-) -> dict[str, str]:
-    """Write each report to ``<name>_<window>.csv`` in ``folder``, and return the paths by name.
+@contextmanager
+def _failing_as(report: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise ReportError(report, error) from error
 
-    The SQL sees the tables of ``open_tables`` under their names, and the window's dates as the
-    parameters ``:start`` and ``:end``. It runs in a UTC session of its own, so it neither depends
-    on the caller's time zone nor disturbs the caller's views.
-    """
-    unsafe = [name for name in reports if not _SAFE_NAME.fullmatch(name)]
-    if unsafe:
-        raise ValueError(f"report names must be usable as file names: {unsafe}")
-    session = _utc_session(spark)
-    for name, table in open_tables(session).items():
-        table.createTempView(name)
-    bounds = {"start": window.start, "end": window.end}
-    # Analysing every report first keeps a typing error from leaving half a set of files.
-    results = {name: session.sql(text, args=bounds) for name, text in reports.items()}
-    return {
-        name: write_report(result, f"{folder}/{name}_{window.name}.csv")
-        for name, result in results.items()
-    }
+
+def _quote_layered_names(text: str, names: Iterable[str]) -> str:
+    """Make each ``layer.table`` one identifier, as temporary views belong to no database."""
+    layered = {name.lower() for name in names if "." in name}
+
+    def quote(match: re.Match) -> str:
+        name = match[0].replace("`", "").lower()
+        return f"`{name}`" if name in layered else match[0]
+
+    identifier = r"(?:\w+|`[^`]*`)"
+    return re.sub(rf"(?s){_STRING_OR_COMMENT}|{identifier}(?:\.{identifier})?", quote, text)
 
 
 def _utc_session(spark: SparkSession) -> SparkSession:

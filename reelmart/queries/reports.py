@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +13,21 @@ from reelmart.operators.periods import movie_totals
 from reelmart.operators.stacking import stack
 from reelmart.plans import ledger as progress
 from reelmart.plans import reporting
-from reelmart.plans.sql_reports import run_sql_reports
+from reelmart.plans.sql_reports import NamedReports, ReportError
+from reelmart.plans.warehouse import Warehouse
 from reelmart.queries.defaults import REPORT_MONTH, REPORT_YEAR, TODAY
 from reelmart.scratch import scratch_folder
 from reelmart.session import literal_frame
 from reelmart.sources.datasets import StagedData
-from reelmart.sources.report_files import read_report, read_report_lines, write_large_report
+from reelmart.sources.report_files import read_report, read_report_lines, write_report
 
-# Two reports as an analyst would write them.
+# Reports as an analyst would write them. Each compares stored columns with its window, so that the
+# rest of the table is skipped.
 EXAMPLE_SQL_REPORTS = {
     "ratings_by_value": """
         SELECT rating AS label, count(*) AS num_ratings, count(DISTINCT user_id) AS num_users
         FROM clean_ratings
-        WHERE rating_timestamp >= :start AND rating_timestamp < :end
+        WHERE rating_epoch >= unix_timestamp(:start) AND rating_epoch < unix_timestamp(:end)
         GROUP BY label
         ORDER BY label
     """,
@@ -31,11 +35,34 @@ EXAMPLE_SQL_REPORTS = {
         SELECT 'Q' || quarter(rating_timestamp) AS label,
                count(*) AS num_ratings, count(DISTINCT user_id) AS num_users
         FROM clean_ratings
-        WHERE rating_timestamp >= :start AND rating_timestamp < :end
+        WHERE rating_epoch >= unix_timestamp(:start) AND rating_epoch < unix_timestamp(:end)
+        GROUP BY label
+        ORDER BY label
+    """,
+}
+EXAMPLE_MONTHLY_REPORTS = {
+    "ratings_by_weekday": """
+        SELECT trim(d.day_of_week) AS label,
+               count(*) AS num_ratings, count(DISTINCT f.user_id) AS num_users
+        FROM fact.fact_ratings f JOIN dim.dim_date d ON d.date = to_date(f.rating_time)
+        WHERE f.year_month BETWEEN :start_month AND :end_month
+          AND f.rating_time >= :start AND f.rating_time < :end
+        GROUP BY label
+        ORDER BY label
+    """,
+    "ratings_by_listing": """
+        SELECT if(m.movie_id IS NULL, 'unlisted', 'listed') AS label,
+               count(*) AS num_ratings, count(DISTINCT f.user_id) AS num_users
+        FROM fact.fact_ratings f LEFT JOIN dim.dim_movie m ON m.movie_id = f.movie_id
+        WHERE f.year_month BETWEEN :start_month AND :end_month
+          AND f.rating_time >= :start AND f.rating_time < :end
         GROUP BY label
         ORDER BY label
     """,
 }
+EXAMPLE_FAULTY_REPORT = {"ratings_by_country": "SELECT country FROM fact.fact_ratings"}
+
+log = logging.getLogger(__name__)
 
 
 def top_10_movies_by_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +118,7 @@ def report_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the all-time ranking of every movie as a CSV report, and return it as read back."""
     chart = movie_rating_stats(spark, data_dir).orderBy(F.desc("avg_rating"), "movie_id")
-    path = write_large_report(chart, f"{_folder(spark)}/all_movies_by_avg_rating.csv")
+    path = write_report(chart, f"{_folder(spark)}/all_movies_by_avg_rating.csv")
     return read_report(spark, path, chart.schema.toDDL()).fillna("", ["title"])
 
 
@@ -99,16 +126,33 @@ def custom_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two reports given as SQL for the year, and return the rows of their files."""
 
     def open_tables(session: SparkSession) -> dict[str, DataFrame]:
-        clean = clean_ratings(StagedData(session, data_dir).table("ratings"))
+        staged = StagedData(session, data_dir).table("ratings")
+        clean = clean_ratings(staged.withColumn("rating_epoch", F.col("rating_timestamp")))
         users, days = star.user_dimension(clean), star.date_dimension(clean)
         return {"clean_ratings": clean, "dim_user": users, "dim_date": days}
 
-    files = run_sql_reports(spark, open_tables, EXAMPLE_SQL_REPORTS, REPORT_YEAR, _folder(spark))
-    schema = "label string, num_ratings bigint, num_users bigint"
-    return stack(
-        read_report(spark, path, schema).select(F.lit(name).alias("report"), "*")
-        for name, path in files.items()
-    )
+    named = NamedReports(EXAMPLE_SQL_REPORTS, open_tables)
+    return _labelled_rows(spark, named, named.write(spark, [REPORT_YEAR], _folder(spark)))
+
+
+def scheduled_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled runs with SQL reports. One fails in the second, so the third repeats it."""
+    data, root = StagedData(spark, data_dir), scratch_folder(spark, "warehouse")
+    warehouse, ledger, results = Warehouse(spark, root), _ledger_copy(data), []
+    warehouse.refresh(data.table("movies"), data.table("ratings"), strict=False)
+    folder = f"{root}/reports"
+    for run_no, extra in enumerate([{}, EXAMPLE_FAULTY_REPORT, {}], 1):
+        definitions = EXAMPLE_MONTHLY_REPORTS | extra
+        named = NamedReports(definitions, lambda session: Warehouse(session, root).tables())
+        try:
+            run = reporting.report_next_month(warehouse, ledger, folder, TODAY, named=named)
+        except ReportError as failure:
+            log.warning("run %d leaves the cursor where it was: %s", run_no, failure)
+            continue
+        labels = F.lit(run_no).alias("run_no"), F.lit(run.windows[0].year_month).alias("year_month")
+        rows = _labelled_rows(spark, named, run.files[-len(definitions) :])
+        results.append(rows.select(*labels, "*"))
+    return stack(results)
 
 
 def earliest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +221,14 @@ def _year_totals_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return movie_totals(data.ratings([REPORT_YEAR])), data.movies()
 
 
+def _labelled_rows(spark: SparkSession, named: NamedReports, files: list[str]) -> DataFrame:
+    schema = "label string, num_ratings bigint, num_users bigint"
+    return stack(
+        read_report(spark, path, schema).select(F.lit(name).alias("report"), "*")
+        for name, path in zip(named.definitions, files, strict=True)
+    )
+
+
 def _folder(spark: SparkSession) -> str:
     return scratch_folder(spark, "reports")
 

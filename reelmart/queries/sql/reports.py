@@ -89,6 +89,22 @@ CUSTOM_NAMED_REPORTS = f"""
     SELECT 'ratings_by_quarter', 'Q' || quarter(day), count(*), count(DISTINCT user_id)
     FROM clean WHERE {s.IN_2023} GROUP BY quarter(day)"""
 
+SCHEDULED_NAMED_REPORTS = f"""
+    WITH {s.CLEAN}, {s.FILMS},
+    runs AS (
+        SELECT run_no,
+            strftime(least({_LAST_FINISHED}, {_AFTER_CURSOR} + to_months(step)), '%Y-%m')
+                AS year_month
+        FROM (VALUES (1, 0), (3, 1)) successes(run_no, step)),
+    labelled AS (
+        SELECT run_no, year_month, user_id,
+            unnest(['ratings_by_weekday', 'ratings_by_listing']) AS report,
+            unnest([dayname(day), if(title IS NULL, 'unlisted', 'listed')]) AS label
+        FROM runs JOIN clean USING (year_month) LEFT JOIN films USING (movie_id))
+    SELECT run_no, year_month, report, label,
+           count(*) AS num_ratings, count(DISTINCT user_id) AS num_users
+    FROM labelled GROUP BY ALL"""
+
 EARLIEST_RATING = f"""
     WITH {s.CLEAN}
     SELECT coalesce(min(rating_time), TIMESTAMP '1995-01-01') AS earliest_time FROM clean"""

@@ -97,11 +97,14 @@ class WithEvents(RatingSource):
         return self.source.movies()
 
     def ratings(self, windows: Sequence[ReportWindow] | None = None) -> DataFrame:
-        pending = self.feed.where(~time_within("received_at", self.loaded))
-        events = clean_events(pending).select(*RATING_COLUMNS)
+        return self.source.ratings(windows).unionByName(self.pending(windows))
+
+    def pending(self, windows: Sequence[ReportWindow] | None = None) -> DataFrame:
+        """The clean events that the source lacks."""
+        events = self.feed.where(~time_within("received_at", self.loaded))
         if windows is not None:
-            events = events.where(time_within("rating_time", windows))
-        return self.source.ratings(windows).unionByName(events)
+            events = events.where(epoch_within("rating_timestamp", windows))
+        return clean_events(events).select(*RATING_COLUMNS)
 
 
 def stream_parquet(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,23 +53,25 @@ class Location:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def read_text(self) -> str:
-        stream = self.filesystem.open(self.hadoop_path)
-        try:
+        with closing(self.filesystem.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file, or give it new contents."""
+    def parts(self) -> list[Location]:
+        """The files that Spark has written into this folder, in the order of their tasks."""
+        names = [name for name in self.names() if name.startswith("part-")]
+        return [self.child(name) for name in sorted(names, key=lambda n: int(n.split("-")[1]))]
+
+    def write_text(self, text: str, followed_by: Iterable[Location] = ()) -> None:
+        """Create the file or give it new contents: the text, and then the bytes of other files."""
         filesystem = self.filesystem
         if filesystem.getUri().getScheme() == "file":
             # Otherwise every file gets a hidden checksum file beside it.
             filesystem = filesystem.getRawFileSystem()
-        stream = filesystem.create(self.hadoop_path, True)
-        try:
+        with closing(filesystem.create(self.hadoop_path, True)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+            for other in followed_by:
+                with closing(other.filesystem.open(other.hadoop_path)) as source:
+                    source.transferTo(stream)
 
     def publish_text(self, text: str) -> None:
         """Create a new file that readers see whole or not at all."""

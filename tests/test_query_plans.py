@@ -1,8 +1,14 @@
 """The physical plans have the shape that large data needs."""
 
+from datetime import date
+
 import pytest
 
 from reelmart import queries
+from reelmart.operators.periods import movie_window_totals
+from reelmart.plans import sql_reports
+from reelmart.sources.datasets import WithEvents
+from reelmart.windows import ReportWindow
 from tests.helpers import epoch, physical_plan
 
 QUERIES = queries.available()
@@ -51,3 +57,26 @@ def test_nothing_is_forced_into_one_task_or_a_broadcast(spark, odd_dir, no_broad
     plan = physical_plan(QUERIES[name](spark, odd_dir))
     for unwanted in ("SinglePartition", "Broadcast", "Cartesian", "Python", "Arrow"):
         assert unwanted not in plan
+
+
+def test_the_window_of_a_named_report_reaches_the_scan(spark, odd_dir, monkeypatch, capsys):
+    write = sql_reports.write_report
+
+    def explain_and_write(rows, path):
+        rows.explain("formatted")
+        return write(rows, path)
+
+    monkeypatch.setattr(sql_reports, "write_report", explain_and_write)
+    QUERIES["custom_named_reports"](spark, odd_dir)
+    assert capsys.readouterr().out.count(f"LessThan(rating_timestamp,{epoch('2024-01-01')})") == 2
+
+
+def test_restated_months_reach_the_scan_of_the_feed(odd, capsys):
+    events = WithEvents(odd, odd.table("rating_feed")).pending([ReportWindow.month("2023-03")])
+    events.explain("formatted")
+    assert f"LessThan(rating_timestamp,{epoch('2023-04-01')})" in capsys.readouterr().out
+
+
+def test_a_window_of_millennia_needs_no_table_of_days(odd, no_broadcast):
+    windows = [ReportWindow(date.min, date.max), ReportWindow.month("2023-03")]
+    assert "Broadcast" not in physical_plan(movie_window_totals(odd.ratings(), windows))

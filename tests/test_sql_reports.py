@@ -1,15 +1,18 @@
 """Reports that analysts supply as SQL."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from reelmart.plans.sql_reports import read_report_definitions, run_sql_reports
+from reelmart.plans.ledger import Ledger
+from reelmart.plans.reporting import report_next_month
+from reelmart.plans.sql_reports import NamedReports, ReportError, read_report_definitions
+from reelmart.plans.warehouse import Warehouse
 from reelmart.session import literal_frame
 from reelmart.sources.report_files import read_report, write_report
 from reelmart.windows import ReportWindow
-from tests.helpers import ratings_of, tuples
+from tests.helpers import movies_of, ratings_of, staged_ratings, tuples, unreadable
 
 MARCH = ReportWindow.month("2023-03")
 
@@ -26,22 +29,22 @@ def open_tables(session):
 
 
 def test_a_report_runs_in_utc_and_leaves_no_views_behind(spark, tmp_path):
-    files = run_sql_reports(spark, open_tables, {"days": DAYS}, MARCH, str(tmp_path))
-    assert files == {"days": f"{tmp_path}/days_2023-03-01.csv"}
-    assert Path(files["days"]).read_text() == 'day,"ratings, all"\n2023-03-31,1\n2023-03-01,1\n'
+    (file,) = NamedReports({"days": DAYS}, open_tables).write(spark, [MARCH], str(tmp_path))
+    assert file == f"{tmp_path}/days_2023-03-01.csv"
+    assert Path(file).read_text() == 'day,"ratings, all"\n2023-03-31,1\n2023-03-01,1\n'
     assert "fact_ratings" not in [row.viewName for row in spark.sql("SHOW VIEWS").collect()]
 
 
 def test_one_broken_report_keeps_all_from_being_written(spark, tmp_path):
     reports = {"days": DAYS, "broken": "SELECT missing FROM fact_ratings"}
-    with pytest.raises(AnalysisException):
-        run_sql_reports(spark, open_tables, reports, MARCH, str(tmp_path))
+    with pytest.raises(ReportError, match="report broken failed"):
+        NamedReports(reports, open_tables).write(spark, [MARCH], str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
-def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
+def test_a_name_cannot_lead_out_of_the_folder():
     with pytest.raises(ValueError, match="file names"):
-        run_sql_reports(spark, open_tables, {"../days": DAYS}, MARCH, str(tmp_path))
+        NamedReports({"../days": DAYS}, open_tables)
 
 
 def test_definitions_are_named_by_file_or_by_marker(spark, tmp_path):
@@ -52,9 +55,45 @@ def test_definitions_are_named_by_file_or_by_marker(spark, tmp_path):
     assert read_report_definitions(spark, str(tmp_path)) == expected
 
 
-@pytest.mark.parametrize("max_rows, is_one_file", [(3, True), (2, False)])
-def test_reports_of_any_size_are_written_whole(spark, tmp_path, max_rows, is_one_file):
+def test_awkward_texts_are_read_back_as_written(spark, tmp_path):
     rows, schema = [(1, ' a "b", \\'), (2, "two\nlines"), (3, None)], "n int, text string"
-    path = write_report(literal_frame(spark, rows, schema), str(tmp_path / "r.csv"), max_rows)
-    assert Path(path).is_file() == is_one_file
+    path = write_report(literal_frame(spark, rows, schema), str(tmp_path / "r.csv"))
     assert tuples(read_report(spark, path, schema)) == rows
+
+
+def test_a_report_of_any_size_replaces_the_one_file_in_one_format(spark, tmp_path, many_partitions):
+    path = tmp_path / "r.csv"
+    for size in (3, 30_000, 0):
+        report = spark.range(size).selectExpr("id", "'' AS blank", "array(1, 2) AS list")
+        write_report(report.orderBy(report.id.desc()), str(path))
+        lines = [f'{number},,"[1, 2]"' for number in reversed(range(size))]
+        assert path.read_text().splitlines() == ["id,blank,list", *lines]
+        assert list(tmp_path.iterdir()) == [path]
+
+
+def test_named_reports_run_under_the_cursor_and_open_only_their_months(spark, tmp_path):
+    root, folder = str(tmp_path / "house"), tmp_path / "reports"
+    warehouse, ledger = Warehouse(spark, root), Ledger(spark, str(tmp_path / "ledger"))
+    ratings = staged_ratings(spark, [(1, 1, 3.0, "2023-03-05"), (2, 1, 3.0, "2023-04-05")])
+    warehouse.refresh(movies_of(spark, [(1, "a", "X")]), ratings)
+    reports = {
+        "users": """
+            SELECT 'fact.fact_ratings' AS source, FACT.`fact_ratings`.user_id -- it's one column
+            FROM fact.fact_ratings WHERE year_month BETWEEN :start_month AND :end_month""",
+        "titles": lambda tables, window: tables["dim.dim_movie"].select("title"),
+    }
+
+    def run(definitions):
+        named = NamedReports(definitions, lambda session: Warehouse(session, root).tables())
+        return report_next_month(warehouse, ledger, str(folder), date(2023, 6, 1), named=named)
+
+    with pytest.raises(ReportError) as failure:
+        run(reports | {"ratio": "SELECT 1 / (user_id - 1) FROM dim.dim_user"})
+    assert failure.value.report == "ratio" and ledger.cursor() is None
+    with unreadable(tmp_path.rglob("year_month=2023-04/*.parquet")):
+        files = run(reports).files
+    assert ledger.cursor() == MARCH and sorted(files) == sorted(map(str, folder.iterdir()))
+    assert [Path(file).read_text() for file in files[4:]] == [
+        "source,user_id\nfact.fact_ratings,1\n",
+        "title\na\n",
+    ]
