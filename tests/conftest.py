@@ -25,6 +25,7 @@ def spark():
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedJobs": "50",
         "spark.ui.retainedStages": "50",
+        "spark.driver.memory": "3g",
     }
     session = start_session("reelmart tests", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +48,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
