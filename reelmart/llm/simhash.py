@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from reelmart.llm.arrays import flat_values, owners_of
-from reelmart.llm.documents import SPACED_WORD, let, texts_by_id, words_of
+from reelmart.llm.arrays import expand_ranges, flat_values, owners_of, take_ranges
+from reelmart.llm.documents import SPACED_WORD, texts_by_id
 from reelmart.llm.tasks import Columns, map_slices
+from reelmart.llm.words import Words
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.skew import join_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import keeps_only_result, materialize
 
 BITS = 64
+HASH_SEED = 42
 
 # There are 2 ** (radius + 1) - 1 tables.
 MAX_RADIUS = 6
@@ -59,33 +61,14 @@ def simhash_components(
 def fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, fingerprint)``: the bits that are set in over half of a text's shingle hashes.
 
-    A text of fewer words than a shingle is one shingle. The hash is XXH64 with the seed 42.
+    A text of fewer words than a shingle is one shingle. Nothing is shuffled.
     """
 
-    def hashes_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(
-            F.when(F.size(words) > 0, starts),
-            lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))),
-        )
-
-    hashes = let(words_of("text", SPACED_WORD), hashes_of)
-    # The halves of each sum count two bits. A text's shingles are added up before the shuffle.
-    half = BITS // 2
-    both = 1 << half | 1
-    sums = [f"sum(shiftright(hash, {bit}) & {both}L) AS votes_{bit}" for bit in range(half)]
-    counts = [f"votes_{bit} & {(1 << half) - 1}L" for bit in range(half)]
-    counts += [f"shiftright(votes_{bit}, {half})" for bit in range(half)]
-    bits = [
-        F.expr(f"if(2 * ({count}) > shingles, shiftleft(1L, {bit}), 0L)")
-        for bit, count in enumerate(counts)
-    ]
-    return (
-        texts.select("doc_id", F.explode_outer(hashes).alias("hash"))
-        .groupBy("doc_id")
-        .agg(F.count("hash").alias("shingles"), *map(F.expr, sums))
-        .select("doc_id", reduce(lambda low, high: low.bitwiseOR(high), bits).alias("fingerprint"))
-    )
+    def fingerprint(batch: pa.RecordBatch) -> Iterator[Columns]:
+        hashes, offsets = _hash_shingles(Words(batch["text"], SPACED_WORD), shingle_words)
+        yield batch["doc_id"], _majority_bits(hashes, offsets)
+
+    return map_slices(texts, fingerprint, "doc_id bigint, fingerprint bigint")
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
@@ -104,6 +87,29 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return [(mask + (1 << BITS - 1)) % (1 << BITS) - (1 << BITS - 1) for mask in masks]
 
 
+def _hash_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of each shingle's words joined by spaces, and the offsets between the texts."""
+    spaced, at = take_ranges(np.pad(words.data, (0, 1)), words.starts, words.ends + 1)
+    spaced[at[1:] - 1] = ord(" ")
+    first, end = words.offsets[:-1], words.offsets[1:]
+    starts, offsets = expand_ranges(first, np.minimum(np.maximum(end - size, first) + 1, end))
+    ends = np.minimum(starts + size, end[words.rows[starts]])
+    text, ranges = spaced.tobytes(), zip(at[starts].data, (at[ends] - 1).data)
+    hashes = (xxh64_intdigest(text[low:high], HASH_SEED) for low, high in ranges)
+    return np.fromiter(hashes, "<u8", len(starts)), offsets
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Count each text's votes a byte at a time: first its byte values, then the bits of those."""
+    sizes, cells = np.diff(offsets), 256 * owners_of(offsets)
+    bits_of_value = np.arange(256)[:, None] >> np.arange(8) & 1
+    votes = [
+        np.bincount(cells + values, minlength=256 * len(sizes)).reshape(-1, 256) @ bits_of_value
+        for values in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return np.packbits(2 * np.hstack(votes) > sizes[:, None], bitorder="little").view("<i8")
+
+
 def _links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Links that connect the same distinct ``(fingerprint, node)`` as all close pairs would.
 
