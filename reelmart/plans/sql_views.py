@@ -26,14 +26,23 @@ def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
 
 
 def _select_all(table: Table) -> str:
-    """A statement for the current rows of a table whose writes are all used in full."""
+    """A statement for the current rows of a table."""
     types = {_quoted(name): kind for name, kind in table.read().dtypes}
     root = Location(table.spark, table.path).uri()
-    folders = [_quoted(literal_path(f"{root}/{write}")) for write in table.version().writes]
-    if not folders:
+    version = table.version()
+    if not version.folders:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
         return f"SELECT {nulls} WHERE FALSE"
-    return " UNION ALL ".join(f"SELECT {', '.join(types)} FROM parquet.{f}" for f in folders)
+    selects = []
+    for write in version.writes:
+        folder = _quoted(literal_path(f"{root}/{write}"))
+        select = f"SELECT {', '.join(types)} FROM parquet.{folder}"
+        if table.partition_by:
+            # Later writes may have replaced some of this one's partitions.
+            used = [path.rpartition("=")[2] for path in version.folders if path.startswith(write)]
+            select += f" WHERE {table.partition_by} IN ({', '.join(map(repr, used))})"
+        selects.append(select)
+    return " UNION ALL ".join(selects)
 
 
 def _quoted(name: str) -> str:

@@ -86,12 +86,6 @@ class Warehouse(RatingSource):
         layered = {".".join(table.path.split("/")[-2:]): name for name, table in published.items()}
         return rows | {full_name: rows[name] for full_name, name in layered.items()}
 
-    def compact(self) -> None:
-        """Merge the files of the tables that loads have been appended to."""
-        for table in self.published().values():
-            if len(table.version().writes) > 1:
-                table.compact()
-
     def check_inputs(self, movies: DataFrame, ratings: DataFrame) -> DataFrame:
         """List what would stop a strict refresh, and return a verdict for each of the two keys."""
         violations = self.key_violations.replace(input_violations(movies, ratings, "dim_movie"))

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmart import schemas
+from reelmart.functions.numbers import RATING_SUM_TYPE
 from reelmart.operators import snapshots
-from reelmart.plans import catalogue, incremental
-from reelmart.plans.warehouse import Warehouse
-from reelmart.scratch import scratch_folder
+from reelmart.operators.stacking import stack
+from reelmart.plans import catalogue, incremental, maintenance
+from reelmart.plans.staging import StagingArea
+from reelmart.plans.warehouse import Warehouse, row_counts
+from reelmart.queries.defaults import INACTIVE_SINCE
+from reelmart.scratch import materialize, scratch_folder
+from reelmart.session import literal_frame
 from reelmart.sources.datasets import StagedData
 from reelmart.sources.tables import INITIAL_LOAD, Load
+from reelmart.windows import before
 
 
 def append_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +71,32 @@ def genre_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.genre_counts_as_of(data.ratings(), data.table("movie_snapshots"))
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take long inactive users out of a warehouse, and measure each table before and after."""
+    data, root = StagedData(spark, data_dir), scratch_folder(spark, "warehouse")
+    warehouse, staged = Warehouse(spark, root), StagingArea(spark, f"{root}/staging").ratings
+    no_movies = literal_frame(spark, [], schemas.MOVIES)
+    warehouse.refresh(no_movies, staged.replace(data.table("ratings")), strict=False)
+    names = ["clean_ratings", "fact_ratings", "dim_user", "dim_date"]
+    tables = {"staging_ratings": staged} | {name: warehouse.published()[name] for name in names}
+    sizes = materialize(row_counts({name: table.read() for name, table in tables.items()}))
+
+    latest = data.ratings().groupBy("user_id").agg(F.max("rating_time").alias("latest"))
+    maintenance.erase_users(warehouse, latest.where(before("latest", INACTIVE_SINCE)))
+    remains = stack(_remains(name, table.read()) for name, table in tables.items())
+    return sizes.toDF("table_name", "rows_before").join(remains, "table_name")
+
+
+def _remains(name: str, rows: DataFrame) -> DataFrame:
+    figures = [F.lit(name).alias("table_name"), F.count("*").alias("rows_after")]
+    if "user_id" in rows.columns:
+        figures.append(F.count_distinct("user_id").alias("users_after"))
+    if "rating" in rows.columns:
+        total = F.coalesce(F.sum(F.col("rating").cast(RATING_SUM_TYPE)), F.lit(0))
+        figures.append(total.cast(RATING_SUM_TYPE).alias("rating_sum_after"))
+    return rows.agg(*figures)
+
+
 def _export_then_feed(spark: SparkSession, data_dir: str) -> Iterator[tuple[Load, DataFrame]]:
     data = StagedData(spark, data_dir)
     yield INITIAL_LOAD, data.ratings()

@@ -13,3 +13,6 @@ LOOKUP_WINDOW = ReportWindow(date(2023, 2, 15), date(2023, 5, 1))
 
 # Models learn from the ratings before this day, and are tested on the rest.
 TRAINING_CUTOFF = date(2024, 1, 1)
+
+# Accounts without a clean rating since this day are erased.
+INACTIVE_SINCE = date(2022, 1, 1)

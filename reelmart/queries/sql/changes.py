@@ -87,3 +87,21 @@ GENRE_COUNTS_AS_OF = f"""
         FROM clean JOIN dated USING (movie_id)
         WHERE (day >= snapshot_date OR turn = 1) AND (day < next_date OR next_date IS NULL))
     GROUP BY year_month, genre"""
+
+ERASE_USERS = f"""
+    WITH {s.CLEAN},
+    erased AS (
+        SELECT user_id, true AS is_erased FROM clean
+        GROUP BY user_id HAVING max(day) < DATE '2022-01-01'),
+    layers AS (
+        SELECT 'staging_ratings' AS table_name, user_id, rating FROM ratings
+        UNION ALL SELECT unnest(['clean_ratings', 'fact_ratings']), user_id, rating FROM clean
+        UNION ALL SELECT DISTINCT 'dim_user', user_id, NULL FROM clean WHERE user_id IS NOT NULL)
+    SELECT table_name, count(*) AS rows_before, count(*) - count(is_erased) AS rows_after,
+           count(DISTINCT user_id) FILTER (is_erased IS NULL) AS users_after,
+           CAST(sum(rating) FILTER (is_erased IS NULL) AS DECIMAL(18, 1)) AS rating_sum_after
+    FROM layers LEFT JOIN erased USING (user_id) GROUP BY table_name
+    UNION ALL
+    SELECT 'dim_date', count(DISTINCT day), count(DISTINCT day) FILTER (is_erased IS NULL),
+           NULL, NULL
+    FROM clean LEFT JOIN erased USING (user_id)"""

@@ -3,6 +3,7 @@
 import pytest
 
 from reelmart.plans.incremental import append_ratings
+from reelmart.plans.maintenance import compact_partitions
 from reelmart.plans.sql_views import register_views
 from reelmart.plans.warehouse import Warehouse
 from reelmart.sources.tables import Load
@@ -37,6 +38,15 @@ def test_views_keep_their_version_until_they_are_registered_again(spark, warehou
     assert warehouse.ratings().count() == 3
 
 
+def test_a_view_leaves_out_the_months_that_a_later_write_has_replaced(spark, warehouse):
+    stored = [(1, 1, 3.0, "2024-01-05"), (1, 1, 3.0, "2024-02-05")]
+    warehouse.refresh_fact(ratings_of(spark, stored))
+    append_ratings(warehouse, ratings_of(spark, [(2, 1, 3.0, "2024-02-05")]), Load("2024-02"))
+    assert compact_partitions(warehouse.fact_ratings)
+    register_views(warehouse, "site_")
+    assert tuples(spark.table("site_fact.fact_ratings").select("rating_id")) == [(1,), (2,), (3,)]
+
+
 def test_the_view_of_an_empty_table_has_its_columns(spark, warehouse):
     warehouse.refresh_fact(ratings_of(spark, []))
     assert register_views(warehouse, "site_") == ["site_fact.fact_ratings"]
