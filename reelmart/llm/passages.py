@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import binary_array, flat_values, owners_of, run_bounds, take_ranges
 from reelmart.llm.chaining import Match, Passage, aligned_passages, chains, exact_blocks
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
+from reelmart.llm.joins import with_aggregates
 from reelmart.llm.spans import SPANS, cut_spans, merged_spans, repeated_windows
 from reelmart.llm.tasks import Columns, map_slices
 from reelmart.llm.words import Minimisers, Words, shingle_hashes
@@ -99,23 +100,17 @@ def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
     """The documents that have chains or doubtful windows, with the columns of ``_CHAINS``."""
     schema = "seed bigint, doc_id bigint, position int, is_first boolean"
     seeds = materialize(map_slices(texts, partial(_seeds, settings), schema))
-    origins = (
-        seeds.groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("position", F.expr("if(is_first, doc_id, NULL)")).alias("source_position"),
-            (F.count("*") > 2).alias("is_common"),
-            F.count_if("is_first").alias("documents"),
-        )
-        .where("documents > 1")
-    )
+    shared = with_aggregates(
+        seeds,
+        "seed",
+        source_id=F.min("doc_id"),
+        source_position=F.min_by("position", F.expr("if(is_first, doc_id, NULL)")),
+        last_id=F.max("doc_id"),
+        uses=F.count("*"),
+    ).where("source_id < last_id")
     # One entry per seed, so a list is bounded by the length of its own document.
-    match = F.struct("position", "source_id", "source_position", "is_common")
-    matches = (
-        join_lookup(seeds, origins.drop("documents"), "seed")
-        .groupBy("doc_id")
-        .agg(F.collect_list(match).alias("seeds"))
-    )
+    match = F.struct("position", "source_id", "source_position", F.expr("uses > 2 AS is_common"))
+    matches = shared.groupBy("doc_id").agg(F.collect_list(match).alias("seeds"))
     return map_slices(matches, partial(_chain, settings), _CHAINS, "seeds", _SEEDS_AT_ONCE)
 
 

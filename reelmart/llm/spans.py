@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import let, one_row_per_id, readable
-from reelmart.operators.skew import join_lookup
+from reelmart.llm.joins import with_aggregates
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -33,12 +33,7 @@ def covered_words(spans: Column) -> Column:
 
 def repeated_windows(windows: DataFrame) -> DataFrame:
     """The stored rows whose ``window`` hash an earlier document has; the first is ``source_id``."""
-    sources = (
-        windows.groupBy("window")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-        .where("source_id < last_id")
-    )
-    return join_lookup(windows, sources.drop("last_id"), "window").where("source_id < doc_id")
+    return with_aggregates(windows, "window", source_id=F.min("doc_id")).where("source_id < doc_id")
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
