@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.llm.documents import ID_HEADROOM
+from reelmart.operators.skew import measure_lookup
 from reelmart.scratch import materialize
 
 # A hot key holds at least one in this many drawn rows, which bounds the broadcasts of hot keys.
@@ -34,3 +36,23 @@ def with_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFram
     windowed = {name: total.over(Window.partitionBy(key)) for name, total in aggregates.items()}
     ordinary = rows.join(F.broadcast(totals), key, "left_anti").withColumns(windowed)
     return ordinary.unionByName(rows.join(F.broadcast(totals), key))
+
+
+def join_findings(
+    documents: DataFrame, findings: DataFrame, key: str = "doc_id", keep_others: bool = False
+) -> DataFrame:
+    """Join documents to their findings: at most one row per id, which is cheap to produce again.
+
+    If the ids of the findings are few enough to broadcast, only their documents are shuffled. With
+    ``keep_others``, documents without a finding stay too, with nulls.
+    """
+    ids, are_few = measure_lookup(materialize(findings.select(key)), ID_HEADROOM)
+    # Findings are nested lists, whose stored size says too little about their size in memory.
+    findings = findings.hint("merge")
+    if not are_few:
+        return documents.join(findings, key, "left" if keep_others else "inner")
+    matched = documents.join(F.broadcast(ids), key, "left_semi").join(findings, key)
+    if not keep_others:
+        return matched
+    others = documents.join(F.broadcast(ids), key, "left_anti")
+    return matched.unionByName(others, allowMissingColumns=True)

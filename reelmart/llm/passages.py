@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import binary_array, flat_values, owners_of, run_bounds, take_ranges
 from reelmart.llm.chaining import Match, Passage, aligned_passages, chains, exact_blocks
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
-from reelmart.llm.joins import with_aggregates
+from reelmart.llm.joins import join_findings, with_aggregates
 from reelmart.llm.spans import SPANS, cut_spans, merged_spans, repeated_windows
 from reelmart.llm.tasks import Columns, map_slices
 from reelmart.llm.words import Minimisers, Words, shingle_hashes
@@ -82,7 +82,7 @@ def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -
     texts = texts_by_id(documents)
     chained = _chain_documents(texts, settings)
     with_sources = _with_source_words(chained.select("doc_id", F.inline("chains")), texts)
-    work = texts.join(chained.drop("chains"), "doc_id").join(with_sources, "doc_id", "left")
+    work = join_findings(texts, chained.drop("chains")).join(with_sources, "doc_id", "left")
     findings = materialize(map_slices(work, partial(_align, settings), _FINDINGS))
     aligned = findings.where(F.col("window").isNull()).drop("window")
     long_seeds = findings.where(F.col("window").isNotNull()).drop("source_id", "identity")
@@ -119,7 +119,7 @@ def _with_source_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     """``(doc_id, chains)`` in which each chain has the word codes of its range of the source."""
     key = ["source_id", "low", "high"]
     ranges = found.groupBy("source_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(ranges, "source_id")
+    sources = join_findings(texts.withColumnRenamed("doc_id", "source_id"), ranges, "source_id")
     schema = "source_id bigint, low int, high int, words binary"
     excerpts = map_slices(sources, _excerpts, schema)
     return (

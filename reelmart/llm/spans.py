@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import let, one_row_per_id, readable
+from reelmart.llm.joins import join_findings
 from reelmart.operators.skew import join_lookup
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -54,7 +55,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     packed = one_row_per_id(documents).select("doc_id", F.struct("*").alias("document"))
     text, cuts = F.col("document.text"), F.coalesce("spans", F.array().cast(SPANS))
     kept = F.when(F.size(cuts) == 0, text).otherwise(_without(readable(text), cuts))
-    return packed.join(by_document, "doc_id", "left").select(
+    return join_findings(packed, by_document, keep_others=True).select(
         F.col("document").withField("text", kept).alias("document"),
         covered_words(cuts).alias("removed_words"),
         cuts.alias("spans"),

@@ -1,9 +1,11 @@
 """The economical joins give the rows of the plain ones, and move fewer of them."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm.joins import with_aggregates
+from reelmart.llm.joins import join_findings, with_aggregates
 from reelmart.scratch import materialize
+from reelmart.session import temporary_settings
 from tests.helpers import physical_plan, tuples
 
 
@@ -19,3 +21,14 @@ def test_aggregates_are_exact_after_one_shuffle_that_a_hot_key_stays_out_of(spar
 
 def test_no_rows_have_no_aggregates(spark):
     assert with_aggregates(spark.range(0), "id", uses=F.count("*")).count() == 0
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_documents_are_narrowed_only_by_ids_that_may_be_broadcast(spark, limit, how):
+    documents = spark.range(20).selectExpr("id AS doc_id", "string(id) AS text")
+    findings = spark.range(15, 25).selectExpr("id AS doc_id", "array(id) AS places")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = join_findings(documents, findings, keep_others=how == "left")
+        assert ("Broadcast" in physical_plan(joined)) == (limit != "-1")
+        assert tuples(joined) == tuples(documents.join(findings, "doc_id", how))
