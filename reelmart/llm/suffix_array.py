@@ -26,10 +26,10 @@ from reelmart.llm.arrays import (
     take_ranges,
 )
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
+from reelmart.llm.joins import join_findings, with_aggregates
 from reelmart.llm.spans import cut_spans, repeated_windows
 from reelmart.llm.tasks import Columns, map_slices
 from reelmart.llm.words import Minimisers, Words, shingle_hashes
-from reelmart.operators.skew import join_lookup
 from reelmart.scratch import keeps_only_result, materialize
 
 _SUFFIXES = "head bigint, suffix binary, doc_id bigint, position int, before binary"
@@ -53,8 +53,8 @@ def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     treated as in ``one_row_per_id``, and other columns are ignored.
     """
     texts = texts_by_id(documents)
-    starts = _shared_starts(texts, min_words)
-    suffixes = map_slices(texts.join(starts, "doc_id"), partial(_suffixes, min_words), _SUFFIXES)
+    with_starts = join_findings(texts, _shared_starts(texts, min_words))
+    suffixes = map_slices(with_starts, partial(_suffixes, min_words), _SUFFIXES)
     # Ranges of the whole order, not of heads, so that a ubiquitous passage fills many tasks.
     order = ["head", "suffix", "doc_id", "position"]
     array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -69,10 +69,9 @@ def _shared_starts(texts: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, positions)``: the minimisers that occur in more than one document."""
     schema = "head bigint, doc_id bigint, position int"
     heads = materialize(map_slices(texts, partial(_heads, min_words), schema))
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    shared = heads.groupBy("head").agg(is_shared).where("is_shared").select("head")
     return (
-        join_lookup(heads, shared, "head", "left_semi")
+        with_aggregates(heads, "head", first_id=F.min("doc_id"), last_id=F.max("doc_id"))
+        .where("first_id < last_id")
         .groupBy("doc_id")
         .agg(F.collect_list("position").alias("positions"))
     )
