@@ -33,11 +33,17 @@ from reelmart.session import literal_frame
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 _FOUND = "asker bigint, point bigint, vec_id bigint, score double"
-_PRODUCTS_AT_ONCE = 1 << 21
+_PRODUCTS_AT_ONCE = 1 << 20
+
+# A task holds one block: at most 32 MB of doubles, unless the least block size asks for more.
+MAX_BLOCK_VALUES = 1 << 22
 
 
 class Search(NamedTuple):
-    """How to search. ``sample_size`` bounds the rows that scale the curves and size the windows."""
+    """How to search. ``sample_size`` bounds the rows that scale the curves and size the windows.
+
+    ``block_size`` is the least number of vectors in a block.
+    """
 
     recall: float = 0.98
     curves: int = 8
@@ -45,6 +51,10 @@ class Search(NamedTuple):
     block_size: int = 1024
     sample_size: int = 512
 
+    def block_size_for(self, reach: int, width: int) -> int:
+        """A query is shuffled once for each block that it visits, so blocks grow with its reach."""
+        return max(self.block_size, min(reach // 2, MAX_BLOCK_VALUES // width))
+
 
 @keeps_only_result
 def nearest_neighbours(
@@ -70,7 +80,8 @@ def nearest_neighbours(
     sample = drawn.limit(search.sample_size).toArrow()["embedding"].combine_chunks()
     places = _places(points, fit_curves(_directions(sample), search.curves, search.dimensions))
     reach = _needed_reach(_exact_neighbours(askers, points, wanted), places, search.recall)
-    found = _search_windows(points, places, max(reach, wanted), search.block_size, wanted)
+    block_size = search.block_size_for(reach, width)
+    found = _search_windows(points, places, max(reach, wanted), block_size, wanted)
     asker_of = points.where("asks").select("embedding", F.col("point").alias("asker"))
     by_vector = asker_of.join(found, "asker")
     answers = (
@@ -191,12 +202,12 @@ def _nearest_in_block(
     if not block.num_rows:
         return
     held, last = _directions(block["embedding"]), max(len(block) - wanted, 0)
-    step = max(_PRODUCTS_AT_ONCE // held.size, 1)
+    step = max(_PRODUCTS_AT_ONCE // len(block), 1)
     for some in (askers[first : first + step] for first in range(0, len(askers), step)):
         rough = _directions(some["embedding"]) @ held.T
         # The last digits of a matrix product depend on its shape, so near ties are scored again.
         rows, columns = np.nonzero(rough >= np.partition(rough, last)[:, [last]] - 1e-12)
-        scores = _cosines(some["embedding"].take(rows), block["embedding"].take(columns))
+        scores = _cosines(some["embedding"], rows, block["embedding"], columns)
         ids, offsets = flat_values(block["ids"].take(columns))
         pair = owners_of(offsets)
         order = np.lexsort((ids.to_numpy(), -scores[pair], rows[pair]))
@@ -217,7 +228,14 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cosines(first: pa.Array, second: pa.Array) -> np.ndarray:
-    left, right = _matrix(first), _matrix(second)
-    lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
-    return (left * right).sum(axis=1) / lengths
+def _cosines(
+    first: pa.Array, first_rows: np.ndarray, second: pa.Array, second_rows: np.ndarray
+) -> np.ndarray:
+    """The cosines of pairs of rows, a bounded number at a time, since a whole block may tie."""
+    scores, step = np.empty(len(first_rows)), max(_PRODUCTS_AT_ONCE // len(first[0]), 1)
+    for pairs in (slice(at, at + step) for at in range(0, len(scores), step)):
+        left = _matrix(first.take(first_rows[pairs]))
+        right = _matrix(second.take(second_rows[pairs]))
+        lengths = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+        scores[pairs] = (left * right).sum(axis=1) / lengths
+    return scores

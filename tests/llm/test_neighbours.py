@@ -56,6 +56,20 @@ def test_clustered_vectors_reach_the_recall_with_narrow_windows(spark, monkeypat
     assert search.curves * 2 * reaches[0] < len(vectors) / 3
 
 
+def test_wide_windows_take_few_blocks_of_bounded_size():
+    search = Search(block_size=16)
+    assert [search.block_size_for(reach, 64) for reach in (0, 30, 5000)] == [16, 16, 2500]
+    assert search.block_size_for(10**9, 64) * 64 == neighbours.MAX_BLOCK_VALUES
+
+
+def test_vectors_without_structure_reach_the_recall_in_small_steps(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PRODUCTS_AT_ONCE", 200)
+    vectors = dict(enumerate(np.random.default_rng(14).normal(size=(1500, 32)).tolist()))
+    corpus = embeddings_of(spark, list(vectors.items()))
+    found = nearest_neighbours(corpus.where("vec_id % 25 = 0"), corpus, search=Search(block_size=4))
+    assert recall(tuples(found), brute_force(vectors, range(0, 1500, 25))) >= 0.95
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark, no_broadcast):
     vectors = dict.fromkeys(range(10, 50), [1.0, 2.0])
     vectors |= {1: [2.0, 4.0], 2: [-1.0, 0.0], 3: [0.0, 3.0]}
