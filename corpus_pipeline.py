@@ -67,8 +67,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, text, n_tokens, ids)``, with the text as the ids decode; null is empty."""
+    # The earlier stages have grown the executors' heaps, which leaves less memory to Python.
     return (
-        ByteBpe(spark, RANKS_FILE)
+        ByteBpe(spark, RANKS_FILE, slice_bytes=1 << 20, remembered_chunks=400_000)
         .round_trip(one_row_per_id(docs))
         .select(
             "doc_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import flat_values, list_array
 from reelmart.llm.documents import readable
 from reelmart.llm.tasks import SLICE_SIZE, Columns, PerWorker, map_slices, slices
-from reelmart.llm.vocabulary import Vocabulary, load_vocabulary
+from reelmart.llm.vocabulary import REMEMBERED_CHUNKS, Vocabulary, load_vocabulary
 
 # Each slice of text is looked up among all remembered chunks, so larger slices are cheaper.
 ENCODED_BYTES = 4 << 20
@@ -26,10 +26,20 @@ class ByteBpe:
     Every method gives one row per input row, also for null and repeated ids, and ignores other
     columns. A null text or id list counts as empty. Texts of any length are taken whole, and no
     special token is added or recognised.
+
+    A worker encodes ``slice_bytes`` of text at a time, and keeps the ids of ``remembered_chunks``
+    words. Lower values trade speed for memory and change no result.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.vocabulary = PerWorker(spark, Vocabulary, load_vocabulary(path))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        slice_bytes: int = ENCODED_BYTES,
+        remembered_chunks: int = REMEMBERED_CHUNKS,
+    ):
+        self.vocabulary = PerWorker(spark, Vocabulary, load_vocabulary(path), remembered_chunks)
+        self.slice_bytes = slice_bytes
 
     def encode(self, documents: DataFrame, with_offsets: bool = True) -> DataFrame:
         """``(doc_id, ids, starts, ends)`` from ``(doc_id, text)``.
@@ -48,7 +58,7 @@ class ByteBpe:
         schema = "doc_id bigint, ids array<int>"
         if with_offsets:
             schema += ", starts array<int>, ends array<int>"
-        return map_slices(_texts(documents), encode, schema, size=ENCODED_BYTES)
+        return map_slices(_texts(documents), encode, schema, size=self.slice_bytes)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``(doc_id, head, text, tail)`` from ``(doc_id, ids)``.
@@ -74,12 +84,13 @@ class ByteBpe:
 
         def there_and_back(batch: pa.RecordBatch) -> Iterator[Columns]:
             ids = list_array(*shared.get().encode(batch["text"]))
+            pa.default_memory_pool().release_unused()
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             for part in slices([encoded], "ids", SLICE_SIZE // 8):
                 yield part["doc_id"], part["ids"], _decoded_bytes(shared.get(), part["ids"])
 
         schema = "doc_id bigint, ids array<int>, decoded binary"
-        return map_slices(_texts(documents), there_and_back, schema, size=ENCODED_BYTES)
+        return map_slices(_texts(documents), there_and_back, schema, size=self.slice_bytes)
 
 
 def _texts(documents: DataFrame) -> DataFrame:

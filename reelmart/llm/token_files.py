@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import binary_array, run_bounds
 from reelmart.llm.binary_files import FILE_BYTES, read_files, write_files
-from reelmart.llm.bpe import ENCODED_BYTES, ByteBpe
+from reelmart.llm.bpe import ByteBpe
 from reelmart.llm.documents import texts_by_id
 from reelmart.llm.grammar import Grammar, compress, expand
 from reelmart.llm.tasks import Columns, map_batches, map_slices, slices
@@ -87,10 +87,10 @@ def write_token_files(
     repeated ids are treated as in ``one_row_per_id``, other columns are ignored, and an empty table
     gives an empty index.
     """
-    spark, shared = documents.sparkSession, tokenizer.vocabulary
+    spark, shared, slice_bytes = documents.sparkSession, tokenizer.vocabulary, tokenizer.slice_bytes
 
     def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-        for batch in slices(batches, "text", ENCODED_BYTES):
+        for batch in slices(batches, "text", slice_bytes):
             ids, offsets = shared.get().encode(batch["text"])
             yield from _shards(batch["doc_id"].to_numpy(), ids, offsets, end_id, shard_tokens)
 

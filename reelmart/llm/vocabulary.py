@@ -62,13 +62,14 @@ class Vocabulary:
     each chunk when a worker first meets it, and later occurrences are filled in by array lookups.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_chunks: int = REMEMBERED_CHUNKS):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._bytes, self._byte_offsets = flat_bytes(pa.array(_token_bytes(self._tokenizer)))
         self._token_sizes = np.diff(self._byte_offsets)
+        self._max_chunks = remembered_chunks
         self._chunks = pa.array([], pa.binary())
         self._chunk_ids = np.zeros(0, np.int32)
         self._chunk_offsets = np.zeros(1, np.int64)
@@ -135,7 +136,7 @@ class Vocabulary:
     def _forget_latest(self) -> None:
         """Frequent chunks are met early, so the latest are the least worth keeping."""
         sizes = offsets_of(pc.binary_length(self._chunks).to_numpy())
-        kept = min(REMEMBERED_CHUNKS, np.searchsorted(sizes, REMEMBERED_BYTES, "right") - 1)
+        kept = min(self._max_chunks, np.searchsorted(sizes, REMEMBERED_BYTES, "right") - 1)
         self._chunks = self._chunks[:kept]
         self._chunk_offsets = self._chunk_offsets[: kept + 1]
         self._chunk_ids = self._chunk_ids[: self._chunk_offsets[-1]]

@@ -11,7 +11,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelmart.llm import vocabulary
 from reelmart.llm.arrays import list_array
 from reelmart.llm.bpe import ByteBpe
 from reelmart.llm.queries import RANKS_FILE, TOKENIZER_FILE
@@ -45,9 +44,8 @@ def bpe(spark):
 
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
-def test_cutting_and_forgetting_chunks_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(vocabulary, "REMEMBERED_CHUNKS", 50)
-    ours, theirs = Vocabulary(load_vocabulary(name)), tiktoken_encoding(name)
+def test_cutting_and_forgetting_chunks_changes_no_id(name):
+    ours, theirs = Vocabulary(load_vocabulary(name), remembered_chunks=50), tiktoken_encoding(name)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(TEXTS)
