@@ -4,8 +4,9 @@ Seeds are minimisers. Each occurrence of a seed is matched with the first, so ma
 occurrences, not their square. A document's matches with each source are chained, and only then are
 the source's words around each chain fetched and aligned.
 
-Where a seed occurs more than twice, its first occurrence need not lie in the copied passage. Text
-around such seeds that no alignment has explained is seeded again, with seeds as long as a passage.
+Where a seed occurs more than twice, its first occurrence need not lie in the copied passage. Seeds
+that no chain accounts for are therefore matched and chained once more, in pairs. Text around such
+seeds that still no alignment explains is seeded a last time, with seeds as long as a passage.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from reelmart.llm.arrays import binary_array, flat_values, owners_of, run_bounds
 from reelmart.llm.chaining import Match, Passage, aligned_passages, chains, exact_blocks
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
 from reelmart.llm.joins import join_findings, with_aggregates
+from reelmart.llm.seed_pairs import PAIRS, SharedSeeds, match_pairs, nearby_pairs
 from reelmart.llm.spans import SPANS, cut_spans, merged_spans, repeated_windows
 from reelmart.llm.tasks import Columns, map_slices
 from reelmart.llm.words import Minimisers, Words, shingle_hashes
@@ -33,7 +35,8 @@ from reelmart.scratch import keeps_only_result, materialize
 _CHAINS = f"""
     doc_id bigint,
     chains array<struct<source_id: bigint, low: int, high: int, matches: array<array<int>>>>,
-    doubts {SPANS}
+    doubts {SPANS},
+    pairs {PAIRS}
 """
 _FINDINGS = "doc_id bigint, start int, end int, identity double, source_id bigint, window bigint"
 _SEEDS_AT_ONCE = 1 << 17
@@ -69,10 +72,10 @@ def remove_passages(documents: DataFrame, settings: Sensitivity = Sensitivity())
 def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -> DataFrame:
     """``(doc_id, start, end, identity, source_id)``: word spans that an earlier document has too.
 
-    Every verbatim passage is covered. An edited one is found if two of its seeds are intact, which
-    is all the likelier the longer it is. Spans may overlap. The document of smallest id keeps its
-    copy, and repeats within one document are no passages. White space and the case of A to Z don't
-    count, and words are compared by their hashes.
+    Every verbatim passage is covered. An edited one needs two intact seeds that, singly or as a
+    pair, first occur in its source, which is all the likelier the longer it is. Spans may overlap.
+    The document of smallest id keeps its copy, and repeats within one document are no passages.
+    White space and the case of A to Z don't count, and words are compared by their hashes.
 
     A null, empty or short text has no passages, and long texts count whole. Null and repeated ids
     are treated as in ``one_row_per_id``, and other columns are ignored.
@@ -82,7 +85,8 @@ def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -
     texts = texts_by_id(documents)
     chained = _chain_documents(texts, settings)
     with_sources = _with_source_words(chained.select("doc_id", F.inline("chains")), texts)
-    work = join_findings(texts, chained.drop("chains")).join(with_sources, "doc_id", "left")
+    doubts = chained.groupBy("doc_id").agg(F.flatten(F.collect_list("doubts")).alias("doubts"))
+    work = join_findings(texts, doubts).join(with_sources, "doc_id", "left")
     findings = materialize(map_slices(work, partial(_align, settings), _FINDINGS))
     aligned = findings.where(F.col("window").isNull()).drop("window")
     long_seeds = findings.where(F.col("window").isNotNull()).drop("source_id", "identity")
@@ -97,7 +101,14 @@ def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -
 
 @keeps_only_result
 def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
-    """The documents that have chains or doubtful windows, with the columns of ``_CHAINS``."""
+    """``(doc_id, chains, doubts)``: up to two rows for each document that has some of either."""
+    by_seeds = _chain_single_seeds(texts, settings)
+    by_pairs = _chain_matches(match_pairs(by_seeds).withColumn("is_common", F.lit(False)), settings)
+    return by_seeds.union(by_pairs).drop("pairs").where("size(chains) + size(doubts) > 0")
+
+
+@keeps_only_result
+def _chain_single_seeds(texts: DataFrame, settings: Sensitivity) -> DataFrame:
     schema = "seed bigint, doc_id bigint, position int, is_first boolean"
     seeds = materialize(map_slices(texts, partial(_seeds, settings), schema))
     shared = with_aggregates(
@@ -108,8 +119,13 @@ def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
         last_id=F.max("doc_id"),
         uses=F.count("*"),
     ).where("source_id < last_id")
-    # One entry per seed, so a list is bounded by the length of its own document.
-    match = F.struct("position", "source_id", "source_position", F.expr("uses > 2 AS is_common"))
+    return _chain_matches(shared.withColumn("is_common", F.col("uses") > 2), settings)
+
+
+def _chain_matches(shared: DataFrame, settings: Sensitivity) -> DataFrame:
+    """``_CHAINS`` for the documents of some matched seeds."""
+    # One entry per seed or end of a pair, so a list is bounded by the length of its own document.
+    match = F.struct("position", "source_id", "source_position", "is_common")
     matches = shared.groupBy("doc_id").agg(F.collect_list(match).alias("seeds"))
     return map_slices(matches, partial(_chain, settings), _CHAINS, "seeds", _SEEDS_AT_ONCE)
 
@@ -140,19 +156,27 @@ def _seeds(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _chain(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
-    seeds, offsets = flat_values(batch["seeds"])
-    position, source_id, source_position, is_common = map(np.asarray, seeds.flatten())
-    doc_ids, row = batch["doc_id"].to_numpy(), owners_of(offsets)
+    entries, offsets = flat_values(batch["seeds"])
+    seeds = SharedSeeds(owners_of(offsets), *map(np.asarray, entries.flatten()))
+    seeds = seeds.take(np.lexsort((seeds.position, seeds.row)))
+    row, position, source_id, source_position, _ = seeds
+    doc_ids, is_loose = batch["doc_id"].to_numpy(), np.ones(len(row), bool)
     found, doubts = [[] for _ in doc_ids], [[] for _ in doc_ids]
     anchors = np.stack([row, source_id, source_position - position, position])
     for at, source, matches in _matches_by_source(anchors[:, source_id < doc_ids[row]], settings):
+        own = slice(offsets[at], offsets[at + 1])
         for chain in chains(matches, settings.seed_words - 1, max_gap=settings.min_words):
-            if chain[-1].ends()[0] - chain[0].target >= settings.min_chain():
+            start, end = chain[0].target, chain[-1].ends()[0]
+            if end - start >= settings.min_chain():
                 found[at].append((source, *_within_source_range(chain, settings.min_words)))
-    for at, start, end in _doubtful_windows(row, position, is_common, settings):
+            # A long chain that is mostly matches accounts for the seeds in its gaps too.
+            if sum(match.length for match in chain) >= max(settings.min_words, (end - start) / 2):
+                is_loose[own][slice(*np.searchsorted(position[own], [start, end]))] = False
+    for at, start, end in _doubtful_windows(seeds, settings):
         doubts[at].append((start, end))
-    rows = [at for at in range(len(doc_ids)) if found[at] or doubts[at]]
-    yield doc_ids[rows], [found[at] for at in rows], [doubts[at] for at in rows]
+    farthest = settings.min_words - settings.seed_words
+    pairs = nearby_pairs(seeds.take(is_loose), len(doc_ids), settings.seed_words, farthest)
+    yield doc_ids, found, doubts, pairs
 
 
 def _matches_by_source(
@@ -190,12 +214,9 @@ def _within_source_range(chain: list[Match], margin: int) -> tuple[int, int, lis
     return low, high, [[target, source - low, length] for target, source, length in chain]
 
 
-def _doubtful_windows(
-    row: np.ndarray, position: np.ndarray, is_common: np.ndarray, settings: Sensitivity
-) -> Iterator[tuple[int, int, int]]:
+def _doubtful_windows(seeds: SharedSeeds, settings: Sensitivity) -> Iterator[tuple[int, int, int]]:
     """By row, the possible starts of passages whose seeds are all shared and one is common."""
-    order = np.lexsort((position, row))
-    row, position, is_common = row[order], position[order], is_common[order]
+    row, position, _, _, is_common = seeds
     step, last_seed = settings.seed_step(), settings.min_words - settings.seed_words
     bounds = run_bounds(row, np.cumsum(np.diff(position, prepend=0) > step))
     stretch = owners_of(bounds)

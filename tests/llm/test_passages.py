@@ -1,6 +1,7 @@
 """Chains equal quadratic chaining, and copied passages are found with and without edits."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from reelmart.llm.chaining import GAP_COST, Match, aligned_passages, chain_scores, edit_distance
 from reelmart.llm.documents import SPACED_WORD
 from reelmart.llm.passages import Sensitivity, find_passages, remove_passages
+from reelmart.llm.seed_pairs import SharedSeeds, nearby_pairs
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents_of,
@@ -21,6 +23,7 @@ from tests.llm.corpora import (
 )
 
 MATCHES = st.builds(Match, st.integers(0, 300), st.integers(0, 300), st.integers(1, 20))
+PLACES = st.tuples(st.integers(0, 2), st.integers(0, 20))
 SHORT_TEXTS = st.lists(st.integers(0, 3), max_size=12)
 
 
@@ -103,5 +106,38 @@ def test_verbatim_passages_are_found_where_every_seed_first_occurs_elsewhere(spa
     assert {row.document.doc_id: positions_in(row.spans) for row in rows} == expected
 
 
+@pytest.mark.parametrize("piece_words, stride", [(8, 4), (20, 20), (30, 10)])
+def test_an_edited_copy_is_found_where_earlier_texts_quote_every_part(spark, piece_words, stride):
+    rng = random.Random(11)
+    passage = prose(rng, 150)
+    quotes = [passage[at : at + piece_words] for at in range(0, len(passage), stride)]
+    parts = {at: prose(rng, 20) + quote + prose(rng, 20) for at, quote in enumerate(quotes * 6)}
+    parts[1000] = prose(rng, 30) + passage + prose(rng, 30)
+    parts[1001] = prose(rng, 10) + with_edits(rng, passage, 12) + prose(rng, 10)
+    texts = {doc_id: " ".join(own) for doc_id, own in parts.items()}
+    found = find_passages(documents_of(spark, texts)).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {(1001, 1000)}
+    assert positions_in(found) == set(range(10, len(parts[1001]) - 10))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.dictionaries(PLACES, st.tuples(st.integers(-1, 1), st.integers(0, 12)), max_size=30))
+def test_seeds_are_paired_as_by_trying_all_pairs(sources):
+    seeds = [(*place, *source, source[1] % 3 > 0) for place, source in sorted(sources.items())]
+    firsts = sorted({(seed[0], *seed[2:]): SharedSeeds(*seed) for seed in seeds[::-1]}.values())
+    expected = [
+        (left.row, left.position, right.position)
+        for left, right in combinations(firsts, 2)
+        if left.row == right.row and 3 <= right.position - left.position <= 8
+        if left.is_common or right.is_common
+        if left.source_id != right.source_id
+        or not 0 < right.source_position - left.source_position <= 8
+    ]
+    *numbers, is_common = np.array(seeds, np.int64).reshape(-1, 5).T
+    by_row = nearby_pairs(SharedSeeds(*numbers, is_common > 0), 3, 3, 8).to_pylist()
+    found = [(row, pair["left"], pair["right"]) for row, own in enumerate(by_row) for pair in own]
+    assert sorted(found) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_passages(documents_of(spark, {})).count() == 0
