@@ -41,6 +41,9 @@ _CHAINS = f"""
 _FINDINGS = "doc_id bigint, start int, end int, identity double, source_id bigint, window bigint"
 _SEEDS_AT_ONCE = 1 << 17
 
+# About the mean length of a word in prose. Seeds of shorter words are a window's last choice.
+_AMPLE_WORD_BYTES = 5
+
 
 class Sensitivity(NamedTuple):
     """A passage has ``min_words`` words, and ``min_identity`` by word edit distance.
@@ -147,7 +150,8 @@ def _with_source_words(found: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _seeds(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
     words = Words(batch["text"], SPACED_WORD)
-    seeds = Minimisers(words, settings.seed_words, settings.seed_window)
+    ample_bytes = _AMPLE_WORD_BYTES * settings.seed_words
+    seeds = Minimisers(words, settings.seed_words, settings.seed_window, ample_bytes)
     rows = words.rows[seeds.starts]
     order = np.argsort(seeds.hashes, kind="stable")
     is_first = np.zeros(len(rows), bool)

@@ -12,6 +12,7 @@ from reelmart.llm.arrays import (
     ODD_CONSTANT,
     expand_ranges,
     flat_bytes,
+    offsets_of,
     owners_of,
     run_bounds,
     scramble,
@@ -60,12 +61,21 @@ class Minimisers:
     so about ``2 / (window - size + 2)`` of all places are chosen (Roberts et al., 2004; Schleimer
     et al., 2003). Minimiser ``i`` starts at word ``starts[i]``, and the windows that chose it cover
     the words from ``left[i]`` up to ``right[i]``.
+
+    Short words are the frequent ones, and unrelated texts share runs of them by chance. Runs of
+    under ``ample_bytes`` bytes therefore rank after all others, the shortest last (after Jain et
+    al., 2020). Every window still chooses one.
     """
 
-    def __init__(self, words: Words, size: int, window: int):
+    def __init__(self, words: Words, size: int, window: int, ample_bytes: int = 0):
         hashes = shingle_hashes(words.hashes, size)
+        ranks = hashes >> 32
+        if ample_bytes:
+            bytes_before = offsets_of(words.ends - words.starts)
+            lacking = np.clip(ample_bytes - (bytes_before[size:] - bytes_before[:-size]), 0, 255)
+            ranks = lacking.view(np.uint64) << 24 | ranks >> 8
         # The low half holds the place, which also gives ties to the leftmost.
-        least = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+        least = ranks << 32 | np.arange(len(hashes), dtype=np.uint64)
         for step in _doubling_steps(window - size + 1):
             least = np.minimum(least[:-step], least[step:])
         windows = words.window_starts(window)

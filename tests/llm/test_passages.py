@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from reelmart.llm.chaining import GAP_COST, Match, aligned_passages, chain_score
 from reelmart.llm.documents import SPACED_WORD
 from reelmart.llm.passages import Sensitivity, find_passages, remove_passages
 from reelmart.llm.seed_pairs import SharedSeeds, nearby_pairs
+from reelmart.llm.words import Minimisers, Words
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents_of,
@@ -139,5 +141,16 @@ def test_seeds_are_paired_as_by_trying_all_pairs(sources):
     assert sorted(found) == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(["a", "of", "the", "harbour", "lighthouse"]), max_size=30))
+def test_every_window_has_a_seed_and_avoids_short_words_if_it_can(own):
+    chosen = Minimisers(Words(pa.array([" ".join(own)]), SPACED_WORD), 3, 8, ample_bytes=15)
+    sizes = [min(len("".join(own[at : at + 3])), 15) for at in range(len(own) - 2)]
+    for window in range(len(own) - 7):
+        (seed,) = chosen.starts[(chosen.left <= window) & (window + 8 <= chosen.right)]
+        assert window <= seed <= window + 5
+        assert sizes[seed] == max(sizes[window : window + 6])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_passages(documents_of(spark, {})).count() == 0
