@@ -16,6 +16,9 @@ GAP_COST = 0.05
 # Beyond its outer seeds, an alignment goes on while two equal words follow within a few words.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), sum(skip)))[1:]
 
+# An edit near the end of a shortest passage leaves a lone equal word, after one of these skips.
+_LONE_SKIPS = [(1, 1), (0, 1), (1, 0), (2, 2), (3, 3)]
+
 
 class Match(NamedTuple):
     """``length`` words that start at ``target`` in one text and at ``source`` in the other."""
@@ -126,13 +129,15 @@ def aligned_passages(
     ends with equal words. It never spans a gap of more edits than the shortest passage may have, so
     original text between two copied passages is not taken for a copy.
     """
-    path = _without_overlaps(blocks)
-    if not path:
+    core = _without_overlaps(blocks)
+    if not core:
         return
-    (first,) = _mirrored(path[:1], target, source)
-    earlier = _mirrored(_continuation(target[::-1], source[::-1], first), target, source)
-    path = [*earlier, *path, *_continuation(target, source, path[-1])]
-    if path[-1].ends()[0] - path[0].target < min_words:
+    for lone_skips in ((), _LONE_SKIPS):
+        earlier = _lead_in(target, source, core[0], lone_skips)
+        path = [*earlier, *core, *_continuation(target, source, core[-1], lone_skips)]
+        if path[-1].ends()[0] - path[0].target >= min_words:
+            break
+    else:
         return
     edits = [0]
     for block, later in pairwise(path):
@@ -184,16 +189,27 @@ def _mirrored(blocks: Sequence[Match], target: np.ndarray, source: np.ndarray) -
     ]
 
 
-def _continuation(target: np.ndarray, source: np.ndarray, last: Match) -> list[Match]:
+def _lead_in(
+    target: np.ndarray, source: np.ndarray, first: Match, lone_skips: Sequence[tuple[int, int]] = ()
+) -> list[Match]:
+    """The blocks that precede ``first``, as ``_continuation`` finds them in the reversed texts."""
+    (last,) = _mirrored([first], target, source)
+    return _mirrored(_continuation(target[::-1], source[::-1], last, lone_skips), target, source)
+
+
+def _continuation(
+    target: np.ndarray, source: np.ndarray, last: Match, lone_skips: Sequence[tuple[int, int]] = ()
+) -> list[Match]:
     """The blocks that follow ``last`` after a few edits each."""
+    steps = [(*skip, 2) for skip in _SKIPS] + [(*skip, 1) for skip in lone_skips]
     target_end, source_end = last.ends()
     theirs = source[source_end:].tolist()
     ours = target[target_end : target_end + 2 * len(theirs)].tolist()
     blocks, here, there = [], 0, 0
     while True:
-        for our_skip, their_skip in _SKIPS:
-            pair = ours[here + our_skip : here + our_skip + 2]
-            if len(pair) == 2 and pair == theirs[there + their_skip : there + their_skip + 2]:
+        for our_skip, their_skip, size in steps:
+            run = ours[here + our_skip : here + our_skip + size]
+            if len(run) == size and run == theirs[there + their_skip : there + their_skip + size]:
                 break
         else:
             return blocks

@@ -1,8 +1,8 @@
 """Passages that documents copy from earlier ones with or without edits: seed, chain and align.
 
-Seeds are minimisers. Each occurrence of a seed is matched with the first, so matches are as many as
-occurrences, not their square. A document's matches with each source are chained, and only then are
-the source's words around each chain fetched and aligned.
+Seeds are all runs of a few words, or their minimisers. Each occurrence of a seed is matched with
+the first, so matches are as many as occurrences, not their square. A document's matches with each
+source are chained, and only then are the source's words around each chain fetched and aligned.
 
 Where a seed occurs more than twice, its first occurrence need not lie in the copied passage. Seeds
 that no chain accounts for are therefore matched and chained once more, in pairs. Text around such
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import binary_array, flat_values, owners_of, run_bounds, take_ranges
 from reelmart.llm.chaining import Match, Passage, aligned_passages, chains, exact_blocks
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
-from reelmart.llm.joins import join_findings, with_aggregates
+from reelmart.llm.joins import join_findings
 from reelmart.llm.seed_pairs import PAIRS, SharedSeeds, match_pairs, nearby_pairs
+from reelmart.llm.seeds import shared_seeds
 from reelmart.llm.spans import SPANS, cut_spans, merged_spans, repeated_windows
 from reelmart.llm.tasks import Columns, map_slices
 from reelmart.llm.words import Minimisers, Words, shingle_hashes
@@ -48,20 +50,34 @@ _AMPLE_WORD_BYTES = 5
 class Sensitivity(NamedTuple):
     """A passage has ``min_words`` words, and ``min_identity`` by word edit distance.
 
-    A seed has ``seed_words`` words, and every ``seed_window`` consecutive words hold one.
+    A seed has ``seed_words`` words, and every ``seed_window`` consecutive words hold one. An edit
+    in every fifth word leaves only runs of four, so by default each of those is a seed. Longer
+    seeds or wider windows cost less, and miss some edited passages.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 16
+    seed_words: int = 4
+    seed_window: int = 4
 
     def seed_step(self) -> int:
         """The greatest distance from one seed of a text to the next."""
         return self.seed_window - self.seed_words + 1
 
+    def min_seeds(self) -> int:
+        """The seeds that any passage keeps, or else one. An edit breaks ``seed_words`` at most."""
+        if self.seed_step() > 1:
+            return 1
+        unbroken = self.min_words * (1 - self.seed_words * (1 - self.min_identity))
+        return max(ceil(round(unbroken, 9)) - self.seed_words + 1, 1)
+
     def min_chain(self) -> int:
-        """A chain needs two seeds that don't overlap, unless a verbatim passage may have fewer."""
+        """A chain spans the seeds that a passage keeps.
+
+        Of minimisers it needs two that don't overlap, unless a verbatim passage may have fewer.
+        """
+        if self.seed_step() == 1:
+            return self.min_seeds()
         certain = self.min_words - self.seed_words - 2 * (self.seed_step() - 1)
         return min(self.seed_words, certain) + 1
 
@@ -75,8 +91,8 @@ def remove_passages(documents: DataFrame, settings: Sensitivity = Sensitivity())
 def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -> DataFrame:
     """``(doc_id, start, end, identity, source_id)``: word spans that an earlier document has too.
 
-    Every verbatim passage is covered. An edited one needs two intact seeds that, singly or as a
-    pair, first occur in its source, which is all the likelier the longer it is. Spans may overlap.
+    Every verbatim passage is covered. An edited one needs intact seeds that, singly or as a pair,
+    first occur in its source. By default every passage keeps seven or more. Spans may overlap.
     The document of smallest id keeps its copy, and repeats within one document are no passages.
     White space and the case of A to Z don't count, and words are compared by their hashes.
 
@@ -112,17 +128,7 @@ def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
 
 @keeps_only_result
 def _chain_single_seeds(texts: DataFrame, settings: Sensitivity) -> DataFrame:
-    schema = "seed bigint, doc_id bigint, position int, is_first boolean"
-    seeds = materialize(map_slices(texts, partial(_seeds, settings), schema))
-    shared = with_aggregates(
-        seeds,
-        "seed",
-        source_id=F.min("doc_id"),
-        source_position=F.min_by("position", F.expr("if(is_first, doc_id, NULL)")),
-        last_id=F.max("doc_id"),
-        uses=F.count("*"),
-    ).where("source_id < last_id")
-    return _chain_matches(shared.withColumn("is_common", F.col("uses") > 2), settings)
+    return _chain_matches(shared_seeds(texts, partial(_seeds, settings)), settings)
 
 
 def _chain_matches(shared: DataFrame, settings: Sensitivity) -> DataFrame:
@@ -148,15 +154,15 @@ def _with_source_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
-    words = Words(batch["text"], SPACED_WORD)
-    ample_bytes = _AMPLE_WORD_BYTES * settings.seed_words
-    seeds = Minimisers(words, settings.seed_words, settings.seed_window, ample_bytes)
-    rows = words.rows[seeds.starts]
-    order = np.argsort(seeds.hashes, kind="stable")
-    is_first = np.zeros(len(rows), bool)
-    is_first[order[run_bounds(seeds.hashes[order], rows[order])[:-1]]] = True
-    yield seeds.hashes, batch["doc_id"].take(rows), words.positions(seeds.starts), is_first
+def _seeds(settings: Sensitivity, batch: pa.RecordBatch) -> Columns:
+    words, size = Words(batch["text"], SPACED_WORD), settings.seed_words
+    if settings.seed_step() == 1:
+        starts = words.window_starts(size)
+        hashes = shingle_hashes(words.hashes, size)[starts].view(np.int64)
+    else:
+        seeds = Minimisers(words, size, settings.seed_window, _AMPLE_WORD_BYTES * size)
+        starts, hashes = seeds.starts, seeds.hashes
+    return hashes, batch["doc_id"].to_numpy()[words.rows[starts]], words.positions(starts)
 
 
 def _chain(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -172,13 +178,15 @@ def _chain(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
         for chain in chains(matches, settings.seed_words - 1, max_gap=settings.min_words):
             start, end = chain[0].target, chain[-1].ends()[0]
             if end - start >= settings.min_chain():
-                found[at].append((source, *_within_source_range(chain, settings.min_words)))
+                found[at].append((source, *_within_source_range(chain, 2 * settings.min_words)))
             # A long chain that is mostly matches accounts for the seeds in its gaps too.
             if sum(match.length for match in chain) >= max(settings.min_words, (end - start) / 2):
                 is_loose[own][slice(*np.searchsorted(position[own], [start, end]))] = False
     for at, start, end in _doubtful_windows(seeds, settings):
         doubts[at].append((start, end))
     farthest = settings.min_words - settings.seed_words
+    # Overlapping seeds would multiply the pairs, and lead to the same sources.
+    is_loose &= source_position % max(settings.seed_words // settings.seed_step(), 1) == 0
     pairs = nearby_pairs(seeds.take(is_loose), len(doc_ids), settings.seed_words, farthest)
     yield doc_ids, found, doubts, pairs
 

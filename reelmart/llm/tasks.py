@@ -58,6 +58,26 @@ def map_slices(
     return map_batches(rows, run, schema)
 
 
+def bucket_count(spark: SparkSession, items: float, per_bucket: int) -> int:
+    """Enough buckets to keep each small, and to give every task several."""
+    return max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(items / per_bucket))
+
+
+def map_buckets(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for work that takes all rows with one value of ``bucket`` at a time."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def run(bucket):
+        (batch,) = bucket.combine_chunks().to_batches()
+        typed = (list(map(_as_type, columns, fields.types)) for columns in work(batch))
+        return pa.Table.from_batches([pa.record_batch(own, schema=fields) for own in typed], fields)
+
+    return rows.groupBy("bucket").applyInArrow(run, struct)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], sized_by: str, size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:

@@ -97,6 +97,37 @@ def test_edited_copies_are_found_and_other_texts_are_left_alone(spark):
     assert 0.9 < found[0].identity < 0.95
 
 
+def planted(spark, parts: dict[int, list[str]]) -> dict[int, set[int]]:
+    """The covered positions of each document that has some."""
+    texts = {doc_id: " ".join(own) for doc_id, own in parts.items()}
+    found = find_passages(documents_of(spark, texts)).collect()
+    return {row.doc_id: positions_in(p for p in found if p.doc_id == row.doc_id) for row in found}
+
+
+def test_short_copies_are_found_with_a_fifth_of_their_words_changed(spark):
+    rng = random.Random(12)
+    parts, expected = {}, {}
+    for at, (size, first) in enumerate([(50, 1), (60, 2), (100, 2)] * 8):
+        passage = prose(rng, size)
+        # The damage is made up for the test: evenly spread, or crowded at the start.
+        changed = range(first, size, 5 if at % 2 else 4)[: size // 5]
+        copy = ["other" if place in changed else word for place, word in enumerate(passage)]
+        parts[at] = prose(rng, 20) + passage + prose(rng, 20)
+        parts[100 + at] = prose(rng, 10) + copy + prose(rng, 10)
+        expected[100 + at] = set(range(10, 10 + size))
+    assert planted(spark, parts) == expected
+
+
+def test_a_passage_is_found_whose_seeds_are_partly_hot(spark):
+    rng = random.Random(13)
+    refrain = prose(rng, 3) * 100
+    parts = dict.fromkeys(range(2, 1500), refrain)
+    parts[0] = parts[1] = prose(rng, 20) + refrain[:20] + prose(rng, 10)
+    texts = {doc_id: " ".join(own) for doc_id, own in parts.items()}
+    rows = remove_passages(documents_of(spark, texts)).select("document.doc_id", "removed_words")
+    assert dict(rows.collect()) == dict.fromkeys(parts, 300) | {0: 0, 1: 50, 2: 0}
+
+
 def test_verbatim_passages_are_found_where_every_seed_first_occurs_elsewhere(spark, no_broadcast):
     rng = random.Random(10)
     texts = {doc_id: " ".join(rng.choices("ab", k=rng.randrange(90))) for doc_id in range(70)}
