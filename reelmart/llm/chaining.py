@@ -126,8 +126,9 @@ def aligned_passages(
     """The stretches of the target that align well enough, given the exact blocks of one chain.
 
     Identity is one minus the share of word edits among the aligned columns. A passage starts and
-    ends with equal words. It never spans a gap of more edits than the shortest passage may have, so
-    original text between two copied passages is not taken for a copy.
+    ends with equal words. Length and identity hold for the passage as a whole. It comes in pieces,
+    however short, where a gap has more edits than the shortest passage may have, so that original
+    text in such a gap is not taken for a copy.
     """
     core = _without_overlaps(blocks)
     if not core:
@@ -145,10 +146,14 @@ def aligned_passages(
         gaps = target[target_end : later.target], source[source_end : later.source]
         edits.append(edit_distance(*(gap.tolist() for gap in gaps)))
     most = round(min_words * (1 - min_identity), 9)
-    breaks = [at for at, cost in enumerate(edits) if cost > most]
-    for low, high in pairwise([0, *breaks, len(path)]):
-        inner_edits = edits[low + 1 : high]
-        yield from _similar_stretches(path[low:high], inner_edits, min_words, min_identity)
+    for first, last, identity in _similar_stretches(path, edits[1:], min_words, min_identity):
+        start = path[first].target
+        for at in range(first + 1, last + 1):
+            if edits[at] > most:
+                end, resumed = _unmatched(target, source, path[at - 1], path[at])
+                yield Passage(start, end, identity)
+                start = resumed
+        yield Passage(start, path[last].ends()[0], identity)
 
 
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
@@ -219,10 +224,23 @@ def _continuation(
         blocks.append(Match(target_end + here - length, source_end + there - length, length))
 
 
+def _unmatched(
+    target: np.ndarray, source: np.ndarray, block: Match, later: Match
+) -> tuple[int, int]:
+    """The bounds of the target's words between two blocks that neither of them continues into."""
+    ahead = _continuation(target[: later.target], source[: later.source], block)
+    target_end, source_end = block.ends()
+    behind = _lead_in(target[target_end:], source[source_end:], Match(*_gap(block, later), 1))
+    return [block, *ahead][-1].ends()[0], target_end + behind[0].target if behind else later.target
+
+
 def _similar_stretches(
     path: Sequence[Match], gap_edits: Sequence[int], min_words: int, min_identity: float
-) -> Iterator[Passage]:
-    """From left to right, the longest stretches of blocks that keep the identity."""
+) -> Iterator[tuple[int, int, float]]:
+    """The first block, last block and identity of the longest stretches that keep the identity.
+
+    A stretch that overlaps the one before it is given from the last block of that one.
+    """
     lengths = np.array([block.length for block in path])
     columns = np.cumsum(lengths + [0, *(max(_gap(*pair)) for pair in pairwise(path))])
     edits = np.cumsum([0, *gap_edits])
@@ -231,12 +249,9 @@ def _similar_stretches(
     best_ahead = np.maximum.accumulate(balance[::-1])
     opening = balance - (1 - min_identity) * lengths - 1e-9
     farthest = len(path) - 1 - np.searchsorted(best_ahead, opening)
-    first = 0
-    while first < len(path):
-        last = farthest[first]
-        start, end = path[first].target, path[last].ends()[0]
-        if end - start >= min_words:
+    reached = -1
+    for first, last in enumerate(farthest.tolist()):
+        if last > reached and path[last].ends()[0] - path[first].target >= min_words:
             width = columns[last] - columns[first] + lengths[first]
-            yield Passage(start, end, float(1 - (edits[last] - edits[first]) / width))
-            first = last
-        first += 1
+            yield max(first, reached), last, float(1 - (edits[last] - edits[first]) / width)
+            reached = last

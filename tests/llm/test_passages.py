@@ -118,6 +118,23 @@ def test_short_copies_are_found_with_a_fifth_of_their_words_changed(spark):
     assert planted(spark, parts) == expected
 
 
+def test_short_pieces_beside_a_deleted_or_added_sentence_go_and_the_added_one_stays(spark):
+    rng = random.Random(14)
+    first, second, third, fourth = (prose(rng, size) for size in (101, 90, 200, 60))
+    parts = {
+        1: first + second + third + fourth,
+        2: first[:45] + first[56:],
+        3: second[:45] + prose(rng, 15) + second[45:],
+        4: third[:160] + prose(rng, 20) + third[180:],
+        5: fourth[:30] + prose(rng, 20) + fourth[30:],
+    }
+    assert planted(spark, parts) == {
+        2: set(range(90)),
+        3: {*range(45), *range(60, 105)},
+        4: {*range(160), *range(180, 200)},
+    }
+
+
 def test_a_passage_is_found_whose_seeds_are_partly_hot(spark):
     rng = random.Random(13)
     refrain = prose(rng, 3) * 100
