@@ -14,7 +14,8 @@ from reelmart.llm.arrays import true_ranges
 GAP_COST = 0.05
 
 # Beyond its outer seeds, an alignment goes on while two equal words follow within a few words.
-_SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), sum(skip)))[1:]
+MAX_SKIP = 4
+_SKIPS = sorted(product(range(MAX_SKIP + 1), repeat=2), key=lambda skip: (max(skip), sum(skip)))[1:]
 
 # An edit near the end of a shortest passage leaves a lone equal word, after one of these skips.
 _LONE_SKIPS = [(1, 1), (0, 1), (1, 0), (2, 2), (3, 3)]
@@ -156,6 +157,26 @@ def aligned_passages(
         yield Passage(start, path[last].ends()[0], identity)
 
 
+def passages_between(
+    target: np.ndarray, source: np.ndarray, min_words: int, min_identity: float, seed_words: int
+) -> Iterator[Passage]:
+    """The passages of one short text in another, from all their shared runs of ``seed_words``."""
+    # With a false column at its end, a step of one more than a row's length follows a diagonal.
+    table = np.zeros((len(target) + seed_words, len(source) + 1), bool)
+    table[: len(target), :-1] = target[:, None] == source
+    is_equal, step = table.ravel(), len(source) + 2
+    seeds = np.flatnonzero(is_equal)
+    for word in range(1, seed_words):
+        seeds = seeds[is_equal[seeds + word * step]]
+    runs: dict[int, int] = {}
+    for seed in seeds[::-1].tolist():
+        runs[seed] = runs.pop(seed + step, 0) + 1
+    matches = sorted(Match(*divmod(seed, step - 1), length) for seed, length in runs.items())
+    for chain in chains(matches, seed_words - 1, max_gap=min_words):
+        blocks = [Match(here, there, length + seed_words - 1) for here, there, length in chain]
+        yield from aligned_passages(target, source, blocks, min_words, min_identity)
+
+
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     """The Levenshtein distance, a column at a time in bit vectors (Myers, 1999)."""
     places: dict[int, int] = {}

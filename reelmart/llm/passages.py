@@ -6,7 +6,8 @@ source are chained, and only then are the source's words around each chain fetch
 
 Where a seed occurs more than twice, its first occurrence need not lie in the copied passage. Seeds
 that no chain accounts for are therefore matched and chained once more, in pairs. Text around such
-seeds that still no alignment explains is seeded a last time, with seeds as long as a passage.
+seeds that still no alignment explains is seeded again, with seeds as long as a passage. Whatever
+these short cuts leave is tried with the other earlier holders of its seeds, in ``hidden_sources``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import binary_array, flat_values, owners_of, run_bounds, take_ranges
 from reelmart.llm.chaining import Match, Passage, aligned_passages, chains, exact_blocks
 from reelmart.llm.documents import SPACED_WORD, texts_by_id
+from reelmart.llm.hidden_sources import RUNS, Reach, hidden_passages, seed_runs
 from reelmart.llm.joins import join_findings
 from reelmart.llm.seed_pairs import PAIRS, SharedSeeds, match_pairs, nearby_pairs
 from reelmart.llm.seeds import shared_seeds
@@ -38,7 +40,8 @@ _CHAINS = f"""
     doc_id bigint,
     chains array<struct<source_id: bigint, low: int, high: int, matches: array<array<int>>>>,
     doubts {SPANS},
-    pairs {PAIRS}
+    pairs {PAIRS},
+    runs {RUNS}
 """
 _FINDINGS = "doc_id bigint, start int, end int, identity double, source_id bigint, window bigint"
 _SEEDS_AT_ONCE = 1 << 17
@@ -60,6 +63,9 @@ class Sensitivity(NamedTuple):
     seed_words: int = 4
     seed_window: int = 4
 
+    def reach(self) -> Reach:
+        return Reach(self.min_words, self.min_identity, self.seed_words)
+
     def seed_step(self) -> int:
         """The greatest distance from one seed of a text to the next."""
         return self.seed_window - self.seed_words + 1
@@ -91,8 +97,8 @@ def remove_passages(documents: DataFrame, settings: Sensitivity = Sensitivity())
 def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -> DataFrame:
     """``(doc_id, start, end, identity, source_id)``: word spans that an earlier document has too.
 
-    Every verbatim passage is covered. An edited one needs intact seeds that, singly or as a pair,
-    first occur in its source. By default every passage keeps seven or more. Spans may overlap.
+    Every verbatim passage is covered. An edited one is aligned from its intact seeds, of which by
+    default it keeps seven or more, whichever other documents have them too. Spans may overlap.
     The document of smallest id keeps its copy, and repeats within one document are no passages.
     White space and the case of A to Z don't count, and words are compared by their hashes.
 
@@ -103,6 +109,14 @@ def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -
         raise ValueError("a seed must fit into its window, and that into a passage")
     texts = texts_by_id(documents)
     chained = _chain_documents(texts, settings)
+    found = _align_documents(texts, chained.where("size(chains) + size(doubts) > 0"), settings)
+    runs = chained.select("doc_id", "runs").where("size(runs) > 0")
+    return found.unionByName(hidden_passages(texts, runs, found, settings.reach())).distinct()
+
+
+@keeps_only_result
+def _align_documents(texts: DataFrame, chained: DataFrame, settings: Sensitivity) -> DataFrame:
+    """The passages of the chains, and the verbatim ones among the doubts."""
     with_sources = _with_source_words(chained.select("doc_id", F.inline("chains")), texts)
     doubts = chained.groupBy("doc_id").agg(F.flatten(F.collect_list("doubts")).alias("doubts"))
     work = join_findings(texts, doubts).join(with_sources, "doc_id", "left")
@@ -120,10 +134,10 @@ def find_passages(documents: DataFrame, settings: Sensitivity = Sensitivity()) -
 
 @keeps_only_result
 def _chain_documents(texts: DataFrame, settings: Sensitivity) -> DataFrame:
-    """``(doc_id, chains, doubts)``: up to two rows for each document that has some of either."""
+    """``(doc_id, chains, doubts, runs)``: up to two rows for a document, only one with runs."""
     by_seeds = _chain_single_seeds(texts, settings)
     by_pairs = _chain_matches(match_pairs(by_seeds).withColumn("is_common", F.lit(False)), settings)
-    return by_seeds.union(by_pairs).drop("pairs").where("size(chains) + size(doubts) > 0")
+    return by_seeds.union(by_pairs.withColumn("runs", F.array().cast(RUNS))).drop("pairs")
 
 
 @keeps_only_result
@@ -188,7 +202,8 @@ def _chain(settings: Sensitivity, batch: pa.RecordBatch) -> Iterator[Columns]:
     # Overlapping seeds would multiply the pairs, and lead to the same sources.
     is_loose &= source_position % max(settings.seed_words // settings.seed_step(), 1) == 0
     pairs = nearby_pairs(seeds.take(is_loose), len(doc_ids), settings.seed_words, farthest)
-    yield doc_ids, found, doubts, pairs
+    runs = seed_runs(seeds, doc_ids, settings.reach(), settings.min_seeds())
+    yield doc_ids, found, doubts, pairs, runs
 
 
 def _matches_by_source(

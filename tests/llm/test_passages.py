@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmart.llm import hidden_sources
 from reelmart.llm.chaining import GAP_COST, Match, aligned_passages, chain_scores, edit_distance
 from reelmart.llm.documents import SPACED_WORD
 from reelmart.llm.passages import Sensitivity, find_passages, remove_passages
@@ -135,6 +136,29 @@ def test_short_pieces_beside_a_deleted_or_added_sentence_go_and_the_added_one_st
     }
 
 
+@pytest.mark.parametrize("tile_side", [3, 1000])
+def test_partial_copies_do_not_hide_the_source(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(hidden_sources, "_TILE_SIDE", tile_side)
+    rng = random.Random(15)
+    parts, expected = {}, {}
+    for changed in range(2, 50):
+        passage = prose(rng, 52)
+        copy = [*passage[:changed], "other", *passage[changed + 1 :]]
+        for own in [passage[:49], passage[3:]] * 4 + [passage, copy]:
+            parts[len(parts)] = prose(rng, changed % 3) + own + prose(rng, changed % 5)
+        expected[len(parts) - 1] = set(range(changed % 3, changed % 3 + 52))
+    assert planted(spark, parts) == expected
+
+
+def test_every_edited_copy_in_one_text_is_found(spark):
+    rng = random.Random(16)
+    passage = prose(rng, 60)
+    copy = ["other" if at % 12 == 6 else word for at, word in enumerate(passage)]
+    parts = {at: prose(rng, 9) + passage[at : at + 20] + prose(rng, 9) for at in range(0, 60, 10)}
+    parts |= {100: passage, 101: copy + prose(rng, 80) + copy + prose(rng, 20) + copy}
+    assert planted(spark, parts) == {101: {*range(60), *range(140, 200), *range(220, 280)}}
+
+
 def test_a_passage_is_found_whose_seeds_are_partly_hot(spark):
     rng = random.Random(13)
     refrain = prose(rng, 3) * 100
