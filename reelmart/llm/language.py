@@ -21,6 +21,7 @@ from reelmart.llm.arrays import (
     expand_ranges,
     flat_bytes,
     flat_values,
+    offsets_of,
     owners_of,
     take_ranges,
 )
@@ -32,20 +33,35 @@ from reelmart.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-# The model is broadcast. It holds at most this many scores, and no longer word than this.
-MAX_MODEL_SCORES = 1 << 24
+# The model is broadcast. It grows linearly with the languages, and holds no longer word than this.
 MAX_WORD_LENGTH = 40
 
 # The ``size`` of features that are whole words, not n-grams.
 _WORD = 0
 
 
+class SparseScores(NamedTuple):
+    """Between consecutive ``offsets``, the languages that have a feature and its score in each."""
+
+    offsets: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+    lacking: np.float32
+
+    def table(self, features: np.ndarray, languages: int) -> np.ndarray:
+        """A row for each of some features, with its score in every language."""
+        entries, by_feature = expand_ranges(self.offsets[features], self.offsets[features + 1])
+        table = np.full((len(features), languages), self.lacking)
+        table[owners_of(by_feature), self.languages[entries]] = self.values[entries]
+        return table
+
+
 class LanguageModel(NamedTuple):
-    """``scores[n][i, j]`` is the log frequency of the n-gram ``features[n][i]`` in language j."""
+    """``scores[n]`` has the log frequencies of the n-grams ``features[n]`` in the languages."""
 
     languages: list[str]
     features: list[pa.Array]
-    scores: list[np.ndarray]
+    scores: list[SparseScores]
 
 
 def train_language_model(
@@ -58,8 +74,7 @@ def train_language_model(
 
     A language with more than ``documents_per_language`` rows is represented by a sample of about
     that many whole texts, drawn by their hashes. Copies of a text count once. Each language keeps
-    its ``features_per_size`` most frequent words and n-grams of every size; fewer where the model
-    would exceed its bound.
+    its ``features_per_size`` most frequent words and n-grams of every size.
     """
     labelled = documents.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), readable("text").alias("text")
@@ -78,9 +93,8 @@ def train_language_model(
         counts = materialize(partial.groupBy("lang", "size", "feature").agg(uses))
         totals = counts.groupBy("lang", "size").agg(uses).collect()
         languages = sorted({row.lang for row in totals})
-        affordable = MAX_MODEL_SCORES // max(len(totals) * len(languages), 1)
-        by_uses, kept = [F.desc("uses"), "feature"], min(features_per_size, affordable)
-        frequent = top_rows(counts, by_uses, kept, per=["lang", "size"]).toArrow()
+        by_uses = [F.desc("uses"), "feature"]
+        frequent = top_rows(counts, by_uses, features_per_size, per=["lang", "size"]).toArrow()
     return _build_model(languages, totals, frequent, longest_ngram)
 
 
@@ -126,10 +140,12 @@ def _build_model(
         language = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
         frequency = rows["uses"].to_numpy() / total[language]
         # A language that lacks a feature is charged as if it were rarer than any in the model.
-        table = np.full((len(features.dictionary), len(languages)), frequency.min(initial=1) / 4)
-        table[features.indices.to_numpy(), language] = frequency
+        lacking = np.log(frequency.min(initial=1) / 4, dtype=np.float32)
+        feature = features.indices.to_numpy()
+        order, offsets = np.argsort(feature), offsets_of(np.bincount(feature))
+        values = np.log(frequency[order], dtype=np.float32)
         model.features.append(features.dictionary)
-        model.scores.append(np.log(table, dtype=np.float32))
+        model.scores.append(SparseScores(offsets, language[order], values, lacking))
     return model
 
 
@@ -157,7 +173,9 @@ def _score_words(words: pa.Array, model: LanguageModel) -> np.ndarray:
         rows = pc.index_in(features, model.features[size]).fill_null(-1).to_numpy()
         rows, owners = rows[rows >= 0], owners[rows >= 0]
         known = np.bincount(owners, minlength=len(unscored))
-        sums = _sum_rows(model.scores[size], rows, owners, len(unscored))
+        used = pc.dictionary_encode(pa.array(rows))
+        table = model.scores[size].table(used.dictionary.to_numpy(), len(model.languages))
+        sums = _sum_rows(table, used.indices.to_numpy(), owners, len(unscored))
         scores[unscored] = sums / np.maximum(known, 1)[:, None]
         unscored = unscored[known == 0]
     return scores

@@ -54,6 +54,16 @@ def test_unseen_texts_are_identified_from_a_sample_and_odd_ones_are_defined(spar
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_each_of_many_languages_keeps_all_its_frequent_words(spark):
+    rng = random.Random(5)
+    vocabularies = {f"l{at}": prose(rng, 400) for at in range(200)}
+    rows = [(name, " ".join(own)) for name, own in vocabularies.items()]
+    model = train_language_model(labelled(spark, rows), longest_ngram=1)
+    assert set(model.features[0].to_pylist()) == set().union(*vocabularies.values())
+    texts = {at: " ".join(sorted(own)[-10:]) for at, own in enumerate(vocabularies.values())}
+    assert [name for name, _ in predictions(spark, model, texts)] == [*vocabularies]
+
+
 def test_without_labels_everything_is_undetermined_and_all_rows_pass(spark):
     model = train_language_model(labelled(spark, []))
     rows = literal_frame(spark, [(None, "a"), (1, "b"), (1, "b")], "doc_id bigint, text string")
