@@ -72,7 +72,7 @@ class Reach(NamedTuple):
 
     def drift(self) -> int:
         """How far the texts may shift within a passage that is too short to be two."""
-        return 2 * self.edits() + 1
+        return int(2 * self.min_words / max(self.min_identity, 0.5)) - 2 * self.min_words
 
 
 def seed_runs(seeds: SharedSeeds, doc_ids: np.ndarray, reach: Reach, min_seeds: int) -> pa.Array:
@@ -170,6 +170,10 @@ def _search(reach: Reach, batch: pa.RecordBatch) -> Iterator[Columns]:
     unexplained = ((start - low)[:, None] <= places) & (places < (end - low)[:, None])
     for targets, sources in _candidates(reach, words, tile, doc_id, holders, is_open):
         is_likely = _may_align(reach, words[targets], words[sources], unexplained[targets])
+        if not is_likely.any():
+            continue
+        targets, sources = targets[is_likely], sources[is_likely]
+        is_likely = _scores_enough(reach, words[targets], words[sources])
         for target, source in zip(targets[is_likely], sources[is_likely]):
             if not is_open[target]:
                 continue
@@ -277,6 +281,24 @@ def _may_align(
     return (may_end[:, size - 1 :] & (after[:, size - 1 :] >= least)).any(axis=1)
 
 
+def _scores_enough(reach: Reach, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Whether some local alignment has as many more equal words than edits as a passage must.
+
+    Unlike a count of words, this tells apart texts that are made of a few different words.
+    """
+    drift = reach.drift()
+    shifts = np.arange(2 * drift + 1, dtype=np.int32)
+    padded = np.pad(sources, ((0, 0), (drift, drift)))
+    scores, best = np.zeros((2, len(targets), len(shifts)), np.int32)
+    for at, word in enumerate(targets.T[:, :, None]):
+        is_equal = (padded[:, at : at + len(shifts)] == word) & (word > 0)
+        reached = np.maximum(scores + np.int32(2) * is_equal - 1, 0)
+        np.maximum(reached[:, :-1], scores[:, 1:] - 1, out=reached[:, :-1])
+        scores = np.maximum.accumulate(reached + shifts, axis=1) - shifts
+        np.maximum(best, scores, out=best)
+    return best.max(axis=1) >= round(reach.min_words * (2 * reach.min_identity - 1), 9)
+
+
 def _is_first_of_kind(groups: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Whether no row above has the same group and words, going by their hash."""
     weights = scramble(np.arange(1, words.shape[1] + 1, dtype=np.uint64))
