@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmart.llm import hidden_sources
+from reelmart.llm import chaining, hidden_sources
 from reelmart.llm.chaining import GAP_COST, Match, aligned_passages, chain_scores, edit_distance
 from reelmart.llm.documents import SPACED_WORD
 from reelmart.llm.passages import Sensitivity, find_passages, remove_passages
@@ -71,6 +71,20 @@ def test_an_alignment_grows_both_ways_and_must_keep_its_identity(every, expected
     assert list(found) == expected
 
 
+def test_short_matches_of_a_repeated_word_are_not_aligned(monkeypatch):
+    aligned = []
+
+    def align(*arguments):
+        aligned.append(arguments)
+        return aligned_passages(*arguments)
+
+    monkeypatch.setattr(chaining, "aligned_passages", align)
+    target, source = np.repeat([1, 2, 3], [9, 51, 9]), np.repeat([4, 2, 5], [3, 50, 3])
+    found = chaining.passages_between(target, source, 50, 0.8, 4)
+    assert sorted(found) == [(9, 59, 1.0), (10, 60, 1.0)]
+    assert len(aligned) == 2
+
+
 def test_edited_copies_are_found_and_other_texts_are_left_alone(spark):
     rng = random.Random(9)
     passage, second, long_text = prose(rng, 200), prose(rng, 70), prose(rng, 30_000)
