@@ -14,10 +14,10 @@ from reelmart.operators.graphs import audience_communities, page_rank
 from reelmart.operators.itemsets import frequent_sets
 from reelmart.operators.numbering import top_rows
 from reelmart.operators.sequences import consecutive_pairs
-from reelmart.operators.skew import join_lookup, measure_lookup, split_hot_keys
+from reelmart.operators.skew import join_lookup, measure_lookup, split_alike
 from reelmart.operators.stacking import stack
 from reelmart.operators.suggestions import best_unseen
-from reelmart.scratch import keeps_only_result, materialize
+from reelmart.scratch import in_bounded_tasks, keeps_only_result, materialize
 
 # A user likes a movie if any of their ratings of it is at least this high.
 LIKED_FROM = Decimal("4.0")
@@ -46,6 +46,7 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_users: int = 5) -> DataF
     )
 
 
+@in_bounded_tasks(fan_out=3)
 def also_liked(
     ratings: DataFrame, k: int = 10, neighbours: int = 20, min_users: int = 5
 ) -> DataFrame:
@@ -55,19 +56,27 @@ def also_liked(
     """
     is_liked = (F.max("rating") >= F.lit(LIKED_FROM)).alias("is_liked")
     opinions = materialize(with_known(ratings, *_PAIR).groupBy(*_PAIR).agg(is_liked))
-    pairs = shared_audiences(opinions.where("is_liked").select(*_PAIR), min_users)
+    likes = opinions.where("is_liked").select(*_PAIR)
+    pairs = shared_audiences(likes, min_users)
     order = [F.desc("common_users"), "partner_id"]
     strongest = top_rows(in_both_directions(pairs), order, neighbours, per=["movie_id"])
-    strongest, is_small = measure_lookup(strongest.select("movie_id", "partner_id", "common_users"))
+    listed = F.collect_list(F.struct("partner_id", "common_users")).alias("listed")
+    lists, is_small = measure_lookup(
+        strongest.groupBy("movie_id")
+        .agg(listed)
+        .select("movie_id", "listed.partner_id", "listed.common_users")
+    )
 
-    def suggestions(rated: DataFrame) -> DataFrame:
-        votes = join_lookup(rated.where("is_liked"), strongest, "movie_id")
-        candidates = votes.select("user_id", F.col("partner_id").alias("movie_id"), "common_users")
+    def suggestions(rated: DataFrame, liked: DataFrame) -> DataFrame:
+        votes = join_lookup(liked, lists, "movie_id") if is_small else liked
+        candidates = votes.select(
+            "user_id", F.posexplode("partner_id").alias("at", "movie_id"), "common_users"
+        ).select(*_PAIR, F.get("common_users", "at").alias("common_users"))
         return best_unseen(candidates, rated, F.sum("common_users"), k)
 
-    # With the neighbours at hand in every task, a user's votes are counted where they are cast.
-    groups = split_hot_keys(opinions, "user_id") if is_small else [opinions]
-    return stack(suggestions(rated) for rated in groups if rated is not None)
+    # Votes become rows only in their user's task. They get there by broadcast, or else as lists.
+    sent = likes if is_small else join_lookup(likes, lists, "movie_id")
+    return stack(suggestions(*group) for group in split_alike(opinions, sent, "user_id"))
 
 
 def next_movie_transitions(ratings: DataFrame, min_users: int = 5) -> DataFrame:

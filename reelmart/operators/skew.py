@@ -57,14 +57,28 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     The ordinary rows are partitioned by the key, so that all groupings and windows within a key
     share that one shuffle. The hot rows stay spread out. The key must not be null.
     """
-    hot = rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY).select(key)
-    if hot.isEmpty():
+    hot = _hot_keys(rows, key)
+    if hot is None:
         return rows.repartition(key), None
-    hot = materialize(hot)
     ordinary = join_lookup(rows, hot, key, "left_anti")
     return ordinary.repartition(key), join_lookup(rows, hot, key, "left_semi")
 
 
+def split_alike(rows: DataFrame, others: DataFrame, key: str) -> list[list[DataFrame]]:
+    """Like ``split_hot_keys`` for two frames: their ordinary rows, then any hot ones.
+
+    Keys are hot by their number of ``rows``. The ordinary rows of both frames have the same
+    partitions, so their union is grouped within a key without another shuffle.
+    """
+    hot, tasks = _hot_keys(rows, key), shuffle_partitions(rows.sparkSession)
+    if hot is None:
+        return [[own.repartition(tasks, key) for own in (rows, others)]]
+    return [
+        [join_lookup(own, hot, key, "left_anti").repartition(tasks, key) for own in (rows, others)],
+        [join_lookup(own, hot, key, "left_semi") for own in (rows, others)],
+    ]
+
+
 class RepeatedJoin:
     """Stored rows that an iterative job joins to new values of the same keys again and again.
 
@@ -128,6 +142,11 @@ class _Salting:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    hot = rows.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY).select(key)
+    return None if hot.isEmpty() else materialize(hot)
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, and on which Spark bases its own broadcasts."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

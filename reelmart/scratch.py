@@ -16,7 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.session import is_local, temporary_settings
+from reelmart.session import bounded_tasks, is_local, temporary_settings
 from reelmart.sources.filesystem import Location, literal_path
 
 _scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
@@ -54,8 +54,7 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 
     @functools.wraps(job)
     def run(*args, **kwargs) -> DataFrame:
-        given = (*args, *kwargs.values())
-        spark = next(rows for rows in given if isinstance(rows, DataFrame)).sparkSession
+        spark = _first_frame(*args, *kwargs.values()).sparkSession
         folder = scratch_folder(spark, "result")
         with scratch_scope(), temporary_settings(spark, _DROP_FINISHED_SHUFFLES):
             return _store(job(*args, **kwargs), folder, spark)
@@ -63,6 +62,25 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def in_bounded_tasks(fan_out: int = 1) -> Callable[[Callable], Callable[..., DataFrame]]:
+    """Like ``keeps_only_result``, with ``bounded_tasks`` for the job's first DataFrame.
+
+    That frame is counted first. ``fan_out`` is about how many rows the job makes of each of its
+    rows; no result depends on it.
+    """
+
+    def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(job)
+        def run(*args, **kwargs) -> DataFrame:
+            rows = _first_frame(*args, *kwargs.values())
+            with bounded_tasks(rows.sparkSession, rows.count() * fan_out):
+                return keeps_only_result(job)(*args, **kwargs)
+
+        return run
+
+    return decorate
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove the scratch folders that were made inside it.
@@ -80,6 +98,10 @@ def scratch_scope() -> Iterator[None]:
             folder.filesystem.delete(folder.hadoop_path, True)
 
 
+def _first_frame(*arguments: object) -> DataFrame:
+    return next(rows for rows in arguments if isinstance(rows, DataFrame))
+
+
 def _store(frame: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     # One file per task, whatever the session says, so that a task's rows keep their order.
     frame.write.option("maxRecordsPerFile", 0).parquet(folder)

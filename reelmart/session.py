@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# Grouping or sorting this many ratings takes a few hundred megabytes at most.
+ROWS_PER_TASK = 1_000_000
+_SHUFFLE_BYTES_PER_TASK = 8 << 20
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def start_session(name: str = "reelmart", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and memory come from ``spark-submit`` or ``options``."""
@@ -63,6 +71,25 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside the block, cut scans and shuffles into enough tasks for this many rows.
+
+    Spark sizes tasks by compressed bytes, and a rating takes twenty times those in a hash table.
+    Left alone, a task's share would grow with the table until it spills.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    splits = int(spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism)))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        _MIN_SPLITS: max(splits, tasks),
+        _MERGED_BYTES: min(as_bytes(spark.conf.get(_MERGED_BYTES)), _SHUFFLE_BYTES_PER_TASK),
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), tasks),
+    }
+    with temporary_settings(spark, {key: str(value) for key, value in settings.items()}):
+        yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master
