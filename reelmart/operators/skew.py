@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.scratch import materialize
@@ -51,6 +51,14 @@ def measure_lookup(lookup: DataFrame, headroom: int = 1) -> tuple[DataFrame, boo
     return stored, _estimated_bytes(stored) <= limit
 
 
+def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """True for every key above ``HOT_SHARE`` of the rows, and for a few others."""
+    types = dict(rows.dtypes)
+    fingerprint = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
+    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    return fingerprint.isin(hot)
+
+
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys beyond ``MAX_ROWS_PER_KEY`` if there are any.
 
@@ -126,10 +134,7 @@ class _Salting:
     """The hot keys of some rows, found in one pass with bounded memory."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        types = dict(rows.dtypes)
-        fingerprint = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
-        hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        self._is_hot = fingerprint.isin(hot)
+        self._is_hot = is_hot_key(rows, key)
         self._salts = shuffle_partitions(rows.sparkSession)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

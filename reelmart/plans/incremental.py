@@ -18,15 +18,20 @@ from reelmart.functions.numbers import RATING_TYPE, mean_rating, precedence, who
 from reelmart.operators import star
 from reelmart.operators.cleaning import clean_events, is_clean_rating, with_known
 from reelmart.operators.periods import months_in, movie_month_totals
+from reelmart.operators.sieve import sift
+from reelmart.operators.skew import is_hot_key
 from reelmart.operators.stacking import stack
 from reelmart.plans.warehouse import Warehouse
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.session import concurrently
+from reelmart.session import bounded_tasks, concurrently, temporary_settings
 from reelmart.sources.tables import Load, Table
 from reelmart.windows import ReportWindow, time_within
 
 _PAIR = ["user_id", "movie_id"]
 
+# Most loads rewrite all current ratings, so their size counts many times.
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def monthly_loads(feed: DataFrame) -> Iterator[tuple[Load, DataFrame]]:
     """The feed's clean events by the UTC month in which they arrived, oldest first.
@@ -92,21 +97,39 @@ class CurrentRatings:
     """Each user's latest rating of each movie, and when they first rated it.
 
     At equal times the higher rating wins, so the table does not depend on the order of loads. Users
-    are hashed into ``buckets``; choose enough of them that one is cheap to rewrite.
+    are hashed into ``buckets``; choose enough of them that one is cheap to rewrite. Stored pairs
+    that a load does not name are copied to the bucket's new files without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.table = Table(spark, path, partition_by="bucket")
+        self.table = Table(spark, path, partition_by="bucket", sort_by=["user_id", "rating_time"])
         self._bucket, self._buckets = hash_bucket(self.table, "user_id", buckets)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")
 
     def merge(self, ratings: DataFrame, load: Load) -> None:
+        if self.table.contains(load):
+            return
         rows = with_known(ratings, *_PAIR).select(
             *star.RATING_COLUMNS, F.col("rating_time").alias("first_time"), self._bucket
         )
-        merge_partitions(self.table, rows, _latest_ratings, load, buckets=self._buckets)
+        with scratch_scope():
+            touched, stored_rows = [], 0
+            revised = unchanged = rows.limit(0)
+            if self.table.exists():
+                rows = materialize(rows)
+                touched = self.table.partitions_in(rows)
+                stored = self.table.read_partitions(touched)
+                (revised, unchanged), stored_rows = sift(stored, rows, _PAIR), stored.count()
+            # Ranges spread a busy user over tasks. Only a storm of one pair must be merged first.
+            is_hot = is_hot_key(rows, _PAIR)
+            versions = stack([rows.where(~is_hot), _latest_ratings(rows.where(is_hot)), revised])
+            merged = _latest_ratings(versions.repartitionByRange("bucket", *_PAIR))
+            spark, size = self.table.spark, stored_rows + rows.count()
+            with bounded_tasks(spark, size), temporary_settings(spark, _SMALL_FILES):
+                draft = self.table.draft(merged.unionByName(unchanged), load, clustered=True)
+        draft.replace_partitions(touched, buckets=self._buckets)
 
 
 class RunningTotals:

@@ -70,6 +70,21 @@ def test_the_latest_rating_wins_despite_stops_and_repeats(spark, tmp_path, monke
     ]
 
 
+def test_a_load_regroups_little_more_than_its_own_pairs(spark, tmp_path, monkeypatch):
+    current = incremental.CurrentRatings(spark, str(tmp_path), buckets=1)
+    current.merge(ratings_of(spark, [(user, 1, 3.0, 100) for user in range(2000)]), Load("export"))
+    regrouped, latest_ratings = [], incremental._latest_ratings
+
+    def count_and_regroup(rows):
+        regrouped.append(rows.count())
+        return latest_ratings(rows)
+
+    monkeypatch.setattr(incremental, "_latest_ratings", count_and_regroup)
+    current.merge(ratings_of(spark, [(user, 1, 5.0, 101) for user in range(50)]), Load("june"))
+    assert sum(regrouped) < 400
+    assert [row[2] for row in tuples(current.read())] == [5] * 50 + [3] * 1950
+
+
 def test_a_small_load_reads_only_its_own_bucket(spark, tmp_path):
     first = incremental.CurrentRatings(spark, str(tmp_path), buckets=5)
     first.merge(ratings_of(spark, [(user, 1, 3.0, 100) for user in range(40)]), Load("export"))
