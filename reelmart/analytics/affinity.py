@@ -138,6 +138,7 @@ def taste_communities(ratings: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks()
 def _steps(ratings: DataFrame) -> DataFrame:
     """``(source, target, weight)``: how many users went from one movie straight to the other."""
     pairs = consecutive_pairs(ratings, "movie_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.skew import RepeatedJoin, join_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
+from reelmart.session import bounded_tasks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,7 +47,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     links = join_lookup(edges, outgoing, "source").select("source", "target", share)
     # With a node's incoming links side by side, each step adds them up before its shuffle.
-    links = materialize(links.repartitionByRange("target", "source").sortWithinPartitions("target"))
+    with bounded_tasks(edges.sparkSession, edges.count()):
+        by_target = links.repartitionByRange("target", "source").sortWithinPartitions("target")
+        links = materialize(by_target)
     waves = [materialize(nodes.toDF("source").withColumn("flow", F.lit(1.0)))]
     inflow = F.sum(F.col("share") * F.col("flow"))
     with RepeatedJoin(links, "source") as by_source:

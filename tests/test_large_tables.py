@@ -63,3 +63,7 @@ def test_votes_are_never_shuffled_one_by_one(request, monkeypatch, ratings):
     assert tuples(job()) == expected != []
     ordinary, _ = groups
     assert "Exchange" not in physical_plan(ordinary).partition("Generate posexplode")[0]
+
+
+def test_influence_takes_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
+    assert_tasks_follow_rows(monkeypatch, ratings, partial(affinity.influence_rank, iterations=1))
