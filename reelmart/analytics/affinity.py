@@ -81,7 +81,7 @@ def also_liked(
 
 def next_movie_transitions(ratings: DataFrame, min_users: int = 5) -> DataFrame:
     """How many users rated one movie right after another, and their share of all who moved on."""
-    steps = materialize(_steps(ratings))
+    steps = _steps(ratings)
     outgoing = steps.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     return (
         join_lookup(steps.where(F.col("weight") >= min_users), outgoing, "source")

@@ -67,3 +67,7 @@ def test_votes_are_never_shuffled_one_by_one(request, monkeypatch, ratings):
 
 def test_influence_takes_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
     assert_tasks_follow_rows(monkeypatch, ratings, partial(affinity.influence_rank, iterations=1))
+
+
+def test_transitions_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
+    assert_tasks_follow_rows(monkeypatch, ratings, affinity.next_movie_transitions)
