@@ -13,6 +13,7 @@ from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import rank_rows
 from reelmart.operators.sequences import consecutive_pairs
 from reelmart.operators.star import with_movies
+from reelmart.scratch import in_bounded_tasks
 from reelmart.session import temporary_settings
 from reelmart.sources.tables import Table
 
@@ -78,6 +79,7 @@ def audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks()
 def rating_gap_quantiles(
     ratings: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from reelmart import session
-from reelmart.analytics import affinity
+from reelmart.analytics import affinity, sketches
 from reelmart.operators import skew
 from tests.helpers import (
     assert_same_rows,
@@ -71,3 +71,7 @@ def test_influence_takes_more_tasks_for_more_ratings(monkeypatch, many_partition
 
 def test_transitions_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
     assert_tasks_follow_rows(monkeypatch, ratings, affinity.next_movie_transitions)
+
+
+def test_gaps_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
+    assert_tasks_follow_rows(monkeypatch, ratings, sketches.rating_gap_quantiles)
