@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 from reelmart.analytics.affinity import audience_of
 from reelmart.operators.graphs import audience_communities
 from reelmart.operators.numbering import rank_rows
-from reelmart.operators.skew import join_lookup
+from reelmart.operators.skew import join_lookup, split_alike
+from reelmart.operators.stacking import stack
 from reelmart.operators.suggestions import best_unseen
-from reelmart.scratch import keeps_only_result, materialize
+from reelmart.scratch import in_bounded_tasks, materialize
 
 # The chart of all movies, which stands in for the communities that a user has not visited.
 _OVERALL = "overall"
 
-_PLACES_PER_STEP = 1000
+# Charts are joined a page at a time. Most users need only the first page of each.
+_PLACES_PER_PAGE = 32
 
 
-@keeps_only_result
+@in_bounded_tasks(fan_out=2)
 def recommend_movies(ratings: DataFrame, k: int = 10, prior_weight: float = 1.0) -> DataFrame:
     """``(user_id, place, movie_id, score)``: each user's ``k`` best movies among the unrated."""
     audience = audience_of(ratings)
@@ -35,7 +37,8 @@ def recommend_movies(ratings: DataFrame, k: int = 10, prior_weight: float = 1.0)
     charts = materialize(rank_rows(listings, [F.desc("degree"), "movie_id"], per=["community"]))
 
     tastes = materialize(_tastes(audience, charts, prior_weight))
-    return best_unseen(_candidates(tastes, charts, k), audience, F.max("score"), k)
+    groups = split_alike(audience, _candidates(tastes, charts, k), "user_id")
+    return stack(best_unseen(candidates, seen, F.max("score"), k) for seen, candidates in groups)
 
 
 def _candidates(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
@@ -47,16 +50,19 @@ def _candidates(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     position = ["community", "place"]
     depth, score = F.col("seen") + k, F.col("weight") * F.col("degree")
     bar = F.coalesce(F.max(score).over(Window.partitionBy("user_id")), F.lit(0.0))
-    last_of_step = F.least(F.col("place") + (_PLACES_PER_STEP - 1), depth)
-    places = (
-        join_lookup(tastes.withColumn("place", depth), charts, position, "left")
-        .select(*tastes.columns, bar.alias("bar"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_STEP))))
-        .withColumn("place", F.explode(F.sequence("place", last_of_step)))
+    with_bars = materialize(
+        join_lookup(tastes.withColumn("place", depth), charts, position, "left").select(
+            *tastes.columns, bar.alias("bar")
+        )
     )
+    page = (F.col("place") - (F.col("place") - 1) % _PLACES_PER_PAGE).alias("page")
+    entries = F.collect_list(F.struct("place", "movie_id", "degree")).alias("entries")
+    pages = charts.groupBy("community", page).agg(entries)
+    needed = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE)))
     return (
-        join_lookup(places, charts, position)
-        .where(score >= F.col("bar"))
+        join_lookup(with_bars.withColumn("page", needed), pages, ["community", "page"])
+        .select(*with_bars.columns, F.inline("entries"))
+        .where((F.col("place") <= depth) & (score >= F.col("bar")))
         .select("user_id", "movie_id", score.alias("score"))
     )
 

@@ -7,6 +7,7 @@ import pytest
 
 from reelmart import session
 from reelmart.analytics import affinity, sketches
+from reelmart.models import recommender
 from reelmart.operators import skew
 from tests.helpers import (
     assert_same_rows,
@@ -75,3 +76,16 @@ def test_transitions_take_more_tasks_for_more_ratings(monkeypatch, many_partitio
 
 def test_gaps_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
     assert_tasks_follow_rows(monkeypatch, ratings, sketches.rating_gap_quantiles)
+
+
+def test_charts_are_joined_by_the_page(spark, no_broadcast):
+    charts = spark.range(1, 100).selectExpr(
+        "'a' AS community", "id AS place", "id AS movie_id", "100 - id AS degree"
+    )
+    seen = [1, 22, 23, 60, 95]
+    schema = "user_id bigint, community string, seen bigint, weight double"
+    tastes = session.literal_frame(spark, [(count, "a", count, 1.0) for count in seen], schema)
+    candidates = recommender._candidates(tastes, charts, k=10)
+    expected = [(user, at, 100 - at) for user in seen for at in range(1, min(user + 11, 100))]
+    assert tuples(candidates) == expected
+    assert "Generate inline" in physical_plan(candidates).partition("Join")[0]
