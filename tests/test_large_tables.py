@@ -6,11 +6,12 @@ from uuid import uuid4
 import pytest
 
 from reelmart import session
-from reelmart.analytics import affinity, sketches
+from reelmart.analytics import affinity, genres, sketches
 from reelmart.models import recommender
 from reelmart.operators import skew
 from tests.helpers import (
     assert_same_rows,
+    movies_of,
     physical_plan,
     random_baskets,
     ratings_of,
@@ -28,6 +29,12 @@ def ratings(spark):
     return ratings_of(spark, rows + revised)
 
 
+@pytest.fixture(scope="module")
+def movies(spark):
+    rows = [(movie, f"Film {movie}", f"G{movie % 3}|G{movie % 5}") for movie in range(50)]
+    return movies_of(spark, rows)
+
+
 def assert_tasks_follow_rows(monkeypatch, ratings, job, fan_out=1):
     """With a smaller share for each task, the job takes more tasks and gives the same rows."""
     context, group = ratings.sparkSession.sparkContext, uuid4().hex
@@ -89,3 +96,8 @@ def test_charts_are_joined_by_the_page(spark, no_broadcast):
     expected = [(user, at, 100 - at) for user in seen for at in range(1, min(user + 11, 100))]
     assert tuples(candidates) == expected
     assert "Generate inline" in physical_plan(candidates).partition("Join")[0]
+
+
+def test_the_cube_takes_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings, movies):
+    job = partial(genres.genre_weekday_cube, movies=movies)
+    assert_tasks_follow_rows(monkeypatch, ratings, job, fan_out=2)
