@@ -5,12 +5,10 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelmart.functions.numbers import RATING_SUM_TYPE, precedence
 from reelmart.operators.cleaning import with_known
@@ -24,23 +22,29 @@ _PAIR = ["user_id", "movie_id"]
 def score_changes(ratings: DataFrame) -> DataFrame:
     """``(movie_id, num_ratings, rating_sum)``: what each batch adds to the current ratings' totals.
 
-    The state is one number per user and movie, and a batch touches only that of its own pairs. A
-    redelivery can't replace the rating that it copies, so no event ids need to be remembered.
+    The state of a user and movie lists what each batch brought for them, and a batch touches only
+    that of its own pairs. In a stream the current time is that of the batch, which tells its own
+    entries from earlier ones. A redelivery can't replace the rating that it copies, so no event ids
+    need to be remembered.
     """
     ranked = with_known(ratings, *_PAIR).select(*_PAIR, precedence().alias("latest"))
-    changes = (
+    earlier = F.filter("entries", lambda entry: entry["batch_time"] != F.col("batch_time"))
+    revisions = (
         ranked.mapInArrow(_latest_per_pair, ranked.schema)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*_PAIR)
-        .applyInPandasWithState(
-            _revise,
-            "movie_id bigint, num_ratings bigint, tenths bigint",
-            "latest bigint",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_set(F.struct("batch_time", "latest")).alias("entries"))
+        .withColumn("batch_time", F.current_timestamp())
+        .withColumns({"old": F.array_max(earlier["latest"]), "new": F.array_max("entries.latest")})
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )
+    # The last two digits of a precedence are its rating in tenths.
+    old, new = (F.pmod(F.coalesce(name, F.lit(0)), F.lit(100)) for name in ("old", "new"))
+    return revisions.select(
+        "movie_id",
+        F.col("old").isNull().cast("bigint").alias("num_ratings"),
+        ((new - old) / 10).cast(RATING_SUM_TYPE).alias("rating_sum"),
     )
-    rating_sum = (F.col("tenths") / 10).cast(RATING_SUM_TYPE)
-    return changes.select("movie_id", "num_ratings", rating_sum.alias("rating_sum"))
 
 
 def _latest_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,15 +53,3 @@ def _latest_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         merged = pa.table(batch).group_by(_PAIR, use_threads=False).aggregate([("latest", "max")])
         renamed = merged.rename_columns({"latest_max": "latest"})
         yield from renamed.select(batch.schema.names).to_batches()
-
-
-def _revise(
-    pair: tuple, events: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The last two digits of a ``precedence`` are its rating in tenths."""
-    latest = max(int(some["latest"].to_numpy().max()) for some in events)
-    (before,) = state.getOption or (None,)
-    if before is None or latest > before:
-        state.update((latest,))
-        change = pair[1], int(before is None), latest % 100 - (before or 0) % 100
-        yield pd.DataFrame([change], columns=["movie_id", "num_ratings", "tenths"])

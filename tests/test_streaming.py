@@ -108,3 +108,16 @@ def test_real_files_are_loaded_as_they_land(spark, tmp_path):
     assert [row[1:] for row in tuples(counts)] == [(1, 1, 1, stars(4.0)), (1, 0, 0, stars(0.5))]
     assert [row[1:] for row in tuples(job.quarantine.read())] == [(3, "oops", "field_count")]
     assert job.clean_ratings.read().count() == 2
+
+
+def test_scores_are_revised_without_a_python_call_for_each_pair(spark, tmp_path):
+    arrivals, job = StagedData(spark, str(tmp_path)), CurrentMovieScores(spark, f"{tmp_path}/job")
+    first = [(1, 1, 7, 1.0, 100), (2, 2, 7, 2.0, 100)]
+    later = [first[0], (3, 1, 7, 4.0, 200), (4, 2, 7, 5.0, 50)]
+    for events, mean in ((first, 1.5), (later, 3.0)):
+        feed = feed_of(spark, [(*event, "2024-01-01") for event in events])
+        feed.write.mode("append").parquet(arrivals.path("rating_feed"))
+        query = job.start(arrivals.stream("rating_feed"))
+        query.awaitTermination()
+        assert tuples(job.result()) == [(7, 2, stars(mean))]
+        assert [own.operatorName for own in query.lastProgress.stateOperators] == ["stateStoreSave"]
