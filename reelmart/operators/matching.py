@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import join_lookup
+from reelmart.operators.sieve import sift
+from reelmart.operators.skew import join_lookup, measure_lookup
 
 TILE_USERS = 256
 
@@ -15,7 +16,11 @@ TILE_USERS = 256
 def crowded_buckets(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """The entries that are not alone in their bucket, with the ``bucket_size``."""
     sizes = entries.groupBy(*bucket).agg(F.count("*").alias("bucket_size"))
-    return join_lookup(entries, sizes.where(F.col("bucket_size") > 1), bucket)
+    crowded, is_small = measure_lookup(sizes.where(F.col("bucket_size") > 1))
+    if not is_small:
+        # Most entries are alone, and need not be shuffled a second time to learn that.
+        entries, _ = sift(entries, crowded, bucket)
+    return join_lookup(entries, crowded, bucket)
 
 
 def join_in_tiles(members: DataFrame, probes: DataFrame, bucket: Sequence[str]) -> DataFrame:

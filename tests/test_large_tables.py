@@ -8,7 +8,7 @@ import pytest
 from reelmart import session
 from reelmart.analytics import affinity, genres, sketches
 from reelmart.models import recommender
-from reelmart.operators import skew
+from reelmart.operators import matching, skew
 from tests.helpers import (
     assert_same_rows,
     movies_of,
@@ -101,3 +101,12 @@ def test_charts_are_joined_by_the_page(spark, no_broadcast):
 def test_the_cube_takes_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings, movies):
     job = partial(genres.genre_weekday_cube, movies=movies)
     assert_tasks_follow_rows(monkeypatch, ratings, job, fan_out=2)
+
+
+def test_few_lone_entries_reach_the_join_with_their_bucket_size(spark, monkeypatch, no_broadcast):
+    entries = spark.range(5000).selectExpr("id AS user_id", "if(id < 200, id div 2, id) AS bucket")
+    sifted = recorded_results(monkeypatch, matching, "sift")
+    crowded = matching.crowded_buckets(entries, ["bucket"])
+    assert tuples(crowded) == [(user // 2, user, 2) for user in range(200)]
+    ((joined, _),) = sifted
+    assert joined.count() < 600
