@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import rating_totals, tenths
 from reelmart.operators.cleaning import MAX_RATING, MIN_RATING, with_known
-from reelmart.operators.skew import RepeatedJoin, join_lookup
+from reelmart.operators.skew import RepeatedJoin, RoutedJoin, join_lookup
 from reelmart.scratch import keeps_only_result, materialize
 from reelmart.windows import before
 
@@ -55,7 +55,10 @@ def fit_bias_model(ratings: DataFrame, iterations: int = 10, damping: float = 5)
         return materialize(with_user_offsets.groupBy("movie_id").agg(offset, support))
 
     movies = fit_movies(links.withColumn("offset", F.lit(0.0)))
-    with RepeatedJoin(links, "movie_id") as by_movie, RepeatedJoin(links, "user_id") as by_user:
+    with (
+        RoutedJoin(links, "movie_id", home="user_id") as by_movie,
+        RepeatedJoin(links, "user_id") as by_user,
+    ):
         for _ in range(iterations - 1):
             users = by_movie.join(movies).groupBy("user_id").agg(offset)
             movies = fit_movies(by_user.join(users))

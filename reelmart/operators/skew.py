@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.scratch import materialize
-from reelmart.session import shuffle_partitions
+from reelmart.session import shuffle_partitions, temporary_settings
 
 # Keys above this share of the rows are salted, so there are at most 200 of them.
 HOT_SHARE = 0.005
@@ -18,6 +19,10 @@ HOT_SHARE = 0.005
 MAX_ROWS_PER_KEY = 20_000
 
 _SALT = "_salt"
+_BLOCK = "_block"
+
+# Lets two tables that are partitioned by block be joined on block and key where they lie.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def join_lookup(
@@ -130,6 +135,55 @@ class RepeatedJoin:
         self._rows.count()
 
 
+class RoutedJoin:
+    """Like ``RepeatedJoin``, for a job that adds up the joined rows by another column, ``home``.
+
+    The rows are cached in blocks by ``home``, and each value is sent once to every block that has
+    its key. The sums are then complete before their shuffle, except for those of hot homes.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, home: str):
+        self._rows, self._key, self._home = rows, key, home
+        self._blocks = shuffle_partitions(rows.sparkSession)
+        self._is_planned = False
+        self._routes: DataFrame | None = None
+        self._held = ExitStack()
+
+    def __enter__(self) -> RoutedJoin:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._held.close()
+
+    def join(self, values: DataFrame) -> DataFrame:
+        if not self._is_planned:
+            values, is_small = measure_lookup(values)
+            if not is_small:
+                self._pin_rows()
+            self._is_planned = True
+        if self._routes is None:
+            return self._rows.join(F.broadcast(values), self._key)
+        copies = self._routes.join(values, self._key).withColumn(_BLOCK, F.explode(_BLOCK))
+        sent = copies.repartitionById(self._blocks, _BLOCK).hint("merge")
+        return self._rows.join(sent, [self._key, _BLOCK]).drop(_BLOCK)
+
+    def _pin_rows(self) -> None:
+        self._held.enter_context(temporary_settings(self._rows.sparkSession, _JOIN_WITHIN_BLOCKS))
+        salted = _Salting(self._rows, [self._home]).scatter(self._rows)
+        block = F.pmod(F.hash(self._home, _SALT), F.lit(self._blocks))
+        placed = salted.withColumn(_BLOCK, block).drop(_SALT)
+        self._rows = self._cache(placed.repartitionById(self._blocks, _BLOCK))
+        needs = self._rows.select(self._key, _BLOCK).distinct().repartition(self._blocks, self._key)
+        blocks = F.collect_list(_BLOCK).alias(_BLOCK)
+        self._routes = self._cache(needs.groupBy(self._key).agg(blocks))
+
+    def _cache(self, rows: DataFrame) -> DataFrame:
+        cached = rows.sortWithinPartitions(self._key, _BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.callback(cached.unpersist)
+        cached.count()
+        return cached
+
+
 class _Salting:
     """The hot keys of some rows, found in one pass with bounded memory."""
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import RepeatedJoin, join_lookup
+from reelmart.operators.skew import RepeatedJoin, RoutedJoin, join_lookup
 from tests.helpers import physical_plan, tuples
 
 ROWS = 24_000
@@ -51,3 +51,15 @@ def test_a_repeated_join_shuffles_only_the_values(no_broadcast, many_partitions,
         again = pinned.join(values)
         assert "Exchange" not in physical_plan(again).partition("InMemoryTableScan")[0]
         assert largest_share_of_hot_key(again) <= 0.5
+
+
+def test_a_routed_join_keeps_each_ordinary_home_in_one_task(spark, no_broadcast, lookup):
+    home = "if(id % 3 = 0, -1, id div 12) AS home"
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("id % 1000 AS key", home)
+    values = lookup.withColumn("key", F.col("key").cast("bigint"))
+    with RoutedJoin(rows, "key", "home") as pinned:
+        joined = pinned.join(values)
+        assert tuples(joined) == tuples(rows.join(values, "key"))
+        assert "Exchange" not in physical_plan(joined).partition("InMemoryTableScan")[0]
+        homes = [home for home, _ in set(tuples(joined.select("home", F.spark_partition_id())))]
+    assert homes.count(-1) > 2 and len(homes) < ROWS / 12 + 20
