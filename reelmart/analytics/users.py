@@ -18,7 +18,7 @@ from reelmart.operators.numbering import top_rows
 from reelmart.operators.periods import every_step
 from reelmart.operators.sequences import SESSION_GAP_SECONDS, activity_spans, merge_spans
 from reelmart.operators.star import genre_bridge, with_movies
-from reelmart.scratch import materialize
+from reelmart.scratch import in_bounded_tasks, materialize
 
 
 def user_engagement(ratings: DataFrame) -> DataFrame:
@@ -190,6 +190,7 @@ def rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return sessions.withColumn("avg_rating", mean_rating()).drop("rating_sum")
 
 
+@in_bounded_tasks()
 def rating_revisions(ratings: DataFrame) -> DataFrame:
     """How users' last ratings of a movie differ from their first, by the month of the last.
 

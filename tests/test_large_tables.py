@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from reelmart import session
-from reelmart.analytics import affinity, genres, sketches
+from reelmart.analytics import affinity, genres, sketches, users
 from reelmart.models import recommender
 from reelmart.operators import matching, skew
 from tests.helpers import (
@@ -110,3 +110,7 @@ def test_few_lone_entries_reach_the_join_with_their_bucket_size(spark, monkeypat
     assert tuples(crowded) == [(user // 2, user, 2) for user in range(200)]
     ((joined, _),) = sifted
     assert joined.count() < 600
+
+
+def test_revisions_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
+    assert_tasks_follow_rows(monkeypatch, ratings, users.rating_revisions)
