@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task that sees only a shard of a movie's users can't rule any pair out.
 _ANY_COUNT = 0
 
+# Counting takes about 80 bytes for each product.
+_PRODUCTS_AT_ONCE = 1 << 17
+
 _PAIR = ("user_id", "movie_id")
 
 
@@ -184,6 +188,19 @@ def _with_partners(routed: DataFrame) -> DataFrame:
 
 
 def _count_block(block: pa.Table) -> pa.Table:
+    """``_count_partners`` for a few movies at a time, however many have fallen into the block."""
+    block = block.combine_chunks()
+    order = np.argsort(block["movie_id"].to_numpy())
+    movies = block["movie_id"].to_numpy()[order]
+    products = block["partners"].chunk(0).value_lengths().to_numpy()[order]
+    turn = (products.cumsum() - products)[np.searchsorted(movies, movies)] // _PRODUCTS_AT_ONCE
+    bounds = [0, *(np.flatnonzero(np.diff(turn)) + 1), len(order)]
+    counts = [_count_partners(block.take(order[first:last])) for first, last in pairwise(bounds)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(counts)
+
+
+def _count_partners(block: pa.Table) -> pa.Table:
     """Count how often each movie has each partner, and keep the counts that it ``needed``."""
     partners = block["partners"].combine_chunks()
     rows, row_ids = pd.factorize(block["movie_id"].to_numpy())

@@ -1,8 +1,11 @@
 """Shared audiences and frequent sets equal plain counting, however the work is cut up."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +68,18 @@ def test_frequent_sets_of_every_size_are_found(spark):
     expected = sorted((list(movies), count) for movies, count in counts.items() if count >= 5)
     assert max(len(movies) for movies, _ in expected) >= 5
     assert tuples(frequent_sets(audience_of(ratings_from_baskets(spark, baskets)), 5)) == expected
+
+
+def test_a_block_is_counted_in_less_memory_than_it_takes_itself():
+    movies = np.arange(40_000) % 400
+    partners = pa.ListArray.from_arrays(np.arange(40_001) * 100, np.arange(4_000_000) % 100 + 400)
+    needed = np.full(len(movies), 5, np.int32)
+    block = pa.table({"movie_id": movies, "needed": needed, "partners": partners})
+    tracemalloc.start()
+    try:
+        counts = cooccurrence._count_block(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts["common"].to_pylist() == [100] * 40_000
+    assert peak < block.nbytes / 2
