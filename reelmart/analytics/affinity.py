@@ -123,7 +123,7 @@ def frequent_movie_sets(ratings: DataFrame, min_users: int = 20, one_in: int = 1
     )
 
 
-@keeps_only_result
+@in_bounded_tasks()
 def taste_communities(ratings: DataFrame) -> DataFrame:
     """Assign every rated movie to a community of movies that share their audience.
 

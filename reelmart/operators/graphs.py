@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import RepeatedJoin, join_lookup
+from reelmart.operators.numbering import top_rows
+from reelmart.operators.skew import MAX_ROWS_PER_KEY, RepeatedJoin, join_lookup
 from reelmart.operators.stacking import stack
 from reelmart.scratch import materialize
 from reelmart.session import bounded_tasks
@@ -77,7 +78,8 @@ def audience_communities(audience: DataFrame, tolerance: float = 0.005) -> DataF
         for side in ("movie_id", "user_id")
     )
     links = materialize(join_lookup(join_lookup(audience, movies, "movie_id"), users, "user_id"))
-    total, user_count = users.agg(F.sum("user_id_degree"), F.count("*")).first()
+    degree = F.col("user_id_degree")
+    total, user_count, most_movies = users.agg(F.sum(degree), F.count("*"), F.max(degree)).first()
     # A movie that nearly all or nearly none have rated says little about anyone.
     telling = F.col("movie_id_degree") * (float(user_count) - F.col("movie_id_degree"))
     users = links.groupBy("user_id").agg(
@@ -87,11 +89,12 @@ def audience_communities(audience: DataFrame, tolerance: float = 0.005) -> DataF
     with RepeatedJoin(links, "movie_id") as by_movie, RepeatedJoin(links, "user_id") as by_user:
         modularity = -1.0
         while True:
-            movies = materialize(_best_communities(by_user, materialize(users), "movie_id", total))
+            users = materialize(users)
+            movies = materialize(_best_communities(by_user, users, "movie_id", total, user_count))
             before, modularity = modularity, movies.agg(F.sum("gain")).first()[0] or 0.0
             if modularity - before <= tolerance:
                 return movies.drop("gain")
-            users = _best_communities(by_movie, movies, "user_id", total)
+            users = _best_communities(by_movie, movies, "user_id", total, most_movies or 0)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -127,21 +130,28 @@ def _wave_weights(sizes: Sequence[float]) -> list[float]:
     return weights
 
 
-def _best_communities(links: RepeatedJoin, others: DataFrame, side: str, total: int) -> DataFrame:
+def _best_communities(
+    links: RepeatedJoin, others: DataFrame, side: str, total: int, max_degree: int
+) -> DataFrame:
     """``(side, community, degree, gain)``, given the same of the nodes on the other side.
 
     ``gain`` is what the node adds to the modularity: its links in its community beyond those due to
-    chance, as a share of all ``total`` links.
+    chance, as a share of all ``total`` links. An ordinary node's links are shuffled once, to one
+    task. If ``max_degree`` allows for hot nodes, their links are first counted where they lie.
     """
     volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
     labels = join_lookup(others.drop("degree", "gain"), volumes, "community")
     degree = F.col(f"{side}_degree").alias("degree")
     gain = (F.col("count") - F.col("degree") * (F.col("volume") / total)) / total
-    return (
-        links.join(labels)
-        .groupBy(side, degree, "community", "volume")
-        .count()
-        .groupBy(side, "degree")
-        .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
-        .select(side, "best.community", "degree", "best.gain")
-    )
+    votes = links.join(labels).select(side, degree, "community", "volume")
+    is_hot = F.col("degree") > MAX_ROWS_PER_KEY
+    groups = [votes.where(~is_hot).repartition(side)]
+    if max_degree > MAX_ROWS_PER_KEY:
+        groups.append(votes.where(is_hot))
+
+    def best(own: DataFrame) -> DataFrame:
+        counts = own.groupBy(own.columns).count()
+        gains = counts.select(side, "community", "degree", gain.alias("gain"))
+        return top_rows(gains, [F.desc("gain"), F.desc("community")], 1, per=[side]).drop("place")
+
+    return stack(map(best, groups))

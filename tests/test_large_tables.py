@@ -8,7 +8,7 @@ import pytest
 from reelmart import session
 from reelmart.analytics import affinity, genres, sketches, users
 from reelmart.models import recommender
-from reelmart.operators import matching, skew
+from reelmart.operators import graphs, matching, skew
 from tests.helpers import (
     assert_same_rows,
     movies_of,
@@ -114,3 +114,11 @@ def test_few_lone_entries_reach_the_join_with_their_bucket_size(spark, monkeypat
 
 def test_revisions_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings):
     assert_tasks_follow_rows(monkeypatch, ratings, users.rating_revisions)
+
+
+def test_ordinary_nodes_choose_their_community_in_one_shuffle(monkeypatch, ratings):
+    turns = recorded_results(monkeypatch, graphs, "_best_communities")
+    expected = tuples(affinity.taste_communities(ratings))
+    assert physical_plan(turns[0]).partition("Join")[0].count("Exchange") == 1
+    monkeypatch.setattr(graphs, "MAX_ROWS_PER_KEY", 8)
+    assert tuples(affinity.taste_communities(ratings)) == expected
