@@ -15,7 +15,7 @@ from reelmart.operators.numbering import top_rows
 from reelmart.operators.periods import movie_totals
 from reelmart.operators.skew import join_lookup
 from reelmart.operators.star import genre_bridge
-from reelmart.scratch import materialize
+from reelmart.scratch import in_bounded_tasks, materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -86,10 +86,11 @@ def orphan_ratings(ratings: DataFrame, staged_movies: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks()
 def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and range of each column; for text, the range of lengths.
 
-    The table is read once, and each task sends on every distinct value once.
+    The values are read once, and each task sends on every distinct value once.
     """
     is_text = {name: kind == "string" for name, kind in rows.dtypes}
 

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from reelmart import session
-from reelmart.analytics import affinity, genres, sketches, users
+from reelmart.analytics import affinity, genres, quality, sketches, users
 from reelmart.models import recommender
 from reelmart.operators import graphs, matching, skew
 from tests.helpers import (
@@ -122,3 +122,8 @@ def test_ordinary_nodes_choose_their_community_in_one_shuffle(monkeypatch, ratin
     assert physical_plan(turns[0]).partition("Join")[0].count("Exchange") == 1
     monkeypatch.setattr(graphs, "MAX_ROWS_PER_KEY", 8)
     assert tuples(affinity.taste_communities(ratings)) == expected
+
+
+def test_a_profile_takes_more_tasks_for_more_rows(monkeypatch, many_partitions, ratings):
+    job = partial(quality.profile_columns, "ratings")
+    assert_tasks_follow_rows(monkeypatch, ratings.drop("rating_time"), job)
