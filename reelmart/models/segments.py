@@ -14,10 +14,11 @@ from reelmart.operators.cleaning import with_known
 from reelmart.operators.numbering import rank_rows
 from reelmart.operators.skew import join_lookup
 from reelmart.operators.star import with_movies
-from reelmart.scratch import materialize
+from reelmart.scratch import in_bounded_tasks
 from reelmart.session import concurrently
 
 
+@in_bounded_tasks(fan_out=2)
 def genre_profiles(ratings: DataFrame, movies: DataFrame, min_ratings: int = 10) -> DataFrame:
     """``(user_id, profile)``: each genre's share, for users with enough ratings that have one."""
     labels = movies.select(
@@ -48,7 +49,7 @@ def taste_segments(
     ratings: DataFrame, movies: DataFrame, segments: int = 8, starts: int = 3, seed: int = 0
 ) -> DataFrame:
     """``(user_id, segment)`` by k-means, from the best of several starts."""
-    profiles = materialize(genre_profiles(ratings, movies))
+    profiles = genre_profiles(ratings, movies)
     lowest, highest = profiles.agg(F.min(F.hash("profile")), F.max(F.hash("profile"))).first()
     if lowest == highest:
         # There is nothing to tell apart, which k-means can't handle.

@@ -7,7 +7,7 @@ import pytest
 
 from reelmart import session
 from reelmart.analytics import affinity, genres, quality, sketches, users
-from reelmart.models import recommender
+from reelmart.models import recommender, segments
 from reelmart.operators import graphs, matching, skew
 from tests.helpers import (
     assert_same_rows,
@@ -127,3 +127,10 @@ def test_ordinary_nodes_choose_their_community_in_one_shuffle(monkeypatch, ratin
 def test_a_profile_takes_more_tasks_for_more_rows(monkeypatch, many_partitions, ratings):
     job = partial(quality.profile_columns, "ratings")
     assert_tasks_follow_rows(monkeypatch, ratings.drop("rating_time"), job)
+
+
+def test_tastes_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings, movies):
+    def shares(rows):
+        return segments.genre_profiles(rows, movies).selectExpr("user_id", "posexplode(profile)")
+
+    assert_tasks_follow_rows(monkeypatch, ratings, shares, fan_out=2)
