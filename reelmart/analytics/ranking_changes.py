@@ -12,7 +12,7 @@ from reelmart.operators.cleaning import with_known
 from reelmart.operators.periods import movie_month_totals
 from reelmart.operators.rankings import STANDARD_RULES, RankingRules, all_rankings
 from reelmart.operators.skew import join_lookup
-from reelmart.scratch import materialize
+from reelmart.scratch import in_bounded_tasks, materialize
 
 
 def effect_of_late_ratings(ratings: DataFrame, late: DataFrame, movies: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def effect_of_removing_floods(ratings: DataFrame, movies: DataFrame) -> DataFram
     return ranking_changes(movie_month_totals(ratings), removal, movies)
 
 
+@in_bounded_tasks()
 def effect_of_one_vote_per_user(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """What would change if only a user's last rating of a movie in each month counted."""
     surplus = (

@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from reelmart import session
-from reelmart.analytics import affinity, genres, quality, sketches, users
+from reelmart.analytics import affinity, genres, quality, ranking_changes, sketches, users
 from reelmart.models import recommender, segments
 from reelmart.operators import graphs, matching, skew
 from tests.helpers import (
@@ -134,3 +134,8 @@ def test_tastes_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, r
         return segments.genre_profiles(rows, movies).selectExpr("user_id", "posexplode(profile)")
 
     assert_tasks_follow_rows(monkeypatch, ratings, shares, fan_out=2)
+
+
+def test_repeats_take_more_tasks_for_more_ratings(monkeypatch, many_partitions, ratings, movies):
+    job = partial(ranking_changes.effect_of_one_vote_per_user, movies=movies)
+    assert_tasks_follow_rows(monkeypatch, ratings, job)
