@@ -1,10 +1,12 @@
 """The search of other holders compares few pairs, and its filters lose no source."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmart.llm import hidden_sources
-from reelmart.llm.hidden_sources import Reach, _candidates, _may_align, seed_runs
+from reelmart.llm.chaining import passages_between
+from reelmart.llm.hidden_sources import Reach, _candidates, _may_align, _search, seed_runs
 from reelmart.llm.seed_pairs import SharedSeeds
 
 REACH = Reach(min_words=50, min_identity=0.8, seed_words=4)
@@ -47,3 +49,23 @@ def test_the_rarest_words_lead_to_a_source_at_the_least_identity(monkeypatch, ki
     unexplained[targets, rng.integers(50, 100, 200)] = True
     assert set(zip(targets, sources)) <= compared_pairs(words, unexplained)
     assert len(_may_align(REACH, words[targets], words[sources], unexplained[targets])) == 200
+
+
+def test_contexts_with_one_pattern_of_equal_words_are_aligned_once(monkeypatch):
+    aligned = []
+
+    def align(*arguments):
+        aligned.append(arguments)
+        return passages_between(*arguments)
+
+    monkeypatch.setattr(hidden_sources, "passages_between", align)
+    words = np.arange(1, 20 * REACH.width() + 1, dtype=np.uint32).reshape(20, -1)
+    words[:, 62:122] = words[0, 62:122]
+    place = {"low": 0, "start": 62, "end": 70, "is_open": True, "is_holder": True}
+    contexts = [
+        {"bucket": 0, "tile": 0, "doc_id": at, **place, "words": own.tobytes()}
+        for at, own in enumerate(words)
+    ]
+    (found,) = _search(REACH, pa.RecordBatch.from_pylist(contexts))
+    assert sorted(zip(*found)) == [(at, 62, 122, 1.0, 0) for at in range(1, 20)]
+    assert len(aligned) == 1

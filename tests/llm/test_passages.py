@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from reelmart.llm import chaining, hidden_sources
 from reelmart.llm.chaining import GAP_COST, Match, aligned_passages, chain_scores, edit_distance
 from reelmart.llm.documents import SPACED_WORD
+from reelmart.llm.joins import join_findings
 from reelmart.llm.passages import Sensitivity, find_passages, remove_passages
 from reelmart.llm.seed_pairs import SharedSeeds, nearby_pairs
 from reelmart.llm.words import Minimisers, Words
@@ -164,6 +165,28 @@ def test_partial_copies_do_not_hide_the_source(spark, monkeypatch, tile_side):
     assert planted(spark, parts) == expected
 
 
+def test_texts_that_share_scattered_seeds_are_not_fetched_for_hidden_sources(spark, monkeypatch):
+    fetched = set()
+
+    def fetch(texts, wanted):
+        fetched.update(row.doc_id for row in wanted.collect())
+        return join_findings(texts, wanted)
+
+    monkeypatch.setattr(hidden_sources, "join_findings", fetch)
+    rng = random.Random(17)
+    phrases = {pair: prose(rng, 4) for pair in combinations(range(12), 2)}
+    parts = {doc_id: [] for doc_id in range(12)}
+    for at, (pair, phrase) in enumerate(phrases.items(), 1):
+        parts[-at] = phrase
+        for doc_id in pair:
+            parts[doc_id] += phrase + prose(rng, 2)
+    passage = prose(rng, 52)
+    parts |= {20: passage[:49], 21: passage[3:], 22: passage}
+    parts[23] = [*passage[:26], "other", *passage[27:]]
+    assert planted(spark, parts) == {23: set(range(52))}
+    assert fetched == {20, 21, 22, 23}
+
+
 def test_every_edited_copy_in_one_text_is_found(spark):
     rng = random.Random(16)
     passage = prose(rng, 60)
