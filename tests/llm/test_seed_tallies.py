@@ -4,12 +4,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmart.llm import seed_tallies
-from reelmart.llm.hidden_sources import Reach, seed_runs
+from reelmart.llm.hidden_sources import Reach, _sift, seed_runs
 from reelmart.llm.seed_pairs import SharedSeeds
-from reelmart.llm.seed_tallies import possible_partners, tallies
+from reelmart.llm.seed_tallies import named_partners, named_tallies, possible_partners, tallies
 
 
 @pytest.mark.parametrize("most, slots, min_seeds", [(20, 64, 5), (255, 3, 150), (900, 2, 600)])
@@ -35,3 +36,32 @@ def test_a_tally_has_the_sparse_seeds_of_its_context_and_none_of_other_texts():
     seeds = SharedSeeds(row, position, np.zeros_like(row), position, row > 0)
     _, (run,), _ = seed_runs(seeds, np.array([4, 5, 6]), Reach(50, 0.8, 4), 7).to_pylist()
     assert sum(run["tally"]) == 8
+
+
+@pytest.mark.parametrize("most, names, min_seeds", [(20, 60, 5), (90, 900, 6), (900, 2, 600)])
+def test_named_tallies_lose_no_partner(monkeypatch, most, names, min_seeds):
+    monkeypatch.setattr(seed_tallies, "_RANGES_AT_ONCE", 50)
+    rng = np.random.default_rng(5)
+    hashes, first = rng.integers(0, names, 50_000, np.uint64), rng.integers(0, 49_000, 200)
+    last, is_open = first + rng.integers(0, most + 1, 200), rng.random(200) < 0.6
+    group, doc_id = np.divmod(np.sort(rng.integers(0, 200, 200)), 20)
+    counts = [Counter(hashes[start:end].tolist()) for start, end in zip(first, last)]
+    expected = [
+        (target, source)
+        for source, target in combinations(range(200), 2)
+        if group[source] == group[target] and doc_id[source] < doc_id[target] and is_open[target]
+        if (counts[source] & counts[target]).total() >= min_seeds
+    ]
+    packed = named_tallies(hashes, first, last)
+    is_target, is_source = named_partners(group, doc_id, is_open, *packed, min_seeds)
+    assert expected and all(is_target[target] and is_source[source] for target, source in expected)
+
+
+def test_many_texts_with_one_common_seed_and_different_lines_are_ruled_out():
+    row, position = np.divmod(np.arange(500 * 12), 12)
+    line_of = np.append(np.arange(499), 7)
+    seeds = SharedSeeds(row, position, np.where(position, -2 - line_of[row], -1), position, row > 0)
+    runs = seed_runs(seeds, np.arange(500), Reach(50, 0.8, 4), 7).to_pylist()
+    places = [{"doc_id": at, "is_open": True, **run} for at, own in enumerate(runs) for run in own]
+    ((doc_ids, *_),) = _sift(7, pa.RecordBatch.from_pylist(places))
+    assert set(doc_ids.to_pylist()) == {7, 499}
